@@ -1,0 +1,14 @@
+"""Dense runs of days, for reports that must show the days on which nothing happened."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyward.functions.dates import Period
+
+
+def calendar_days(spark: SparkSession, period: Period) -> DataFrame:
+    """One row per ``day`` of the period."""
+    offsets = spark.range((period.end - period.start).days, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("day"))
