@@ -64,19 +64,16 @@ def _field(column: str) -> Column:
     return F.col("fields")[column]
 
 
-def flatten(rows: DataFrame, text: str, *keep: Column | str) -> DataFrame:
+def flatten(rows: DataFrame, text: str, *keep: str) -> DataFrame:
     """The alert columns of each row whose ``text`` is a non-empty JSON object, after the ``keep`` columns.
 
     ``claims_resolution`` is added too: it holds for any resolution text, even one that is no readable time.
     """
-    return (
-        with_fields(rows, text)
-        .where("is_document")
-        .select(
-            *keep,
-            *(_READERS[kind](_field(name)).alias(name) for name, kind in ALERT_COLUMNS.items()),
-            is_filled(json_values.as_text(_field("resolution_date"))).alias("claims_resolution"),
-        )
+    documents = with_fields(rows, text).where("is_document")
+    return documents.select(*keep, *(_field(name).alias(name) for name in ALERT_COLUMNS)).select(
+        *keep,
+        *(_READERS[kind](F.col(name)).alias(name) for name, kind in ALERT_COLUMNS.items()),
+        is_filled(json_values.as_text(F.col("resolution_date"))).alias("claims_resolution"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.money import or_zero
 from tallyward.operators.alert_documents import HTTP_NOT_FOUND, HTTP_OK, with_fields
 from tallyward.operators.relational import first_rows, lookup, union_all
-from tallyward.operators.running import has_hot_group, sum_before, with_running
+from tallyward.operators.running import hot_groups, sum_before, with_running
 from tallyward.session import materialize
 
 OK, BAD_BODY, NOT_FOUND, FAILED = OUTCOMES = ("OK", "BAD_BODY", "NOT_FOUND", "FAILED")
@@ -51,7 +51,7 @@ def listing_pages(responses: DataFrame, rules: FeedRules) -> DataFrame:
         ),
         ["sweep_id"],
         ["page_offset"],
-        split=has_hot_group(answered, "sweep_id"),
+        hot=hot_groups(answered, "sweep_id"),
         filled_pages=sum_before((F.size("ids") > 0).cast("int")),
         first_position=sum_before(F.size("ids")),
     )

@@ -119,10 +119,10 @@ def queue_counts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def summary(alerts: DataFrame, *, split: bool) -> DataFrame:
+def summary(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
     """One row of totals, with the mean and the exact 95th percentile of exposure (0 without data).
 
-    ``split`` says whether the alerts are too many for one task to rank; see ``has_hot_group``.
+    ``hot`` says whether the alerts are too many for one task to rank; see ``hot_groups``.
     """
     is_assigned = is_filled("assigned_to_name")
     tallies = {
@@ -132,7 +132,7 @@ def summary(alerts: DataFrame, *, split: bool) -> DataFrame:
         "unresolved_count": F.count_if(~F.col("claims_resolution")),
     }
     exposure = "monetary_exposure"
-    ranked = ranked_values(alerts, [], exposure, *(tally.alias(name) for name, tally in tallies.items()), split=split)
+    ranked = ranked_values(alerts, [], exposure, *(tally.alias(name) for name, tally in tallies.items()), hot=hot)
     mean = F.try_divide(F.sum(F.col(exposure) * F.col("equal")), F.sum("equal"))
     return ranked.agg(
         *(or_zero(F.sum(name)).alias(name) for name in tallies),
@@ -141,13 +141,13 @@ def summary(alerts: DataFrame, *, split: bool) -> DataFrame:
     )
 
 
-def summary_cells(alerts: DataFrame, *, split: bool) -> DataFrame:
+def summary_cells(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
     """The summary, then a count per observed status, type and impact, as the cells of one wide row.
 
     Cells (position, column_name, text) rather than columns, because dirty values give names that differ
     only in case, which a DataFrame cannot tell apart.
     """
-    totals = summary(alerts, split=split)
+    totals = summary(alerts, hot=hot)
     texts = F.map_from_arrays(F.lit(totals.columns), F.array(*(F.col(name).cast("string") for name in totals.columns)))
     fixed = totals.select(F.posexplode(texts).alias("position", "column_name", "text"))
     counts = (
@@ -161,7 +161,7 @@ def summary_cells(alerts: DataFrame, *, split: bool) -> DataFrame:
     return fixed.unionByName(counts)
 
 
-def sla_by_owner(alerts: DataFrame, *, split: bool) -> DataFrame:
+def sla_by_owner(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
     """Workload, missed deadlines and exact resolution-time quantiles per owner. No owner is a null row."""
     durations = alerts.withColumns(
         {
@@ -175,7 +175,7 @@ def sla_by_owner(alerts: DataFrame, *, split: bool) -> DataFrame:
         "breached": F.count_if(F.col("hours") > F.col("sla_hours")),
     }
     ranked = ranked_values(
-        durations, ["owner_name"], "hours", *(tally.alias(name) for name, tally in tallies.items()), split=split
+        durations, ["owner_name"], "hours", *(tally.alias(name) for name, tally in tallies.items()), hot=hot
     )
     return ranked.groupBy("owner_name").agg(
         *(F.sum(name).alias(name) for name in tallies),
@@ -184,13 +184,13 @@ def sla_by_owner(alerts: DataFrame, *, split: bool) -> DataFrame:
     )
 
 
-def status_transitions(sightings: DataFrame, *, split: bool) -> DataFrame:
+def status_transitions(sightings: DataFrame, *, hot: Column | None) -> DataFrame:
     """How often, and how fast, the status of one sighting of an alert is followed by that of the next."""
     steps = with_running(
         sightings.select("alert_id", "response_id", "status", "fetched_at"),
         ["alert_id"],
         ["response_id"],
-        split=split,
+        hot=hot,
         previous=max_before(F.struct("response_id", "status", "fetched_at")),
     )
     return (

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import lookup, union_all
-from tallyward.operators.running import has_hot_group, max_before, min_after, with_running
+from tallyward.operators.running import hot_groups, max_before, min_after, with_running
+from tallyward.session import materialize
 
 # Times are microseconds since 1970. 2**58 of them reach past the year 9999, and stand for an open end.
 _TIME_BITS = 58
@@ -25,38 +26,31 @@ _OPEN_END = 2**_TIME_BITS
 
 
 def with_version_in_force(
-    events: DataFrame,
-    history: DataFrame,
-    key: str,
-    at: str,
-    attributes: Sequence[str],
-    *,
-    sized_by: DataFrame | None = None,
+    events: DataFrame, history: DataFrame, key: str, at: str, attributes: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``version`` (valid_from and ``attributes``) to each event; null if none is in force.
 
     ``history`` rows are in force over [valid_from, valid_to), a null end being open. Among several, the
     latest start wins, then the greatest attributes. Every event comes back exactly once.
 
-    ``sized_by`` is the raw table behind ``events``, in which to look for hot keys when ``events`` is costly.
+    Both inputs are first searched for hot keys, so materialize them if they are costly to compute.
     """
-    source = events if sized_by is None else sized_by
     marks = _version_marks(history, key, attributes)
-    split = has_hot_group(source.select(key).union(history.select(key)), key)
-    if split and has_hot_group(source, key, at):
+    hot = hot_groups(events.select(key).union(history.select(key)), key)
+    if hot is not None and hot_groups(events, key, at) is not None:
         # Sorting cannot spread events that share one instant, so each instant is looked up only once.
-        instants = _follow_time_line(events.select(key, at).distinct(), marks, key, at, split)
+        instants = _follow_time_line(events.select(key, at).distinct(), marks, key, at, hot)
         return lookup(events, instants, [key, at], "left").select(*events.columns, "version")
-    return _follow_time_line(events, marks, key, at, split)
+    return _follow_time_line(events, marks, key, at, hot)
 
 
-def _follow_time_line(events: DataFrame, marks: DataFrame, key: str, at: str, split: bool) -> DataFrame:
+def _follow_time_line(events: DataFrame, marks: DataFrame, key: str, at: str, hot: Column | None) -> DataFrame:
     timed = events.withColumns({"_time": F.unix_micros(at), "_is_event": F.lit(True)})
     line = with_running(
         union_all([timed, marks.withColumn("_is_event", F.lit(False))]),
         [key],
         ["_time", "_is_event"],
-        split=split,
+        hot=hot,
         _newest=max_before("_started"),
         _older=max_before("_fallback"),
     )
@@ -68,20 +62,17 @@ def _follow_time_line(events: DataFrame, marks: DataFrame, key: str, at: str, sp
 
 def _version_marks(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The points on the time line at which a version starts or the fallback changes."""
-    spans = (
-        history.select(
-            key,
-            F.unix_micros("valid_from").alias("start"),
-            F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("end"),
-            F.struct("valid_from", *attributes).alias("version"),
-        )
-        .where(F.col("start") < F.col("end"))
-        .distinct()
-    )
+    spans = history.select(
+        key,
+        F.unix_micros("valid_from").alias("start"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("end"),
+        F.struct("valid_from", *attributes).alias("version"),
+    ).where(F.col("start") < F.col("end"))
     ranked = with_running(
-        spans, [key], ["version", "end"], split=has_hot_group(history, key), newer_end=min_after("end")
+        spans.distinct(), [key], ["version", "end"], hot=hot_groups(history, key), newer_end=min_after("end")
     )
-    fallbacks = _winners_at_borders(ranked.where(F.col("end") > F.col("newer_end")), key)
+    spans = materialize(ranked.withColumn("outlasts", F.col("end") > F.col("newer_end")).drop("newer_end"))
+    fallbacks = _winners_at_borders(spans.where("outlasts"), key)
     return union_all(
         [
             spans.select(key, F.col("start").alias("_time"), F.struct("version", "end").alias("_started")),

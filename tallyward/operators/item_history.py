@@ -19,7 +19,7 @@ from tallyward.model import ACTIVE, ITEM_AUDIT
 from tallyward.operators.as_of import with_version_in_force
 from tallyward.operators.calendar import calendar_days
 from tallyward.operators.relational import having, latest, lookup, union_all
-from tallyward.operators.running import has_hot_group, max_before, with_running
+from tallyward.operators.running import hot_groups, max_before, with_running
 from tallyward.session import materialize
 from tallyward.sources.ledger import Ledger
 
@@ -134,7 +134,7 @@ def history_findings(history: DataFrame) -> DataFrame:
         intervals.withColumn("end", end),
         ["item_id"],
         ["valid_from", "end"],
-        split=has_hot_group(history, "item_id"),
+        hot=hot_groups(history, "item_id"),
         covered=max_before(F.when(~is_empty, F.col("end"))),
     )
     finding = (

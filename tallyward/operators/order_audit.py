@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.money import CENT, amount, line_value, or_zero
 from tallyward.operators.relational import lookup
-from tallyward.operators.running import has_hot_group, sum_before, with_running
+from tallyward.operators.running import hot_groups, sum_before, with_running
 from tallyward.operators.tax_rates import INVOICE_KEY
 from tallyward.sources.ledger import Ledger
 
@@ -58,7 +58,7 @@ def monetary_unit_sample(ledger: Ledger, interval: Decimal, first_point: Decimal
         invoices.where(F.col("total_invoiced") > 0),
         [],
         ["invoice_id"],
-        split=has_hot_group(ledger.table("invoice")),
+        hot=hot_groups(ledger.table("invoice")),
         start=sum_before("total_invoiced"),
     )
 

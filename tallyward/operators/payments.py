@@ -12,7 +12,7 @@ from tallyward.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, ONE_DA
 from tallyward.functions.money import CENT, or_zero, total
 from tallyward.model import MONEY
 from tallyward.operators.relational import lacking, union_all
-from tallyward.operators.running import has_hot_group, max_before, min_after, sum_before, with_running
+from tallyward.operators.running import hot_groups, max_before, min_after, sum_before, with_running
 from tallyward.sources.ledger import Ledger
 
 
@@ -54,7 +54,7 @@ def allocate_payments(ledger: Ledger) -> DataFrame:
     Payments are laid end to end on a line of money, and so are invoices. Between two neighbouring ends lies a
     stretch that belongs to at most one payment and one invoice, so no payment is ever paired with all invoices.
     """
-    split = has_hot_group(ledger.table("payment", "order_id").union(ledger.table("invoice", "order_id")), "order_id")
+    hot = hot_groups(ledger.table("payment", "order_id").union(ledger.table("invoice", "order_id")), "order_id")
     payments = ledger.current().approved_payments("order_id", "payment_id", "paid_amount", "paid_at")
     invoices = ledger.current().issued_invoices("order_id", "invoice_id", "total_invoiced", "issue_date")
     documents = union_all(
@@ -64,7 +64,7 @@ def allocate_payments(ledger: Ledger) -> DataFrame:
         for rows in (payments, invoices)
     ).where(F.col("value") > 0)
     ends = with_running(
-        documents, ["order_id", "is_payment"], ["dated", "id"], split=split, start=sum_before("value")
+        documents, ["order_id", "is_payment"], ["dated", "id"], hot=hot, start=sum_before("value")
     ).select("order_id", "is_payment", "id", (or_zero("start") + F.col("value")).alias("end"))
 
     is_payment, document = F.col("is_payment"), F.struct("end", "id")
@@ -72,7 +72,7 @@ def allocate_payments(ledger: Ledger) -> DataFrame:
         ends,
         ["order_id"],
         ["end", "is_payment"],
-        split=split,
+        hot=hot,
         previous_end=max_before("end"),
         next_payment=min_after(F.when(is_payment, document)),
         next_invoice=min_after(F.when(~is_payment, document)),
@@ -94,7 +94,7 @@ def double_charges(ledger: Ledger, within_seconds: int) -> DataFrame:
         charges,
         alike,
         ["paid_at", "payment_id"],
-        split=has_hot_group(ledger.table("payment"), *alike),
+        hot=hot_groups(ledger.table("payment"), *alike),
         previous=max_before(F.struct("paid_at", "payment_id")),
     )
     return paired.select(
@@ -129,7 +129,7 @@ def match_stray_payments(ledger: Ledger, within_hours: int, tolerance_cents: int
         union_all([unpaid, probes]),
         ["cents"],
         ["time", "is_probe", "payment_id"],
-        split=has_hot_group(amounts, "total_invoiced"),
+        hot=hot_groups(amounts.select(_cents("total_invoiced").alias("cents")), "cents"),
         passed=sum_before("invoices"),
         earlier=max_before(candidate),
         later=min_after(candidate),

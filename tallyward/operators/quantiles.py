@@ -15,7 +15,7 @@ from tallyward.functions.money import or_zero
 from tallyward.operators.running import sum_after, sum_before, with_running
 
 
-def ranked_values(rows: DataFrame, key: Sequence[str], value: str, *tallies: Column, split: bool) -> DataFrame:
+def ranked_values(rows: DataFrame, key: Sequence[str], value: str, *tallies: Column, hot: Column | None) -> DataFrame:
     """One row per key and distinct value, with how many values are ``equal``, ``smaller`` and ``greater``.
 
     Null is kept as a value but takes no position. ``tallies`` are further aggregates per value, which lets
@@ -23,7 +23,7 @@ def ranked_values(rows: DataFrame, key: Sequence[str], value: str, *tallies: Col
     """
     counts = rows.groupBy(*key, value).agg(F.count(value).alias("equal"), *tallies)
     ranked = with_running(
-        counts, key, [value], split=split, smaller=sum_before("equal"), greater=sum_after("equal")
+        counts, key, [value], hot=hot, smaller=sum_before("equal"), greater=sum_after("equal")
     )
     return ranked.withColumns({name: or_zero(name) for name in ("smaller", "greater")})
 

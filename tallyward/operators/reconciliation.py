@@ -16,7 +16,7 @@ from tallyward.functions.money import CENT, amount, or_zero, ratio, total
 from tallyward.model import APPROVED, REVERSALS
 from tallyward.operators.quantiles import quantile, ranked_values
 from tallyward.operators.relational import lookup, union_all
-from tallyward.operators.running import has_hot_group
+from tallyward.operators.running import hot_groups
 from tallyward.sources.ledger import Ledger
 
 ORDER_COLUMNS = ("order_id", "order_date", "seller_id", "customer_id")
@@ -215,7 +215,7 @@ def invoicing_delay(ledger: Ledger) -> DataFrame:
         .where(F.col("ordered_at").isNotNull())
         .select(month_of("ordered_at").alias("month"), hours_between("ordered_at", "invoiced_at").alias("hours"))
     )
-    ranked = ranked_values(delays, ["month"], "hours", F.count("*").alias("orders"), split=has_hot_group(orders))
+    ranked = ranked_values(delays, ["month"], "hours", F.count("*").alias("orders"), hot=hot_groups(orders))
     return ranked.groupBy("month").agg(
         F.sum("orders").alias("orders"),
         F.sum("equal").alias("invoiced_orders"),

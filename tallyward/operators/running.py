@@ -1,9 +1,9 @@
 """Running aggregates over ordered groups of any size.
 
 A window puts a whole group into one task. That is right for the usual order or item, and fatal for the one
-that holds a third of the table. ``with_running`` gives the same result either way: with ``split`` it cuts the
-sorted rows into blocks of equal size, runs the window inside each block, and carries in what the group's
-other blocks contribute. Totals, ranks, neighbouring rows and as-of joins are all built on it.
+that holds a third of the table. ``with_running`` leaves the usual groups to a window. It cuts the hot ones
+into sorted blocks of equal size, runs the window inside each block, and carries in what the group's other
+blocks contribute. Totals, ranks, neighbouring rows and as-of joins are all built on it.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
 
+# Blocks reach their window task by hash, so several small ones per task even out better than one large.
+_BLOCKS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Running:
@@ -33,7 +36,7 @@ class Running:
     looks_ahead: bool
 
     def over(self, value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
-        # A frame that grows is computed in one pass and one that shrinks is not, so looking ahead sorts back.
+        # Spark computes a growing frame in one pass but not a shrinking one, so looking ahead sorts back.
         direction = [F.desc(name) if self.looks_ahead else F.asc(name) for name in order]
         frame = Window.partitionBy(*group).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
         return self.aggregate(value).over(frame)
@@ -61,45 +64,58 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
-def has_hot_group(rows: DataFrame, *key: str) -> bool:
-    """Whether some group is both large and more than one task's share. No key means all rows are one group.
+def hot_groups(rows: DataFrame, *key: str) -> Column | None:
+    """A condition that holds in the groups too large for one task, or None if there are none.
 
-    This runs a job that reads only the key, so pass the raw table rather than something computed from it.
-    Group sizes are estimated: the answer chooses a plan and never changes a result.
+    Such a group is both large and more than a task's share, so there are fewer of them than tasks. Without
+    a key, all rows are one group. This runs a job that reads only the key, so pass the raw table rather than
+    something computed from it. Sizes are estimated: the answer chooses a plan and never changes a result.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    if limit <= 0:
-        return True
     size = rows.count()
-    if size <= limit or not key:
-        return size > limit
-    limit = max(limit, size // shuffle_partitions(spark))
+    if size <= limit:
+        return None
+    if not key:
+        return F.lit(True)
+    limit = max(limit, size / shuffle_partitions(spark))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    sampled_sizes = rows.select(*key).sample(fraction=fraction, seed=0).groupBy(*key).count()
-    return not sampled_sizes.where(F.col("count") > limit * fraction).isEmpty()
+    group = F.xxhash64(*key)
+    sampled = rows.select(group.alias("group")).sample(fraction=fraction, seed=0).groupBy("group").count()
+    found = [row.group for row in sampled.where(F.col("count") > limit * fraction).collect()]
+    return group.isin(found) if found else None
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *, split: bool, **columns: Running
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *, hot: Column | None, **columns: Running
 ) -> DataFrame:
     """Add running aggregates over each ``key``'s rows in ascending ``order``.
 
-    ``split`` comes from ``has_hot_group``. Rows that are equal in key and order stay in one block, so
-    aggregate large numbers of them beforehand.
+    ``hot`` comes from ``hot_groups``, on all or part of the key. Rows that are equal in key and order stay in
+    one block, so aggregate large numbers of them beforehand.
     """
-    if not split:
-        return rows.withColumns({name: each.over(each.value, key, order) for name, each in columns.items()})
+    windows = {name: each.over(each.value, key, order) for name, each in columns.items()}
+    if hot is None:
+        return rows.withColumns(windows)
+    return rows.where(~hot).withColumns(windows).unionByName(_in_blocks(rows.where(hot), key, order, columns))
+
 
+def _in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
     # Range borders come from a sample, so the blocks are written down before they are read more than once.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+    ranges = rows.repartitionByRange(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), *key, *order)
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
     blocks = blocks.withColumn("_group", F.struct(*key) if key else F.lit(0))
     within = {name: each.over(each.value, ["_block", *key], order) for name, each in columns.items()}
-    # At most two rows per block are carried, however large the input is.
-    carried = F.broadcast(_carried_in(blocks, columns))
-    whole = [each.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, each in columns.items()]
-    return blocks.withColumns(within).join(carried, ["_block", "_group"], "left").select(*rows.columns, *whole)
+    whole = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in columns.items()}
+    return (
+        blocks.withColumns(within)
+        # At most two rows per block are carried, however large the input is.
+        .join(F.broadcast(_carried_in(blocks, columns)), ["_block", "_group"], "left")
+        .withColumns(whole)
+        .select(*rows.columns, *columns)
+    )
 
 
 def _carried_in(blocks: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
@@ -111,8 +127,5 @@ def _carried_in(blocks: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         .groupBy("_block", "_group")
         .agg(*(each.aggregate(each.value).alias(name) for name, each in columns.items()))
     )
-    return subtotals.select(
-        "_block",
-        "_group",
-        *(each.over(name, ["_group"], ["_block"]).alias(f"_carried_{name}") for name, each in columns.items()),
-    )
+    carried = {f"_carried_{name}": each.over(name, ["_group"], ["_block"]) for name, each in columns.items()}
+    return subtotals.withColumns(carried).drop(*columns)

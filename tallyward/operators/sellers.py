@@ -13,7 +13,7 @@ from tallyward.operators.alert_documents import OPEN_STATUSES
 from tallyward.operators.quantiles import ranked_values
 from tallyward.operators.reconciliation import gap_tallies, reconcile
 from tallyward.operators.relational import counted, lookup
-from tallyward.operators.running import has_hot_group
+from tallyward.operators.running import hot_groups
 from tallyward.session import materialize
 from tallyward.sources.ledger import Ledger
 
@@ -82,6 +82,6 @@ def scorecard(ledger: Ledger, alerts: DataFrame, placed: Period, tolerance: Deci
             or_zero(F.sum("open_alerts")).alias("open_alerts"),
         )
     )
-    ranks = ranked_values(sellers, [], "sum_abs_diff", split=has_hot_group(sellers))
+    ranks = ranked_values(sellers, [], "sum_abs_diff", hot=hot_groups(sellers))
     ranks = ranks.select("sum_abs_diff", (F.col("greater") + 1).alias("risk_rank"))
     return lookup(sellers, ranks, "sum_abs_diff").select(*sellers.columns, "risk_rank")

@@ -123,7 +123,8 @@ def active_buyers(ledger: Ledger, months: int = 12) -> DataFrame:
     invoices = ledger.issued_invoices("invoice_id", "buyer_party_id", "issue_date")
     invoices = invoices.select("invoice_id", "buyer_party_id", month_of("issue_date").alias("month"))
     taxes = ledger.table("tax_calculation", "invoice_id", "jurisdiction").select("invoice_id", known("jurisdiction"))
-    counted_ids = {f"buyers_{months}m": "buyer_party_id", f"invoices_{months}m": "invoice_id"}
+    # Ids go in as hashes, because a sketch would skip an empty string.
+    counted_ids = {f"buyers_{months}m": F.xxhash64("buyer_party_id"), f"invoices_{months}m": F.xxhash64("invoice_id")}
     sketches = (
         lookup(taxes.distinct(), invoices.distinct(), "invoice_id")
         .groupBy("jurisdiction", "month")

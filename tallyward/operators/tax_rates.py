@@ -19,7 +19,7 @@ from tallyward.model import UNKNOWN
 from tallyward.operators.as_of import with_version_in_force
 from tallyward.operators.categories import ancestors
 from tallyward.operators.relational import counted, lookup
-from tallyward.session import materialize
+from tallyward.session import concurrently, materialize
 from tallyward.sources.ledger import Ledger
 
 INVOICE_KEY = ("invoice_id", "order_id")
@@ -223,9 +223,9 @@ def rates_by_category_at_sale(ledger: Ledger) -> DataFrame:
     """Monthly rates by the category that each item had when its line was invoiced."""
     lines = taxed_lines(ledger.current(), carry=["item_id", "created_at"]).drop(*LINE_KEY, "order_id")
     history = ledger.current().table("item_scd", "item_id", "valid_from", "valid_to", "category_id")
-    dated = with_version_in_force(
-        lines, history, "item_id", "created_at", ["category_id"], sized_by=ledger.table("invoice_item")
-    ).withColumn("category_id", F.col("version.category_id"))
+    lines, history = concurrently(lines.sparkSession, materialize, [lines, history])
+    dated = with_version_in_force(lines, history, "item_id", "created_at", ["category_id"])
+    dated = dated.withColumn("category_id", F.col("version.category_id"))
     return _sums(dated, "month", known("category_id")).select("month", "category_id", *_line_totals())
 
 

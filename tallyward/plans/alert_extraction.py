@@ -19,7 +19,7 @@ from tallyward.model import RESPONSE_LOG
 from tallyward.operators import alert_feed, alert_queue
 from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts, flatten
 from tallyward.operators.alert_feed import OK, PAGE_SIZE, FeedRules
-from tallyward.operators.running import has_hot_group
+from tallyward.operators.running import hot_groups
 from tallyward.session import materialize
 from tallyward.sources.alert_service import AlertService
 from tallyward.sources.exports import Exports
@@ -106,7 +106,7 @@ def export_name(content: str, run_date: date) -> str:
 
 
 def _export_summary(exports: Exports, alerts: DataFrame, run_date: date) -> None:
-    cells = alert_queue.summary_cells(alerts, split=has_hot_group(alerts))
+    cells = alert_queue.summary_cells(alerts, hot=hot_groups(alerts))
     exports.write_csv_row(export_name("summary", run_date), cells)
 
 

@@ -12,7 +12,7 @@ from tallyward.functions.dates import Period, midnight_after
 from tallyward.operators import alert_documents, alert_evidence, alert_queue
 from tallyward.operators.alert_documents import current_alerts
 from tallyward.operators.relational import lacking
-from tallyward.operators.running import has_hot_group
+from tallyward.operators.running import hot_groups
 from tallyward.sources.ledger import open_ledger
 from tallyward.sources.merges import upsert
 from tallyward.sources.store import Layout, Store, output_store
@@ -69,7 +69,7 @@ def alerts_status(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DA
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, ownership, and the mean and exact 95th percentile of exposure."""
     responses = _responses(spark, data_dir)
-    return alert_queue.summary(current_alerts(responses), split=has_hot_group(responses))
+    return alert_queue.summary(current_alerts(responses), hot=hot_groups(responses))
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +80,14 @@ def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_sla_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners compared by workload, missed deadlines and resolution time."""
     responses = _responses(spark, data_dir)
-    return alert_queue.sla_by_owner(current_alerts(responses), split=has_hot_group(responses))
+    return alert_queue.sla_by_owner(current_alerts(responses), hot=hot_groups(responses))
 
 
 def alert_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alerts move between statuses from one sighting to the next."""
     answers = alert_documents.detail_answers(_responses(spark, data_dir))
     sightings = alert_documents.sightings(answers)
-    return alert_queue.status_transitions(sightings, split=has_hot_group(answers, "alert_id"))
+    return alert_queue.status_transitions(sightings, hot=hot_groups(answers, "alert_id"))
 
 
 def exposure_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000) -> DataFrame:

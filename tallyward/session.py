@@ -22,15 +22,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed, so a value that the session already has is left alone.
-PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 CONCURRENT_JOBS = 8
 
 
@@ -39,6 +30,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("tallyward").config(
         map={
             "spark.ui.enabled": "false",
+            # Recording the Python call site of every column doubles the time it takes to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **(settings or {}),
         }
@@ -49,15 +42,34 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings above to an existing session. Opening a ledger or a store does this."""
+    """Prepare an existing session for these jobs. Opening a ledger or a store does this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    for key, value in _preferred_settings(spark.sparkContext.defaultParallelism).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _preferred_settings(cores: int) -> dict[str, str]:
+    """Settings that only affect speed, so a value that the session already has is left alone."""
+    state_store = "spark.sql.streaming.stateStore"
+    return {
+        # Split a hot join key even where that costs the next step a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A little data can still span hundreds of dates, and one task would write their files one by one.
+        # From 256 cores on, this is Spark's default.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(4 * cores, 1024)}k",
+        # List many date folders per task, not one.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(2 * cores, 16)),
+        # The JVM does not compile a generated method above this size.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Stream state grows with the data, so it belongs on disk.
+        f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -20,7 +20,6 @@ _CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": ISO_INSTANT_FORMAT,
 }
 
 # A CSV file with line breaks in its values cannot be split among tasks, so each is kept modest.
@@ -38,8 +37,8 @@ class Exports:
         self.folder = Folder(spark, output_dir or new_shared_folder(spark, "exports"))
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
-        options = {**_CSV_OPTIONS, "header": "true", "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
-        self._publish(name, rows.write.format("csv").options(**options))
+        writer = rows.write.format("csv").options(header=True, timestampFormat=ISO_INSTANT_FORMAT)
+        self._publish(name, writer.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_OPTIONS))
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS)
@@ -69,7 +68,7 @@ class Exports:
         self._publish(name, rows.write.format("json").options(**JSON_OPTIONS))
 
     def read_json(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).options(**JSON_OPTIONS).json(self.folder.path(name), mode="FAILFAST")
+        return self.spark.read.schema(schema).json(self.folder.path(name), mode="FAILFAST")
 
     def _publish(self, name: str, writer: DataFrameWriter) -> None:
         attempt = f"{name}-{uuid.uuid4().hex}"

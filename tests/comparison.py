@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -29,10 +31,12 @@ def run_sql(data_dir: str | Path, statement: str) -> tuple[list[tuple[str, str]]
         return columns, database.sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> int:
+    """Check names, types and rows, and return how many rows were compared."""
     columns, rows = run_sql(data_dir, statement)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -43,6 +47,12 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(found) == len(expected), f"{len(found)} rows, but expected {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def position(row: tuple) -> list[tuple]:
         return [(value is None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
