@@ -11,7 +11,8 @@ from tallyward.functions.dates import hours_between
 from tallyward.functions.money import or_zero, ratio
 from tallyward.operators.relational import lookup
 from tallyward.operators.tax_audit import lines_with_tax
-from tallyward.session import concurrently, materialize
+from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger
 
 # The measures, each with the least spread it is granted. Without that floor, peers that all agree would
@@ -41,17 +42,17 @@ def invoice_anomalies(ledger: Ledger, min_peers: int) -> DataFrame:
         .groupBy("invoice_id")
         .agg(*(F.max(name).alias(name) for name in _LINE_MEASURES))
     )
-    scored = _as_scores(invoices, "seller_party_id", _INVOICE_MEASURES, min_peers).join(worst_lines, "invoice_id", "left")
+    scored = _as_scores(invoices, "seller_party_id", _INVOICE_MEASURES, min_peers)
     scores = {name: or_zero(name) for name in (*_INVOICE_MEASURES, *_LINE_MEASURES)}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()))
-    return scored.select(
+    factors = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
+    return scored.join(worst_lines, "invoice_id", "left").select(
         "invoice_id",
         "seller_party_id",
         "issue_date",
         "total_invoiced",
         *(score.alias(f"{name}_score") for name, score in scores.items()),
         F.sqrt(sum(score * score for score in scores.values())).alias("anomaly_score"),
-        strongest["name"].alias("main_factor"),
+        F.greatest(*factors)["name"].alias("main_factor"),
     )
 
 

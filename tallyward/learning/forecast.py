@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import Period
 from tallyward.functions.money import amount, or_zero
 from tallyward.operators.relational import lookup
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 # Days beyond these quantiles are pulled back to them, so that one huge order does not set the trend.

@@ -13,7 +13,7 @@ from tallyward.functions.dates import Period, hours_between
 from tallyward.functions.money import line_value, or_zero
 from tallyward.operators.reconciliation import reconcile
 from tallyward.operators.relational import lookup
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 _FOLDS = 5

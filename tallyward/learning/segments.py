@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.reconciliation import reconcile
 from tallyward.operators.relational import counted
-from tallyward.session import concurrently, materialize
+from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger
 
 # K-means can settle on a poor split, so it is started several times and the tightest result is kept.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import Period
 from tallyward.functions.text import words
 from tallyward.operators.relational import counted, first_rows, lookup
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 # Weights are whole numbers of this size, so that their sums do not depend on the order of addition.

@@ -15,7 +15,7 @@ from tallyward.functions.money import or_zero
 from tallyward.operators.alert_documents import HTTP_NOT_FOUND, HTTP_OK, with_fields
 from tallyward.operators.relational import first_rows, lookup, union_all
 from tallyward.operators.running import hot_groups, sum_before, with_running
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 
 OK, BAD_BODY, NOT_FOUND, FAILED = OUTCOMES = ("OK", "BAD_BODY", "NOT_FOUND", "FAILED")
 
@@ -55,12 +55,13 @@ def listing_pages(responses: DataFrame, rules: FeedRules) -> DataFrame:
         filled_pages=sum_before((F.size("ids") > 0).cast("int")),
         first_position=sum_before(F.size("ids")),
     )
+    start = or_zero("first_position")
     is_reached = or_zero("filled_pages") * rules.page_size == offset
     ends_listing = F.size("ids") == 0
     if rules.limit is not None:
-        is_reached &= or_zero("first_position") < rules.limit
-        ends_listing |= or_zero("first_position") + F.size("ids") >= rules.limit
-    flags = {"first_position": or_zero("first_position"), "is_reached": is_reached, "is_final": is_reached & ends_listing}
+        is_reached &= start < rules.limit
+        ends_listing |= start + F.size("ids") >= rules.limit
+    flags = {"first_position": start, "is_reached": is_reached, "is_final": is_reached & ends_listing}
     return materialize(pages.withColumns(flags).drop("filled_pages"))
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import Period, hours_between
 from tallyward.functions.money import or_zero
 from tallyward.operators.alert_documents import is_filled
-from tallyward.operators.calendar import calendar_days
+from tallyward.operators.days import calendar_days
 from tallyward.operators.quantiles import quantile, ranked_values
 from tallyward.operators.relational import counted, union_all
 from tallyward.operators.running import max_before, with_running
+from tallyward.scratch import materialize
 
 # The dimensions of the distribution, by the name they go by in reports.
 DIMENSIONS = {"status": "status", "type": "type_of_alert", "impact": "impact_level"}
@@ -161,6 +162,20 @@ def summary_cells(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
     return fixed.unionByName(counts)
 
 
+def summary_wide(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
+    """``summary_cells`` as one row. Of names that differ only in case, the later ones end in #2, #3, ..."""
+    cells = materialize(summary_cells(alerts, hot=hot))
+    twin = F.row_number().over(Window.partitionBy(F.lower("column_name")).orderBy(F.desc("column_name")))
+    name = F.concat_ws("#", "column_name", F.when(twin > 1, twin))
+    # Pivoted columns come sorted by name, so each name starts with its position until they are in place.
+    labelled = cells.select(F.format_string("%02d %s", "position", name).alias("label"), "text")
+    row = labelled.groupBy().pivot("label").agg(F.max(F.col("text").cast("double")))
+    names = [label.partition(" ")[2] for label in row.columns]
+    row = row.toDF(*(f"cell_{n}" for n in range(len(names))))
+    kinds = ("double" if name.startswith("monetary_exposure") else "bigint" for name in names)
+    return row.select(*(F.col(cell).cast(kind) for cell, kind in zip(row.columns, kinds))).toDF(*names)
+
+
 def sla_by_owner(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
     """Workload, missed deadlines and exact resolution-time quantiles per owner. No owner is a null row."""
     durations = alerts.withColumns(

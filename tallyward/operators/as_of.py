@@ -12,73 +12,83 @@ few are resolved among themselves and laid on the time line as the fallback.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import lookup, union_all
 from tallyward.operators.running import hot_groups, max_before, min_after, with_running
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 
 # Times are microseconds since 1970. 2**58 of them reach past the year 9999, and stand for an open end.
 _TIME_BITS = 58
 _OPEN_END = 2**_TIME_BITS
 
 
-def with_version_in_force(
-    events: DataFrame, history: DataFrame, key: str, at: str, attributes: Sequence[str]
-) -> DataFrame:
-    """Add the struct ``version`` (valid_from and ``attributes``) to each event; null if none is in force.
-
-    ``history`` rows are in force over [valid_from, valid_to), a null end being open. Among several, the
-    latest start wins, then the greatest attributes. Every event comes back exactly once.
-
-    Both inputs are first searched for hot keys, so materialize them if they are costly to compute.
-    """
-    marks = _version_marks(history, key, attributes)
-    hot = hot_groups(events.select(key).union(history.select(key)), key)
-    if hot is not None and hot_groups(events, key, at) is not None:
-        # Sorting cannot spread events that share one instant, so each instant is looked up only once.
-        instants = _follow_time_line(events.select(key, at).distinct(), marks, key, at, hot)
-        return lookup(events, instants, [key, at], "left").select(*events.columns, "version")
-    return _follow_time_line(events, marks, key, at, hot)
-
-
-def _follow_time_line(events: DataFrame, marks: DataFrame, key: str, at: str, hot: Column | None) -> DataFrame:
-    timed = events.withColumns({"_time": F.unix_micros(at), "_is_event": F.lit(True)})
-    line = with_running(
-        union_all([timed, marks.withColumn("_is_event", F.lit(False))]),
-        [key],
-        ["_time", "_is_event"],
-        hot=hot,
-        _newest=max_before("_started"),
-        _older=max_before("_fallback"),
-    )
-    version = F.when(F.col("_newest.end") > F.col("_time"), F.col("_newest.version"))
-    return line.where("_is_event").select(
-        *events.columns, version.otherwise(F.col("_older.version")).alias("version")
-    )
-
-
-def _version_marks(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """The points on the time line at which a version starts or the fallback changes."""
-    spans = history.select(
-        key,
-        F.unix_micros("valid_from").alias("start"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("end"),
-        F.struct("valid_from", *attributes).alias("version"),
-    ).where(F.col("start") < F.col("end"))
-    ranked = with_running(
-        spans.distinct(), [key], ["version", "end"], hot=hot_groups(history, key), newer_end=min_after("end")
-    )
-    spans = materialize(ranked.withColumn("outlasts", F.col("end") > F.col("newer_end")).drop("newer_end"))
-    fallbacks = _winners_at_borders(spans.where("outlasts"), key)
-    return union_all(
-        [
+@dataclass(frozen=True)
+class TimeLine:
+    """A history prepared for as-of lookups: where each version starts, and where the fallback changes."""
+
+    key: str
+    starts: DataFrame
+    fallbacks: DataFrame
+
+    @classmethod
+    def of(cls, history: DataFrame, key: str, attributes: Sequence[str]) -> TimeLine:
+        """Prepare rows that are in force over [valid_from, valid_to), a null end being open.
+
+        Among several in force, the latest start wins, then the greatest ``attributes``.
+        """
+        spans = history.select(
+            key,
+            F.unix_micros("valid_from").alias("start"),
+            F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("end"),
+            F.struct("valid_from", *attributes).alias("version"),
+        ).where(F.col("start") < F.col("end"))
+        ranked = with_running(
+            spans.distinct(), [key], ["version", "end"], hot=hot_groups(history, key), newer_end=min_after("end")
+        )
+        spans = materialize(ranked.withColumn("outlasts", F.col("end") > F.col("newer_end")).drop("newer_end"))
+        winners = materialize(_winners_at_borders(spans.where("outlasts"), key))
+        return cls(
+            key,
             spans.select(key, F.col("start").alias("_time"), F.struct("version", "end").alias("_started")),
-            fallbacks.select(key, "_time", F.struct("_time", "version").alias("_fallback")),
-        ]
-    )
+            winners.select(key, "_time", F.struct("_time", "version").alias("_fallback")),
+        )
+
+    def narrowed_to(self, events: DataFrame) -> TimeLine:
+        """Only the keys of ``events``, so that a small batch does not shuffle the whole history."""
+        keys = events.select(self.key).distinct()
+        return TimeLine(self.key, *(marks.join(keys, self.key, "left_semi") for marks in (self.starts, self.fallbacks)))
+
+    def with_version(self, events: DataFrame, at: str) -> DataFrame:
+        """Add the struct ``version`` (valid_from and the attributes) to each event; null if none is in force.
+
+        Every event comes back exactly once. ``events`` is first searched for hot keys, so materialize it if it
+        is costly to compute.
+        """
+        key = self.key
+        hot = hot_groups(events.select(key).union(self.starts.select(key)), key)
+        if hot is not None and hot_groups(events, key, at) is not None:
+            # Sorting cannot spread events that share one instant, so each instant is looked up only once.
+            instants = self._follow(events.select(key, at).distinct(), at, hot)
+            return lookup(events, instants, [key, at], "left").select(*events.columns, "version")
+        return self._follow(events, at, hot)
+
+    def _follow(self, events: DataFrame, at: str, hot: Column | None) -> DataFrame:
+        # Marks have a null _is_event, which sorts them ahead of the events of the same instant.
+        timed = events.withColumns({"_time": F.unix_micros(at), "_is_event": F.lit(True)})
+        line = with_running(
+            union_all([timed, self.starts, self.fallbacks]),
+            [self.key],
+            ["_time", "_is_event"],
+            hot=hot,
+            _newest=max_before("_started"),
+            _older=max_before("_fallback"),
+        )
+        newest = F.when(F.col("_newest.end") > F.col("_time"), F.col("_newest.version"))
+        return line.where("_is_event").select(*events.columns, F.coalesce(newest, "_older.version").alias("version"))
 
 
 def _winners_at_borders(spans: DataFrame, key: str) -> DataFrame:

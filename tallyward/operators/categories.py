@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import lookup, union_all
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 PATH_SEPARATOR = " > "

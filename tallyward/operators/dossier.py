@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.money import TOTAL, or_zero, total
 from tallyward.model import TABLES
 from tallyward.operators.relational import counted, lookup, union_all
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import lookup
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -123,8 +123,8 @@ def propagate(neighbours: DataFrame, seeds: DataFrame, iterations: int, damping:
     Seeds start at 1 and other nodes at 0. In each iteration a node takes ``damping`` times the mean score of
     its neighbours, and the rest from its starting score. Gives node, neighbours, is_seed and score.
     """
-    marked = lookup(neighbours, seeds.select(F.col("node").alias("source"), F.lit(1.0).alias("start")), "source", "left")
-    links = materialize(marked.fillna({"start": 0.0}))
+    starts = seeds.select(F.col("node").alias("source"), F.lit(1.0).alias("start"))
+    links = materialize(lookup(neighbours, starts, "source", "left").fillna({"start": 0.0}))
     scores = links.groupBy("source", "start").agg(F.count("*").alias("neighbours"), F.max("start").alias("score"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:

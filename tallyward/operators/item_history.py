@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import ONE_DAY, Period, closing_instant
-from tallyward.functions.money import CENT, TOTAL, total
+from tallyward.functions.money import CENT, TOTAL, or_zero, total
 from tallyward.functions.text import row_hash
-from tallyward.model import ACTIVE, ITEM_AUDIT
-from tallyward.operators.as_of import with_version_in_force
-from tallyward.operators.calendar import calendar_days
+from tallyward.model import ACTIVE, ITEM_AUDIT, ITEM_AUDIT_FOREIGN_KEYS
+from tallyward.operators.as_of import TimeLine
+from tallyward.operators.days import calendar_days
+from tallyward.operators.quality import with_dangling_count
 from tallyward.operators.relational import having, latest, lookup, union_all
 from tallyward.operators.running import hot_groups, max_before, with_running
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 # What a snapshot records of an item. With the snapshot date, in this order, it is what the row hash covers.
@@ -95,6 +96,37 @@ def snapshot_totals(audit: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def audit_findings(audit: DataFrame, ledger: Ledger, period: Period, time_zone: str) -> DataFrame:
+    """Per day, the stored audit rows that break a rule, and how far they are from what the history now says.
+
+    ``altered_rows`` no longer match their own hash. ``missing_rows`` and ``stale_rows`` are those that a
+    rebuild would add and remove, so a day with either needs a backfill.
+    """
+    rebuilt = with_row_hash(items_at_close(ledger.table("item_scd"), period.days(), time_zone), HASHED_COLUMNS)
+    stored = with_row_hash(audit.where(period.contains("snapshot_date")), HASHED_COLUMNS, "recomputed")
+    stored = with_dangling_count(stored, ledger, ITEM_AUDIT_FOREIGN_KEYS)
+    per_hash = (
+        union_all([stored, rebuilt.withColumn("is_expected", F.lit(True))])
+        .groupBy("snapshot_date", "item_id", "row_hash")
+        .agg(
+            F.count("recomputed").alias("row_count"),
+            F.count("is_expected").alias("expected"),
+            F.count_if(F.col("recomputed") != F.col("row_hash")).alias("altered_rows"),
+            F.sum("dangling_keys").alias("dangling_keys"),
+        )
+        .withColumn("missing_rows", F.greatest(F.col("expected") - F.col("row_count"), F.lit(0)))
+        .withColumn("stale_rows", F.greatest(F.col("row_count") - F.col("expected"), F.lit(0)))
+    )
+    tallies = ("row_count", "altered_rows", "missing_rows", "stale_rows", "dangling_keys")
+    sums = [or_zero(F.sum(name)).alias(name) for name in tallies]
+    days = calendar_days(audit.sparkSession, period).toDF("snapshot_date")
+    return (
+        union_all([per_hash.groupBy("snapshot_date", "item_id").agg(*sums), days])
+        .groupBy("snapshot_date")
+        .agg(*sums, F.count_if(F.col("row_count") > 1).alias("repeated_items"))
+    )
+
+
 def snapshot_changes(history: DataFrame, period: Period, time_zone: str) -> DataFrame:
     """The items whose closing price or status differs from the day before, for each day of a period."""
     first, last = (closing_instant(day, time_zone) for day in (period.start - ONE_DAY, period.last_day))
@@ -181,18 +213,23 @@ def price_findings(lines: DataFrame, history: DataFrame, tolerance: Decimal = CE
         .when(gap < -tolerance, "BELOW_LIST")
     )
     return (
-        with_version_in_force(lines, history, "item_id", "created_at", ["price"])
+        TimeLine.of(history, "item_id", ["price"])
+        .with_version(lines, "created_at")
         .withColumns({"list_price": F.col("version.price"), "price_gap": gap, "finding": finding})
         .where(F.col("finding").isNotNull())
         .drop("created_at", "version")
     )
 
 
-def inactive_sales(lines: DataFrame, history: DataFrame) -> DataFrame:
+def status_time_line(history: DataFrame) -> TimeLine:
+    return TimeLine.of(history, "item_id", ["status"])
+
+
+def inactive_sales(lines: DataFrame, statuses: TimeLine) -> DataFrame:
     """Order lines for items that had a status other than ACTIVE when they were ordered."""
     lines = lines.select(*SALE_COLUMNS)
     return (
-        with_version_in_force(lines, history, "item_id", "created_at", ["status"])
+        statuses.with_version(lines, "created_at")
         .where(F.col("version.status") != ACTIVE)
         .select(*lines.columns, F.col("version.status").alias("item_status"), "version.valid_from")
     )

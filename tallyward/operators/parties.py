@@ -9,7 +9,7 @@ from tallyward.functions.text import clean_tax_id
 from tallyward.model import CHARGEBACK, CUSTOMER, SELLER
 from tallyward.operators import graphs
 from tallyward.operators.relational import counted, having, lookup
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 _IDENTITY = ("tax_id_type", "clean_tax_id")
@@ -99,7 +99,9 @@ def invoice_circles(ledger: Ledger, max_links: int) -> DataFrame:
     """Parties whose billing leads back to themselves within ``max_links`` invoices."""
     edges = materialize(_billing_edges(ledger).distinct())
     circles = graphs.shortest_cycles(edges, max_links).join(graphs.degrees(edges), "node")
-    return circles.select("node", "length", "outgoing", "incoming").toDF("party_id", "circle_length", "buyers", "suppliers")
+    return circles.withColumnsRenamed(
+        {"node": "party_id", "length": "circle_length", "outgoing": "buyers", "incoming": "suppliers"}
+    )
 
 
 def chargeback_risk(ledger: Ledger, iterations: int, damping: float) -> DataFrame:

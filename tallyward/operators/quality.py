@@ -21,7 +21,7 @@ from tallyward.model import (
     ParentKey,
     TableSpec,
 )
-from tallyward.operators.relational import counted, union_all
+from tallyward.operators.relational import counted, lookup, union_all
 from tallyward.sources.ledger import Ledger
 
 _KEY_INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -104,13 +104,17 @@ def foreign_key_violations(ledger: Ledger, foreign_keys: Sequence[ForeignKey] =
     return missing.withColumn("label", labels[F.col("parent")][F.col("slot")]).select("label.*", *key, "n")
 
 
+def _holds_key(columns: Sequence[str], role: str | None = None) -> Column:
+    holds = F.col("role_type") == role if role else F.lit(True)
+    for name in columns:
+        holds &= F.col(name).isNotNull()
+    return holds
+
+
 def _key_mentions(ledger: Ledger, children: dict[ParentKey, list[ForeignKey]]) -> DataFrame:
     def mention(parent: int, slot: int, columns: Sequence[str], role: str | None = None) -> Column:
-        applies = F.col("role_type") == role if role else F.lit(True)
-        for name in columns:
-            applies &= F.col(name).isNotNull()
         place = F.lit(parent).alias("parent"), F.lit(slot).alias("slot")
-        return F.when(applies, F.struct(*place, *_key_columns(columns, _FOREIGN_KEY_WIDTH)))
+        return F.when(_holds_key(columns, role), F.struct(*place, *_key_columns(columns, _FOREIGN_KEY_WIDTH)))
 
     mentions = defaultdict(list)
     for number, (parent, siblings) in enumerate(children.items()):
@@ -129,6 +133,18 @@ def _label(foreign: ForeignKey) -> Column:
     )
 
 
+def with_dangling_count(rows: DataFrame, ledger: Ledger, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """Add ``dangling_keys`` to each row: how many of its foreign keys point at no parent."""
+    rows = rows.withColumn("dangling_keys", F.lit(0))
+    for foreign in foreign_keys:
+        parent = foreign.parent
+        offered = ledger.table(parent.table).where(_holds_key(parent.columns, parent.role)).select(*parent.columns)
+        found = lookup(rows, counted(offered.toDF(*foreign.columns), "parents"), foreign.columns, "left")
+        dangles = _holds_key(foreign.columns) & F.col("parents").isNull()
+        rows = found.withColumn("dangling_keys", F.col("dangling_keys") + dangles.cast("int")).select(*rows.columns)
+    return rows
+
+
 def domain_violations(ledger: Ledger) -> DataFrame:
     """Codes outside their list, with the allowed code they would match but for case and outer spaces."""
 

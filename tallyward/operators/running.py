@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.session import materialize, shuffle_partitions
+from tallyward.scratch import materialize
+from tallyward.session import shuffle_partitions
 
 # The session setting for the number of rows up to which a group is always left to a single task.
 HOT_GROUP_ROWS = "spark.tallyward.hotGroupRows"

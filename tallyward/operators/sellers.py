@@ -14,7 +14,7 @@ from tallyward.operators.quantiles import ranked_values
 from tallyward.operators.reconciliation import gap_tallies, reconcile
 from tallyward.operators.relational import counted, lookup
 from tallyward.operators.running import hot_groups
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 # The dashboard's risk labels, and the shares of discrepant orders from which the first two apply.

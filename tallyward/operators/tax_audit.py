@@ -11,7 +11,7 @@ from tallyward.functions.dates import ALL_TIME, Period, month_number, month_of
 from tallyward.functions.money import CENT, amount, or_zero, to_cents, total
 from tallyward.operators.relational import counted, lookup
 from tallyward.operators.tax_rates import INVOICE_KEY, LINE_KEY, known
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 # The tax types that have a column of their own on a seller's statement.

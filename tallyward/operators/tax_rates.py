@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import ALL_TIME, Period, month_number, month_of
 from tallyward.functions.money import amount, denoised, or_zero, ratio, total
 from tallyward.model import UNKNOWN
-from tallyward.operators.as_of import with_version_in_force
+from tallyward.operators.as_of import TimeLine
 from tallyward.operators.categories import ancestors
 from tallyward.operators.relational import counted, lookup
-from tallyward.session import concurrently, materialize
+from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger
 
 INVOICE_KEY = ("invoice_id", "order_id")
@@ -224,7 +225,7 @@ def rates_by_category_at_sale(ledger: Ledger) -> DataFrame:
     lines = taxed_lines(ledger.current(), carry=["item_id", "created_at"]).drop(*LINE_KEY, "order_id")
     history = ledger.current().table("item_scd", "item_id", "valid_from", "valid_to", "category_id")
     lines, history = concurrently(lines.sparkSession, materialize, [lines, history])
-    dated = with_version_in_force(lines, history, "item_id", "created_at", ["category_id"])
+    dated = TimeLine.of(history, "item_id", ["category_id"]).with_version(lines, "created_at")
     dated = dated.withColumn("category_id", F.col("version.category_id"))
     return _sums(dated, "month", known("category_id")).select("month", "category_id", *_line_totals())
 

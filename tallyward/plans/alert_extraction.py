@@ -20,7 +20,7 @@ from tallyward.operators import alert_feed, alert_queue
 from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts, flatten
 from tallyward.operators.alert_feed import OK, PAGE_SIZE, FeedRules
 from tallyward.operators.running import hot_groups
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.alert_service import AlertService
 from tallyward.sources.exports import Exports
 from tallyward.sources.extracts import has_extract
@@ -130,7 +130,8 @@ def alert_extract_live(
     if RESPONSE_LOG.name not in store and has_extract(spark, data_dir, RESPONSE_LOG.name):
         append_responses(store, open_ledger(spark, data_dir).table(RESPONSE_LOG.name))
     sweeps = spark.range(sweep_id, sweep_id + 1, numPartitions=1).toDF("sweep_id")
-    return crawl(store, AlertService(base_url, status, requests_per_second, workers), sweeps, FeedRules(page_size, limit))
+    service = AlertService(base_url, status, requests_per_second, workers)
+    return crawl(store, service, sweeps, FeedRules(page_size, limit))
 
 
 def crawl(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.defaults import REPORT_DATE
 from tallyward.functions.dates import Period, midnight_after
@@ -13,6 +14,7 @@ from tallyward.operators import alert_documents, alert_evidence, alert_queue
 from tallyward.operators.alert_documents import current_alerts
 from tallyward.operators.relational import lacking
 from tallyward.operators.running import hot_groups
+from tallyward.scratch import materialize
 from tallyward.sources.ledger import open_ledger
 from tallyward.sources.merges import upsert
 from tallyward.sources.store import Layout, Store, output_store
@@ -77,6 +79,12 @@ def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_queue.distribution(current_alerts(_responses(spark, data_dir)))
 
 
+def alert_summary_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary and the distribution as one row, with a count column per observed value."""
+    alerts = materialize(current_alerts(_responses(spark, data_dir)).select(*alert_queue.SUMMARIZED_COLUMNS))
+    return alert_queue.summary_wide(alerts, hot=hot_groups(alerts))
+
+
 def alert_sla_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners compared by workload, missed deadlines and resolution time."""
     responses = _responses(spark, data_dir)
@@ -134,7 +142,9 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
     fresh = alert_documents.detail_answers(responses)
     with store.transaction() as change:
         if MERGED_RESPONSES in change:
-            fresh = fresh.join(change.read(MERGED_RESPONSES), "response_id", "left_anti")
+            # Ids rise over time, so this filter skips nearly all of the stored ones.
+            could_repeat = F.col("response_id") >= fresh.agg(F.min("response_id")).first()[0]
+            fresh = fresh.join(change.read(MERGED_RESPONSES).where(could_repeat), "response_id", "left_anti")
         upsert(
             change,
             ALERTS,

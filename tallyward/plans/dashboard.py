@@ -17,7 +17,8 @@ from tallyward.operators.relational import union_all
 from tallyward.plans.alerts import DAYS
 from tallyward.plans.orphans import MONTHS
 from tallyward.plans.quality import quality_gate
-from tallyward.session import concurrently, materialize
+from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import output_store
 

@@ -13,7 +13,7 @@ from tallyward.functions.dates import ONE_DAY, Period, closing_instant
 from tallyward.model import BUSINESS_DATE, ITEM_AUDIT
 from tallyward.operators import item_history
 from tallyward.sources.ledger import Ledger, open_ledger
-from tallyward.sources.store import Layout, Transaction, output_store
+from tallyward.sources.store import Layout, Store, Transaction, output_store
 from tallyward.sources.warehouse import layout_of, write_table
 
 BACKFILL_PROGRESS = "audit_backfill"
@@ -74,6 +74,21 @@ def audit_item_backfill(
     return item_history.snapshot_totals(store.read(ITEM_AUDIT.name), period)
 
 
+def audit_item_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    audit_dir: str,
+    first_day: date = AUDIT_FIRST_DAY,
+    last_day: date = AUDIT_LAST_DAY,
+    time_zone: str = AUDIT_TIME_ZONE,
+) -> DataFrame:
+    """Check each stored day of the audit table for altered rows, broken keys and the need of a backfill."""
+    audit = Store(spark, audit_dir).read(ITEM_AUDIT.name)
+    period = Period.through(first_day, last_day)
+    return item_history.audit_findings(audit, open_ledger(spark, data_dir), period, time_zone)
+
+
 def _history_through(ledger: Ledger, last_day: date, time_zone: str) -> DataFrame:
     """The history without the partitions that start after a local day has ended."""
     return ledger.table("item_scd", during=Period(end=closing_instant(last_day, time_zone).date() + ONE_DAY))

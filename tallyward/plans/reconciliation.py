@@ -16,7 +16,8 @@ from tallyward.functions.money import CENT
 from tallyward.model import TABLES
 from tallyward.operators import reconciliation, sellers
 from tallyward.operators.quality import assert_clean, quality_report
-from tallyward.session import concurrently, materialize
+from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.merges import RunningTable
 from tallyward.sources.store import Store, Transaction, output_store

@@ -1,17 +1,14 @@
-"""Session settings, the shared scratch folder, and running independent Spark jobs side by side."""
+"""Session settings, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyward.sources.folders import Folder
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -74,32 +71,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def new_shared_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor reaches and none owns."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyward-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from those files.
-
-    The copy outlives any executor, and is removed when the application ends. Unlike an RDD checkpoint,
-    Parquet lets later steps prune columns and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    scratch = Folder.temporary(spark, new_shared_folder(spark, "scratch"))
-    rows.write.parquet(scratch.path("rows"))
-    return spark.read.schema(rows.schema).parquet(scratch.path("rows"))
-
-
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on all items at once, so that the last tasks of one job do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

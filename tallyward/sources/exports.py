@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import ISO_INSTANT_FORMAT, JSON_OPTIONS
-from tallyward.session import configure, new_shared_folder
+from tallyward.scratch import new_shared_folder
+from tallyward.session import configure
 from tallyward.sources.folders import Folder
 
 # Quotes are doubled, spaces are kept, and null is an empty field. Any other line separator would make

@@ -14,16 +14,6 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, location: str) -> Folder:
-        """Make a new folder that is removed when the application ends. An existing one is refused."""
-        folder = cls(spark, location)
-        if folder.exists(""):
-            raise FileExistsError(location)
-        folder._files.mkdirs(folder._resolve(""))
-        folder._files.deleteOnExit(folder._resolve(""))
-        return folder
-
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -62,3 +52,19 @@ class Folder:
 
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A folder that this run makes, and the only kind that is ever removed. An existing one is refused."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        if self.exists(""):
+            raise FileExistsError(location)
+        self._files.mkdirs(self._resolve(""))
+        self._files.deleteOnExit(self._resolve(""))
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._resolve(""), True)
+        self._files.cancelDeleteOnExit(self._resolve(""))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.store import Layout, Snapshot, Transaction
 
 # Reduces rows to one per key, keeping their columns. Combining in steps must equal combining at once.
@@ -41,19 +41,26 @@ def upsert(
 class RunningTable:
     """A table that takes each batch as an append and combines the appends when it is read.
 
-    Adding a batch costs only the batch, which suits streams. After ``max_appends`` of them, the next one
-    rewrites the table in combined form so that reading stays cheap.
+    Adding a batch costs little more than the batch, which suits streams. To keep reading cheap, ``fan_in``
+    appends are rewritten as one, ``fan_in`` of those as one again, and so on, like the carries of a counter.
     """
 
     name: str
     combine: Combine
-    max_appends: int = 64
+    fan_in: int = 16
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError(f"cannot combine appends {self.fan_in} at a time")
 
     def add(self, change: Transaction, batch: DataFrame) -> None:
-        if self.name in change and len(change.paths(self.name)) >= self.max_appends:
-            change.replace(self.name, self.combine(change.read(self.name).unionByName(batch)))
-        else:
-            change.append(self.name, self.combine(batch))
+        counter = f"batches/{self.name}"
+        number = change.note(counter, 0) + 1
+        change.set_note(counter, number)
+        while number % self.fan_in == 0:
+            batch = change.take_back(self.name, self.fan_in - 1).unionByName(batch)
+            number //= self.fan_in
+        change.append(self.name, self.combine(batch))
 
     def read(self, store: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The combined rows. ``only`` holds key columns, and narrows the table before it is combined."""

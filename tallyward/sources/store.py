@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.session import configure, new_shared_folder
+from tallyward.scratch import new_shared_folder
+from tallyward.session import configure
 from tallyward.sources.folders import Folder
 
 _COMMITS = "_commits"
@@ -78,18 +79,20 @@ class Snapshot:
         return [self.folder.path(f"{table}/{name}") for name in self._entry(table)["folders"]]
 
     def read(self, table: str) -> DataFrame:
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        paths = self.paths(table)
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string"))
-        return reader.option("basePath", self.folder.path(table)).parquet(*paths).select(*schema.names)
+        return self._scan(table, self.paths(table))
 
     def create_views(self, *tables: str) -> None:
         """Make the given tables, or all, readable by name in this session through ``spark.table`` and SQL."""
         for table in tables or self.tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string"))
+        return reader.option("basePath", self.folder.path(table)).parquet(*paths).select(*schema.names)
+
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
             raise LookupError(f"{self.folder.location} has no table {table}")
@@ -124,6 +127,12 @@ class Transaction(Snapshot):
         kept = [name for name in stored if _partition_of(name) not in replaced]
         self._record(table, rows, layout, kept + written)
 
+    def take_back(self, table: str, appends: int) -> DataFrame:
+        """Take the newest appends out of an unpartitioned table and return their rows, to write them anew."""
+        rows = self._scan(table, self.paths(table)[-appends:])
+        del self._entry(table)["folders"][-appends:]
+        return rows
+
     def _folders_to_extend(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         if table not in self:
             return []
@@ -157,6 +166,8 @@ class Store(Snapshot):
         self.refresh()
 
     def refresh(self) -> None:
+        if self._state["commit"] and not self.folder.exists(_commit_file(self._state["commit"] + 1)):
+            return
         commits = [name for name in self.folder.children(_COMMITS) if name.endswith(".json")]
         if commits:
             self._state = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}"))
@@ -170,7 +181,7 @@ class Store(Snapshot):
         state["commit"] += 1
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(state))
-        self.folder.rename(draft, f"{_COMMITS}/{state['commit']:012d}.json")
+        self.folder.rename(draft, _commit_file(state["commit"]))
         self._state = state
 
     def superseded(self, table: str) -> list[str]:
@@ -196,5 +207,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

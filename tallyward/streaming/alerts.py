@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.model import RESPONSE_LOG
 from tallyward.operators import alert_documents, alert_queue
 from tallyward.operators.relational import union_all
-from tallyward.session import new_shared_folder
+from tallyward.scratch import new_shared_folder
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.folders import Folder
 from tallyward.sources.merges import RunningTable
@@ -40,7 +40,9 @@ def stream_alert_ingest(
         SET_ASIDE: alert_documents.unusable(responses),
     }
     folder = Folder(spark, output_dir or new_shared_folder(spark, "alert-ingest"))
-    writers = {name: rows.writeStream.format("parquet").option("path", folder.path(name)) for name, rows in outputs.items()}
+    writers = {
+        name: rows.writeStream.format("parquet").option("path", folder.path(name)) for name, rows in outputs.items()
+    }
     run_streams(folder, writers, poll_seconds)
 
     accepted, set_aside = (spark.read.schema(rows.schema).parquet(folder.path(name)) for name, rows in outputs.items())

@@ -14,7 +14,7 @@ from tallyward.model import TABLES
 from tallyward.operators.reconciliation import with_gap
 from tallyward.operators.relational import latest, lookup, union_all
 from tallyward.operators.tax_rates import known
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import Ledger
 from tallyward.sources.merges import RunningTable

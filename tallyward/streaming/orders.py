@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.item_history import SALE_COLUMNS, inactive_sales
+from tallyward.operators.item_history import SALE_COLUMNS, inactive_sales, status_time_line
 from tallyward.operators.relational import lacking
 from tallyward.operators.sessions import ORDER_EVENT, order_bursts
-from tallyward.session import materialize
+from tallyward.scratch import materialize
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import open_ledger
 from tallyward.sources.merges import RunningTable
@@ -27,12 +27,15 @@ def stream_inactive_item_sales(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Record the arriving order lines whose item was not active when it was sold."""
+    """Record the arriving order lines whose item was not active when it was sold.
+
+    The item history is read once, when the stream starts.
+    """
     lines = stream_extract(spark, data_dir, "order_item", files_per_batch).select(*SALE_COLUMNS)
-    history = open_ledger(spark, data_dir).table("item_scd")
+    statuses = status_time_line(open_ledger(spark, data_dir).table("item_scd"))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(INACTIVE_SALES, inactive_sales(batch, history))
+        change.append(INACTIVE_SALES, inactive_sales(batch, statuses.narrowed_to(batch)))
 
     store = output_store(spark, output_dir, "inactive-sales")
     run_into_store(lines, store, INACTIVE_SALES, apply, poll_seconds)

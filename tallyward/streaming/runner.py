@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyward.scratch import scratch_scope
 from tallyward.sources.folders import Folder
 from tallyward.sources.store import Store, Transaction, no_rows
 
@@ -53,7 +54,7 @@ def run_into_store(
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as change:
+        with scratch_scope(), store.transaction() as change:
             apply(change, batch)
             change.set_note(progress_key, {"query_id": query_id, "batch_id": batch_id})
 

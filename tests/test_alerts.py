@@ -57,6 +57,22 @@ def test_summary_skips_missing_exposures_and_trusts_any_resolution_text(spark, e
     assert tuple(alerts.alert_summary(spark, data).first()) == (5, 1, 4, 4, 4.0, pytest.approx(8.95))
 
 
+def test_the_wide_summary_keeps_names_apart_that_differ_only_in_case(spark, extracts):
+    statuses = ["open", "open", "OPEN", "a.b", "None", None]
+    log = [detail(f"A{n}", status=status, monetary_exposure=0.5) for n, status in enumerate(statuses)]
+    wide = alerts.alert_summary_wide(spark, extracts(alert_response=log))
+    assert list(wide.first().asDict().items())[4:] == [
+        ("monetary_exposure_mean", 0.5),
+        ("monetary_exposure_p95", 0.5),
+        ("status_None", 2),
+        ("status_OPEN#2", 1),
+        ("status_a.b", 1),
+        ("status_open", 2),
+        ("type_None", 6),
+        ("impact_None", 6),
+    ]
+
+
 def test_an_earlier_alert_is_carried_in_only_on_request(spark, extracts):
     old = detail("A", creation_date="2025-01-01T00:00:00Z", resolution_date="2025-08-12T00:00:00Z")
     data = extracts(alert_response=[old])
@@ -93,7 +109,8 @@ def test_a_gap_is_raised_once(spark, extracts, out):
     orders = [{"order_id": name} for name in ("reported", "missed", "missed later")]
     log = [detail("A", order_id="reported", type_of_alert="MISSING_INVOICE", status="closed")]
     for known in (orders[:2], orders):
-        outbox = alerts.raise_missing_alerts(spark, extracts(order_header=known, payment=known, alert_response=log), out)
+        data = extracts(order_header=known, payment=known, alert_response=log)
+        outbox = alerts.raise_missing_alerts(spark, data, out)
     assert values(outbox, "order_id") == ["missed", "missed later"]
 
 

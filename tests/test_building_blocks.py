@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyward import Period
 from tallyward.functions.dates import closing_instant
 from tallyward.operators import graphs
-from tallyward.operators.as_of import with_version_in_force
+from tallyward.operators.as_of import TimeLine
 from tallyward.operators.quantiles import quantile, ranked_values
 from tallyward.operators.running import (
     HOT_GROUP_ROWS,
@@ -96,13 +96,9 @@ def test_version_in_force_in_a_tangled_history(spark, setting, hot_rows, copies)
         in_force = [(start, v) for k, start, end, v in history if k == key and start <= at and (not end or at < end)]
         return max(in_force, default=(None, None))
 
-    result = with_version_in_force(
-        spark.createDataFrame(events, "key string, at timestamp"),
-        spark.createDataFrame(history, "key string, valid_from timestamp, valid_to timestamp, price int"),
-        "key",
-        "at",
-        ["price"],
-    )
+    versions = spark.createDataFrame(history, "key string, valid_from timestamp, valid_to timestamp, price int")
+    prices = TimeLine.of(versions, "key", ["price"])
+    result = prices.with_version(spark.createDataFrame(events, "key string, at timestamp"), "at")
     assert_same_rows(result.select("key", "at", "version.*").collect(), [(*each, *winner(*each)) for each in events])
 
 

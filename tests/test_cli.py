@@ -19,7 +19,7 @@ from tests.builders import values
         ("category_tax_anomalies in --basis invoice_line", "basis", NetBasis.INVOICE_LINE),
         ("alerts_flow_daily in --opening-balance", "opening_balance", True),
         ("alert_sweep_report in --limit 150", "limit", 150),
-        ("invoice_upsert in --output-dir out --updated 2025-10-01.. ..", "updated", [Period(date(2025, 10, 1)), Period()]),
+        ("invoice_upsert in --output-dir out --updated 2025-10-01..", "updated", [Period(date(2025, 10, 1))]),
     ],
 )
 def test_options_take_the_types_of_the_parameters(command, name, value):

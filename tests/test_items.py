@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tallyward import Store
 from tallyward.model import ITEM_AUDIT
 from tallyward.operators.item_history import with_row_hash
@@ -58,6 +60,26 @@ def test_a_stopped_backfill_resumes_after_its_last_commit(spark, messy_dir, out)
     assert last_day == values(items.audit_item_daily(spark, messy_dir), "row_hash")
 
 
+def test_the_check_finds_altered_rows_broken_keys_and_days_to_backfill(spark, extracts, out):
+    registered = {"item": [{}], "category": [{}], "party_role": [{"role_id": "S1", "role_type": "SELLER"}, {}]}
+    history = [{}, {"valid_from": "2025-10-30 12:00"}, {"item_id": "unknown", "seller_id": "C1"}]
+    items.audit_item_backfill(spark, extracts(item_scd=history), out, first_day=date(2025, 10, 29))
+    with Store(spark, out).transaction() as change:
+        forged = F.expr("if(day(snapshot_date) = 29 AND item_id = 'I1', 'BLOCKED', status)")
+        change.replace(ITEM_AUDIT.name, change.read(ITEM_AUDIT.name).withColumn("status", forged))
+
+    history[2]["valid_to"] = "2025-10-31 12:00"
+    data = extracts(item_scd=history, **registered)
+    found = items.audit_item_check(spark, data, audit_dir=out, first_day=date(2025, 10, 28))
+    tallies = ("row_count", "altered_rows", "missing_rows", "stale_rows", "dangling_keys", "repeated_items")
+    assert values(found, "snapshot_date", *tallies) == [
+        (date(2025, 10, 28), 0, 0, 2, 0, 0, 0),
+        (date(2025, 10, 29), 2, 1, 0, 0, 2, 0),
+        (date(2025, 10, 30), 3, 0, 0, 0, 2, 1),
+        (date(2025, 10, 31), 3, 0, 0, 1, 2, 1),
+    ]
+
+
 def test_changes_accumulate_in_the_stored_history(spark, extracts, out):
     def merge(price: int, updated_at: str) -> list[tuple]:
         data = extracts(item_scd=[{}], item=[{"price": price, "updated_at": updated_at}])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyward import Store
 from tallyward.operators.relational import latest
-from tallyward.session import materialize, new_shared_folder
+from tallyward.scratch import materialize, new_shared_folder, scratch_scope
+from tallyward.session import concurrently
 from tallyward.sources.exports import Exports
-from tallyward.sources.folders import Folder
+from tallyward.sources.folders import TemporaryFolder
 from tallyward.sources.merges import RunningTable, upsert
 from tallyward.sources.store import Layout
 from tests.builders import values
@@ -81,13 +82,13 @@ def test_an_upsert_moves_rows_and_leaves_other_dates_unwritten(spark, out):
 
 
 def test_a_running_table_folds_its_appends(spark, out):
-    table = RunningTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_appends=2)
+    table = RunningTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), fan_in=2)
     store, folders = Store(spark, out), []
     for size in range(1, 5):
         with store.transaction() as change:
             table.add(change, spark.range(size).withColumn("n", F.lit(1)))
         folders.append(len(store.paths("sums")))
-    assert folders == [1, 2, 1, 2]
+    assert folders == [1, 1, 2, 1]
     assert values(table.read(store), "id", "n") == [(0, 4), (1, 3), (2, 2), (3, 1)]
     assert values(table.read(store, only=spark.range(1)), "id", "n") == [(0, 4)]
 
@@ -110,6 +111,18 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark, setting, o
     assert all(out in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_files_and_no_others(spark):
+    def first_file(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        made = [first_file(rows) for rows in concurrently(spark, materialize, [earlier, earlier])]
+        assert all(file.exists() for file in made)
+    assert not any(file.exists() for file in made)
+    assert earlier.count() == materialize(earlier).count() == 3
+
+
 def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Folder.temporary(spark, str(tmp_path))
+        TemporaryFolder(spark, str(tmp_path))
