@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of document"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _UP_TO_MINUTES = len("2025-01-31T08:00")
@@ -18,12 +19,14 @@ def parse_object(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
     element of an array, and finding the end mark as the second, proves that nothing follows.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
-    elements = wrapped.try_cast("array<map<string,variant>>")
-    checked = F.transform(
-        F.array(elements), lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END_MARK), F.get(pair, 0))
-    )
-    return checked[0]
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    elements = F.from_json(wrapped, "array<variant>", _STRICT_JSON).try_cast("array<map<string,variant>>")
+
+    def first_if_alone(parsed: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(parsed, 1), _END_MARK), F.get(parsed, 0))
+
+    # As the argument of a lambda, the array is computed once although it is used twice.
+    return F.transform(F.array(elements), first_if_alone)[0]
 
 
 def json_type(value: Column) -> Column:

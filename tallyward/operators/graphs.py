@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.relational import lookup
+from tallyward.operators.relational import counted, lookup
 from tallyward.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -123,13 +123,19 @@ def propagate(neighbours: DataFrame, seeds: DataFrame, iterations: int, damping:
     Seeds start at 1 and other nodes at 0. In each iteration a node takes ``damping`` times the mean score of
     its neighbours, and the rest from its starting score. Gives node, neighbours, is_seed and score.
     """
-    starts = seeds.select(F.col("node").alias("source"), F.lit(1.0).alias("start"))
-    links = materialize(lookup(neighbours, starts, "source", "left").fillna({"start": 0.0}))
-    scores = links.groupBy("source", "start").agg(F.count("*").alias("neighbours"), F.max("start").alias("score"))
+    starts = seeds.withColumn("start", F.lit(1.0))
+    nodes = counted(neighbours.select(F.col("source").alias("node")), "neighbours").join(starts, "node", "left")
+    # Every iteration sorts and hashes the ids, which is much cheaper for numbers than for text.
+    nodes = materialize(nodes.fillna({"start": 0.0}).withColumn("number", F.monotonically_increasing_id()))
+    links = materialize(
+        neighbours.join(nodes.select("node", "number", "start").toDF("source", "listener", "start"), "source")
+        .join(nodes.select("node", "number").toDF("target", "number"), "target")
+        .select("listener", "start", "number")
+    )
+    scores = nodes.select("number", F.col("start").alias("score"))
+    blended = (1 - damping) * F.max("start") + damping * F.avg("score")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        heard = lookup(links, scores.select(F.col("source").alias("target"), "score"), "target")
-        blended = (1 - damping) * F.col("start") + damping * F.avg("score")
-        scores = heard.groupBy("source", "start").agg(F.count("*").alias("neighbours"), blended.alias("score"))
-    return scores.select(F.col("source").alias("node"), "neighbours", (F.col("start") > 0).alias("is_seed"), "score")
+        scores = lookup(links, scores, "number").groupBy("listener").agg(blended).toDF("number", "score")
+    return nodes.join(scores, "number").select("node", "neighbours", (F.col("start") > 0).alias("is_seed"), "score")

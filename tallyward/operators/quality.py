@@ -22,6 +22,8 @@ from tallyward.model import (
     TableSpec,
 )
 from tallyward.operators.relational import counted, lookup, union_all
+from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger
 
 _KEY_INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -64,8 +66,10 @@ def split_rejects(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFram
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys held by more than one row: ``n`` rows, of which ``distinct_rows`` differ from each other."""
-    per_key = counted(rows).groupBy(*key).agg(F.sum("copies").alias("n"), F.count("*").alias("distinct_rows"))
-    return per_key.where(F.col("n") > 1)
+    # Few keys repeat, so they are found from the key columns alone, and only their rows are compared in full.
+    repeated = materialize(counted(rows.select(*key)).where(F.col("copies") > 1).drop("copies"))
+    versions = counted(rows.join(repeated, list(key), "left_semi"))
+    return versions.groupBy(*key).agg(F.sum("copies").alias("n"), F.count("*").alias("distinct_rows"))
 
 
 def duplicate_keys(ledger: Ledger, tables: Sequence[TableSpec] = MODEL_TABLES) -> DataFrame:
@@ -77,7 +81,7 @@ def duplicate_keys(ledger: Ledger, tables: Sequence[TableSpec] = MODEL_TABLES) -
             F.lit(spec.name).alias("table_name"), *_key_columns(key, _KEY_WIDTH), "n", "distinct_rows"
         )
 
-    return union_all(of_table(spec) for spec in tables)
+    return union_all(concurrently(ledger.table(tables[0].name).sparkSession, of_table, tables))
 
 
 def foreign_key_violations(ledger: Ledger, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:

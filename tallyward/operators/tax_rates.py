@@ -56,17 +56,24 @@ def taxed_lines(
     ``carry`` names further line columns to keep, and ``per`` the tax columns to split each line by.
     Repeated rows count in every table, but are never paired up: ``copies`` says how often a row counts.
     """
-    invoices = ledger.issued_invoices(*INVOICE_KEY, "issue_date", during=during)
-    invoices = counted(invoices.select(*INVOICE_KEY, month_of("issue_date").alias("month")))
+    invoices = _invoice_months(ledger, during)
     taxes = (
         ledger.table("tax_calculation", *LINE_KEY, "tax_amount", *per)
         .groupBy(*LINE_KEY, *(known(name) for name in per))
         .agg(F.sum("tax_amount").alias("tax_amount"), F.count("*").alias("tax_rows"))
     )
     lines = ledger.table("invoice_item", *LINE_KEY, "order_id", "net_amount", *carry)
+    if ledger.current_only:
+        # Deduplication has left the lines unique and partitioned by their key, like the tax sums.
+        return lookup(lines.join(taxes, list(LINE_KEY)), invoices, INVOICE_KEY)
     return lookup(lookup(lines, invoices, INVOICE_KEY), taxes, LINE_KEY)
 
 
+def _invoice_months(ledger: Ledger, during: Period = ALL_TIME) -> DataFrame:
+    invoices = ledger.issued_invoices(*INVOICE_KEY, "issue_date", during=during)
+    return counted(invoices.select(*INVOICE_KEY, month_of("issue_date").alias("month")))
+
+
 def known(name: str) -> Column:
     return F.coalesce(name, F.lit(UNKNOWN)).alias(name)
 
@@ -77,13 +84,6 @@ def _join_counted(lines: DataFrame, table: DataFrame, key: str, how: str = "inne
     return joined.withColumn("copies", F.col("copies") * F.coalesce("matches", F.lit(1))).drop("matches")
 
 
-def _categorized_lines(
-    ledger: Ledger, during: Period = ALL_TIME, per: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    lines = taxed_lines(ledger, during=during, carry=["item_id"], per=per)
-    return _join_counted(lines, ledger.table("item", "item_id", "category_id"), "item_id", how)
-
-
 def _sums(lines: DataFrame, *key: Column | str) -> DataFrame:
     copies = F.col("copies")
     return lines.groupBy(*key).agg(
@@ -94,9 +94,21 @@ def _sums(lines: DataFrame, *key: Column | str) -> DataFrame:
     )
 
 
+def _category_sums(ledger: Ledger, during: Period = ALL_TIME, how: str = "inner", **by: Column) -> DataFrame:
+    """``_sums`` per current category. Lines are summed per item first, so only those sums meet the items."""
+    per_item = _sums(taxed_lines(ledger, during=during, carry=["item_id"]).withColumns(by), "item_id", *by)
+    items = counted(ledger.table("item", "item_id", "category_id"))
+    copies = F.coalesce("copies", F.lit(1))
+    return (
+        per_item.join(items, "item_id", how)
+        .groupBy(known("category_id"), *by)
+        .agg(*(F.sum(F.col(name) * copies).alias(name) for name in per_item.drop("item_id", *by).columns))
+    )
+
+
 def category_tax_rates(ledger: Ledger, period: Period) -> DataFrame:
     """The rate of each current category over a period, on both net bases."""
-    return _sums(_categorized_lines(ledger, period), "category_id").select(
+    return _category_sums(ledger, period).select(
         "category_id",
         "tax_amount",
         F.col("row_net").alias("net_amount"),
@@ -110,12 +122,11 @@ def _last_month_and_history(
     ledger: Ledger, as_of: date, history_months: int, basis: NetBasis, how: str
 ) -> DataFrame:
     """Tax and net per category in the last full month (lm) and the months before (hist), from one scan."""
-    lines = _categorized_lines(ledger, Period.full_months_before(as_of, history_months + 1), how=how)
-    is_last_month = Period.full_months_before(as_of, 1).contains("month").alias("is_last_month")
+    both, last_month = Period.full_months_before(as_of, history_months + 1), Period.full_months_before(as_of, 1)
     periods = {"lm": F.col("is_last_month"), "hist": ~F.col("is_last_month")}
     measures = {"tax": "tax_amount", "net": NetBasis(basis).column}
     return (
-        _sums(lines, known("category_id"), is_last_month)
+        _category_sums(ledger, both, how, is_last_month=last_month.contains("month"))
         .groupBy("category_id")
         .agg(
             *(
@@ -179,11 +190,15 @@ def rate_change_attribution(ledger: Ledger, as_of: date, history_months: int = 1
 
 def tax_incidents(ledger: Ledger) -> DataFrame:
     """Tax rows and distinct invoices per month, category name and tax type. Categories merge by name."""
-    names = ledger.table("category", "category_id", "category_name")
-    lines = _join_counted(_categorized_lines(ledger, per=["tax_type"]), names, "category_id", "left")
-    return lines.groupBy("month", known("category_name"), "tax_type").agg(
-        F.sum(F.col("tax_rows") * F.col("copies")).alias("incidents"),
-        F.count_distinct("invoice_id").alias("invoices"),
+    lines = lookup(ledger.table("invoice_item", *LINE_KEY, "order_id", "item_id"), _invoice_months(ledger), INVOICE_KEY)
+    lines = _join_counted(lines, ledger.table("item", "item_id", "category_id"), "item_id")
+    lines = _join_counted(lines, ledger.table("category", "category_id", "category_name"), "category_id", "left")
+    # The tax rows are the largest input, so they join last and only once.
+    lines = lines.groupBy(*LINE_KEY, "month", known("category_name")).agg(F.sum("copies").alias("copies"))
+    return (
+        lookup(ledger.table("tax_calculation", *LINE_KEY, "tax_type"), lines, LINE_KEY)
+        .groupBy("month", "category_name", "tax_type")
+        .agg(F.sum("copies").alias("incidents"), F.count_distinct("invoice_id").alias("invoices"))
     )
 
 
@@ -232,7 +247,7 @@ def rates_by_category_at_sale(ledger: Ledger) -> DataFrame:
 
 def subtree_tax(ledger: Ledger) -> DataFrame:
     """Net and tax of each category together with everything below it. Lines are summed before the roll-up."""
-    own = _sums(_categorized_lines(ledger.current()), "category_id")
+    own = _category_sums(ledger.current())
     rolled_up = (
         lookup(ancestors(ledger), own, "category_id", "left")
         .groupBy(F.col("ancestor_id").alias("category_id"))

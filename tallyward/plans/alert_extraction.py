@@ -21,6 +21,7 @@ from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts, f
 from tallyward.operators.alert_feed import OK, PAGE_SIZE, FeedRules
 from tallyward.operators.running import hot_groups
 from tallyward.scratch import materialize
+from tallyward.session import concurrently
 from tallyward.sources.alert_service import AlertService
 from tallyward.sources.exports import Exports
 from tallyward.sources.extracts import has_extract
@@ -84,10 +85,13 @@ def alert_extract_csv(
     alerts = materialize(flatten(fetched.select("payload"), "payload"))
 
     exports = Exports(spark, output_dir)
-    exports.write_csv(export_name("alerts", run_date), alerts.select(*ALERT_COLUMNS))
+    files = {
+        "alerts": alerts.select(*ALERT_COLUMNS),
+        "failures": fetched.where(F.col("outcome") != OK).drop("payload"),
+        "sweeps": alert_feed.sweep_report(responses, pages, fetched),
+    }
+    concurrently(spark, lambda content: exports.write_csv(export_name(content, run_date), files[content]), files)
     _export_summary(exports, alerts, run_date)
-    exports.write_csv(export_name("failures", run_date), fetched.where(F.col("outcome") != OK).drop("payload"))
-    exports.write_csv(export_name("sweeps", run_date), alert_feed.sweep_report(responses, pages, fetched))
     return exports.read_csv(export_name("alerts", run_date), _ALERT_SCHEMA)
 
 

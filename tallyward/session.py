@@ -64,6 +64,7 @@ def _preferred_settings(cores: int) -> dict[str, str]:
         # Stream state grows with the data, so it belongs on disk.
         f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
     }
 
 
