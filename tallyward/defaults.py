@@ -1,12 +1,30 @@
-"""Dates that the jobs use when the caller passes none.
+"""The dates and periods that the jobs use when the caller passes none.
 
 No job reads the clock to choose its rows, so any run can be repeated. A schedule passes its own dates.
 """
 
 from datetime import date
 
+from tallyward.functions.dates import Period
+
 REPORT_DATE = date(2025, 11, 9)
 
+# How far the alert and orphan reports look back from the report date.
+ALERT_DAYS = 90
+ORPHAN_MONTHS = 12
+
+# What the incremental jobs take in: rows by time of arrival, invoices by updated_at, responses by fetched_at.
+# Batches are merged in the order given, which need not be the order of time.
+NEW_ARRIVALS = Period.parse("2025-11-01..")
+INVOICE_BATCHES = (Period.parse("..2025-10-01"), Period.parse("2025-11-01.."), Period.parse("2025-10-01..2025-11-01"))
+FETCH_BATCHES = (Period.parse("..2025-10-01"), Period.parse("2025-10-01.."))
+
+# What each model predicts. It learns from everything before.
+SCORED_ORDERS = Period.parse("2025-06-01..2025-10-01")
+SCORED_ALERTS = Period.parse("2025-09-15..2025-11-01")
+FORECAST_DAYS = Period.parse("2025-09-01..2025-09-29")
+FIRST_CLASSIFIED_DAY = date(2024, 6, 1)
+
 # The month of the item audit.
 AUDIT_FIRST_DAY = date(2025, 10, 1)
 AUDIT_LAST_DAY = date(2025, 10, 31)

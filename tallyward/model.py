@@ -228,6 +228,9 @@ ITEM_AUDIT = TableSpec(
     cluster_by=("item_id", "seller_id", "category_id"),
 )
 
+# The stored table of flattened alerts, one row each. Where it exists, reports need not parse the response log.
+ALERTS = "alerts"
+
 TABLES = {spec.name: spec for spec in (*MODEL_TABLES, RESPONSE_LOG, ITEM_AUDIT)}
 
 # The warehouse keeps party_role as one register per role: (role_type, table, id column).

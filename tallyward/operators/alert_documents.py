@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import json_values
+from tallyward.model import ALERTS, RESPONSE_LOG
 from tallyward.operators.relational import latest
+from tallyward.sources.ledger import Ledger
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
@@ -36,6 +38,8 @@ ALERT_COLUMNS = {
     "invoice_id": "string",
 }
 
+_STATE_COLUMNS = (*ALERT_COLUMNS, "claims_resolution")
+
 # Every column is the document's field of the same name, except these.
 _NESTED_FIELDS = {"assigned_to_name": ("assigned_to", "name")}
 
@@ -115,15 +119,22 @@ def newest_sightings(seen: DataFrame) -> DataFrame:
     return latest(seen, ["alert_id"], ["response_id"])
 
 
-def current_alerts(responses: DataFrame) -> DataFrame:
+def alert_source(ledger: Ledger) -> DataFrame:
+    """The rows that the alerts come from: the alerts table if the ledger has one, else the response log."""
+    return ledger.load(ALERTS) if ALERTS in ledger.stored else ledger.table(RESPONSE_LOG.name)
+
+
+def current_alerts(ledger: Ledger) -> DataFrame:
     """The last known state of each alert. A later 404 or unreadable answer erases nothing."""
-    return newest_sightings(sightings(responses))
+    source = alert_source(ledger)
+    alerts = source if ALERTS in ledger.stored else newest_sightings(sightings(source))
+    return alerts.select(*_STATE_COLUMNS)
 
 
 def alert_records(seen: DataFrame) -> DataFrame:
     """Sightings in the layout of the alerts table, each as a record of one document."""
     return seen.select(
-        *ALERT_COLUMNS,
+        *_STATE_COLUMNS,
         "response_id",
         F.lit(1).cast("bigint").alias("documents"),
         F.col("fetched_at").alias("first_seen"),
@@ -133,7 +144,7 @@ def alert_records(seen: DataFrame) -> DataFrame:
 
 def combine_records(records: DataFrame) -> DataFrame:
     """One record per alert: the state of its newest document, and the count and time span of all."""
-    state = F.struct("response_id", *(name for name in ALERT_COLUMNS if name != "alert_id"))
+    state = F.struct("response_id", *(name for name in _STATE_COLUMNS if name != "alert_id"))
     combined = records.groupBy("alert_id").agg(
         F.max_by(state, "response_id").alias("state"),
         F.sum("documents").alias("documents"),

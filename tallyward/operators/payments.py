@@ -57,12 +57,12 @@ def allocate_payments(ledger: Ledger) -> DataFrame:
     hot = hot_groups(ledger.table("payment", "order_id").union(ledger.table("invoice", "order_id")), "order_id")
     payments = ledger.current().approved_payments("order_id", "payment_id", "paid_amount", "paid_at")
     invoices = ledger.current().issued_invoices("order_id", "invoice_id", "total_invoiced", "issue_date")
-    documents = union_all(
-        rows.toDF("order_id", "id", "value", "dated").withColumns(
-            {"dated": F.col("dated").cast("timestamp"), "is_payment": F.lit(rows is payments)}
-        )
-        for rows in (payments, invoices)
-    ).where(F.col("value") > 0)
+    documents = (
+        payments.withColumn("is_payment", F.lit(True))
+        .union(invoices.withColumn("is_payment", F.lit(False)))
+        .toDF("order_id", "id", "value", "dated", "is_payment")
+        .where(F.col("value") > 0)
+    )
     ends = with_running(
         documents, ["order_id", "is_payment"], ["dated", "id"], hot=hot, start=sum_before("value")
     ).select("order_id", "is_payment", "id", (or_zero("start") + F.col("value")).alias("end"))
@@ -111,25 +111,26 @@ def match_stray_payments(ledger: Ledger, within_hours: int, tolerance_cents: int
     amount form a time line, which a stray reads at three points: the counts at the two ends of its time
     window give the number of candidates, and the neighbours of its own instant give the nearest.
     """
-    payments = ledger.current().approved_payments("payment_id", "order_id", "paid_amount", "paid_at")
-    invoices = ledger.current().table("invoice")
-    known_orders = ledger.table("order_header", "order_id").union(invoices.select("order_id"))
+    current, reach = ledger.current(), within_hours * MICROS_PER_HOUR
+    payments = current.approved_payments("payment_id", "order_id", "paid_amount", "paid_at")
+    known_orders = ledger.table("order_header", "order_id").union(current.table("invoice").select("order_id"))
+    strays = lacking(payments, known_orders, "order_id")
     unpaid = (
-        lacking(ledger.current().issued_invoices(), payments, "order_id")
-        .groupBy(_cents("total_invoiced").alias("cents"), F.unix_micros("created_at").alias("time"))
+        lacking(current.issued_invoices(), payments, "order_id")
+        .groupBy(_cents("total_invoiced"), F.unix_micros("created_at").alias("time"))
         .agg(F.count("*").alias("invoices"), F.min(F.struct("invoice_id", "order_id")).alias("invoice"))
         .withColumn("is_probe", F.lit(False))
     )
-    reach = within_hours * MICROS_PER_HOUR
-    probes = _probes(lacking(payments, known_orders, "order_id"), reach, tolerance_cents)
-
-    amounts = ledger.table("invoice", "total_invoiced").union(ledger.table("payment", "paid_amount"))
+    amounts = [
+        ledger.table("invoice").select(_cents("total_invoiced")),
+        _with_fitting_amounts(ledger.table("payment"), tolerance_cents).select("cents"),
+    ]
     candidate = F.when(~F.col("is_probe"), F.struct("time", "invoice"))
     readings = with_running(
-        union_all([unpaid, probes]),
+        union_all([unpaid, _probes(_with_fitting_amounts(strays, tolerance_cents), reach)]),
         ["cents"],
         ["time", "is_probe", "payment_id"],
-        hot=hot_groups(amounts.select(_cents("total_invoiced").alias("cents")), "cents"),
+        hot=hot_groups(union_all(amounts), "cents"),
         passed=sum_before("invoices"),
         earlier=max_before(candidate),
         later=min_after(candidate),
@@ -153,18 +154,21 @@ def match_stray_payments(ledger: Ledger, within_hours: int, tolerance_cents: int
 
 
 def _cents(money: str) -> Column:
-    return (F.col(money) * 100).cast("bigint")
+    return (F.col(money) * 100).cast("bigint").alias("cents")
 
 
-def _probes(strays: DataFrame, reach: int, tolerance_cents: int) -> DataFrame:
-    """Per stray and fitting amount: just before its window, at its own instant, and at the window's end."""
-    points = [(-reach - 1, -1), (0, 0), (reach, 1)]
-    offsets = F.array(*(F.struct(F.lit(by).cast("bigint").alias("by"), F.lit(s).alias("sign")) for by, s in points))
-    cents = _cents("paid_amount")
-    return (
-        strays.select("payment_id", "paid_amount", F.unix_micros("paid_at").alias("paid_time"))
-        .withColumn("cents", F.explode(F.sequence(cents - tolerance_cents, cents + tolerance_cents)))
-        .select("*", F.inline(offsets))
-        .withColumns({"time": F.col("paid_time") + F.col("by"), "is_probe": F.lit(True)})
-        .drop("by")
+def _with_fitting_amounts(payments: DataFrame, tolerance_cents: int) -> DataFrame:
+    """Each payment once for every amount, in ``cents``, that an invoice may have to fit it."""
+    paid = _cents("paid_amount")
+    return payments.withColumn("cents", F.explode(F.sequence(paid - tolerance_cents, paid + tolerance_cents)))
+
+
+def _probes(strays: DataFrame, reach: int) -> DataFrame:
+    """Three rows per stray: just before its window, at its own instant, and at the window's end."""
+    paid_time = F.unix_micros("paid_at")
+    points = (
+        F.struct((paid_time + offset).alias("time"), F.lit(sign).alias("sign"))
+        for offset, sign in ((-reach - 1, -1), (0, 0), (reach, 1))
     )
+    probes = strays.withColumns({"paid_time": paid_time, "is_probe": F.lit(True)})
+    return probes.select("payment_id", "paid_amount", "cents", "paid_time", "is_probe", F.inline(F.array(*points)))

@@ -72,14 +72,18 @@ def alert_extract_csv(
     output_dir: str | None = None,
     *,
     run_date: date = REPORT_DATE,
+    sweep_id: int | None = None,
     page_size: int = PAGE_SIZE,
     limit: int | None = None,
 ) -> DataFrame:
     """Export the fetched alerts and their summary as dated CSV files, and return the alerts as read back.
 
     Two more files of the same date list the ids that gave no alert, and the sweeps with the void ones marked.
+    ``sweep_id`` exports a single sweep instead of the whole log.
     """
     responses, rules = open_ledger(spark, data_dir).table(RESPONSE_LOG.name), FeedRules(page_size, limit)
+    if sweep_id is not None:
+        responses = responses.where(F.col("sweep_id") == sweep_id)
     pages = alert_feed.listing_pages(responses, rules)
     fetched = materialize(alert_feed.feed(responses, pages, rules))
     alerts = materialize(flatten(fetched.select("payload"), "payload"))
@@ -99,7 +103,7 @@ def alert_summary_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Export the one-row summary of the current alerts, and return its columns and values as read back."""
-    alerts = current_alerts(open_ledger(spark, data_dir).table(RESPONSE_LOG.name))
+    alerts = current_alerts(open_ledger(spark, data_dir))
     exports = Exports(spark, output_dir)
     _export_summary(exports, materialize(alerts.select(*alert_queue.SUMMARIZED_COLUMNS)), run_date)
     return exports.read_csv_row(export_name("summary", run_date))

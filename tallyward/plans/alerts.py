@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.defaults import REPORT_DATE
+from tallyward.defaults import ALERT_DAYS, FETCH_BATCHES, REPORT_DATE
 from tallyward.functions.dates import Period, midnight_after
+from tallyward.model import ALERTS
 from tallyward.operators import alert_documents, alert_evidence, alert_queue
-from tallyward.operators.alert_documents import current_alerts
+from tallyward.operators.alert_documents import alert_source, current_alerts
 from tallyward.operators.relational import lacking
 from tallyward.operators.running import hot_groups
 from tallyward.scratch import materialize
@@ -19,15 +20,9 @@ from tallyward.sources.ledger import open_ledger
 from tallyward.sources.merges import upsert
 from tallyward.sources.store import Layout, Store, output_store
 
-DAYS = 90
-
-ALERTS = "alerts"
 MERGED_RESPONSES = "alerts_merged_responses"
 OUTBOX = "alert_outbox"
 
-# The fetches to merge into the alerts table, as ranges of fetched_at.
-FETCH_BATCHES = (Period(end=date(2025, 10, 1)), Period(date(2025, 10, 1)))
-
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_ledger(spark, data_dir).table("alert_response")
@@ -48,47 +43,47 @@ def alerts_flow_daily(
     data_dir: str,
     *,
     as_of: date = REPORT_DATE,
-    days: int = DAYS,
+    days: int = ALERT_DAYS,
     opening_balance: bool = False,
 ) -> DataFrame:
     """Alerts created, alerts resolved and their running difference on each recent day."""
-    alerts = current_alerts(_responses(spark, data_dir))
+    alerts = current_alerts(open_ledger(spark, data_dir))
     return alert_queue.flow_daily(alerts, Period.days_through(as_of, days), opening_balance=opening_balance)
 
 
 def alerts_backlog_daily(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, days: int = DAYS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, days: int = ALERT_DAYS
 ) -> DataFrame:
     """The true backlog at the end of each recent day, with its overdue count and exposure."""
-    return alert_queue.backlog_daily(current_alerts(_responses(spark, data_dir)), Period.days_through(as_of, days))
+    return alert_queue.backlog_daily(current_alerts(open_ledger(spark, data_dir)), Period.days_through(as_of, days))
 
 
 def alerts_status(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Every alert's age, and its state against the agreed resolution time, at the end of a day."""
-    return alert_queue.sla_status(current_alerts(_responses(spark, data_dir)), midnight_after(as_of))
+    return alert_queue.sla_status(current_alerts(open_ledger(spark, data_dir)), midnight_after(as_of))
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, ownership, and the mean and exact 95th percentile of exposure."""
-    responses = _responses(spark, data_dir)
-    return alert_queue.summary(current_alerts(responses), hot=hot_groups(responses))
+    ledger = open_ledger(spark, data_dir)
+    return alert_queue.summary(current_alerts(ledger), hot=hot_groups(alert_source(ledger)))
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of alerts by status, by type and by impact."""
-    return alert_queue.distribution(current_alerts(_responses(spark, data_dir)))
+    return alert_queue.distribution(current_alerts(open_ledger(spark, data_dir)))
 
 
 def alert_summary_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary and the distribution as one row, with a count column per observed value."""
-    alerts = materialize(current_alerts(_responses(spark, data_dir)).select(*alert_queue.SUMMARIZED_COLUMNS))
+    alerts = materialize(current_alerts(open_ledger(spark, data_dir)).select(*alert_queue.SUMMARIZED_COLUMNS))
     return alert_queue.summary_wide(alerts, hot=hot_groups(alerts))
 
 
 def alert_sla_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners compared by workload, missed deadlines and resolution time."""
-    responses = _responses(spark, data_dir)
-    return alert_queue.sla_by_owner(current_alerts(responses), hot=hot_groups(responses))
+    ledger = open_ledger(spark, data_dir)
+    return alert_queue.sla_by_owner(current_alerts(ledger), hot=hot_groups(alert_source(ledger)))
 
 
 def alert_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,21 +95,26 @@ def alert_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000) -> DataFrame:
     """Estimates of the median and tail of exposure, per alert type and overall."""
-    return alert_queue.approximate_exposure_quantiles(current_alerts(_responses(spark, data_dir)), accuracy)
+    return alert_queue.approximate_exposure_quantiles(current_alerts(open_ledger(spark, data_dir)), accuracy)
 
 
 def alert_evidence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each billing alert as confirmed or unfounded by the ledger."""
     ledger = open_ledger(spark, data_dir)
-    return alert_evidence.check_evidence(current_alerts(ledger.table("alert_response")), ledger)
+    return alert_evidence.check_evidence(current_alerts(ledger), ledger)
 
 
 def raise_missing_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORT_DATE, days: int = DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = REPORT_DATE,
+    days: int = ALERT_DAYS,
 ) -> DataFrame:
     """Add recent gaps that the service has not reported to the outbox, each once, and return the outbox."""
     ledger, store = open_ledger(spark, data_dir), output_store(spark, output_dir, "alert-outbox")
-    alerts = current_alerts(ledger.table("alert_response"))
+    alerts = current_alerts(ledger)
     due = alert_evidence.unreported_gaps(alerts, ledger, Period.days_through(as_of, days))
     with store.transaction() as change:
         if OUTBOX in change:
@@ -126,7 +126,10 @@ def raise_missing_alerts(
 def alerts_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fetched: Sequence[Period] = FETCH_BATCHES
 ) -> DataFrame:
-    """Merge the responses fetched in each period into the alerts table, and return its working columns."""
+    """Merge the responses fetched in each period into the alerts table, and return its working columns.
+
+    Reports that are run on ``output_dir`` afterwards read this table instead of parsing the response log.
+    """
     ledger, store = open_ledger(spark, data_dir), output_store(spark, output_dir, "alerts")
     for period in fetched:
         merge_responses(store, ledger.table("alert_response", during=period))

@@ -7,15 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.defaults import REPORT_DATE
+from tallyward.defaults import ALERT_DAYS, ORPHAN_MONTHS, REPORT_DATE
 from tallyward.functions.dates import Period, midnight_after
 from tallyward.functions.money import or_zero
 from tallyward.model import MODEL_TABLES
 from tallyward.operators import alert_queue, orphans, reconciliation, sellers, tax_rates
 from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts
 from tallyward.operators.relational import union_all
-from tallyward.plans.alerts import DAYS
-from tallyward.plans.orphans import MONTHS
 from tallyward.plans.quality import quality_gate
 from tallyward.scratch import materialize
 from tallyward.session import concurrently
@@ -26,7 +24,7 @@ from tallyward.sources.store import output_store
 def create_report_views(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> list[str]:
     """Offer the model tables, the alerts and the dashboard datasets to SQL as views. Nothing is computed."""
     ledger = open_ledger(spark, data_dir)
-    alerts = current_alerts(ledger.table("alert_response")).select(*ALERT_COLUMNS)
+    alerts = current_alerts(ledger).select(*ALERT_COLUMNS)
     recon = reconciliation.order_recon(ledger)
     views = {spec.name: ledger.table(spec.name) for spec in MODEL_TABLES}
     views.update(alerts=alerts, order_recon=recon, **_datasets(ledger, recon, alerts, as_of))
@@ -54,7 +52,7 @@ def dashboard_refresh(
     # Two datasets each are built on these, so they are computed once.
     shared = [
         reconciliation.order_recon(ledger).select("order_date", "seller_id", "abs_diff", "is_discrepant"),
-        current_alerts(ledger.table("alert_response")).select(*alert_queue.SLA_COLUMNS),
+        current_alerts(ledger).select(*alert_queue.SLA_COLUMNS),
     ]
     datasets = _datasets(ledger, *concurrently(spark, materialize, shared), as_of)
     with store.transaction() as change:
@@ -71,13 +69,13 @@ def dashboard_refresh(
 
 def _datasets(ledger: Ledger, recon: DataFrame, alerts: DataFrame, as_of: date) -> dict[str, DataFrame]:
     return {
-        "orphan_report": orphans.orphan_report(ledger, Period.months_through(as_of, MONTHS)),
+        "orphan_report": orphans.orphan_report(ledger, Period.months_through(as_of, ORPHAN_MONTHS)),
         "tax_incidents_by_category": tax_rates.tax_incidents(ledger),
         "jurisdiction_tax_drift": tax_rates.jurisdiction_drift(ledger),
         "invoice_coverage_month": reconciliation.invoice_coverage(ledger),
         "discrepancy_trend_month": reconciliation.discrepancy_trend(recon),
         "seller_risk_month": sellers.seller_risk(recon),
-        "alerts_flow_daily": alert_queue.flow_daily(alerts, Period.days_through(as_of, DAYS)),
+        "alerts_flow_daily": alert_queue.flow_daily(alerts, Period.days_through(as_of, ALERT_DAYS)),
         "alerts_status": alert_queue.sla_status(alerts, midnight_after(as_of)),
     }
 

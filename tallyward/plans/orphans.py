@@ -6,23 +6,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.defaults import REPORT_DATE
+from tallyward.defaults import ORPHAN_MONTHS, REPORT_DATE
 from tallyward.functions.dates import Period
 from tallyward.operators import orphans
 from tallyward.sources.ledger import open_ledger
 
-MONTHS = 12
-
 
 def orders_without_invoice(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = MONTHS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = ORPHAN_MONTHS
 ) -> DataFrame:
     """Orders that have no issued invoice."""
     return orphans.orders_without_invoice(open_ledger(spark, data_dir), Period.months_through(as_of, months))
 
 
 def payments_without_invoice(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = MONTHS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = ORPHAN_MONTHS
 ) -> DataFrame:
     """Approved payments whose order has no issued invoice."""
     period = Period.months_through(as_of, months)
@@ -30,7 +28,7 @@ def payments_without_invoice(
 
 
 def order_items_not_invoiced(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = MONTHS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = ORPHAN_MONTHS
 ) -> DataFrame:
     """Lines of invoiced orders that appear on no invoice."""
     period = Period.months_through(as_of, months)
@@ -38,7 +36,7 @@ def order_items_not_invoiced(
 
 
 def invoice_items_without_order_item(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = MONTHS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = ORPHAN_MONTHS
 ) -> DataFrame:
     """Lines of issued invoices that match no order line."""
     period = Period.months_through(as_of, months)
@@ -46,14 +44,14 @@ def invoice_items_without_order_item(
 
 
 def invoices_without_tax(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = MONTHS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = ORPHAN_MONTHS
 ) -> DataFrame:
     """Issued invoices that carry no tax calculation at all."""
     return orphans.invoices_without_tax(open_ledger(spark, data_dir), Period.months_through(as_of, months))
 
 
 def orphan_report(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = MONTHS
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, months: int = ORPHAN_MONTHS
 ) -> DataFrame:
     """All five kinds of orphans in one report."""
     return orphans.orphan_report(open_ledger(spark, data_dir), Period.months_through(as_of, months))

@@ -6,17 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.defaults import FIRST_CLASSIFIED_DAY, FORECAST_DAYS, SCORED_ALERTS, SCORED_ORDERS
 from tallyward.functions.dates import Period
 from tallyward.learning import anomalies, forecast, probabilities, segments, titles
 from tallyward.operators.alert_documents import current_alerts
 from tallyward.sources.ledger import open_ledger
 
-# What each model predicts unless told otherwise. It learns from everything before.
-SCORED_ORDERS = Period(date(2025, 6, 1), date(2025, 10, 1))
-SCORED_ALERTS = Period(date(2025, 9, 15), date(2025, 11, 1))
-FORECAST_DAYS = Period(date(2025, 9, 1), date(2025, 9, 29))
-FIRST_CLASSIFIED_DAY = date(2024, 6, 1)
-
 
 def discrepancy_risk_model(spark: SparkSession, data_dir: str, *, scored: Period = SCORED_ORDERS) -> DataFrame:
     """Each order's probability of ending with a gap, beside what really happened."""
@@ -25,7 +20,7 @@ def discrepancy_risk_model(spark: SparkSession, data_dir: str, *, scored: Period
 
 def sla_breach_model(spark: SparkSession, data_dir: str, *, scored: Period = SCORED_ALERTS) -> DataFrame:
     """Each alert's probability of missing its deadline, beside what really happened."""
-    alerts = current_alerts(open_ledger(spark, data_dir).table("alert_response"))
+    alerts = current_alerts(open_ledger(spark, data_dir))
     return probabilities.sla_breach_risk(alerts, scored)
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.defaults import REPORT_DATE
+from tallyward.defaults import NEW_ARRIVALS, REPORT_DATE
 from tallyward.functions.dates import Period
 from tallyward.functions.money import CENT
 from tallyward.model import TABLES
@@ -80,7 +80,7 @@ def order_recon_incremental(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    arrived: Period = Period(REPORT_DATE.replace(day=1)),
+    arrived: Period = NEW_ARRIVALS,
 ) -> DataFrame:
     """Add the rows that arrived in a period to the stored balances, and list the orders whose gap moved.
 

@@ -35,5 +35,5 @@ def seller_compliance_scorecard(
 ) -> DataFrame:
     """Sellers ranked by their recent gaps, with their missing invoices, reversals and open alerts."""
     ledger = open_ledger(spark, data_dir)
-    alerts = current_alerts(ledger.table("alert_response"))
+    alerts = current_alerts(ledger)
     return sellers.scorecard(ledger, alerts, Period.months_through(as_of, months))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.defaults import INVOICE_BATCHES
 from tallyward.functions.dates import Period
 from tallyward.functions.money import TOTAL, total
 from tallyward.model import BUSINESS_DATE, MODEL_TABLES, TABLES, TableSpec
@@ -24,13 +24,6 @@ from tallyward.sources.warehouse import layout_of, merge_into_table, read_table,
 
 QUARANTINE = "quarantine"
 
-# The invoice deliveries, as ranges of updated_at, in the order they came in: October's was late.
-INVOICE_DELIVERIES = (
-    Period(end=date(2025, 10, 1)),
-    Period(date(2025, 11, 1)),
-    Period(date(2025, 10, 1), date(2025, 11, 1)),
-)
-
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw extracts into typed, deduplicated tables, and account for every row that was read.
@@ -78,7 +71,7 @@ def invoice_upsert(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    updated: Sequence[Period] = INVOICE_DELIVERIES,
+    updated: Sequence[Period] = INVOICE_BATCHES,
 ) -> DataFrame:
     """Merge the invoices updated in each period into the stored invoice table, and return that table.
 

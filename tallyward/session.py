@@ -29,6 +29,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column doubles the time it takes to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Iterations and micro-batches repeat more generated classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **(settings or {}),
         }

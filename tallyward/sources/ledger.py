@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import ALL_TIME, Period
-from tallyward.model import APPROVED, BUSINESS_DATE, ISSUED, MODEL_TABLES, TABLES, TableSpec
+from tallyward.model import ALERTS, APPROVED, BUSINESS_DATE, ISSUED, MODEL_TABLES, RESPONSE_LOG, TABLES, TableSpec
 from tallyward.operators.relational import latest
 from tallyward.session import configure
 from tallyward.sources.extracts import read_extract
@@ -27,7 +27,8 @@ class Ledger:
     """
 
     load: Callable[[str], DataFrame]
-    already_unique: frozenset[str] = frozenset()
+    # The tables that come from a warehouse, and so hold each key once.
+    stored: frozenset[str] = frozenset()
     current_only: bool = False
 
     @classmethod
@@ -47,7 +48,7 @@ class Ledger:
         columns = columns or tuple(spec.columns)
         rows = self.load(name)
         is_filtered = during != ALL_TIME
-        if self.current_only and name not in self.already_unique:
+        if self.current_only and name not in self.stored:
             rows = _current_rows(rows, spec, {*columns, spec.dated_by} if is_filtered else set(columns))
         if is_filtered:
             rows = rows.where(during.contains(BUSINESS_DATE if BUSINESS_DATE in rows.columns else spec.dated_by))
@@ -73,12 +74,14 @@ def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     On a warehouse, period filters prune partitions and ``current()`` costs nothing.
     """
     store = Store(spark, data_dir)
+    tables = [*(spec.name for spec in MODEL_TABLES), RESPONSE_LOG.name, ALERTS]
+    stored = frozenset(table for table in tables if holds_table(store, table))
 
     @cache
     def load(table: str) -> DataFrame:
-        return read_table(store, table) if holds_table(store, table) else read_extract(spark, data_dir, table)
+        return read_table(store, table) if table in stored else read_extract(spark, data_dir, table)
 
-    return Ledger(load, frozenset(spec.name for spec in MODEL_TABLES if holds_table(store, spec.name)))
+    return Ledger(load, stored)
 
 
 def _current_rows(rows: DataFrame, spec: TableSpec, needed: set[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyward.functions.dates import midnight_after
 from tallyward.functions.money import ratio, total
 from tallyward.model import TABLES
 from tallyward.operators.reconciliation import with_gap
-from tallyward.operators.relational import latest, lookup, union_all
+from tallyward.operators.relational import lookup, union_all
 from tallyward.operators.tax_rates import known
 from tallyward.scratch import materialize
 from tallyward.sources.extracts import stream_extract
@@ -20,7 +20,7 @@ from tallyward.sources.ledger import Ledger
 from tallyward.sources.merges import RunningTable
 from tallyward.sources.store import Transaction, output_store
 from tallyward.sources.warehouse import merge_into_table
-from tallyward.streaming.runner import FILES_PER_BATCH, run_into_store
+from tallyward.streaming.runner import FILES_PER_BATCH, first_deliveries, run_into_store
 
 UNINVOICED = "uninvoiced_payments"
 TAX_WINDOW_DAYS = 7
@@ -28,9 +28,8 @@ TAX_WINDOW_DAYS = 7
 _CHARGE = ("payment_id", "order_id", "paid_amount", "paid_at")
 
 
-def _newest_balances(balances: DataFrame) -> DataFrame:
-    # An order's rows only ever grow in number, so the balance built from the most rows is the newest.
-    return latest(balances, ["order_id"], ["rows_counted"])
+def _balance_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(*(total(name).alias(name) for name in ("total_paid", "total_invoiced")))
 
 
 def _first_invoices(invoices: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def _tax_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-LIVE_BALANCES = RunningTable("live_order_balances", _newest_balances)
+LIVE_BALANCES = RunningTable("live_order_balances", _balance_sums)
 FIRST_INVOICES = RunningTable("first_invoices", _first_invoices)
 TAX_WINDOWS = RunningTable("tax_rate_windows", _tax_sums)
 
@@ -83,22 +82,13 @@ def stream_order_recon(
 ) -> DataFrame:
     """Keep every order's balance current as payments and invoices arrive, and list those out of balance.
 
-    Spark's state store remembers the rows seen and the totals, so a batch costs only its own rows, and a
-    row that is delivered again counts once however much later it comes.
+    A row that is delivered again counts once, however much later it comes.
     """
     ledger = _streamed_ledger(spark, data_dir, files_per_batch)
-    balances = (
-        union_all([ledger.approved_payments().drop("payment_status"), ledger.issued_invoices().drop("invoice_status")])
-        .dropDuplicates()
-        .groupBy("order_id")
-        .agg(
-            F.sum("paid_amount").alias("total_paid"),
-            F.sum("total_invoiced").alias("total_invoiced"),
-            F.count("*").alias("rows_counted"),
-        )
-    )
+    arrivals = first_deliveries(union_all([ledger.approved_payments(), ledger.issued_invoices()]))
+    amounts = arrivals.select("order_id", F.col("paid_amount").alias("total_paid"), "total_invoiced")
     store = output_store(spark, output_dir, "live-balances")
-    run_into_store(balances, store, LIVE_BALANCES.name, LIVE_BALANCES.add, poll_seconds)
+    run_into_store(amounts, store, LIVE_BALANCES.name, LIVE_BALANCES.add, poll_seconds)
     gaps = with_gap(LIVE_BALANCES.read(store)).where(F.col("is_discrepant") == 1)
     return gaps.select("order_id", "total_paid", "total_invoiced", "diff")
 

@@ -1,10 +1,11 @@
-"""Running a stream so that each micro-batch takes effect exactly once."""
+"""Running a stream so that each row and each micro-batch takes effect exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyward.scratch import scratch_scope
@@ -16,6 +17,16 @@ FILES_PER_BATCH = 1000
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines them before
+    the shuffle. Spark's state store keeps the time of the first and the last batch in which each row came.
+    """
+    batches = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return batches.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+
 def run_streams(folder: Folder, writers: dict[str, DataStreamWriter], poll_seconds: int | None) -> None:
     """Run named streams side by side, with their checkpoints in ``folder``, until all end or one fails."""
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}

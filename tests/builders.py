@@ -109,9 +109,10 @@ def deliver(inbox: Path, table: str, rows: pa.Table) -> None:
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(rows, folder / f"{number}.parquet")
-    arrival = instant(NOON).timestamp() + number
-    os.utime(folder / f"{number}.parquet", (arrival, arrival))
+    draft, arrival = inbox / "draft", instant(NOON).timestamp() + number
+    pq.write_table(rows, draft)
+    os.utime(draft, (arrival, arrival))
+    draft.rename(folder / f"{number}.parquet")
 
 
 def detail(alert_id: str, **fields: object) -> dict:

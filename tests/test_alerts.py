@@ -151,7 +151,8 @@ def exported(out: str, content: str) -> list[dict]:
 
 
 def test_the_export_reports_what_went_wrong(spark, extracts, out):
-    alert_extraction.alert_extract_csv(spark, extracts(alert_response=SWEEP_WITH_TROUBLE), out, page_size=2, limit=5)
+    data = extracts(alert_response=[*SWEEP_WITH_TROUBLE, {**page(0, "elsewhere"), "sweep_id": 2}])
+    alert_extraction.alert_extract_csv(spark, data, out, sweep_id=1, page_size=2, limit=5)
     assert {(row["alert_id"], row["outcome"]) for row in exported(out, "failures")} == {
         ("gone", "NOT_FOUND"),
         ("down", "FAILED"),

@@ -50,7 +50,7 @@ def test_a_snapshot_needs_no_shuffle(spark, messy_dir):
 
 def test_a_body_is_parsed_once_and_only_the_needed_fields_are_read(spark, messy_dir):
     plan = plan_of(alerts.alert_distribution(spark, messy_dir))
-    assert plan.count("parseJson") == 1 and "monetary_exposure" not in plan
+    assert plan.count("from_json") == 1 and "monetary_exposure" not in plan
 
 
 def test_deduplication_thins_out_before_the_shuffle_and_skips_needless_columns(spark, messy_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -84,6 +86,27 @@ def test_a_stream_may_start_before_its_first_file(spark, inbox, out, job):
     assert job(spark, str(inbox), out).isEmpty()
 
 
+def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, inbox, out):
+    def arrive(payment_id: str, commit: int) -> None:
+        deliver(inbox, "payment", arrow_table("payment", [{"payment_id": payment_id}]))
+        deadline = time.monotonic() + 120
+        while Store(spark, out).note("stream/payment", {}).get("batch_id") != commit:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    (inbox / "payment.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(billing.stream_payment_upsert, spark, str(inbox), out, poll_seconds=1)
+        try:
+            arrive("Y1", 0)
+            arrive("Y2", 1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "payment_id") == ["Y1", "Y2"]
+
+
 def test_tables_from_another_checkpoint_are_refused(spark, messy_dir, out):
     with Store(spark, out).transaction() as change:
         change.set_note(f"stream/{billing.TAX_WINDOWS.name}", {"query_id": "a lost checkpoint", "batch_id": 5})

@@ -12,7 +12,7 @@ from tallyward import Period, Store, open_ledger
 from tallyward.model import MODEL_TABLES, TABLES
 from tallyward.operators import reconciliation
 from tallyward.operators.quality import QualityError
-from tallyward.plans import dashboard, items, quality, sellers_sql, warehouse, warehouse_sql
+from tallyward.plans import alerts, alerts_sql, dashboard, items, quality, sellers_sql, warehouse, warehouse_sql
 from tallyward.sources.extracts import conform
 from tests.builders import arrow_table, values
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
@@ -76,6 +76,14 @@ def test_reports_on_the_warehouse_prune_dates_and_skip_deduplication(spark, mess
     assert_same_rows(stored.collect(), raw.collect())
 
 
+def test_the_dashboard_runs_on_a_warehouse_with_an_alerts_table(spark, messy_dir, out):
+    warehouse.warehouse_load(spark, messy_dir, out)
+    alerts.alerts_table_upsert(spark, messy_dir, out)
+    dashboard.dashboard_refresh(spark, out, out)
+    assert_matches_sql(spark.table("alerts_status"), messy_dir, alerts_sql.ALERTS_STATUS)
+    assert_matches_sql(alerts.alert_summary(spark, out), messy_dir, alerts_sql.ALERT_SUMMARY)
+
+
 def test_capturing_item_changes_keeps_the_warehouse_layout(spark, extracts, out):
     warehouse.warehouse_load(spark, extracts(item_scd=[{}], item=[{"price": 1}]), out)
     assert values(items.item_scd_merge(spark, out, out), "price", "is_current") == [(1, True), (100, False)]
