@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
+SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
@@ -93,6 +94,16 @@ def closing_instant(day: date, time_zone: str) -> datetime:
     return datetime.combine(day, time(23, 59, 59), ZoneInfo(time_zone)).astimezone(UTC)
 
 
+def closing_time(day: Column, time_zone: str) -> Column:
+    """``closing_instant`` of a date column."""
+    wall_clock = F.timestamp_seconds((F.unix_date(day) + 1).cast("bigint") * SECONDS_PER_DAY - 1)
+    return F.to_utc_timestamp(wall_clock, time_zone)
+
+
+def local_date(instant: Column | str, time_zone: str) -> Column:
+    return F.to_date(F.from_utc_timestamp(instant, time_zone))
+
+
 def month_of(column: Column | str) -> Column:
     """The first day of the month of a date or an instant."""
     return F.trunc(F.to_date(column), "month")

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.dates import Period, hours_between
+from tallyward.functions.dates import SECONDS_PER_DAY, Period, hours_between
 from tallyward.functions.money import or_zero
 from tallyward.operators.alert_documents import is_filled
 from tallyward.operators.days import calendar_days
@@ -30,8 +30,6 @@ SLA_COLUMNS = ("alert_id", "status", "impact_level", "creation_date", "resolutio
 # How the summary file spells a null value in a column name.
 _NULL_LABEL = "None"
 
-_SECONDS_PER_DAY = 86_400
-
 
 def flow_daily(alerts: DataFrame, period: Period, *, opening_balance: bool = False) -> DataFrame:
     """Alerts created and resolved on each day of a period, and the running difference.
@@ -62,7 +60,7 @@ def backlog_daily(alerts: DataFrame, period: Period) -> DataFrame:
 
     def day_number(seconds: Column) -> Column:
         """The day's place in the period: 0 for anything earlier, ``length`` for anything later or never."""
-        return F.greatest(F.least(F.floor((seconds - origin) / _SECONDS_PER_DAY), F.lit(length)), F.lit(0))
+        return F.greatest(F.least(F.floor((seconds - origin) / SECONDS_PER_DAY), F.lit(length)), F.lit(0))
 
     created = F.unix_seconds("creation_date")
     spans = (
@@ -111,15 +109,28 @@ def distribution(alerts: DataFrame) -> DataFrame:
     return counted(alerts.unpivot([], values, "dimension", "value"), "n")
 
 
-def queue_counts(alerts: DataFrame) -> DataFrame:
-    """Alerts, those without an owner, and their exposure, per status and impact."""
-    return alerts.groupBy("status", "impact_level").agg(
-        F.count("*").alias("alerts"),
-        F.count_if(~is_filled("assigned_to_name")).alias("unassigned"),
-        or_zero(F.sum("monetary_exposure")).alias("exposure"),
+def queue_entries(alerts: DataFrame, sign: int) -> DataFrame:
+    """What alerts add to the queue's tallies as they enter a state (1), or take away as they leave it (-1).
+
+    Exposure is tallied by order of magnitude, so that a huge value which comes and goes cannot wipe out the
+    digits of the ordinary ones.
+    """
+    return alerts.select(
+        "status",
+        "impact_level",
+        F.floor(F.log10(F.abs("monetary_exposure"))).alias("magnitude"),
+        F.lit(sign).alias("alerts"),
+        F.when(is_filled("assigned_to_name"), 0).otherwise(sign).alias("unassigned"),
+        (sign * or_zero("monetary_exposure")).alias("exposure"),
     )
 
 
+def queue_counts(entries: DataFrame, *by: str) -> DataFrame:
+    """Alerts, those without an owner, and their exposure per status and impact, from ``queue_entries``."""
+    sums = (F.sum(name).alias(name) for name in ("alerts", "unassigned", "exposure"))
+    return entries.groupBy("status", "impact_level", *by).agg(*sums).where(F.col("alerts") != 0)
+
+
 def summary(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
     """One row of totals, with the mean and the exact 95th percentile of exposure (0 without data).
 

@@ -6,13 +6,13 @@ A version is in force over [valid_from, valid_to), a null end being open. ``is_c
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.dates import ONE_DAY, Period, closing_instant
+from tallyward.functions.dates import ONE_DAY, Period, closing_instant, closing_time, local_date
 from tallyward.functions.money import CENT, TOTAL, or_zero, total
 from tallyward.functions.text import row_hash
 from tallyward.model import ACTIVE, ITEM_AUDIT, ITEM_AUDIT_FOREIGN_KEYS
@@ -39,33 +39,27 @@ def _in_force(first: Column | datetime, last: Column | datetime) -> Column:
     return (F.col("valid_from") <= last) & (F.col("valid_to").isNull() | (F.col("valid_to") > first))
 
 
-def _in_force_at(instant: str) -> Column:
-    return _in_force(F.col(instant), F.col(instant))
+def _in_force_at_close(day: Column, time_zone: str) -> Column:
+    closing = closing_time(day, time_zone)
+    return _in_force(closing, closing)
 
 
-def _closings(days: Sequence[date], time_zone: str) -> Column:
-    """Generates one row per day, with its closing instant and that of the day before."""
-    rows = (
-        F.struct(
-            F.lit(day).alias("snapshot_date"),
-            F.lit(closing_instant(day, time_zone)).alias("closing"),
-            F.lit(closing_instant(day - ONE_DAY, time_zone)).alias("previous_closing"),
-        )
-        for day in days
-    )
-    return F.inline(F.array(*rows))
+def _by_day(history: DataFrame, period: Period, time_zone: str) -> DataFrame:
+    """Each version once per ``snapshot_date`` of the period, from the day it starts to the day after it ends."""
+    first = F.greatest(local_date("valid_from", time_zone), F.lit(period.start))
+    last = F.least(F.date_add(local_date("valid_to", time_zone), 1), F.lit(period.last_day))
+    return history.where(first <= last).withColumn("snapshot_date", F.explode(F.sequence(first, last)))
 
 
-def items_at_close(history: DataFrame, days: Sequence[date], time_zone: str) -> DataFrame:
-    """Every version in force at 23:59:59 local time on each of ``days``, from one scan and no shuffle.
+def items_at_close(history: DataFrame, period: Period, time_zone: str) -> DataFrame:
+    """Every version in force at 23:59:59 local time on each day of a period, from one scan and no shuffle.
 
     Overlapping versions all pass, so that the snapshot shows the history as it is.
     """
-    first, last = closing_instant(min(days), time_zone), closing_instant(max(days), time_zone)
+    first, last = (closing_instant(day, time_zone) for day in (period.start, period.last_day))
     return (
-        history.where(_in_force(first, last))
-        .select("*", _closings(days, time_zone))
-        .where(_in_force_at("closing"))
+        _by_day(history.where(_in_force(first, last)), period, time_zone)
+        .where(_in_force_at_close(F.col("snapshot_date"), time_zone))
         .select("snapshot_date", *SNAPSHOT_COLUMNS)
     )
 
@@ -74,10 +68,10 @@ def with_row_hash(rows: DataFrame, columns: Sequence[str], name: str = "row_hash
     return rows.withColumn(name, row_hash(rows.schema, columns))
 
 
-def audit_rows(history: DataFrame, days: Sequence[date], run_id: str, time_zone: str) -> DataFrame:
+def audit_rows(history: DataFrame, period: Period, run_id: str, time_zone: str) -> DataFrame:
     """Snapshots as the audit table stores them. A rerun differs only in ``run_id`` and ``inserted_at``."""
     stamps = {"run_id": F.lit(run_id), "inserted_at": F.current_timestamp()}
-    snapshots = with_row_hash(items_at_close(history, days, time_zone), HASHED_COLUMNS)
+    snapshots = with_row_hash(items_at_close(history, period, time_zone), HASHED_COLUMNS)
     return snapshots.withColumns(stamps).select(*ITEM_AUDIT.columns)
 
 
@@ -102,7 +96,7 @@ def audit_findings(audit: DataFrame, ledger: Ledger, period: Period, time_zone:
     ``altered_rows`` no longer match their own hash. ``missing_rows`` and ``stale_rows`` are those that a
     rebuild would add and remove, so a day with either needs a backfill.
     """
-    rebuilt = with_row_hash(items_at_close(ledger.table("item_scd"), period.days(), time_zone), HASHED_COLUMNS)
+    rebuilt = with_row_hash(items_at_close(ledger.table("item_scd"), period, time_zone), HASHED_COLUMNS)
     stored = with_row_hash(audit.where(period.contains("snapshot_date")), HASHED_COLUMNS, "recomputed")
     stored = with_dangling_count(stored, ledger, ITEM_AUDIT_FOREIGN_KEYS)
     per_hash = (
@@ -133,11 +127,10 @@ def snapshot_changes(history: DataFrame, period: Period, time_zone: str) -> Data
     relevant = history.where(_in_force(first, last))
     # Most items have no version that starts or ends in the period, and are not spread over its days at all.
     eventful = relevant.where((F.col("valid_from") > first) | (F.col("valid_to") <= last))
-    before, after = _in_force_at("previous_closing"), _in_force_at("closing")
+    before, after = (_in_force_at_close(F.date_sub("snapshot_date", back), time_zone) for back in (1, 0))
     version = F.struct("valid_from", F.struct("price", "status").alias("state"))
     states = (
-        having(relevant, eventful, "item_id")
-        .select("*", _closings(period.days(), time_zone))
+        _by_day(having(relevant, eventful, "item_id"), period, time_zone)
         .where(before | after)
         .groupBy("snapshot_date", "item_id")
         .agg(

@@ -1,36 +1,79 @@
-"""Bursts of orders by one customer, a sign of split purchases or laundering."""
+"""Bursts of orders by one customer, a sign of split purchases or laundering.
+
+A pause longer than the gap ends a session, so the orders in one time slot of the gap's length always share
+a session. Only slots are put in sequence, and the calendar bounds their number however many orders a
+customer places.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import MICROS_PER_SECOND, micros_between
-from tallyward.operators.relational import lookup
+from tallyward.operators.relational import union_all
+from tallyward.scratch import materialize
 
 ORDER_EVENT = ("customer_id", "created_at", "order_id", "seller_id")
 
+_PLACE = ["customer_id", "slot"]
+
+
+@dataclass(frozen=True)
+class BurstRule:
+    """A burst is a session with at least ``min_orders`` distinct orders."""
+
+    gap_minutes: int
+    min_orders: int
+
+    def slot_of(self, instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / (self.gap_minutes * 60))
+
+
+def order_bursts(orders: DataFrame, rule: BurstRule) -> DataFrame:
+    """Every burst, with its first and last order time and its numbers of orders and sellers."""
+    return _bursts(orders, _sessions_to_check(orders.withColumn("is_new", F.lit(True)), rule), rule)
 
-def order_bursts(orders: DataFrame, gap_minutes: int, min_orders: int) -> DataFrame:
-    """The sessions with at least ``min_orders`` distinct orders. A longer pause than the gap ends a session.
 
-    Orders in one time slot of the gap's length always share a session. So only slots are put in sequence,
-    and the calendar bounds their number, however many orders a customer places.
+def revised_bursts(known: DataFrame, earlier: DataFrame, new: DataFrame, rule: BurstRule) -> DataFrame:
+    """The bursts once ``new`` orders have joined the ``earlier`` ones, whose bursts are ``known``.
+
+    Only the sessions that a new order falls in are counted again. They replace the known bursts inside them.
     """
-    gap = gap_minutes * 60 * MICROS_PER_SECOND
-    slotted = orders.select(*ORDER_EVENT, F.floor(F.unix_seconds("created_at") / (gap_minutes * 60)).alias("slot"))
+    earlier = earlier.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+    orders = union_all([earlier, new.withColumn("is_new", F.lit(True))])
+    changed = _sessions_to_check(orders, rule)
+    unchanged = known.withColumn("slot", rule.slot_of("first_at")).join(changed, _PLACE, "left_anti")
+    return unchanged.drop("slot").unionByName(_bursts(orders, changed, rule))
+
+
+def _sessions_to_check(orders: DataFrame, rule: BurstRule) -> DataFrame:
+    """The slots, with their ``session``, of the few sessions that have a new order and enough rows."""
     in_sequence = Window.partitionBy("customer_id").orderBy("slot")
+    of_session = Window.partitionBy("customer_id", "session")
     pause = micros_between(F.lag("last").over(in_sequence), "first")
-    busy_slots = (
-        slotted.groupBy("customer_id", "slot")
-        .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("rows"))
-        .withColumn("opens_session", pause > gap)
+    return materialize(
+        orders.groupBy("customer_id", rule.slot_of("created_at").alias("slot"))
+        .agg(
+            F.min("created_at").alias("first"),
+            F.max("created_at").alias("last"),
+            F.count("*").alias("rows"),
+            F.count("is_new").alias("new_rows"),
+        )
+        .withColumn("opens_session", pause > rule.gap_minutes * 60 * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("opens_session").over(in_sequence))
-        .withColumn("rows", F.sum("rows").over(Window.partitionBy("customer_id", "session")))
-        .where(F.col("rows") >= min_orders)
+        .withColumns({name: F.sum(name).over(of_session) for name in ("rows", "new_rows")})
+        .where((F.col("rows") >= rule.min_orders) & (F.col("new_rows") > 0))
+        .select(*_PLACE, "session")
     )
+
+
+def _bursts(orders: DataFrame, sessions: DataFrame, rule: BurstRule) -> DataFrame:
     return (
-        lookup(slotted, busy_slots.select("customer_id", "slot", "session"), ["customer_id", "slot"])
+        orders.withColumn("slot", rule.slot_of("created_at"))
+        .join(sessions, _PLACE)
         .groupBy("customer_id", "session")
         .agg(
             F.min("created_at").alias("first_at"),
@@ -38,6 +81,6 @@ def order_bursts(orders: DataFrame, gap_minutes: int, min_orders: int) -> DataFr
             F.count_distinct("order_id").alias("orders"),
             F.count_distinct("seller_id").alias("sellers"),
         )
-        .where(F.col("orders") >= min_orders)
+        .where(F.col("orders") >= rule.min_orders)
         .drop("session")
     )

@@ -19,6 +19,7 @@ from tallyward.scratch import materialize
 from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import output_store
+from tallyward.sources.warehouse import registers
 
 
 def create_report_views(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> list[str]:
@@ -27,7 +28,8 @@ def create_report_views(spark: SparkSession, data_dir: str, *, as_of: date = REP
     alerts = current_alerts(ledger).select(*ALERT_COLUMNS)
     recon = reconciliation.order_recon(ledger)
     views = {spec.name: ledger.table(spec.name) for spec in MODEL_TABLES}
-    views.update(alerts=alerts, order_recon=recon, **_datasets(ledger, recon, alerts, as_of))
+    views.update(registers(views["party_role"]), alerts=alerts, order_recon=recon)
+    views.update(_datasets(ledger, recon, alerts, as_of))
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import Layout, Store, Transaction, output_store
 from tallyward.sources.warehouse import layout_of, write_table
 
+log = logging.getLogger(__name__)
+
 BACKFILL_PROGRESS = "audit_backfill"
 
 
@@ -24,7 +26,8 @@ def items_as_of(
 ) -> DataFrame:
     """The item versions in force at the end of a local day, without storing them."""
     history = _history_through(open_ledger(spark, data_dir), snapshot_date, time_zone)
-    return item_history.items_at_close(history, [snapshot_date], time_zone).drop("snapshot_date")
+    that_day = Period.through(snapshot_date, snapshot_date)
+    return item_history.items_at_close(history, that_day, time_zone).drop("snapshot_date")
 
 
 def audit_item_daily(
@@ -37,11 +40,10 @@ def audit_item_daily(
     time_zone: str = AUDIT_TIME_ZONE,
 ) -> DataFrame:
     """Rebuild one day of the item audit table, leaving the other days alone, and return it as stored."""
-    store = output_store(spark, output_dir, "item-audit")
+    store, that_day = output_store(spark, output_dir, "item-audit"), Period.through(snapshot_date, snapshot_date)
     with store.transaction() as change:
-        _replace_snapshots(change, open_ledger(spark, data_dir), [snapshot_date], run_id, time_zone)
-    that_day = Period.through(snapshot_date, snapshot_date).contains("snapshot_date")
-    return store.read(ITEM_AUDIT.name).where(that_day).drop("inserted_at")
+        _replace_snapshots(change, open_ledger(spark, data_dir), that_day, run_id, time_zone)
+    return store.read(ITEM_AUDIT.name).where(that_day.contains("snapshot_date")).drop("inserted_at")
 
 
 def audit_item_backfill(
@@ -63,14 +65,14 @@ def audit_item_backfill(
     ledger, store = open_ledger(spark, data_dir), output_store(spark, output_dir, "item-audit")
     period, run_id = Period.through(first_day, last_day), run_id or uuid.uuid4().hex
     progress = store.note(BACKFILL_PROGRESS, {})
-    done = progress["days"] if progress.get("run_id") == run_id else []
-    pending = [day for day in period.days() if str(day) not in done]
-    for start in range(0, len(pending), days_per_commit):
-        days = pending[start : start + days_per_commit]
-        done = [*done, *map(str, days)]
+    this_run = {"run_id": run_id, "period": str(period)}
+    days_done = progress["days_done"] if progress.get("run") == this_run else 0
+    while days := period.days()[days_done : days_done + days_per_commit]:
+        days_done += len(days)
         with store.transaction() as change:
-            _replace_snapshots(change, ledger, days, run_id, time_zone)
-            change.set_note(BACKFILL_PROGRESS, {"run_id": run_id, "days": done})
+            _replace_snapshots(change, ledger, Period.through(days[0], days[-1]), run_id, time_zone)
+            change.set_note(BACKFILL_PROGRESS, {"run": this_run, "days_done": days_done})
+        log.info("backfill %s is done through %s", run_id, days[-1])
     return item_history.snapshot_totals(store.read(ITEM_AUDIT.name), period)
 
 
@@ -94,11 +96,9 @@ def _history_through(ledger: Ledger, last_day: date, time_zone: str) -> DataFram
     return ledger.table("item_scd", during=Period(end=closing_instant(last_day, time_zone).date() + ONE_DAY))
 
 
-def _replace_snapshots(
-    change: Transaction, ledger: Ledger, days: Sequence[date], run_id: str, time_zone: str
-) -> None:
-    rows = item_history.audit_rows(_history_through(ledger, max(days), time_zone), days, run_id, time_zone)
-    change.replace_partitions(ITEM_AUDIT.name, rows, layout_of(ITEM_AUDIT), days)
+def _replace_snapshots(change: Transaction, ledger: Ledger, period: Period, run_id: str, time_zone: str) -> None:
+    rows = item_history.audit_rows(_history_through(ledger, period.last_day, time_zone), period, run_id, time_zone)
+    change.replace_partitions(ITEM_AUDIT.name, rows, layout_of(ITEM_AUDIT), period.days())
 
 
 def audit_snapshot_changes(

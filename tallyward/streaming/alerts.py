@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.model import RESPONSE_LOG
-from tallyward.operators import alert_documents, alert_queue
+from tallyward.operators import alert_documents
+from tallyward.operators.alert_queue import QUEUE_COLUMNS, queue_counts, queue_entries
 from tallyward.operators.relational import union_all
-from tallyward.scratch import new_shared_folder
+from tallyward.scratch import materialize, new_shared_folder
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.folders import Folder
 from tallyward.sources.merges import RunningTable
@@ -62,14 +63,24 @@ def stream_alert_queue(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the number of alerts per status and impact current while alerts change state."""
+    """Keep the number of alerts per status and impact current while alerts change state.
+
+    A batch moves only its own alerts from their former group to their new one.
+    """
     responses = stream_extract(spark, data_dir, RESPONSE_LOG.name, files_per_batch)
-    states = alert_documents.sightings(responses).select("alert_id", "response_id", *alert_queue.QUEUE_COLUMNS)
+    states = alert_documents.sightings(responses).select("alert_id", "response_id", *QUEUE_COLUMNS)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        ALERT_STATES.add(change, batch)
-        change.replace(QUEUE, alert_queue.queue_counts(ALERT_STATES.read(change)))
+        arrived = materialize(alert_documents.newest_sightings(batch))
+        if QUEUE in change:
+            before = materialize(ALERT_STATES.read(change, only=arrived.select("alert_id")))
+            after = alert_documents.newest_sightings(before.unionByName(arrived))
+            entries = union_all([change.read(QUEUE), queue_entries(before, -1), queue_entries(after, 1)])
+        else:
+            entries = queue_entries(arrived, 1)
+        change.replace(QUEUE, queue_counts(entries, "magnitude"))
+        ALERT_STATES.add(change, arrived)
 
     store = output_store(spark, output_dir, "alert-queue")
     run_into_store(states, store, QUEUE, apply, poll_seconds)
-    return store.read(QUEUE)
+    return queue_counts(store.read(QUEUE))

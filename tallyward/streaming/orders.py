@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.item_history import SALE_COLUMNS, inactive_sales, status_time_line
-from tallyward.operators.relational import lacking
-from tallyward.operators.sessions import ORDER_EVENT, order_bursts
+from tallyward.operators.sessions import ORDER_EVENT, BurstRule, order_bursts, revised_bursts
 from tallyward.scratch import materialize
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import open_ledger
@@ -55,18 +54,18 @@ def stream_order_bursts(
     """Keep the list of customers' order bursts current.
 
     An order of any lateness may join two sessions, and session windows would have dropped their state by
-    then. So the orders are kept, and each batch redoes the bursts of the customers that appear in it.
+    then. So the orders are kept, and each batch redoes the sessions that it touches.
     """
     orders = stream_extract(spark, data_dir, "order_header", files_per_batch).select(*ORDER_EVENT)
+    rule = BurstRule(gap_minutes, min_orders)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
+        if BURSTS in change:
+            bursts = revised_bursts(change.read(BURSTS), change.read(ORDER_EVENTS.name), materialize(batch), rule)
+        else:
+            bursts = order_bursts(batch, rule)
+        change.replace(BURSTS, bursts)
         ORDER_EVENTS.add(change, batch)
-        if BURSTS not in change:
-            change.replace(BURSTS, order_bursts(ORDER_EVENTS.read(change), gap_minutes, min_orders))
-            return
-        customers = materialize(batch.select("customer_id").distinct())
-        redone = order_bursts(ORDER_EVENTS.read(change, only=customers), gap_minutes, min_orders)
-        change.replace(BURSTS, lacking(change.read(BURSTS), customers, "customer_id").unionByName(redone))
 
     store = output_store(spark, output_dir, "order-bursts")
     run_into_store(orders, store, BURSTS, apply, poll_seconds)

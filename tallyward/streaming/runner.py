@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ FILES_PER_BATCH = 1000
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+# PySpark sets up its callbacks on the first use of foreachBatch, which two threads must not do at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
@@ -69,7 +73,9 @@ def run_into_store(
             apply(change, batch)
             change.set_note(progress_key, {"query_id": query_id, "batch_id": batch_id})
 
-    run_streams(store.folder, {name: stream.writeStream.outputMode("update").foreachBatch(commit)}, poll_seconds)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.outputMode("update").foreachBatch(commit)
+    run_streams(store.folder, {name: writer}, poll_seconds)
     if store.note(progress_key) is None:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
         with store.transaction() as change:

@@ -2,15 +2,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyward import build_session
-from tallyward.operators.running import HOT_GROUP_ROWS
 from tests.builders import write_extracts
 from tests.messy_data import messy_tables
+from tests.settings import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -55,22 +56,5 @@ def out(tmp_path: Path) -> str:
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def at_scale(setting: Callable[[str, object], None]) -> None:
-    """Makes small data take the paths of large data: hot groups are split, and joins shuffle."""
-    setting(HOT_GROUP_ROWS, 2)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward import Period
-from tallyward.functions.dates import closing_instant
+from tallyward.functions.dates import closing_instant, closing_time
 from tallyward.operators import graphs
 from tallyward.operators.as_of import TimeLine
 from tallyward.operators.quantiles import quantile, ranked_values
@@ -154,7 +154,15 @@ def test_periods():
         Period(as_of, as_of)
 
 
-def test_a_day_closes_by_the_local_clock():
-    assert closing_instant(date(2025, 10, 31), "America/Sao_Paulo") == instant("2025-11-01 02:59:59")
-    # Daylight saving ended that night, so the last hour came twice.
-    assert closing_instant(date(2018, 2, 17), "America/Sao_Paulo") == instant("2018-02-18 01:59:59")
+def test_a_day_closes_by_the_local_clock(spark):
+    closings = {
+        date(2025, 10, 31): instant("2025-11-01 02:59:59"),
+        # Daylight saving ended that night, so the last hour came twice.
+        date(2018, 2, 17): instant("2018-02-18 01:59:59"),
+        # It began at the midnight that follows, which therefore never came.
+        date(2017, 10, 14): instant("2017-10-15 02:59:59"),
+    }
+    zone = "America/Sao_Paulo"
+    assert {day: closing_instant(day, zone) for day in closings} == closings
+    days = spark.createDataFrame([(day,) for day in closings], "day date")
+    assert dict(values(days.withColumn("closing", closing_time(days.day, zone)), "day", "closing")) == closings

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tallyward.jobs import Job, all_jobs
+from tallyward.operators.running import HOT_GROUP_ROWS
 from tallyward.plans import predictions
 from tallyward.streaming import results_sql
 from tests.comparison import assert_matches_sql
+from tests.settings import changed_settings
+
+# Makes small data take the paths of large data: hot groups are split, and joins shuffle.
+AS_AT_SCALE = {HOT_GROUP_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def statement_of(job: Job) -> str | None:
@@ -21,21 +28,26 @@ def statement_of(job: Job) -> str | None:
     return getattr(import_module(f"{job.__module__}_sql"), name, None)
 
 
-STATED = [pytest.param(job, id=name) for name, job in all_jobs().items() if statement_of(job)]
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def data_set(request) -> str:
+    return request.param
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_sample_data(spark, data_root, job):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_set, data_root, messy_dir, empty_dir) -> Iterator[dict[Job, Future]]:
+    """Runs the selected jobs on a data set side by side, because small jobs mostly wait."""
+    data_dir = {"sample": str(data_root / "sf0.001"), "messy": messy_dir, "empty": empty_dir}[data_set]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def compare(job: Job) -> int:
+        return assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("job", STATED)
-def test_on_messy_data_with_hot_keys(spark, messy_dir, job):
-    assert assert_matches_sql(job(spark, messy_dir), messy_dir, statement_of(job)) > 0
+    with changed_settings(spark, AS_AT_SCALE if data_set == "messy" else {}), ThreadPoolExecutor(4) as pool:
+        yield {each["job"]: pool.submit(compare, each["job"]) for each in selected if each["data_set"] == data_set}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, statement_of(job))
+@pytest.mark.parametrize("job", list(filter(statement_of, all_jobs().values())))
+def test_a_job_gives_what_its_sql_gives(comparisons, data_set, job):
+    rows_compared = comparisons[job].result()
+    assert rows_compared > 0 or data_set != "messy"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ def steps(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize("job", REPORTS)
-def test_reports_stay_in_the_jvm_and_join_on_keys_without_forcing_a_broadcast(spark, setting, messy_dir, job):
+def test_reports_stay_in_the_jvm_and_join_on_keys_without_forcing_a_broadcast(spark, setting, messy_dir, out, job):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    if job is items.audit_item_check:
+        items.audit_item_daily(spark, messy_dir, out)
+        job = partial(job, audit_dir=out)
     assert not re.search("Python|Pandas|InArrow|CartesianProduct|Broadcast", plan_of(job(spark, messy_dir)))
 
 

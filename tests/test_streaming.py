@@ -11,7 +11,7 @@ import pytest
 
 from tallyward import Store
 from tallyward.streaming import alerts, billing, orders, results_sql
-from tests.builders import arrow_table, deliver, values
+from tests.builders import arrow_table, deliver, detail, values
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped_at_commit
 
@@ -76,8 +76,23 @@ def test_a_late_order_joins_two_bursts(spark, inbox, out):
         deliver(inbox, "order_header", arrow_table("order_header", rows))
         return values(orders.stream_order_bursts(spark, str(inbox), out), "orders")
 
-    assert arrive("11:58", "11:59", "12:00", "13:00", "13:01", "13:02") == [3, 3]
-    assert arrive("12:30") == [7]
+    assert arrive("08:00", "08:01", "08:02", "11:58", "11:59", "12:00", "13:00", "13:01", "13:02") == [3, 3, 3]
+    assert arrive("12:30") == [3, 7]
+
+
+def test_an_alert_leaves_its_former_group_without_a_trace(spark, inbox, out):
+    def arrive(*states: tuple) -> list[tuple]:
+        rows = [
+            {**detail(alert_id, status=status, monetary_exposure=exposure), "response_id": response_id}
+            for response_id, alert_id, status, exposure in states
+        ]
+        deliver(inbox, "alert_response", arrow_table("alert_response", rows))
+        return values(alerts.stream_alert_queue(spark, str(inbox), out), "status", "alerts", "exposure")
+
+    arrive((1, "A", "open", 0.25), (2, "B", "open", 1e300), (3, "C", "new", None))
+    after_change = arrive((5, "B", "closed", 7), (6, "C", "closed", None))
+    assert after_change == [("closed", 2, 7.0), ("open", 1, 0.25)]
+    assert arrive((4, "B", "in_progress", 9)) == after_change
 
 
 @pytest.mark.parametrize("job", [alerts.stream_alert_queue, alerts.stream_alert_ingest])
