@@ -14,12 +14,14 @@ from tallyward.model import BUSINESS_DATE, ITEM_AUDIT
 from tallyward.operators import item_history
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import Layout, Store, Transaction, output_store
-from tallyward.sources.warehouse import layout_of, write_table
+from tallyward.sources.warehouse import write_table
 
 log = logging.getLogger(__name__)
 
 BACKFILL_PROGRESS = "audit_backfill"
 
+_AUDIT_LAYOUT = Layout(ITEM_AUDIT.partition_column, ITEM_AUDIT.cluster_by, is_balanced=True)
+
 
 def items_as_of(
     spark: SparkSession, data_dir: str, *, snapshot_date: date = AUDIT_LAST_DAY, time_zone: str = AUDIT_TIME_ZONE
@@ -97,8 +99,10 @@ def _history_through(ledger: Ledger, last_day: date, time_zone: str) -> DataFram
 
 
 def _replace_snapshots(change: Transaction, ledger: Ledger, period: Period, run_id: str, time_zone: str) -> None:
-    rows = item_history.audit_rows(_history_through(ledger, period.last_day, time_zone), period, run_id, time_zone)
-    change.replace_partitions(ITEM_AUDIT.name, rows, layout_of(ITEM_AUDIT), period.days())
+    # Most versions last through all the days, so they are shuffled once instead of once per day.
+    history = _history_through(ledger, period.last_day, time_zone).hint("rebalance", "item_id")
+    rows = item_history.audit_rows(history, period, run_id, time_zone)
+    change.replace_partitions(ITEM_AUDIT.name, rows, _AUDIT_LAYOUT, period.days())
 
 
 def audit_snapshot_changes(

@@ -18,7 +18,7 @@ from tallyward.operators.relational import latest, union_all
 from tallyward.operators.star_schema import DATE_DIMENSION, FACT_SOURCES, RECON_FACT
 from tallyward.session import concurrently
 from tallyward.sources.extracts import read_foreign_extract
-from tallyward.sources.ledger import open_ledger
+from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import FLAT, Layout, Snapshot, output_store
 from tallyward.sources.warehouse import layout_of, merge_into_table, read_table, with_business_date, write_table
 
@@ -92,15 +92,19 @@ def star_schema_build(spark: SparkSession, data_dir: str, output_dir: str | None
         fact: (with_business_date(ledger.table(source), TABLES[source]), layout_of(TABLES[source]))
         for fact, source in FACT_SOURCES.items()
     }
-    tables[RECON_FACT] = order_recon(ledger), Layout("order_date", ("seller_id", "order_id"))
     tables.update({name: (rows, FLAT) for name, rows in star_schema.dimensions(ledger).items()})
     date_columns = {**dict.fromkeys(FACT_SOURCES, BUSINESS_DATE), RECON_FACT: "order_date"}
     with store.transaction() as change:
         concurrently(spark, lambda name: change.replace(name, *tables[name]), tables)
+        billing = Ledger.of(
+            order_header=change.read("f_order"), payment=change.read("f_payment"), invoice=ledger.table("invoice")
+        )
+        change.replace(RECON_FACT, order_recon(billing), Layout("order_date", ("seller_id", "order_id")))
         fact_dates = [day for fact in date_columns for day in change.dates(fact)]
         change.replace(DATE_DIMENSION, star_schema.date_dimension(spark, fact_dates))
     date_columns[DATE_DIMENSION] = "day"
-    return union_all(_control_totals(store, name, date_columns.get(name)) for name in [*tables, DATE_DIMENSION])
+    written = [*tables, RECON_FACT, DATE_DIMENSION]
+    return union_all(_control_totals(store, name, date_columns.get(name)) for name in written)
 
 
 def _control_totals(store: Snapshot, table: str, date_column: str | None) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import ISO_INSTANT_FORMAT, JSON_OPTIONS
-from tallyward.scratch import new_shared_folder
+from tallyward.scratch import materialize, new_shared_folder
 from tallyward.session import configure
 from tallyward.sources.folders import Folder
 
@@ -23,8 +23,11 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A CSV file with line breaks in its values cannot be split among tasks, so each is kept modest.
-_CSV_ROWS_PER_FILE = 1_000_000
+# JSON repeats every field name in every row, so even the fastest gzip level shrinks it manyfold.
+_JSON_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+# Neither gzip nor CSV with line breaks in its values can be split among tasks, so each file is kept modest.
+_ROWS_PER_FILE = 500_000
 
 
 class Exports:
@@ -39,7 +42,7 @@ class Exports:
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.format("csv").options(header=True, timestampFormat=ISO_INSTANT_FORMAT)
-        self._publish(name, writer.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_OPTIONS))
+        self._publish(name, writer.options(**_CSV_OPTIONS))
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS)
@@ -47,9 +50,11 @@ class Exports:
 
     def write_csv_row(self, name: str, cells: DataFrame) -> None:
         """Write a header and one row from cells (position, column_name, text), whatever names they have."""
+        cells = materialize(cells)
         ordered = cells.agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "text"))).alias("cells"))
-        lines = (F.array_join(F.transform(f"cells.{part}", _csv_field), ",") for part in ("column_name", "text"))
-        self._publish(name, ordered.select(F.concat_ws("\n", *lines)).write.format("text"))
+        lines = ordered.select(F.explode(F.array("cells.column_name", "cells.text")).alias("line"))
+        fields = lines.select(*(F.col("line")[n] for n in range(cells.count())))
+        self._publish(name, fields.write.format("csv").options(**_CSV_OPTIONS))
 
     def read_csv_row(self, name: str) -> DataFrame:
         """The (column_name, value) pairs of a file from ``write_csv_row`` whose values are all numbers."""
@@ -66,19 +71,14 @@ class Exports:
         )
 
     def write_json(self, name: str, rows: DataFrame) -> None:
-        self._publish(name, rows.write.format("json").options(**JSON_OPTIONS))
+        self._publish(name, rows.write.format("json").options(**JSON_OPTIONS, **_JSON_COMPRESSION))
 
     def read_json(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).json(self.folder.path(name), mode="FAILFAST")
 
     def _publish(self, name: str, writer: DataFrameWriter) -> None:
         attempt = f"{name}-{uuid.uuid4().hex}"
-        writer.save(self.folder.path(f"_unfinished/{attempt}"))
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).save(self.folder.path(f"_unfinished/{attempt}"))
         if self.folder.exists(name):
             self.folder.rename(name, f"_superseded/{attempt}")
         self.folder.rename(f"_unfinished/{attempt}", name)
-
-
-def _csv_field(text: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)

@@ -34,15 +34,19 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Layout:
-    """A date column to partition by, and the columns to sort each file by so that scans can skip."""
+    """A date column to partition by, and the columns to sort each file by so that scans can skip.
+
+    Rows are shuffled by date, which gives a quiet day one file and spreads a busy day over many tasks.
+    ``is_balanced`` saves that shuffle where every task already holds a file's worth of each of its dates.
+    """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    is_balanced: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         if self.partition_by:
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
+            balanced = rows if self.is_balanced else rows.hint("rebalance", self.partition_by)
             return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
         return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
 

@@ -144,7 +144,7 @@ def test_a_limit_ends_a_listing_that_would_otherwise_be_void(spark, extracts, ou
 
 def exported(out: str, content: str) -> list[dict]:
     rows = []
-    for path in Path(out, f"compliance_{content}_20251109").glob("part-*"):
+    for path in Path(out, f"compliance_{content}_20251109").glob("part-*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows

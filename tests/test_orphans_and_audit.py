@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -49,8 +50,8 @@ def test_a_sampling_point_belongs_to_the_invoice_that_ends_on_it(spark, extracts
 
 
 def documents(out: str) -> list[dict]:
-    files = Path(out, audit.DOSSIERS).glob("*.json")
-    return [json.loads(line, parse_float=str) for file in files for line in file.read_text().splitlines()]
+    texts = (gzip.decompress(file.read_bytes()) for file in Path(out, audit.DOSSIERS).glob("part-*.json.gz"))
+    return [json.loads(line, parse_float=str) for text in texts for line in text.splitlines()]
 
 
 def test_a_dossier_nests_exact_values_and_empty_lists(spark, extracts, out):
