@@ -116,5 +116,6 @@ def _winners_at_borders(spans: DataFrame, key: str) -> DataFrame:
     )
     borders = spans.select(key, F.explode(F.array("start", "end")).alias("_time")).distinct()
     probes = borders.select("*", levels).withColumn("cell", cell_of(F.col("_time")))
-    covering = lookup(probes, cells, [key, "level", "cell"]).select(key, "_time", "version")
+    # Spark's size estimates ignore the explosion into levels, so it must not choose to broadcast a side.
+    covering = lookup(probes, cells.hint("merge"), [key, "level", "cell"]).select(key, "_time", "version")
     return union_all([covering, borders]).groupBy(key, "_time").agg(F.max("version").alias("version"))

@@ -83,7 +83,10 @@ def shortest_cycles(edges: DataFrame, max_length: int) -> DataFrame:
     place = ["origin", "node", "is_forward"]
     frontier = hops.where(F.col("target") < F.col("source")).toDF(*place).withColumn("steps", F.lit(1))
     reached = frontier
-    for steps in range(2, max_length):
+    for steps in range(1, max_length - 1):
+        if 2 * steps >= max_length:
+            ways_back = reached.where(F.col("steps") <= max_length - steps)
+            frontier = frontier.join(ways_back.withColumn("is_forward", ~F.col("is_forward")), place, "left_semi")
         arrivals = (
             frontier.withColumnRenamed("node", "source")
             .join(hops, ["source", "is_forward"])
@@ -91,10 +94,7 @@ def shortest_cycles(edges: DataFrame, max_length: int) -> DataFrame:
             .select("origin", F.col("target").alias("node"), "is_forward")
             .distinct()
         )
-        if steps > max_length - steps:
-            ways_back = reached.where(F.col("steps") <= max_length - steps)
-            arrivals = arrivals.join(ways_back.withColumn("is_forward", ~F.col("is_forward")), place, "left_semi")
-        frontier = materialize(arrivals.join(reached, place, "left_anti").withColumn("steps", F.lit(steps)))
+        frontier = materialize(arrivals.join(reached, place, "left_anti").withColumn("steps", F.lit(steps + 1)))
         reached = reached.unionByName(frontier)
     return (
         reached.groupBy("origin", "node")

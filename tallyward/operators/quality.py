@@ -67,8 +67,10 @@ def split_rejects(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFram
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys held by more than one row: ``n`` rows, of which ``distinct_rows`` differ from each other."""
     # Few keys repeat, so they are found from the key columns alone, and only their rows are compared in full.
-    repeated = materialize(counted(rows.select(*key)).where(F.col("copies") > 1).drop("copies"))
-    versions = counted(rows.join(repeated, list(key), "left_semi"))
+    # They are matched as structs, in which a null equals a null.
+    keyed = rows.withColumn("_key", F.struct(*key))
+    repeated = materialize(counted(rows.select(*key)).where(F.col("copies") > 1).select(F.struct(*key).alias("_key")))
+    versions = counted(keyed.join(repeated, "_key", "left_semi").drop("_key"))
     return versions.groupBy(*key).agg(F.sum("copies").alias("n"), F.count("*").alias("distinct_rows"))
 
 

@@ -182,9 +182,12 @@ def month_close_restatement(ledger: Ledger, tolerance: Decimal = CENT) -> DataFr
     """Each month's gaps as they stood when it closed, against how they stand with the rows booked later."""
     ledger = ledger.current()
     orders = ledger.table("order_header").select("order_id", month_of("created_at").alias("month"))
-    booked = movements(ledger).select("order_id", "paid", "invoiced", month_of("booked_at").alias("booked_in"))
-    # Every order also books an empty row, so that orders without payments or invoices survive the join.
-    bookings = lookup(union_all([booked, ledger.table("order_header").select("order_id")]), orders, "order_id")
+    booked = (
+        movements(ledger)
+        .groupBy("order_id", month_of("booked_at").alias("booked_in"))
+        .agg(F.sum("paid").alias("paid"), F.sum("invoiced").alias("invoiced"))
+    )
+    bookings = orders.join(booked, "order_id", "left")
     is_late = F.col("booked_in") > F.col("month")
     change = or_zero("paid") - or_zero("invoiced")
     per_order = bookings.groupBy("order_id", "month").agg(

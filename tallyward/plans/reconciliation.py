@@ -20,7 +20,7 @@ from tallyward.scratch import materialize
 from tallyward.session import concurrently
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.merges import RunningTable
-from tallyward.sources.store import Store, Transaction, output_store
+from tallyward.sources.store import Store, Transaction, no_rows, output_store
 
 log = logging.getLogger(__name__)
 
@@ -117,7 +117,7 @@ def apply_increment(store: Store, new_rows: Ledger, increment_id: str) -> DataFr
             if ORDER_BALANCES.name in change:
                 before = ORDER_BALANCES.read(change, only=increment.select("order_id"))
             else:
-                before = increment.limit(0)
+                before = no_rows(store.spark, increment.schema)
             changes = reconciliation.balance_changes(before, increment)
             change.append(BALANCE_CHANGES, changes.withColumn("increment_id", F.lit(increment_id)))
             ORDER_BALANCES.add(change, increment)

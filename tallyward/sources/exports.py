@@ -17,6 +17,7 @@ from tallyward.sources.folders import Folder
 _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

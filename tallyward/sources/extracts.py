@@ -28,8 +28,10 @@ def read_foreign_extract(spark: SparkSession, data_dir: str, table: str) -> Data
 def stream_extract(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """The files of an extract as a stream, including those that arrive later."""
     reader = configure(spark).readStream.schema(TABLES[table].schema)
+    # By default Spark would skip a file that is dated over a week before the newest one it has seen.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -104,12 +104,12 @@ def write_extracts(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deliver(inbox: Path, table: str, rows: pa.Table) -> None:
+def deliver(inbox: Path, table: str, rows: pa.Table, dated: str = NOON) -> None:
     """Add one more file to an extract that is a folder. Streams take the files in this order."""
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    draft, arrival = inbox / "draft", instant(NOON).timestamp() + number
+    draft, arrival = inbox / "draft", instant(dated).timestamp() + number
     pq.write_table(rows, draft)
     os.utime(draft, (arrival, arrival))
     draft.rename(folder / f"{number}.parquet")

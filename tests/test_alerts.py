@@ -161,7 +161,7 @@ def test_the_export_reports_what_went_wrong(spark, extracts, out):
 
 
 def test_awkward_text_survives_the_csv_files_for_any_reader(spark, extracts, out):
-    texts = ["a,b", '"', '""', ' x "y" ', "\n", "a\r\nb", "a\rb", "\\", '\\"', "#", "\t", "ação 📚", "é" * 50_000]
+    texts = ["a,b", '"', '""', ' x "y" ', "\n", "a\r\nb", "a\rb", "\\", '\\"', "#", "\t", '"\0', "ã📚", "é" * 50_000]
     log = [page(0, *texts), page(50), *(detail(text, status=text, invoice_id=text) for text in texts)]
     result = alert_extraction.alert_extract_csv(spark, extracts(alert_response=log), out)
     assert values(result, "alert_id", "status", "invoice_id") == [(text,) * 3 for text in sorted(texts)]

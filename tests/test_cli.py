@@ -2,11 +2,13 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyward import Period
 from tallyward.cli import build_parser, main
+from tallyward.jobs import all_jobs
 from tallyward.operators.tax_rates import NetBasis
 from tests.builders import values
 
@@ -26,6 +28,11 @@ def test_options_take_the_types_of_the_parameters(command, name, value):
     assert getattr(build_parser().parse_args(command.split()), name) == value
 
 
+def test_every_job_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_a_job_that_writes_needs_a_place(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["warehouse_load", "in"])

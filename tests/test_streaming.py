@@ -60,6 +60,13 @@ def test_ingest_continues_with_the_files_that_are_new(spark, messy_dir, inbox, o
     assert ("BAD_BODY", "<html>") in values(spark.read.parquet(f"{out}/{alerts.SET_ASIDE}"), "route", "body")
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, inbox, out):
+    deliver(inbox, "payment", arrow_table("payment", [{}]))
+    billing.stream_payment_upsert(spark, str(inbox), out)
+    deliver(inbox, "payment", arrow_table("payment", [{"payment_id": "restored"}]), dated="2020-01-01")
+    assert values(billing.stream_payment_upsert(spark, str(inbox), out), "payment_id") == ["Y1", "restored"]
+
+
 def test_a_late_invoice_withdraws_a_flag_only_if_it_was_created_in_time(spark, inbox, out):
     created = {"in time": "2025-10-18 12:00", "too late": "2025-10-18 12:00:00.000001"}
     deliver(inbox, "payment", arrow_table("payment", [{"order_id": order} for order in created]))

@@ -115,6 +115,12 @@ def test_dimensions_carry_their_parents_columns(spark, extracts, out):
     assert store.read("f_order_recon").dtypes == reconciliation.order_recon(open_ledger(spark, data)).dtypes
 
 
+def test_plain_repeats_are_told_from_conflicts_even_under_a_null_key(spark, extracts):
+    rows = [{}, {}, {"payment_id": None}, {"payment_id": None, "paid_amount": 1}, {"payment_id": "y1"}]
+    found = quality.duplicate_keys(spark, extracts(payment=rows))
+    assert values(found, "key_1", "n", "distinct_rows") == [(None, 2, 2), ("Y1", 2, 1)]
+
+
 def test_a_failed_gate_stores_its_report_and_publishes_nothing(spark, extracts, out):
     with pytest.raises(QualityError, match=r"checks: payment.duplicate_key \(1\), payment.foreign_key \(2\)$"):
         dashboard.dashboard_refresh(spark, extracts(payment=[{}, {}]), out, require_clean=True)
