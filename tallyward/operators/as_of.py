@@ -59,7 +59,7 @@ class TimeLine:
 
     def narrowed_to(self, events: DataFrame) -> TimeLine:
         """Only the keys of ``events``, so that a small batch does not shuffle the whole history."""
-        keys = events.select(self.key).distinct()
+        keys = materialize(events.select(self.key).distinct())
         return TimeLine(self.key, *(marks.join(keys, self.key, "left_semi") for marks in (self.starts, self.fallbacks)))
 
     def with_version(self, events: DataFrame, at: str) -> DataFrame:

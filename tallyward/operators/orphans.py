@@ -20,9 +20,19 @@ _OPTIONAL_IDS = ("order_item_id", "invoice_id", "invoice_item_id", "payment_id")
 
 def orders_without_invoice(ledger: Ledger, period: Period) -> DataFrame:
     """Orders of any status with no issued invoice, valued at the sum of their lines."""
-    orders = lacking(_dated_orders(ledger, period), ledger.issued_invoices("order_id"), "order_id").distinct()
-    values = ledger.table("order_item").groupBy("order_id").agg(F.sum(line_value()).alias("value"))
-    return _report(lookup(orders, values, "order_id", "left"), "ORDER_NO_INVOICE", "value", "order_status")
+    orders = _dated_orders(ledger, period)
+    facts = [
+        orders.select("order_id"),
+        ledger.table("order_item").select("order_id", line_value().alias("value")),
+        ledger.issued_invoices("order_id").withColumn("is_invoice", F.lit(True)),
+    ]
+    uninvoiced = (
+        union_all(facts)
+        .groupBy("order_id")
+        .agg(F.sum("value").alias("value"), F.count("is_invoice").alias("invoices"))
+        .where(F.col("invoices") == 0)
+    )
+    return _report(lookup(orders, uninvoiced, "order_id").distinct(), "ORDER_NO_INVOICE", "value", "order_status")
 
 
 def payments_without_invoice(ledger: Ledger, period: Period) -> DataFrame:

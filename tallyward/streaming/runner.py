@@ -53,7 +53,7 @@ def run_into_store(
     apply: Callable[[Transaction, DataFrame], None],
     poll_seconds: int | None,
 ) -> None:
-    """Let ``apply`` write each micro-batch of changed rows to the store, in one commit per batch.
+    """Let ``apply`` write each micro-batch to the store, in one commit per batch.
 
     Spark replays the last batch if it stopped before noting it as done. The batch's number is committed with
     its writes, so a replay is recognised and skipped.
