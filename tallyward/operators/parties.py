@@ -50,8 +50,7 @@ def _shared_identities(ledger: Ledger) -> DataFrame:
 
 def shared_tax_ids(ledger: Ledger) -> DataFrame:
     """Parties registered under the same tax id, however it is punctuated, and whether each is a seller."""
-    roles = ledger.current().table("party_role", "role_type", "party_id")
-    sellers = counted(roles.where(F.col("role_type") == SELLER).select("party_id"), "seller_roles")
+    sellers = counted(ledger.current().table("party_role", "party_id", role_type=SELLER), "seller_roles")
     return (
         _shared_identities(ledger)
         .join(sellers, "party_id", "left")
@@ -106,8 +105,7 @@ def invoice_circles(ledger: Ledger, max_links: int) -> DataFrame:
 
 def chargeback_risk(ledger: Ledger, iterations: int, damping: float) -> DataFrame:
     """Score each trading party by how close it is to buyers who have charged back an order."""
-    payments = ledger.table("payment", "order_id", "payment_status")
-    chargebacks = payments.where(F.col("payment_status") == CHARGEBACK)
+    chargebacks = ledger.table("payment", "order_id", payment_status=CHARGEBACK)
     disputed = having(ledger.issued_invoices("order_id", "buyer_party_id"), chargebacks, "order_id")
     flagged = disputed.select(F.col("buyer_party_id").alias("node")).distinct()
     neighbours = graphs.both_ways(_billing_edges(ledger)).distinct()

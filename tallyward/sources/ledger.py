@@ -42,30 +42,24 @@ class Ledger:
         """Keep the newest version of each key. Ties go to the greatest other columns, in table order."""
         return replace(self, current_only=True)
 
-    def table(self, name: str, *columns: str, during: Period = ALL_TIME) -> DataFrame:
-        """The given columns, or all, of the rows whose business date lies in ``during``."""
+    def table(self, name: str, *columns: str, during: Period = ALL_TIME, **codes: str) -> DataFrame:
+        """The given columns, or all, of the rows that are dated ``during`` a period and have the given codes."""
         spec = TABLES[name]
-        columns = columns or tuple(spec.columns)
+        wanted = list(columns or spec.columns)
         rows = self.load(name)
-        is_filtered = during != ALL_TIME
         if self.current_only and name not in self.stored:
-            rows = _current_rows(rows, spec, {*columns, spec.dated_by} if is_filtered else set(columns))
-        if is_filtered:
+            rows = _current_rows(rows, spec, {*wanted, *codes, *([spec.dated_by] if during != ALL_TIME else [])})
+        if during != ALL_TIME:
             rows = rows.where(during.contains(BUSINESS_DATE if BUSINESS_DATE in rows.columns else spec.dated_by))
-        return rows.select(*columns)
+        for column, code in codes.items():
+            rows = rows.where(F.col(column) == code)
+        return rows if rows.columns == wanted else rows.select(*wanted)
 
     def issued_invoices(self, *columns: str, during: Period = ALL_TIME) -> DataFrame:
-        return self._with_status("invoice", "invoice_status", ISSUED, columns, during)
+        return self.table("invoice", *columns, during=during, invoice_status=ISSUED)
 
     def approved_payments(self, *columns: str, during: Period = ALL_TIME) -> DataFrame:
-        return self._with_status("payment", "payment_status", APPROVED, columns, during)
-
-    def _with_status(
-        self, name: str, status_column: str, status: str, columns: tuple[str, ...], during: Period
-    ) -> DataFrame:
-        columns = columns or tuple(TABLES[name].columns)
-        rows = self.table(name, *dict.fromkeys([*columns, status_column]), during=during)
-        return rows.where(F.col(status_column) == status).select(*columns)
+        return self.table("payment", *columns, during=during, payment_status=APPROVED)
 
 
 def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
