@@ -35,7 +35,9 @@ def seller_segments(ledger: Ledger, segments: int) -> DataFrame:
     profiles = materialize(counted(sellers.drop("seller_id"), "sellers")).withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="sellers", predictionCol="segment", maxIter=50).fit(profiles)
+        # The default solver fails when there are fewer profiles than segments.
+        learner = KMeans(k=segments, seed=seed, solver="row", maxIter=50, weightCol="sellers", predictionCol="segment")
+        return learner.fit(profiles)
 
     best = min(concurrently(sellers.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(sellers.withColumn("features", point)).drop("features")

@@ -131,6 +131,13 @@ def test_segments_are_tight_and_each_seller_is_in_the_nearest(spark, sample):
     assert ((points - means[sellers.segment]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+@pytest.mark.parametrize("profiles", [1, 2])
+def test_fewer_profiles_than_segments_each_get_their_own(spark, extracts, profiles):
+    orders = [{"seller_id": f"S{n}", "order_id": f"O{n % profiles}"} for n in range(6)]
+    sellers = predictions.seller_segments(spark, extracts(order_header=orders, payment=[{}]))
+    assert len(set(values(sellers, "segment"))) == len(set(values(sellers, "discrepant_rate", "segment"))) == profiles
+
+
 def test_the_forecast_beats_the_recent_weekday_mean(spark, sample):
     daily = sql_frame(
         sample,
