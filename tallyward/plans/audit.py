@@ -34,7 +34,8 @@ def order_audit_dossier(
 ) -> DataFrame:
     """Export a nested JSON document per order, and return per order what the files hold.
 
-    An order with more than ``max_rows`` lines, payments and invoices continues in further documents.
+    The files are gzipped JSON lines. An order with more than ``max_rows`` lines, payments and invoices
+    continues in further documents.
     """
     exports = Exports(spark, output_dir)
     exports.write_json(DOSSIERS, dossier.order_dossiers(open_ledger(spark, data_dir), max_rows))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,17 @@ def test_rejected_rows_are_quarantined_with_the_reason(spark, loaded):
     }
 
 
+@pytest.mark.parametrize("spec", [spec for spec in MODEL_TABLES if spec.dated_by], ids=lambda spec: spec.name)
+def test_dated_tables_have_a_folder_per_day_with_files_sorted_by_join_keys(spark, loaded, spec):
+    store = Store(spark, loaded)
+    days = store.read(spec.name).select(F.to_date(spec.dated_by).alias("day")).distinct()
+    assert store.dates(spec.name) == values(days, "day")
+    for folder in store.paths(spec.name):
+        [file] = Path(folder).glob("*.parquet")
+        keys = [[row[name] for name in spec.cluster_by] for row in pq.ParquetFile(file).read().to_pylist()]
+        assert keys == sorted(keys)
+
+
 def test_loading_again_changes_nothing(spark, messy_dir, loaded):
     assert_matches_sql(warehouse.warehouse_load(spark, messy_dir, loaded), messy_dir, warehouse_sql.WAREHOUSE_LOAD)
     assert quality.duplicate_keys(spark, loaded).isEmpty()
