@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -47,6 +47,30 @@ def scratch_scope() -> Iterator[None]:
 
     DataFrames that were built on those files must not be used afterwards.
     """
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    with ExitStack() as scope, _owned_by(scope):
         yield
+
+
+@contextmanager
+def _owned_by(scope: ExitStack) -> Iterator[None]:
+    outer = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+
+
+class Relay:
+    """The passes of a loop in which each result replaces the one before, so that only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest = ExitStack()
+        if scope := _scope.get():
+            scope.callback(self._latest.close)
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Materialize ``step(*arguments)``, then remove the step's own scratch and the previous pass."""
+        with scratch_scope():
+            rows, previous = step(*arguments), self._latest.pop_all()
+            with previous, _owned_by(self._latest):
+                return materialize(rows)
