@@ -57,6 +57,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def uniform_draw(seed: int) -> Column:
+    """A document's random number, strictly between 0 and 1. Being a hash, it survives reruns and lost tasks."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 12) + 0.5) / float(1 << 52)
+
+
 def allocate(
     docs: DataFrame,
     weighting: Weighting,
@@ -74,12 +79,11 @@ def allocate(
     Adds size, source_size and target in words, ``inclusion`` (the chance of one copy beyond the whole ones),
     ``copies`` and the words ``taken``, replacing columns of those names. The same ``seed`` gives the same mix.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 12) + 0.5) / float(1 << 52)
     rows = docs.select(
         F.struct("*").alias("row"),
         "source",
         word_count().alias("size"),
-        uniform.alias("uniform"),
+        uniform_draw(seed).alias("uniform"),
         (F.lit(None) if measure is None else measure).cast("double").alias("measure"),
     ).withColumn("measure", _rounded(F.col("size" if measure is None else "measure")))
     frame = materialize(rows.drop("row"))
