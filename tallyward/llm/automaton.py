@@ -20,7 +20,14 @@ MAX_STATES = 50_000
 
 _BYTES = frozenset(range(SEPARATOR[0]))
 _LANE_BYTES = 256
-_CATEGORIES = {"DIGIT": rb"\d", "NOT_DIGIT": rb"\D", "SPACE": rb"\s", "NOT_SPACE": rb"\S", "WORD": rb"\w", "NOT_WORD": rb"\W"}
+_CATEGORIES = {
+    "DIGIT": rb"\d",
+    "NOT_DIGIT": rb"\D",
+    "SPACE": rb"\s",
+    "NOT_SPACE": rb"\S",
+    "WORD": rb"\w",
+    "NOT_WORD": rb"\W",
+}
 
 
 @dataclass(frozen=True)

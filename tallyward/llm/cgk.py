@@ -43,7 +43,8 @@ class Search:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share < 0.5 and 0 < self.target_recall < 1 and min(self.sampled_words, self.min_words) > 0):
+        are_shares_valid = 0 <= self.edit_share < 0.5 and 0 < self.target_recall < 1
+        if not are_shares_valid or min(self.sampled_words, self.min_words) < 1:
             raise ValueError("edit_share must lie in [0, 0.5), target_recall in (0, 1), and the counts be positive")
 
     def max_edits(self, words: int) -> int:
@@ -166,7 +167,8 @@ class ItemIndex:
         """Text, item, edits, start and end of the closest passage, and the first of those, per text and item."""
         words = scramble(texts.hashes)
         for (text, item), stretches in self._candidates(words, texts.offsets).items():
-            edits, first, last = min(closest_passage(self._items[item], words, *stretch) for stretch in _merged(stretches))
+            passages = (closest_passage(self._items[item], words, *stretch) for stretch in _merged(stretches))
+            edits, first, last = min(passages)
             if edits <= self._search.max_edits(len(self._items[item])):
                 origin = texts.origins[text]
                 yield text, item, edits, int(texts.starts[first] - origin), int(texts.ends[last - 1] - origin)

@@ -68,7 +68,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: Search =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows of ``docs`` that hold no item, with all their columns."""
     matches = benchmark_matches(docs, benchmark, search)
-    return without(docs, F.struct(*row_identity()), materialize(matches.select(F.struct("doc_id", "text_hash").alias("row")).distinct()))
+    contaminated = materialize(matches.select(F.struct("doc_id", "text_hash").alias("row")).distinct())
+    return without(docs, F.struct(*row_identity()), contaminated)
 
 
 def row_identity() -> tuple[Column, Column]:

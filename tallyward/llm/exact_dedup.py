@@ -32,7 +32,8 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, **carrie
     ``keep_id`` is the least id among equal texts. ``carried`` expressions are computed from the columns of
     ``docs`` during the scan, which saves the caller a join.
     """
-    rows = _with_digests(docs, F.struct("doc_id", *(value.alias(name) for name, value in carried.items())), prefix_chars)
+    row = F.struct("doc_id", *(value.alias(name) for name, value in carried.items()))
+    rows = _with_digests(docs, row, prefix_chars)
     rank = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.monotonically_increasing_id())
     rows = materialize(rows.withColumn("rank", rank))
     contested = rows.where(F.col("digest").isNotNull())
@@ -62,9 +63,11 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 def _with_digests(docs: DataFrame, row: Column, prefix_chars: int) -> DataFrame:
     """Per row: ``row``, whether its group ``survives`` the refinement, and the ``digest`` of its text if so."""
     texts = docs.select(row.alias("row"), normalized().alias("text"))
-    keys = texts.withColumns({"length": F.octet_length("text"), "prefix": F.xxhash64(F.left("text", F.lit(prefix_chars)))})
+    prefix = F.xxhash64(F.left("text", F.lit(prefix_chars)))
+    keys = texts.withColumns({"length": F.octet_length("text"), "prefix": prefix})
     group = F.xxhash64("length", "prefix")
-    survivors = materialize(_surviving_groups(materialize(keys.select("length", "prefix"))).select(group.alias("group")))
+    survivors = _surviving_groups(materialize(keys.select("length", "prefix")))
+    survivors = materialize(survivors.select(group.alias("group")))
     flagged = flag_candidates(keys, group, survivors, "survives")
     return flagged.select("row", "survives", F.when(F.col("survives"), F.unhex(F.sha2("text", 256))).alias("digest"))
 

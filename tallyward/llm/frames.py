@@ -66,6 +66,7 @@ def candidates(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not among the distinct, stored ``unwanted``. Only likely matches are shuffled."""
-    flagged = flag_candidates(rows.select(F.struct("*").alias("row"), key.alias("key")), F.col("key"), unwanted, "suspect")
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    flagged = flag_candidates(keyed, F.col("key"), unwanted, "suspect")
     cleared = flagged.where("suspect").join(unwanted.toDF("key"), "key", "left_anti")
     return unpacked(flagged.where(~F.col("suspect")).unionByName(cleared))

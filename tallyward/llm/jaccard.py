@@ -58,7 +58,8 @@ def drop_near_duplicates(
     rows = packed(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
     rows = flag_candidates(rows, F.col("doc_id"), losers.union(repeated), "suspect")
     is_suspect = F.col("suspect") & F.col("doc_id").isNotNull()
-    winners = rows.where(is_suspect).join(losers, "doc_id", "left_anti").withColumn("digest", F.sha2(whole_text("row.text"), 256))
+    winners = rows.where(is_suspect).join(losers, "doc_id", "left_anti")
+    winners = winners.withColumn("digest", F.sha2(whole_text("row.text"), 256))
     winners = first_rows(winners, ["doc_id", "digest"], [F.col("row.text").isNull()], 1, "position")
     return unpacked(rows.where(~is_suspect).select("row").union(winners.select("row")))
 
@@ -94,7 +95,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Each entry whose set another entry has too, except the first, whose id is the ``representative``."""
-    firsts = sketches.groupBy("fingerprint", "band").agg(F.min(F.struct("doc_id", "entry")).alias("first"), F.count("*").alias("copies"))
+    first = F.min(F.struct("doc_id", "entry")).alias("first")
+    firsts = sketches.groupBy("fingerprint", "band").agg(first, F.count("*").alias("copies"))
     repeated = lookup(sketches, firsts.where(F.col("copies") > 1), ["fingerprint", "band"])
     later = repeated.where(F.col("entry") != F.col("first.entry"))
     return later.select("entry", "doc_id", F.col("first.doc_id").alias("representative"))
@@ -141,7 +143,7 @@ def _first_tiles(cells: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(cells: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pair each part of a cell's outsiders with itself, with the later ones, and with the parts of its largest class."""
+    """Pair each part of a cell's outsiders with itself, the later ones, and the parts of the cell's largest class."""
     members = cells.join(classes, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     members = materialize(members)
     loads = members.groupBy("cell", "component_id").agg(F.sum("load").alias("load"))

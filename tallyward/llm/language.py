@@ -196,7 +196,7 @@ def _word_scores(letters: _Letters, words: np.ndarray, model: LanguageModel) ->
 
 
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> np.ndarray:
-    """The Viterbi labels of consecutive sequences. ``scores[word, label]`` is gained, and a switch costs ``penalty``."""
+    """The Viterbi labels of consecutive sequences, which gain ``scores[word, label]`` and pay for each switch."""
     words, labels = scores.shape
     lag = _lags(scores, offsets[:-1][offsets[:-1] < words], penalty)
     # A path enters its label at a word if the label lagged the leader by more than the penalty just before.

@@ -46,7 +46,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         ordered = sources.withColumn("unnamed", F.col("source").isNull())
-        numbered = with_running(ordered, [], ["unnamed", "source"], hot=hot_groups(sources), before=sum_before(F.lit(1)))
+        hot = hot_groups(sources)
+        numbered = with_running(ordered, [], ["unnamed", "source"], hot=hot, before=sum_before(F.lit(1)))
         turn = (F.coalesce("before", F.lit(0)) % len(cycle)).cast("int")
         return numbered.select(*sources.columns, F.get(F.lit([float(each) for each in cycle]), turn).alias("weight"))
 
@@ -132,7 +133,12 @@ def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
     words = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
     weighted = sources.where(F.col("weight") > 0).withColumn("full_at", F.col("limit") / F.col("weight"))
     guesses = with_running(
-        weighted, [], ["full_at", "source"], hot=hot_groups(sources), given=sum_before("limit"), later=sum_after("weight")
+        weighted,
+        [],
+        ["full_at", "source"],
+        hot=hot_groups(sources),
+        given=sum_before("limit"),
+        later=sum_after("weight"),
     )
     guess = (words - F.zeroifnull("given")) / (F.col("weight") + F.zeroifnull("later"))
     level = guesses.agg(F.max(guess)).first()[0] or 0.0
@@ -150,7 +156,8 @@ def _designs(sources: DataFrame, levels: DataFrame) -> DataFrame:
     by_source = Window.partitionBy("source")
     measured_up_to = F.sum(F.col("measure") * F.col("words")).over(by_source.orderBy("measure"))
     words_above = F.col("source_size") - F.sum("words").over(by_source.orderBy("measure"))
-    guesses = _per_source(levels, sources).withColumn("guess", F.try_divide(F.col("rest") - words_above, measured_up_to))
+    guess = F.try_divide(F.col("rest") - words_above, measured_up_to)
+    guesses = _per_source(levels, sources).withColumn("guess", guess)
     return guesses.groupBy(*sources.columns).agg(F.greatest(F.max("guess"), F.lit(0.0)).alias("scale"))
 
 

@@ -111,7 +111,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     corrections = repeated.groupBy("row").agg(F.sum(F.log("count")).alias("correction"))
     total = F.col("partial") + F.zeroifnull("correction")
     perplexity = F.exp(F.try_divide(-total, "n_tokens")).alias("pseudo_perplexity")
-    return scored.join(corrections, "row", "left").select("doc_id", "n_tokens", total.alias("log_likelihood"), perplexity)
+    corrected = scored.join(corrections, "row", "left")
+    return corrected.select("doc_id", "n_tokens", total.alias("log_likelihood"), perplexity)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,8 @@ class _Reader:
         self._splitter, self._ranks = UnicodeSplitter(keep_punctuation=True), pd.Index(lexicon.tokens)
         self.ids = np.full(len(lexicon.tokens) + 1, _SHARED_ID, np.int32)
         self.ids[: lexicon.own_ids] = np.arange(1, lexicon.own_ids + 1)
-        self.log_shares = np.where(self.ids == _SHARED_ID, np.log(np.append(lexicon.counts, 1) / lexicon.shared_count), 0)
+        shares = np.append(lexicon.counts, 1) / lexicon.shared_count
+        self.log_shares = np.where(self.ids == _SHARED_ID, np.log(shares), 0)
 
     def read(self, texts: pa.Array) -> Iterator[tuple[Tokens, np.ndarray]]:
         for piece in pieces(texts):
@@ -176,7 +178,12 @@ def _score_texts(tokens: Tokens, ranks: np.ndarray, reader: _Reader, network: Wi
 
 
 def _train_stage(
-    texts: DataFrame, architecture: Architecture, parameters: np.ndarray, lexicon: Lexicon, training: Training, stage: int
+    texts: DataFrame,
+    architecture: Architecture,
+    parameters: np.ndarray,
+    lexicon: Lexicon,
+    training: Training,
+    stage: int,
 ) -> np.ndarray:
     """The mean, weighted by tokens, of the parameters that each task reaches on its own texts."""
 

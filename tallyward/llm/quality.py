@@ -125,7 +125,7 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[Column] = (), max_training_rows: int = MAX_TRAINING_ROWS
 ) -> QualityModel:
-    """Learn ``labels.quality``, which is 0 or 1, from at most ``max_training_rows`` documents chosen by a hash of the id."""
+    """Learn ``labels.quality``, 0 or 1, from at most ``max_training_rows`` documents, chosen by a hash of the id."""
     usable = having(labels.where(F.col("quality").isNotNull()), docs, "doc_id")
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("target"))
     sample = materialize(targets.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))

@@ -41,7 +41,12 @@ class SecretRule:
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 GENERIC_RULES = (
-    SecretRule("assign", r"[A-Za-z0-9+/_.=-]+", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", 12),
+    SecretRule(
+        "assign",
+        lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
+        secret=r"[A-Za-z0-9+/_.=-]+",
+        min_length=12,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=18),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )

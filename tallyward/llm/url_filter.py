@@ -162,7 +162,8 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
         & (F.col("verdict") == F.col("own_verdict"))
         & (F.col("confidence") >= F.col("own_confidence"))
     )
-    return rules.join(redundant.select("words", "verdict").toDF("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+    key = ["tokens", "verdict"]
+    return rules.join(redundant.select("words", "verdict").toDF(*key), key, "left_anti")
 
 
 def judge_urls(

@@ -17,7 +17,7 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 
 def spoken(spark, *role_sequences: str):
-    rows = [(number, turn, ROLES[role], "hi") for number, roles in enumerate(role_sequences) for turn, role in enumerate(roles)]
+    rows = [(n, turn, ROLES[role], "hi") for n, roles in enumerate(role_sequences) for turn, role in enumerate(roles)]
     return table(spark, rows[::-1], TURNS)
 
 

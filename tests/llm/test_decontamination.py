@@ -39,15 +39,20 @@ def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
 
 def test_edited_copies_reach_the_target_recall_and_no_match_is_false(spark):
     dice = random.Random(1)
+
+    def filler() -> list[str]:
+        return invented_words(dice, dice.randrange(30))
+
     items = [invented_words(dice, length) for length in [*range(10, 70), 100, 119, 400]]
     planted = [
-        (number, [*invented_words(dice, dice.randrange(30)), *edited(dice, item, round(len(item) * share)), *invented_words(dice, 9)])
+        (number, [*filler(), *edited(dice, item, round(len(item) * share)), *filler()])
         for number, item in enumerate(items)
         for share in (0, 0.1, 0.2, 0.2, 0.2, 0.3, 0.6)
     ]
     docs = documents(spark, [" ".join(words) for _, words in planted])
-    matches = decontamination.benchmark_matches(docs, table(spark, enumerate(map(" ".join, items)), ITEMS), block_chars=12_000)
-    distances = [(doc_id, item, edit_distance(items[item], words, anywhere=True)) for doc_id, (item, words) in enumerate(planted)]
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    matches = decontamination.benchmark_matches(docs, benchmark, block_chars=12_000)
+    distances = [(n, item, edit_distance(items[item], text, anywhere=True)) for n, (item, text) in enumerate(planted)]
     true = {(doc_id, item, edits) for doc_id, item, edits in distances if edits <= len(items[item]) // 5}
     found = set(values(matches, "doc_id", "item_id", "edits"))
     assert {match for match in true if match[2] == 0} <= found <= true
@@ -60,13 +65,15 @@ def test_passages_are_located_whatever_their_case_spacing_and_depth(spark):
     halves = QUESTION.split(" Paulo ")
     docs = with_clashing_columns(documents(spark, [f"{lead}{restyled}”.", *halves, None, "", "yes"]))
     benchmark = table(spark, [(7, QUESTION), (7, QUESTION), (8, None), (9, ""), (10, "Yes.")], ITEMS)
-    first, *others = decontamination.contamination_report(docs, with_clashing_columns(benchmark)).orderBy("doc_id").collect()
+    report = decontamination.contamination_report(docs, with_clashing_columns(benchmark))
+    first, *others = report.orderBy("doc_id").collect()
     assert list(map(tuple, first.passages)) == [(len(lead), len(lead + restyled), 7, 0)]
     assert [(row.contaminated, row.n_items, row.passages) for row in others] == [(False, 0, [])] * 5
 
 
 def test_rows_are_dropped_by_their_own_text(spark):
-    docs = table(spark, [(None, QUESTION), (None, "clean"), (1, QUESTION), (1, QUESTION), (1, "fine"), (2, None)], DOCUMENTS)
+    rows = [(None, QUESTION), (None, "clean"), (1, QUESTION), (1, QUESTION), (1, "fine"), (2, None)]
+    docs = table(spark, rows, DOCUMENTS)
     kept = decontamination.drop_contaminated(docs, table(spark, [(None, QUESTION)], ITEMS))
     assert values(kept, "doc_id", "text") == [(None, "clean"), (1, "fine"), (2, None)]
     assert decontamination.drop_contaminated(docs, table(spark, [], ITEMS)).count() == 6

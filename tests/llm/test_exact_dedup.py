@@ -10,7 +10,8 @@ LONG = "word " * 200_000
 
 
 def test_only_runs_of_ascii_white_space_are_alike(spark):
-    texts = ["a b", "a\t\r\n b", "a\vb", " a b", "A b", "a\u00a0b", None, "", " ", "\n\n", f"{LONG}x", f"{LONG}y", f"{LONG} x"]
+    texts = ["a b", "a\t\r\n b", "a\vb", " a b", "A b", "a b", None, "", " ", "\n\n"]
+    texts += [f"{LONG}x", f"{LONG}y", f"{LONG} x"]
     groups = exact_dedup.duplicate_groups(with_clashing_columns(documents(spark, texts)))
     keep_ids = [0, 0, 0, 3, 4, 5, 6, 6, 8, 8, 10, 11, 10]
     expected = [(doc_id, keep, keep_ids.count(keep), doc_id == keep) for doc_id, keep in enumerate(keep_ids)]
@@ -19,13 +20,18 @@ def test_only_runs_of_ascii_white_space_are_alike(spark):
 
 def test_one_of_repeated_rows_stays_and_a_null_id_ranks_last(spark):
     docs = table(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "c")], DOCUMENTS)
-    assert values(exact_dedup.duplicate_groups(docs).where("kept"), "keep_id", "group_size") == [(None, 2), (1, 1), (1, 3)]
+    kept = exact_dedup.duplicate_groups(docs).where("kept")
+    assert values(kept, "keep_id", "group_size") == [(None, 2), (1, 1), (1, 3)]
     assert values(exact_dedup.drop_exact_duplicates(docs), "doc_id", "text") == [(None, "b"), (1, "a"), (1, "c")]
 
 
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
     digest = F.sha2
-    monkeypatch.setattr(F, "sha2", lambda text, bits: F.when(F.col(text).startswith("ab"), digest(text, bits)).otherwise(F.raise_error("hashed")))
+
+    def guarded_digest(text: str, bits: int):
+        return F.when(F.col(text).startswith("ab"), digest(text, bits)).otherwise(F.raise_error("hashed needlessly"))
+
+    monkeypatch.setattr(F, "sha2", guarded_digest)
     groups = exact_dedup.duplicate_groups(documents(spark, ["abc", "abd", "abc", "xyz", "longer"]), prefix_chars=2)
     assert values(groups, "keep_id") == [0, 0, 1, 3, 4]
 

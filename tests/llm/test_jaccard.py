@@ -46,7 +46,7 @@ def tangled_corpus(seed: int) -> list[str | None]:
 
 @pytest.mark.parametrize(
     ("similarity", "tile_shingles"),
-    [(Similarity(3, 90), jaccard.TILE_SHINGLES), (Similarity(3, 90), 600), (Similarity(), 600), (Similarity(1, 30), 3000)],
+    [(Similarity(3, 90), 1 << 20), (Similarity(3, 90), 600), (Similarity(), 600), (Similarity(1, 30), 3000)],
 )
 def test_classes_equal_those_of_all_pairs(spark, similarity, tile_shingles):
     texts = tangled_corpus(tile_shingles)
@@ -56,7 +56,8 @@ def test_classes_equal_those_of_all_pairs(spark, similarity, tile_shingles):
 
 def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
     texts = [text or "" for text in tangled_corpus(1)[-90:]]
-    sets, sketches = [shingles(text, 3) for text in texts], ShingleSets.of([text.encode() for text in texts], 3).bit_sketches(4)
+    sets = [shingles(text, 3) for text in texts]
+    sketches = ShingleSets.of([text.encode() for text in texts], 3).bit_sketches(4)
     for one, other in combinations(range(len(texts)), 2):
         assert np.bitwise_count(sketches[one] ^ sketches[other]).sum() <= len(sets[one] ^ sets[other])
 

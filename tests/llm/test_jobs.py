@@ -60,12 +60,14 @@ def test_duplicates_equal_their_plain_sql(spark, sample, database, job, statemen
 
 
 def test_every_source_comes_within_half_a_document_of_its_target(ask):
-    misses = "SELECT abs(sum(taken) - max(target)) <= max(size) / 2 AND bool_and(taken <= 2 * size) FROM result GROUP BY source"
+    misses = """SELECT abs(sum(taken) - max(target)) <= max(size) / 2 AND bool_and(taken <= 2 * size)
+        FROM result GROUP BY source"""
     assert set(ask(jobs.source_mix, misses)) == {(True,)}
 
 
 def test_held_out_quality_is_predicted(ask):
-    recalls = "SELECT avg((predicted = quality)::INT) FROM result JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"
+    recalls = """SELECT avg((predicted = quality)::INT)
+        FROM result JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"""
     assert min(ask(jobs.quality_scores, recalls)) >= (0.9,)
 
 
@@ -75,7 +77,8 @@ def test_held_out_languages_are_predicted(ask):
 
 
 def test_every_verbatim_item_is_found(ask):
-    flags = "SELECT contaminated FROM result JOIN documents d USING (doc_id) JOIN benchmark b ON contains(d.text, b.text)"
+    flags = """SELECT contaminated
+        FROM result JOIN documents d USING (doc_id) JOIN benchmark b ON contains(d.text, b.text)"""
     assert set(ask(jobs.benchmark_contamination, flags)) == {(True,)}
 
 

@@ -47,11 +47,13 @@ def test_paths_score_as_well_as_plain_viterbi(penalty):
 
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
     dice = random.Random(2)
-    parts = [(lang, sentence(dice, lang, words)) for lang, words in (("north", 20), ("south", 70), ("east", 1), ("north", 15))]
+    lengths = (("north", 20), ("south", 70), ("east", 1), ("north", 15))
+    parts = [(lang, sentence(dice, lang, words)) for lang, words in lengths]
     text = "📚 " + ". ".join(part for _, part in parts)
     _, row = identified(spark, model, "la", text)
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
-    assert row.lang_pred == "south" and row.score == pytest.approx(len(parts[1][1].replace(" ", "")) / sum(map(str.isalpha, text)))
+    southern, total = (sum(map(str.isalpha, each)) for each in (parts[1][1], text))
+    assert row.lang_pred == "south" and row.score == pytest.approx(southern / total)
 
 
 def test_a_high_penalty_yields_only_to_a_change_of_script(spark, model):

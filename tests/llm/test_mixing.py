@@ -18,7 +18,8 @@ def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
     full = set()
     while True:
         left = budget * sum(sizes.values()) - sum(2 * sizes[source] for source in full)
-        shares = {source: left * weights[source] / sum(weights[each] for each in sizes.keys() - full) for source in sizes.keys() - full}
+        others = sizes.keys() - full
+        shares = {source: left * weights[source] / sum(map(weights.get, others)) for source in others}
         if not (above := {source for source, share in shares.items() if share > 2 * sizes[source]}):
             return {source: shares.get(source, 2 * sizes[source]) for source in sizes}
         full |= above
@@ -30,7 +31,8 @@ def test_the_mix_equals_a_full_sort_by_odds_ratio(spark, setting, hot_group_rows
     dice, names = random.Random(1), ["B", "a", "b", "hot", "\uffee", "📚", None]
     rows = [(n, "w " * int(dice.lognormvariate(3, 1)), dice.choice([*names, "hot", "hot"])) for n in range(1500)]
     docs = table(spark, rows, SOURCED).withColumn("draw", mixing.uniform_draw(seed=0))
-    mix = mixing.allocate(docs.repartition(5), mixing.repeating_weights([5, 2, 1]), budget=1.5).toPandas().fillna({"source": "null"})
+    allocated = mixing.allocate(docs.repartition(5), mixing.repeating_weights([5, 2, 1]), budget=1.5)
+    mix = allocated.toPandas().fillna({"source": "null"})
     weights = dict(zip([*names[:-1], "null"], [5, 2, 1] * 3))
     targets = reshared_targets(mix.groupby("source")["size"].sum().to_dict(), weights, 1.5)
     for source, own in mix[mix["size"] > 0].groupby("source"):
@@ -51,7 +53,8 @@ def test_documents_are_sampled_in_proportion_to_their_measure(spark):
 
 
 def test_odd_rows_and_unweighted_sources(spark):
-    rows = [(None, "a\u00a0b\vc", None), *[(1, "a b", None)] * 2, (2, None, None), (3, " ", "blank"), (4, "w " * 300_000, "off")]
+    rows = [(None, "a b\vc", None), *[(1, "a b", None)] * 2, (2, None, None)]
+    rows += [(3, " ", "blank"), (4, "w " * 300_000, "off")]
     docs = with_clashing_columns(table(spark, rows, SOURCED))
     mix = mixing.allocate(docs, mixing.named_weights({None: 1, "blank": 1}))
     assert values(mix, "doc_id", "size", "target", "taken", "rank") == [

@@ -18,7 +18,9 @@ def test_each_stage_removes_its_planted_documents_and_no_others(spark, write_cor
         "quality": [junk(dice, 200) for _ in range(60)],
         "exact_dedup": [clean[0], clean[0], clean[1].replace(". ", ".\n", 1)],
         "near_dedup": [" ".join(edited(dice, text.split(), 2)) for text in clean[2:6] * 2],
-        "decontamination": [f"{prose(dice, 90)} {' '.join(edited(dice, item.split(), edits))} {prose(dice, 90)}" for edits in (0, 3)],
+        "decontamination": [
+            " ".join([prose(dice, 90), *edited(dice, item.split(), edits), prose(dice, 90)]) for edits in (0, 3)
+        ],
     }
     fates = [*((None, text) for text in clean), *((stage, text) for stage in planted for text in planted[stage])]
     data = write_corpus(
@@ -33,8 +35,10 @@ def test_each_stage_removes_its_planted_documents_and_no_others(spark, write_cor
         docs, expected = materialize(stage(spark, docs, data)), [n for n in expected if fates[n][0] != name]
         assert values(docs, "doc_id") == expected and docs.dtypes == original.dtypes
     mixed = mix(spark, docs, data).toPandas()
-    assert mixed.text.str.split().map(len).sum() == pytest.approx(1.5 * sum(len(text.split()) for text in clean), rel=0.01)
-    assert set(mixed["copy"]) == {1, 2} and set(mixed["size"]) == {"mine"} and not mixed.duplicated(["doc_id", "copy"]).any()
+    budget = 1.5 * sum(len(text.split()) for text in clean)
+    assert mixed.text.str.split().map(len).sum() == pytest.approx(budget, rel=0.01)
+    assert set(mixed["copy"]) == {1, 2} and not mixed.duplicated(["doc_id", "copy"]).any()
+    assert set(mixed["size"]) == {"mine"}
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus):

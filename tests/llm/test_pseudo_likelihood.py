@@ -63,7 +63,8 @@ def test_training_learns_from_both_sides_of_held_out_texts(spark):
         return [word for left, right in pairs for word in (f"l{left}", f"m{left}{right}", f"r{right}")]
 
     corpus = documents(spark, [" ".join(triples()) for _ in range(600)])
-    model = train_masked_model(corpus, replace(TINY, width=8, hidden=24, branching=6), Training(masked_share=1, batch_tokens=64))
+    architecture = replace(TINY, width=8, hidden=24, branching=6)
+    model = train_masked_model(corpus, architecture, Training(masked_share=1, batch_tokens=64))
     held_out = triples()
     texts = [held_out, dice.sample(held_out, len(held_out)), ["unseen"]]
     scores = score_pseudo_likelihood(documents(spark, map(" ".join, texts)), model)

@@ -53,4 +53,5 @@ def test_training_takes_no_more_rows_than_its_bound(spark, monkeypatch):
 
 def test_without_labels_nothing_is_known(spark):
     docs = documents(spark, ["text", None])
-    assert values(quality.score_quality(docs, quality.train_quality_model(docs, table(spark, [], LABELS))), "score") == [0.5] * 2
+    model = quality.train_quality_model(docs, table(spark, [], LABELS))
+    assert values(quality.score_quality(docs, model), "score") == [0.5] * 2

@@ -23,7 +23,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, str]]:
     for number in range(count):
         host, path = dice.choice(["news", "free", "casino", "shop"]), dice.choice(["prize", "docs", "blog"])
         is_bad = host == "casino" or (host, path) == ("free", "prize")
-        urls.append((f"https://{host}.{dice.choice(['test', 'invalid'])}/{path}/{number}", "block" if is_bad else "allow"))
+        url = f"https://{host}.{dice.choice(['test', 'invalid'])}/{path}/{number}"
+        urls.append((url, "block" if is_bad else "allow"))
     return urls
 
 
@@ -46,7 +47,10 @@ def test_the_rules_are_those_of_brute_force_and_judge_unseen_urls(spark):
     expected = [
         (list(tokens), verdict, agreeing[tokens, verdict], confidence)
         for (tokens, verdict), confidence in reliable.items()
-        if not any(set(part) < set(tokens) and said == verdict and sure >= confidence for (part, said), sure in reliable.items())
+        if not any(
+            set(part) < set(tokens) and said == verdict and sure >= confidence
+            for (part, said), sure in reliable.items()
+        )
     ]
     rules = url_filter.mine_rules(with_clashing_columns(table(spark, labels * 2, LABELS)), min_support=0.05)
     assert_same_rows(rules.select("tokens", "verdict", "support", "confidence").collect(), expected)
