@@ -1,21 +1,18 @@
 """One nested audit document per order: its lines, payments, invoices, invoice lines and taxes.
 
-A document has to fit in memory, for Spark and for whoever reads it. An order with more nested rows than
-``max_rows`` therefore continues in further documents, numbered by ``part``; an invoice with that many lines
-continues likewise. Part 0 always exists, and every nested row is in exactly one part.
+A document is one row, so an order has to fit in an executor's memory, as it has to for whoever reads the file.
+One that does not fails the job. Nothing is cut or split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.money import TOTAL, or_zero, total
+from tallyward.functions.money import TOTAL
 from tallyward.model import TABLES
-from tallyward.operators.relational import counted, lookup, union_all
-from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
 
 
@@ -27,84 +24,37 @@ _INVOICE_LINES = _nested("invoice_item", f"taxes {_nested('tax_calculation')}")
 DOSSIER_SCHEMA = ", ".join(
     [
         TABLES["order_header"].schema,
-        "part int",
         f"order_lines {_nested('order_item')}",
         f"payments {_nested('payment')}",
-        f"invoices {_nested('invoice', 'part int', f'lines {_INVOICE_LINES}')}",
+        f"invoices {_nested('invoice', f'lines {_INVOICE_LINES}')}",
     ]
 )
 
 
-def order_dossiers(ledger: Ledger, max_rows: int) -> DataFrame:
+def order_dossiers(ledger: Ledger) -> DataFrame:
     """The documents, in ``DOSSIER_SCHEMA``. Missing children are empty lists; orphans are left out."""
-    large_invoices, large_orders = _oversized(ledger, max_rows)
-    ledger = ledger.current()
-    line_key = TABLES["invoice_item"].key
-    # A line has one current row per tax type, so this list is as short as the list of types.
-    taxes = _as_list(ledger.table("tax_calculation"), "taxes", line_key)
-    lines = _attach(ledger.table("invoice_item"), line_key, [taxes])
-    invoices = _nest(ledger.table("invoice"), "invoice_id", large_invoices, lines=(lines, ["invoice_item_id"]))
-    return _nest(
-        ledger.table("order_header"),
-        "order_id",
-        large_orders,
-        order_lines=(ledger.table("order_item"), ["order_item_id"]),
-        payments=(ledger.table("payment"), ["payment_id"]),
-        invoices=(invoices, ["invoice_id", "part"]),
-    )
+    table = ledger.current().table
+    lines = _nest(table("invoice_item"), TABLES["invoice_item"].key, taxes=table("tax_calculation"))
+    invoices = _nest(table("invoice"), ["invoice_id"], lines=lines)
+    children = {"order_lines": table("order_item"), "payments": table("payment"), "invoices": invoices}
+    return _nest(table("order_header"), ["order_id"], **children)
 
 
-def _oversized(ledger: Ledger, max_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The few invoices and orders that need several ``parts``, judged by their rows as delivered."""
-
-    def parts(sizes: DataFrame, key: str) -> DataFrame:
-        large = sizes.where(F.col("rows") > max_rows)
-        return materialize(large.select(key, F.ceil(F.col("rows") / max_rows).cast("int").alias("parts")))
-
-    invoice_sizes = counted(ledger.table("invoice_item", "invoice_id"), "rows")
-    invoices = lookup(ledger.table("invoice", "invoice_id", "order_id").distinct(), invoice_sizes, "invoice_id", "left")
-    children = union_all([invoices, ledger.table("order_item", "order_id"), ledger.table("payment", "order_id")])
-    order_sizes = children.groupBy("order_id").agg(F.sum(or_zero("rows") + 1).alias("rows"))
-    return parts(invoice_sizes, "invoice_id"), parts(order_sizes, "order_id")
-
-
-def _nest(parents: DataFrame, key: str, oversized: DataFrame, **children: tuple[DataFrame, list[str]]) -> DataFrame:
-    """One row per parent and part, with a list of each kind of children, which are spread by their own ids."""
-
-    def with_parts(rows: DataFrame) -> DataFrame:
-        return lookup(rows, oversized, key, "left").select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
-
-    lists = [
-        _as_list(with_parts(rows), name, [key, F.pmod(F.hash(*ids), "parts").alias("part")], rows.columns)
-        for name, (rows, ids) in children.items()
-    ]
-    numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    nested = _attach(with_parts(parents).select(*parents.columns, numbers), [key, "part"], lists)
-    return nested.where((F.col("part") == 0) | (sum(F.size(name) for name in children) > 0))
-
-
-def _as_list(rows: DataFrame, name: str, key: Sequence[Column | str], columns: Sequence[str] = ()) -> DataFrame:
-    return rows.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*(columns or rows.columns)))).alias(name))
-
-
-def _attach(parents: DataFrame, key: Sequence[str], lists: Sequence[DataFrame]) -> DataFrame:
+def _nest(parents: DataFrame, key: Sequence[str], **children: DataFrame) -> DataFrame:
+    """Add to each parent a sorted list of each kind of children."""
     nested = parents
-    for listed in lists:
+    for name, rows in children.items():
+        listed = rows.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(name))
         nested = nested.join(listed, list(key), "left")
-    names = [listed.columns[-1] for listed in lists]
-    return nested.select(*parents.columns, *(F.coalesce(name, F.array()).alias(name) for name in names))
+    return nested.select(*parents.columns, *(F.coalesce(name, F.array()).alias(name) for name in children))
 
 
 def dossier_totals(dossiers: DataFrame) -> DataFrame:
-    """Per order, how many rows of each kind its documents hold, and their tax."""
+    """Per document, how many rows of each kind it holds, and their tax."""
     lines = F.flatten("invoices.lines")
     taxes = F.flatten(lines["taxes"])
+    lists = {name: F.col(name) for name in ("order_lines", "payments", "invoices")}
+    lists.update(invoice_lines=lines, tax_rows=taxes)
     tax = F.aggregate(taxes["tax_amount"], F.lit(0).cast(TOTAL), lambda so_far, value: so_far + value)
-    return dossiers.groupBy("order_id", "order_status").agg(
-        F.sum(F.size("order_lines")).alias("order_lines"),
-        F.sum(F.size("payments")).alias("payments"),
-        F.sum(F.size(F.filter("invoices.part", lambda part: part == 0))).alias("invoices"),
-        F.sum(F.size(lines)).alias("invoice_lines"),
-        F.sum(F.size(taxes)).alias("tax_rows"),
-        total(tax).alias("tax_total"),
-    )
+    sizes = (F.size(rows).cast("bigint").alias(name) for name, rows in lists.items())
+    return dossiers.select("order_id", "order_status", *sizes, tax.alias("tax_total"))

@@ -29,14 +29,8 @@ def audit_sample_monetary_unit(
     return order_audit.monetary_unit_sample(open_ledger(spark, data_dir), interval, first_point)
 
 
-def order_audit_dossier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_rows: int = 20_000
-) -> DataFrame:
-    """Export a nested JSON document per order, and return per order what the files hold.
-
-    The files are gzipped JSON lines. An order with more than ``max_rows`` lines, payments and invoices
-    continues in further documents.
-    """
+def order_audit_dossier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export one nested document per order as gzipped JSON lines, and return what each document holds."""
     exports = Exports(spark, output_dir)
-    exports.write_json(DOSSIERS, dossier.order_dossiers(open_ledger(spark, data_dir), max_rows))
+    exports.write_json(DOSSIERS, dossier.order_dossiers(open_ledger(spark, data_dir)))
     return dossier.dossier_totals(exports.read_json(DOSSIERS, dossier.DOSSIER_SCHEMA))

@@ -69,16 +69,23 @@ def test_a_dossier_nests_exact_values_and_empty_lists(spark, extracts, out):
     assert [(row["tax_amount"], row["jurisdiction"]) for row in taxed["taxes"]] == [("1234567890123456.78", None)]
 
 
-def test_a_huge_order_continues_in_further_documents(spark, extracts, out):
-    lines = [{"invoice_item_id": f"N{n}"} for n in range(300)]
+def test_a_huge_order_is_one_document(spark, extracts, out):
+    lines = [{"invoice_item_id": f"N{n}"} for n in range(25_000)]
     data = extracts(
         order_header=[{}, {"order_id": "small"}],
-        order_item=[{"order_item_id": f"L{n}"} for n in range(300)] + [{"order_id": "small"}],
+        order_item=[{"order_item_id": f"L{n}"} for n in range(25_000)] + [{"order_id": "small"}],
         invoice=[{}],
         invoice_item=lines,
         tax_calculation=lines,
     )
-    assert_matches_sql(audit.order_audit_dossier(spark, data, out, max_rows=20), data, audit_sql.ORDER_AUDIT_DOSSIER)
-    written = documents(out)
-    assert [document["part"] for document in written if document["order_id"] == "small"] == [0]
-    assert max(len(each["order_lines"]) + sum(len(i["lines"]) for i in each["invoices"]) for each in written) < 100
+    assert_matches_sql(audit.order_audit_dossier(spark, data, out), data, audit_sql.ORDER_AUDIT_DOSSIER)
+    sizes = sorted((each["order_id"], len(each["order_lines"])) for each in documents(out))
+    assert sizes == [("O1", 25_000), ("small", 1)]
+
+
+def test_redeliveries_appear_once_in_one_document(spark, extracts, out):
+    lines = [{}] * 20_001 + [{"invoice_item_id": "N2"}]
+    audit.order_audit_dossier(spark, extracts(order_header=[{}], invoice=[{}], invoice_item=lines), out)
+    [document] = documents(out)
+    [invoice] = document["invoices"]
+    assert [line["invoice_item_id"] for line in invoice["lines"]] == ["N1", "N2"]
