@@ -27,7 +27,7 @@ _QUARTILE_ACCURACY = 1000
 _IQR_PER_SIGMA = 1.349
 
 
-def invoice_anomalies(ledger: Ledger, min_peers: int) -> DataFrame:
+def invoice_anomalies(ledger: Ledger, prior_peers: float) -> DataFrame:
     """Score every issued invoice, and name the measure that contributes most.
 
     Its total and its delay after the order are compared with its seller's invoices. The unit price and tax
@@ -38,11 +38,11 @@ def invoice_anomalies(ledger: Ledger, min_peers: int) -> DataFrame:
     lines, invoices = _measured_lines(ledger), _measured_invoices(ledger)
     lines, invoices = concurrently(lines.sparkSession, materialize, [lines, invoices])
     worst_lines = (
-        _as_scores(lines, "category_id", _LINE_MEASURES, min_peers)
+        _as_scores(lines, "category_id", _LINE_MEASURES, prior_peers)
         .groupBy("invoice_id")
         .agg(*(F.max(name).alias(name) for name in _LINE_MEASURES))
     )
-    scored = _as_scores(invoices, "seller_party_id", _INVOICE_MEASURES, min_peers)
+    scored = _as_scores(invoices, "seller_party_id", _INVOICE_MEASURES, prior_peers)
     scores = {name: or_zero(name) for name in (*_INVOICE_MEASURES, *_LINE_MEASURES)}
     factors = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
     return scored.join(worst_lines, "invoice_id", "left").select(
@@ -78,15 +78,23 @@ def _measured_invoices(ledger: Ledger) -> DataFrame:
     )
 
 
-def _as_scores(rows: DataFrame, peer: str, measures: Mapping[str, float], min_peers: int) -> DataFrame:
-    """Replace each measure by its robust distance from its peers, or from all rows where peers are few."""
+def _as_scores(rows: DataFrame, peer: str, measures: Mapping[str, float], prior_peers: float) -> DataFrame:
+    """Replace each measure by its robust distance from its peers.
+
+    The quartiles of few peers are unreliable. So those of all rows are blended in, with the weight of
+    ``prior_peers`` further peers.
+    """
     quartiles = F.struct(*(F.percentile_approx(name, _QUARTILES, _QUARTILE_ACCURACY).alias(name) for name in measures))
-    of_peers = rows.groupBy(peer).agg(quartiles.alias("usual"), F.count("*").alias("peers"))
-    compared = lookup(rows, of_peers.where(F.col("peers") >= min_peers), peer, "left")
-    compared = compared.withColumn("usual", F.coalesce("usual", rows.agg(quartiles).scalar()))
+    counts = F.struct(*(F.count(name).alias(name) for name in measures))
+    compared = lookup(rows, rows.groupBy(peer).agg(quartiles.alias("own"), counts.alias("peers")), peer, "left")
+    compared = compared.withColumn("overall", rows.agg(quartiles).scalar())
+
+    def quartile(name: str, number: int) -> Column:
+        own, overall, peers = F.col(f"own.{name}")[number], F.col(f"overall.{name}")[number], F.col(f"peers.{name}")
+        return overall + or_zero((own - overall) * ratio(peers, peers + prior_peers))
 
     def distance(name: str, least_spread: float) -> Column:
-        low, median, high = (F.col(f"usual.{name}")[n] for n in range(len(_QUARTILES)))
+        low, median, high = (quartile(name, number) for number in range(len(_QUARTILES)))
         return F.abs(F.col(name) - median) / F.greatest((high - low) / _IQR_PER_SIGMA, F.lit(least_spread))
 
     return compared.withColumns({name: distance(name, floor) for name, floor in measures.items()}).select(*rows.columns)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import Period
@@ -16,14 +14,15 @@ from tallyward.sources.ledger import Ledger
 # Days beyond these quantiles are pulled back to them, so that one huge order does not set the trend.
 _CLIPPING = (0.02, 0.98)
 
-# With fewer days than this, a slope is mostly noise and the level is held flat.
-_DAYS_FOR_TREND = 56
+# A slope from few days is mostly noise. This ridge penalty halves one from eight weeks, and fades with more days.
+_SLOPE_PENALTY = 56**3 / 12
 
 
-def forecast_daily_tax(ledger: Ledger, horizon: Period, history_weeks: int) -> DataFrame:
-    """Actual and forecast tax per tax type for each day of the horizon, learned from the weeks before it.
+def forecast_daily_tax(ledger: Ledger, horizon: Period, half_life_days: float) -> DataFrame:
+    """Actual and forecast tax per tax type for each day of the horizon, learned from all days before it.
 
-    Each type gets a straight-line trend, scaled by how its weekdays compare with its average day.
+    Each type gets a straight-line trend, scaled by how its weekdays compare with its average day. A day counts
+    half as much as the one ``half_life_days`` after it.
     """
     ledger = ledger.current()
     invoices = ledger.issued_invoices("invoice_id", "issue_date", during=Period(end=horizon.end))
@@ -32,11 +31,10 @@ def forecast_daily_tax(ledger: Ledger, horizon: Period, history_weeks: int) -> D
         .groupBy("tax_type", F.col("issue_date").alias("day"))
         .agg(F.sum("tax_amount").alias("tax"))
     )
-    first_day = F.greatest(F.min("day"), F.lit(horizon.start - timedelta(weeks=history_weeks)))
     days = (
         daily.where(~horizon.contains("day"))
         .groupBy("tax_type")
-        .agg(F.explode(F.sequence(first_day, F.lit(horizon.last_day))).alias("day"))
+        .agg(F.explode(F.sequence(F.min("day"), F.lit(horizon.last_day))).alias("day"))
     )
 
     # A type has one row per day from here on, so the windows are bounded by the calendar.
@@ -44,15 +42,24 @@ def forecast_daily_tax(ledger: Ledger, horizon: Period, history_weeks: int) -> D
     is_past, elapsed = ~horizon.contains("day"), F.datediff("day", F.lit(horizon.start))
     observed = F.when(is_past, F.col("actual_tax").cast("double"))
     low, high = (F.percentile(observed, share).over(of_type) for share in _CLIPPING)
-    level = F.avg("clipped").over(of_type)
-    line = F.regr_intercept("clipped", elapsed).over(of_type) + F.regr_slope("clipped", elapsed).over(of_type) * elapsed
-    trend = F.when(F.count("clipped").over(of_type) >= _DAYS_FOR_TREND, line).otherwise(level)
-    rhythm = F.coalesce(F.try_divide(F.avg("clipped").over(of_weekday), level), F.lit(1.0))
+    weight = F.when(is_past, F.pow(F.lit(2.0), elapsed / half_life_days))
+
+    def weighted_mean(value: Column, window: WindowSpec) -> Column:
+        # Weighting only the deviations from the plain mean keeps a constant series exact.
+        plain = F.avg(F.when(is_past, value)).over(window)
+        return plain + F.try_divide(F.covar_pop(value, weight).over(window), F.avg(weight).over(window))
+
+    offset, level = F.col("offset"), F.col("level")
+    covariation = F.sum(weight * offset * (F.col("clipped") - level)).over(of_type)
+    slope = covariation / (F.sum(weight * offset * offset).over(of_type) + _SLOPE_PENALTY)
+    rhythm = F.coalesce(F.try_divide(weighted_mean(F.col("clipped"), of_weekday), level), F.lit(1.0))
     return (
         days.join(daily, ["tax_type", "day"], "left")
         .withColumn("actual_tax", amount("tax"))
         .withColumn("clipped", F.when(is_past, F.least(F.greatest(observed, low), high)))
-        .withColumn("forecast_tax", F.greatest(or_zero(trend * rhythm), F.lit(0.0)))
+        .withColumn("level", weighted_mean(F.col("clipped"), of_type))
+        .withColumn("offset", elapsed - weighted_mean(elapsed, of_type))
+        .withColumn("forecast_tax", F.greatest(or_zero((level + slope * offset) * rhythm), F.lit(0.0)))
         .where(~is_past)
         .select("tax_type", "day", "actual_tax", "forecast_tax")
     )

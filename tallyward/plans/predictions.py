@@ -37,12 +37,12 @@ def seller_segments(spark: SparkSession, data_dir: str, *, profiles: int = 4) ->
 
 
 def tax_revenue_forecast(
-    spark: SparkSession, data_dir: str, *, horizon: Period = FORECAST_DAYS, history_weeks: int = 26
+    spark: SparkSession, data_dir: str, *, horizon: Period = FORECAST_DAYS, half_life_days: float = 91
 ) -> DataFrame:
     """The daily tax to expect per tax type, beside the actual amounts."""
-    return forecast.forecast_daily_tax(open_ledger(spark, data_dir), horizon, history_weeks)
+    return forecast.forecast_daily_tax(open_ledger(spark, data_dir), horizon, half_life_days)
 
 
-def invoice_anomaly_scores(spark: SparkSession, data_dir: str, *, min_peers: int = 20) -> DataFrame:
+def invoice_anomaly_scores(spark: SparkSession, data_dir: str, *, prior_peers: float = 20) -> DataFrame:
     """How unusual each issued invoice's amounts, taxes and timing are for its seller and categories."""
-    return anomalies.invoice_anomalies(open_ledger(spark, data_dir), min_peers)
+    return anomalies.invoice_anomalies(open_ledger(spark, data_dir), prior_peers)

@@ -167,6 +167,40 @@ def test_the_forecast_ignores_the_days_it_predicts(spark, extracts):
     assert values(predictions.tax_revenue_forecast(spark, data), "forecast_tax") == [10.0] * 28
 
 
+def test_the_forecast_learns_from_its_oldest_days_too(spark, extracts):
+    days = [date(2024, 6, 1) + timedelta(days=n) for n in range(457)]
+    data = extracts(
+        invoice=[{"invoice_id": str(day), "issue_date": day} for day in days],
+        tax_calculation=[{"invoice_id": str(day), "tax_amount": 50 if day in days[:60] else 10} for day in days],
+    )
+    forecast = values(predictions.tax_revenue_forecast(spark, data), "forecast_tax")
+    assert all(0.01 < abs(tax - 10) < 10 for tax in forecast)
+
+
+def test_the_forecasts_trend_grows_smoothly_with_the_number_of_days(spark, extracts):
+    days = [date(2025, 8, 31) - timedelta(days=n) for n in range(58)]
+    taxes = [
+        {"invoice_id": str(day), "tax_type": f"T{length}", "tax_amount": 1000 - 10 * age}
+        for length in range(54, 59)
+        for age, day in enumerate(days[:length])
+    ]
+    data = extracts(invoice=[{"invoice_id": str(day), "issue_date": day} for day in days], tax_calculation=taxes)
+    means = predictions.tax_revenue_forecast(spark, data).toPandas().groupby("tax_type").forecast_tax.mean()
+    assert means.min() > 850 and means.diff().abs().max() < 10
+
+
+def test_a_sellers_own_habits_gain_weight_without_a_jump(spark, extracts):
+    invoices = [{"invoice_id": f"usual {n}"} for n in range(900)]
+    invoices += [
+        {"invoice_id": f"{peers} {n}", "seller_party_id": str(peers), "total_invoiced": 5000}
+        for peers in range(17, 24)
+        for n in range(peers)
+    ]
+    scores = predictions.invoice_anomaly_scores(spark, extracts(invoice=invoices)).where("total_invoiced = 5000")
+    steps = scores.toPandas().groupby("seller_party_id").amount_score.mean().diff().dropna()
+    assert steps.max() < 0 and steps.min() > 1.5 * steps.max()
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark, extracts):
     names = [f"V{n}" for n in range(40)]
     invoices = [{"invoice_id": name, "total_invoiced": 100 + n} for n, name in enumerate(names)]
