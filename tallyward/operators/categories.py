@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import lookup, union_all
-from tallyward.scratch import materialize
+from tallyward.scratch import Relay
 from tallyward.sources.ledger import Ledger
 
 PATH_SEPARATOR = " > "
@@ -22,17 +22,18 @@ def ancestors(ledger: Ledger) -> DataFrame:
     registered = categories.select(F.col("category_id").alias("ancestor_id"))
     own = registered.select(F.col("ancestor_id").alias("category_id"), "ancestor_id", F.lit(0).alias("steps"))
     parents = lookup(categories.toDF("category_id", "ancestor_id"), registered, "ancestor_id", "left_semi")
-    found, reach = _shortest(own, parents.withColumn("steps", F.lit(1))), 1
+    relay = Relay()
+    found, reach = relay.advance(_shortest, own, parents.withColumn("steps", F.lit(1))), 1
     while not (farthest := found.where(F.col("steps") == reach)).isEmpty():
         onward = found.where(F.col("steps") > 0).toDF("via", "ancestor_id", "steps")
         adopted = farthest.select("category_id", F.col("ancestor_id").alias("via")).join(onward, "via")
-        found = _shortest(found, adopted.withColumn("steps", F.col("steps") + reach))
+        found = relay.advance(_shortest, found, adopted.withColumn("steps", F.col("steps") + reach))
         reach *= 2
     return found
 
 
 def _shortest(*ways: DataFrame) -> DataFrame:
-    return materialize(union_all(ways).groupBy("category_id", "ancestor_id").agg(F.min("steps").alias("steps")))
+    return union_all(ways).groupBy("category_id", "ancestor_id").agg(F.min("steps").alias("steps"))
 
 
 def category_tree(ledger: Ledger) -> DataFrame:

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.relational import counted, lookup
-from tallyward.scratch import materialize
+from tallyward.operators.relational import counted, lookup, union_all
+from tallyward.scratch import Relay, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# Trimming only saves work, and a long chain would take a pass per link. It ends once a pass keeps this share.
+_SETTLED_SHARE = 0.95
+
 
 def _edge(source: Column | str, target: Column | str) -> Column:
     return F.named_struct(F.lit("source"), source, F.lit("target"), target)
@@ -42,9 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(
         F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
-    links = materialize(downward.where(F.col("source") != F.col("target")).distinct())
+    relay = Relay()
+    links = relay.advance(downward.where(F.col("source") != F.col("target")).distinct)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = relay.advance(_small_star, _large_star(links))
     centres = links.select("target", "target").distinct()
     return links.union(centres).toDF("node", "component")
 
@@ -74,19 +78,73 @@ def _small_star(links: DataFrame) -> DataFrame:
 def shortest_cycles(edges: DataFrame, max_length: int) -> DataFrame:
     """Each ``node`` on a directed cycle of at most ``max_length`` edges, with the shortest such ``length``.
 
-    ``edges`` must be distinct and free of self-loops. Nodes are ranked by degree, and each cycle is found
-    from its highest-ranked node alone, by searching forward and backward through lower-ranked nodes. A hub is
-    therefore an origin but hardly ever a way station, and its suppliers are never paired with its buyers.
-    Past half the length, a search only continues through nodes that the opposite search has reached.
+    ``edges`` must be distinct and free of self-loops. Nodes with no way in or out are trimmed off first. The
+    lengths are then tried in rising order, each only for the nodes that have no answer yet. In a dense network,
+    where long searches would reach everyone, short cycles therefore end the search early.
+    """
+    edges, nodes = _trimmed(edges)
+    relay, nodes = Relay(), nodes.withColumn("length", F.lit(None).cast("int"))
+    for length in range(min(3, max_length), max_length + 1):
+        lowest_open_degree = F.min(F.when(F.col("length").isNull(), F.col("degree")))
+        total, answered, degree = nodes.agg(F.count("*"), F.count("length"), lowest_open_degree).first()
+        if answered == total:
+            break
+        nodes = relay.advance(_with_cycles, nodes, edges, length, total / (total - answered), degree)
+    return nodes.where(F.col("length").isNotNull()).select("node", "length")
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that may lie on a cycle, and their nodes with the ``degree``."""
+
+    def passable(links: DataFrame) -> DataFrame:
+        nodes = degrees(links).where((F.col("outgoing") > 0) & (F.col("incoming") > 0))
+        return materialize(nodes.select("node", (F.col("outgoing") + F.col("incoming")).alias("degree")))
+
+    def trim(links: DataFrame) -> DataFrame:
+        nodes = passable(links).select("node")
+        return links.join(nodes.toDF("target"), "target", "left_semi").join(nodes.toDF("source"), "source", "left_semi")
+
+    relay, count = Relay(), edges.count()
+    while True:
+        edges, before = relay.advance(trim, edges), count
+        if (count := edges.count()) >= _SETTLED_SHARE * before:
+            return edges, passable(edges)
+
+
+def _with_cycles(nodes: DataFrame, edges: DataFrame, length: int, boost: float, lowest_open_degree: int) -> DataFrame:
+    """Give a ``length`` to the nodes that lack one and lie on a cycle of at most that many edges.
+
+    Each cycle is found from its highest-ranked node alone, through lower-ranked ones. Rank follows degree, so a hub
+    is an origin but hardly ever a way station, and its suppliers are not paired with its buyers. Nodes without an
+    answer get a ``boost``, the greater the fewer they are, and nodes that rank below all of them start no search.
+    """
+    merit = F.col("degree") * F.when(F.col("length").isNull(), boost).otherwise(1.0)
+    ranks = nodes.select("node", F.struct(merit.alias("merit"), F.col("node").alias("id")))
+    for end in ("source", "target"):
+        edges = edges.join(ranks.toDF(end, f"ranked_{end}"), end)
+    directions = F.array(_edge("ranked_source", "ranked_target"), _edge("ranked_target", "ranked_source"))
+    hops = edges.select(F.posexplode(directions).alias("direction", "hop"))
+    hops = materialize(hops.select("hop.source", "hop.target", (F.col("direction") == 0).alias("is_forward")))
+    cycles = _closed_walks(hops, F.col("source.merit") >= lowest_open_degree * boost, length)
+    return union_all([nodes, cycles]).groupBy("node").agg(*(F.min(name).alias(name) for name in ("degree", "length")))
+
+
+def _closed_walks(hops: DataFrame, is_origin: Column, max_length: int) -> DataFrame:
+    """The ``node``s that a forward and a backward search from one origin both reach, with the ``length`` around.
+
+    Past half the length, a search only keeps the nodes that the opposite search has reached.
     """
-    hops = materialize(_ranked_hops(edges))
     place = ["origin", "node", "is_forward"]
-    frontier = hops.where(F.col("target") < F.col("source")).toDF(*place).withColumn("steps", F.lit(1))
+
+    def within_reach(rows: DataFrame, reached: DataFrame, steps_left: int) -> DataFrame:
+        ways_back = reached.where(F.col("steps") <= steps_left).withColumn("is_forward", ~F.col("is_forward"))
+        return rows.join(ways_back, place, "left_semi")
+
+    frontier = hops.where(is_origin & (F.col("target") < F.col("source"))).toDF(*place).withColumn("steps", F.lit(1))
     reached = frontier
-    for steps in range(1, max_length - 1):
-        if 2 * steps >= max_length:
-            ways_back = reached.where(F.col("steps") <= max_length - steps)
-            frontier = frontier.join(ways_back.withColumn("is_forward", ~F.col("is_forward")), place, "left_semi")
+    for steps in range(2, max_length):
+        if 2 * (steps - 1) == max_length:
+            frontier = within_reach(frontier, reached, steps - 1)
         arrivals = (
             frontier.withColumnRenamed("node", "source")
             .join(hops, ["source", "is_forward"])
@@ -94,29 +152,18 @@ def shortest_cycles(edges: DataFrame, max_length: int) -> DataFrame:
             .select("origin", F.col("target").alias("node"), "is_forward")
             .distinct()
         )
-        frontier = materialize(arrivals.join(reached, place, "left_anti").withColumn("steps", F.lit(steps + 1)))
+        if 2 * steps > max_length:
+            arrivals = within_reach(arrivals, reached, max_length - steps)
+        frontier = materialize(arrivals.join(reached, place, "left_anti").withColumn("steps", F.lit(steps)))
         reached = reached.unionByName(frontier)
     return (
         reached.groupBy("origin", "node")
         .agg(F.sum("steps").cast("int").alias("length"), F.count("*").alias("directions"))
         .where((F.col("directions") == 2) & (F.col("length") <= max_length))
         .select(F.explode(F.array("origin.id", "node.id")).alias("node"), "length")
-        .groupBy("node")
-        .agg(F.min("length").alias("length"))
     )
 
 
-def _ranked_hops(edges: DataFrame) -> DataFrame:
-    """Edges in both directions between (degree, id) nodes. Nodes with no way in or out are left out."""
-    passable = degrees(edges).where((F.col("outgoing") > 0) & (F.col("incoming") > 0))
-    rank = F.struct((F.col("outgoing") + F.col("incoming")).alias("degree"), F.col("node").alias("id"))
-    for end in ("source", "target"):
-        edges = lookup(edges, passable.select(F.col("node").alias(end), rank.alias(f"ranked_{end}")), end)
-    directions = F.array(_edge("ranked_source", "ranked_target"), _edge("ranked_target", "ranked_source"))
-    hops = edges.select(F.posexplode(directions).alias("direction", "hop"))
-    return hops.select("hop.source", "hop.target", (F.col("direction") == 0).alias("is_forward"))
-
-
 def propagate(neighbours: DataFrame, seeds: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Spread a score from the ``seeds`` (distinct ``node`` ids) over edges that are given in both directions.
 

@@ -58,3 +58,10 @@ def counted(rows: DataFrame, name: str = "copies") -> DataFrame:
     Multiplying by that number after a join gives the sums that joining every copy would, without the pairs.
     """
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def repeated(rows: DataFrame, name: str = "copies", block: int = 65_536) -> DataFrame:
+    """Undo ``counted``. Copies are made a block at a time, so no array grows with their number."""
+    blocks = rows.withColumn("_left", F.explode(F.sequence(name, F.lit(1), F.lit(-block).cast("bigint"))))
+    copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(block)).cast("int"))
+    return blocks.withColumn(name, F.explode(copies)).drop(name, "_left")

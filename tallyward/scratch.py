@@ -27,7 +27,7 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from those files.
 
     Unlike an RDD checkpoint, Parquet lets later steps prune columns and tells the optimizer the true size.
@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, new_shared_folder(spark, "scratch"))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    rows.write.parquet(folder.path("rows"))
+    rows.write.parquet(folder.path("rows"), partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path("rows"))
 
 

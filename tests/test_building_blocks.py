@@ -14,6 +14,7 @@ from tallyward.functions.dates import closing_instant, closing_time
 from tallyward.operators import graphs
 from tallyward.operators.as_of import TimeLine
 from tallyward.operators.quantiles import quantile, ranked_values
+from tallyward.operators.relational import repeated
 from tallyward.operators.running import (
     HOT_GROUP_ROWS,
     hot_groups,
@@ -126,7 +127,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert_same_rows(graphs.connected_components(edge_frame(spark, edges)).collect(), expected)
 
 
-@pytest.mark.parametrize("max_length", [2, 5, 6])
+@pytest.mark.parametrize("max_length", [2, 5, 6, 8])
 def test_shortest_cycles(spark, max_length):
     dice = random.Random(5)
     edges = {tuple(dice.sample(range(90), 2)) for _ in range(150)}
@@ -144,6 +145,31 @@ def test_a_hub_does_not_pair_its_partners(spark):
     assert values(cycles.groupBy("length").count(), "length", "count") == [(2, 50_001)]
 
 
+def test_a_dense_network_is_not_searched_further_than_its_cycles_need(spark, monkeypatch):
+    dice, written, write = random.Random(1), [], graphs.materialize
+    edges = {(node, other) for node in range(2000) for other in dice.sample(range(2000), 16) if node != other}
+
+    def counting_write(rows):
+        rows = write(rows)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(graphs, "materialize", counting_write)
+    adjacent = np.zeros((2000, 2000), np.float32)
+    adjacent[tuple(zip(*edges))] = 1
+    two_steps = adjacent @ adjacent
+    halves = [(adjacent, adjacent), (two_steps, adjacent), (two_steps, two_steps)]
+    closes = [(there * back.T).any(axis=1) for there, back in halves]
+    expected = enumerate((np.argmax(closes, axis=0) + 2).tolist())
+    assert_same_rows(graphs.shortest_cycles(write(edge_frame(spark, edges)), 6).collect(), expected)
+    assert sum(written) < 300_000
+
+
+def test_rows_are_repeated_across_blocks(spark):
+    copies = repeated(spark.range(1, 8).withColumn("copies", F.col("id")), block=3)
+    assert values(copies, "id") == [n for n in range(1, 8) for _ in range(n)] and copies.columns == ["id"]
+
+
 def test_periods():
     as_of = date(2025, 11, 9)
     assert Period.full_months_before(as_of, 3) == Period.parse("2025-08-01..2025-11-01")
