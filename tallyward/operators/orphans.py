@@ -12,27 +12,24 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import Period
 from tallyward.functions.money import amount, line_value
 from tallyward.functions.text import json_text
-from tallyward.operators.relational import having, lacking, lookup, union_all
+from tallyward.model import APPROVED
+from tallyward.operators.relational import counted, having, lacking, lookup, repeated, union_all
 from tallyward.sources.ledger import Ledger
 
+UNINVOICED_ORDER = "ORDER_NO_INVOICE"
+UNINVOICED_PAYMENT = "PAYMENT_NO_INVOICE"
+UNBILLED_LINE = "ORDER_ITEM_NO_INVOICE_ITEM"
+UNORDERED_LINE = "INVOICE_ITEM_NO_ORDER_ITEM"
+UNTAXED_INVOICE = "INVOICE_NO_TAX"
+
 _OPTIONAL_IDS = ("order_item_id", "invoice_id", "invoice_item_id", "payment_id")
 
 
 def orders_without_invoice(ledger: Ledger, period: Period) -> DataFrame:
     """Orders of any status with no issued invoice, valued at the sum of their lines."""
     orders = _dated_orders(ledger, period)
-    facts = [
-        orders.select("order_id"),
-        ledger.table("order_item").select("order_id", line_value().alias("value")),
-        ledger.issued_invoices("order_id").withColumn("is_invoice", F.lit(True)),
-    ]
-    uninvoiced = (
-        union_all(facts)
-        .groupBy("order_id")
-        .agg(F.sum("value").alias("value"), F.count("is_invoice").alias("invoices"))
-        .where(F.col("invoices") == 0)
-    )
-    return _report(lookup(orders, uninvoiced, "order_id").distinct(), "ORDER_NO_INVOICE", "value", "order_status")
+    uninvoiced = _order_billing(ledger, orders.select("order_id")).where(F.col("invoices") == 0)
+    return _report(lookup(orders, uninvoiced, "order_id").distinct(), UNINVOICED_ORDER, "order_value", "order_status")
 
 
 def payments_without_invoice(ledger: Ledger, period: Period) -> DataFrame:
@@ -40,7 +37,7 @@ def payments_without_invoice(ledger: Ledger, period: Period) -> DataFrame:
     payments = ledger.approved_payments(during=period).withColumn("occurred_date", F.to_date("paid_at"))
     found = lacking(payments, ledger.issued_invoices("order_id"), "order_id")
     return _report(
-        _with_parties(found, ledger, "inner"), "PAYMENT_NO_INVOICE", "paid_amount", "payment_status", "payment_id"
+        _with_parties(found, ledger, "inner"), UNINVOICED_PAYMENT, "paid_amount", "payment_status", "payment_id"
     )
 
 
@@ -50,7 +47,7 @@ def order_items_not_invoiced(ledger: Ledger, period: Period) -> DataFrame:
     unbilled = lacking(lines, ledger.table("invoice_item", "order_id", "order_item_id"), "order_id", "order_item_id")
     found = having(unbilled, ledger.issued_invoices("order_id"), "order_id")
     found = found.join(_dated_orders(ledger, period), "order_id")
-    return _report(found, "ORDER_ITEM_NO_INVOICE_ITEM", "value", "item_id", "order_item_id")
+    return _report(found, UNBILLED_LINE, "value", "item_id", "order_item_id")
 
 
 def invoice_items_without_order_item(ledger: Ledger, period: Period) -> DataFrame:
@@ -58,28 +55,109 @@ def invoice_items_without_order_item(ledger: Ledger, period: Period) -> DataFram
     ordered = ledger.table("order_item", "order_id", "order_item_id")
     unordered = lacking(ledger.table("invoice_item"), ordered, "order_id", "order_item_id")
     found = _with_parties(unordered.join(_dated_invoices(ledger, period), ["invoice_id", "order_id"]), ledger, "left")
-    return _report(found, "INVOICE_ITEM_NO_ORDER_ITEM", "net_amount", "item_id", "invoice_id", "invoice_item_id")
+    return _report(found, UNORDERED_LINE, "net_amount", "item_id", "invoice_id", "invoice_item_id")
 
 
 def invoices_without_tax(ledger: Ledger, period: Period) -> DataFrame:
     """Issued invoices on which no line has a tax row, including those without lines."""
-    line = ("invoice_id", "invoice_item_id")
-    taxed = having(ledger.table("invoice_item", *line, "order_id"), ledger.table("tax_calculation", *line), *line)
-    untaxed = lacking(_dated_invoices(ledger, period), taxed, "invoice_id", "order_id").distinct()
+    untaxed = lacking(_dated_invoices(ledger, period), _taxed_lines(ledger), "invoice_id", "order_id").distinct()
     found = lookup(untaxed, _order_parties(ledger).distinct(), "order_id", "left")
-    return _report(found, "INVOICE_NO_TAX", "total_invoiced", "issue_date", "invoice_id")
+    return _report(found, UNTAXED_INVOICE, "total_invoiced", "issue_date", "invoice_id")
 
 
 def orphan_report(ledger: Ledger, period: Period) -> DataFrame:
-    """All five kinds together. One order can appear under several."""
-    kinds = (
-        orders_without_invoice,
-        payments_without_invoice,
-        order_items_not_invoiced,
-        invoice_items_without_order_item,
-        invoices_without_tax,
+    """All five kinds together, with exactly their rows. One order can appear under several.
+
+    The kinds share their work: one list of suspects passes once by the invoices and once by the orders.
+    """
+    kind, date = F.col("kind"), F.col("occurred_date")
+    payments = ledger.approved_payments(during=period).select(
+        F.lit(UNINVOICED_PAYMENT).alias("kind"),
+        "order_id",
+        "payment_id",
+        F.col("paid_amount").alias("value"),
+        F.to_date("paid_at").alias("occurred_date"),
+    )
+    orders = _dated_orders(ledger, period).withColumn("kind", F.lit(UNINVOICED_ORDER))
+    suspects = union_all([_line_and_tax_suspects(ledger, period), payments, orders])
+
+    is_invoiced = F.col("invoices").isNotNull() & (F.col("invoices") > 0)
+    confirmed = lookup(suspects, _order_billing(ledger), "order_id", "left").where(
+        F.when(kind == UNBILLED_LINE, is_invoiced)
+        .when(kind.isin(UNINVOICED_ORDER, UNINVOICED_PAYMENT), ~is_invoiced)
+        .otherwise(True)
+    )
+
+    # An uninvoiced order brings its own parties, so it is not paired with the other rows of its id.
+    headers = ledger.table("order_header").select(
+        F.col("order_id").alias("header_id"), F.struct("seller_id", "customer_id", "created_at").alias("header")
+    )
+    found = confirmed.withColumn("header_id", F.when(kind != UNINVOICED_ORDER, F.col("order_id")))
+    found = found.join(headers, "header_id", "left").where(
+        F.when(kind == UNBILLED_LINE, period.contains("header.created_at"))
+        .when(kind == UNINVOICED_PAYMENT, F.col("header").isNotNull())
+        .otherwise(True)
+    )
+    details = (
+        F.when(kind == UNINVOICED_ORDER, json_text("order_status"))
+        .when(kind == UNINVOICED_PAYMENT, json_text(F.lit(APPROVED).alias("payment_status")))
+        .when(kind == UNTAXED_INVOICE, json_text("issue_date"))
+        .otherwise(json_text("item_id"))
     )
-    return union_all(find(ledger, period) for find in kinds)
+    rows = found.groupBy(
+        kind.alias("orphan_type"),
+        "order_id",
+        *_OPTIONAL_IDS,
+        *(F.coalesce(name, f"header.{name}").alias(name) for name in ("seller_id", "customer_id")),
+        F.coalesce(date, F.to_date("header.created_at")).alias("occurred_date"),
+        amount(F.when(kind == UNINVOICED_ORDER, F.col("order_value")).otherwise(F.col("value"))).alias("amount_hint"),
+        details.alias("details_json"),
+    ).agg(F.sum(F.coalesce("copies", F.lit(1))).alias("copies"))
+    is_listed_once = F.col("orphan_type").isin(UNINVOICED_ORDER, UNTAXED_INVOICE)
+    return repeated(rows.withColumn("copies", F.when(is_listed_once, 1).otherwise(F.col("copies"))))
+
+
+def _line_and_tax_suspects(ledger: Ledger, period: Period) -> DataFrame:
+    """The unbilled order lines, and the unordered lines and untaxed invoices with their invoice's ``copies``."""
+    key, kind = ["invoice_id", "order_id"], F.col("kind")
+    invoices = _dated_invoices(ledger, period)
+    marks = union_all([invoices.select(*key), _taxed_lines(ledger).select(*key, F.lit(True).alias("is_taxed"))])
+    untaxed = marks.groupBy(*key).agg(F.count("is_taxed").alias("taxed")).where(F.col("taxed") == 0)
+    suspects = union_all([_one_sided_lines(ledger), untaxed.select(*key, F.lit(UNTAXED_INVOICE).alias("kind"))])
+    return (
+        suspects.join(counted(invoices), key, "left")
+        .where((kind == UNBILLED_LINE) | F.col("copies").isNotNull())
+        .withColumn("value", F.when(kind == UNTAXED_INVOICE, F.col("total_invoiced")).otherwise(F.col("value")))
+    )
+
+
+def _one_sided_lines(ledger: Ledger) -> DataFrame:
+    """The order lines that no invoice line names, and the invoice lines that name no order line."""
+    key, is_ordered = ["order_id", "order_item_id"], F.col("is_ordered")
+    ordered = ledger.table("order_item").select(*key, "item_id", line_value().alias("value"))
+    billed = ledger.table("invoice_item", *key, "item_id", "invoice_id", "invoice_item_id", "net_amount")
+    sides = {True: ordered, False: billed.withColumnRenamed("net_amount", "value")}
+    lines = union_all(rows.withColumn("is_ordered", F.lit(side)) for side, rows in sides.items())
+    one_sided = lines.groupBy(*key).agg((F.min(is_ordered) == F.max(is_ordered)).alias("alone")).where("alone")
+    return lookup(lines, one_sided, key).withColumns(
+        {
+            "kind": F.when(is_ordered, UNBILLED_LINE).otherwise(UNORDERED_LINE),
+            "order_item_id": F.when(is_ordered, F.col("order_item_id")),
+        }
+    )
+
+
+def _order_billing(ledger: Ledger, *orders: DataFrame) -> DataFrame:
+    """The ``order_value`` and the issued ``invoices`` of each order that has lines or invoices or is in ``orders``."""
+    lines = ledger.table("order_item").select("order_id", line_value().alias("value"))
+    invoices = ledger.issued_invoices("order_id").withColumn("is_invoice", F.lit(True))
+    facts = union_all([lines, invoices, *orders]).groupBy("order_id")
+    return facts.agg(F.sum("value").alias("order_value"), F.count("is_invoice").alias("invoices"))
+
+
+def _taxed_lines(ledger: Ledger) -> DataFrame:
+    line = ("invoice_id", "invoice_item_id")
+    return having(ledger.table("invoice_item", *line, "order_id"), ledger.table("tax_calculation", *line), *line)
 
 
 def _dated_orders(ledger: Ledger, period: Period) -> DataFrame:
