@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -14,14 +15,15 @@ from tallyward.functions.dates import Period
 from tallyward.jobs import Job, all_jobs
 from tallyward.operators.quality import QualityError
 from tallyward.session import build_session
+from tallyward.sources.store import Store
 
 # How to read the types that cannot simply be called with the text of an option.
-_READERS = {date: date.fromisoformat, Period: Period.parse}
+_READERS = {date: date.fromisoformat, Period: Period.parse, Mapping[str, str]: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
-    job, save_to, show = options.pop("job"), options.pop("save_result"), options.pop("show")
+    job, save_to, show, database = (options.pop(name, None) for name in ("job", "save_result", "show", "database"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -29,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except QualityError as failure:
         print(failure, file=sys.stderr)
         return 1
+    if database:
+        Store(result.sparkSession, options["output_dir"]).publish(database)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -45,6 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of raw extracts, or a loaded warehouse")
         _add_parameters(command, job)
+        if "output_dir" in inspect.signature(job).parameters:
+            command.add_argument("--database", help="keep the stored tables named in this database of the catalog")
         command.add_argument("--save-result", metavar="PATH", help="write the result to a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
     return parser

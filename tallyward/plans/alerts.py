@@ -17,11 +17,11 @@ from tallyward.operators.relational import lacking
 from tallyward.operators.running import hot_groups
 from tallyward.scratch import materialize
 from tallyward.sources.ledger import open_ledger
-from tallyward.sources.merges import upsert
+from tallyward.sources.merges import RunningTable, upsert
 from tallyward.sources.store import Layout, Store, output_store
 
-MERGED_RESPONSES = "alerts_merged_responses"
-OUTBOX = "alert_outbox"
+MERGED_RESPONSES = RunningTable("alerts_merged_responses")
+OUTBOX = RunningTable("alert_outbox")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +117,10 @@ def raise_missing_alerts(
     alerts = current_alerts(ledger)
     due = alert_evidence.unreported_gaps(alerts, ledger, Period.days_through(as_of, days))
     with store.transaction() as change:
-        if OUTBOX in change:
-            due = lacking(due, change.read(OUTBOX), *alert_evidence.ALERT_SUBJECT)
-        change.append(OUTBOX, due)
-    return store.read(OUTBOX)
+        if OUTBOX.name in change:
+            due = lacking(due, change.read(OUTBOX.name), *alert_evidence.ALERT_SUBJECT)
+        OUTBOX.add(change, due)
+    return store.read(OUTBOX.name)
 
 
 def alerts_table_upsert(
@@ -144,10 +144,10 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
     """
     fresh = alert_documents.detail_answers(responses)
     with store.transaction() as change:
-        if MERGED_RESPONSES in change:
+        if MERGED_RESPONSES.name in change:
             # Ids rise over time, so this filter skips nearly all of the stored ones.
             could_repeat = F.col("response_id") >= fresh.agg(F.min("response_id")).first()[0]
-            fresh = fresh.join(change.read(MERGED_RESPONSES).where(could_repeat), "response_id", "left_anti")
+            fresh = fresh.join(change.read(MERGED_RESPONSES.name).where(could_repeat), "response_id", "left_anti")
         upsert(
             change,
             ALERTS,
@@ -156,4 +156,4 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
             combine=alert_documents.combine_records,
             layout=Layout("first_seen_date", ("alert_id",)),
         )
-        change.append(MERGED_RESPONSES, fresh.select("response_id"))
+        MERGED_RESPONSES.add(change, fresh.select("response_id"))

@@ -17,6 +17,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The path with its file system and from its root, so that it means the same to any process."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
@@ -26,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
 
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:
@@ -61,7 +69,7 @@ class TemporaryFolder(Folder):
         super().__init__(spark, location)
         if self.exists(""):
             raise FileExistsError(location)
-        self._files.mkdirs(self._resolve(""))
+        self.make("")
         self._files.deleteOnExit(self._resolve(""))
 
     def remove(self) -> None:

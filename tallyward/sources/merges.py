@@ -1,12 +1,13 @@
-"""Two ways to merge a batch into a stored table without rewriting all of it."""
+"""Ways to merge a batch into a stored table without rewriting all of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from tallyward.scratch import materialize
 from tallyward.sources.store import Layout, Snapshot, Transaction
@@ -15,6 +16,15 @@ from tallyward.sources.store import Layout, Snapshot, Transaction
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def dates_in(rows: DataFrame, day: Column | str) -> list[date | None]:
+    """The distinct dates of some rows. The calendar bounds their number."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
+
+
 def upsert(
     change: Transaction, table: str, batch: DataFrame, *, key: Sequence[str], combine: Combine, layout: Layout
 ) -> None:
@@ -29,12 +39,33 @@ def upsert(
         change.replace(table, combine(batch), layout)
         return
     arrived = materialize(combine(batch))
-    stored = change.read(table)
-    day = F.col(layout.partition_by)
-    touched = stored.join(arrived, list(key), "left_semi").select(day).union(arrived.select(day))
-    dates = [row[0] for row in touched.distinct().collect()]
-    affected = day.isin(dates) | day.isNull() if None in dates else day.isin(dates)
-    change.replace_partitions(table, combine(stored.where(affected).unionByName(arrived)), layout, dates)
+    day = layout.partition_by
+    replaced = change.read(table).join(arrived, list(key), "left_semi")
+    dates = dates_in(replaced.select(day).union(arrived.select(day)), day)
+    change.replace_partitions(table, combine(change.read(table, dates).unionByName(arrived)), layout, dates)
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """A date-partitioned table of which a batch reads and writes only the dates that it names."""
+
+    name: str
+    layout: Layout
+    appends_per_date: int = 16
+
+    def read(self, change: Snapshot, dates: Collection[date | None], like: DataFrame) -> DataFrame:
+        """The rows of some dates. Before the table exists, there are none, with the columns of ``like``."""
+        return change.read(self.name, dates) if self.name in change else like.limit(0)
+
+    def rewrite(self, change: Transaction, dates: Collection[date | None], rows: DataFrame) -> None:
+        change.replace_partitions(self.name, rows, self.layout, dates)
+
+    def add(self, change: Transaction, rows: DataFrame, combine: Combine = keep_all) -> None:
+        """Append rows, and fold a date into one folder once it has more than ``appends_per_date``."""
+        change.append(self.name, rows, self.layout)
+        folders = Counter(path.rpartition("=")[2] for path in change.paths(self.name))
+        if crowded := [day for day in change.dates(self.name) if folders[str(day)] > self.appends_per_date]:
+            self.rewrite(change, crowded, combine(change.read(self.name, crowded)))
 
 
 @dataclass(frozen=True)
@@ -46,7 +77,7 @@ class RunningTable:
     """
 
     name: str
-    combine: Combine
+    combine: Combine = keep_all
     fan_in: int = 16
 
     def __post_init__(self) -> None:
@@ -62,6 +93,11 @@ class RunningTable:
             number //= self.fan_in
         change.append(self.name, self.combine(batch))
 
+    def restart(self, change: Transaction, rows: DataFrame) -> None:
+        """Replace all that was added so far."""
+        change.set_note(f"batches/{self.name}", 1)
+        change.replace(self.name, self.combine(rows))
+
     def read(self, store: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The combined rows. ``only`` holds key columns, and narrows the table before it is combined."""
         rows = store.read(self.name)

@@ -1,9 +1,10 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place loses the old rows when a job stops halfway. Here every write goes to a new
-folder, ``<table>/write_id=<id>/``, and a small numbered JSON file under ``_commits/`` lists the folders
-that make up each table. Readers follow the newest list, so they never see unfinished work. Nothing is
-ever deleted; ``Store.superseded`` names the folders that a retention policy may clear.
+folder, ``_versions/<table>/write_id=<id>/``, and a small numbered JSON file under ``_commits/`` lists the
+folders that make up each table. Readers follow the newest list, so they never see unfinished work, and
+``Store.publish`` gives the tables names in Spark's catalog. Nothing is ever deleted; ``Store.superseded``
+names the folders that a retention policy may clear.
 
 One job writes to a location at a time. If another has committed in the meantime, the commit fails.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +30,8 @@ from tallyward.session import configure
 from tallyward.sources.folders import Folder
 
 _COMMITS = "_commits"
+_VERSIONS = "_versions"
+_DATABASE = "catalog_database"
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -78,12 +82,36 @@ class Snapshot:
         values = {_partition_of(name).partition("=")[2] for name in folders} - {"", _NULL_PARTITION}
         return sorted(map(date.fromisoformat, values))
 
-    def paths(self, table: str) -> list[str]:
-        """The plain Parquet folders that hold the table's rows."""
-        return [self.folder.path(f"{table}/{name}") for name in self._entry(table)["folders"]]
-
-    def read(self, table: str) -> DataFrame:
-        return self._scan(table, self.paths(table))
+    def paths(self, table: str, dates: Collection[date | None] | None = None) -> list[str]:
+        """The plain Parquet folders that hold the table's rows, or those of some ``dates``."""
+        entry = self._entry(table)
+        wanted = None if dates is None else _partitions(entry["partition_by"], dates)
+        folders = (name for name in entry["folders"] if wanted is None or _partition_of(name) in wanted)
+        return [self.folder.path(f"{_VERSIONS}/{table}/{name}") for name in folders]
+
+    def read(self, table: str, dates: Collection[date | None] | None = None) -> DataFrame:
+        """The table's rows. With ``dates``, no other partition is even listed."""
+        return self._scan(table, self.paths(table, dates))
+
+    def sql(self, table: str) -> str:
+        """A query for the table's present rows that any Spark session can run, without this library."""
+        fields = StructType.fromJson(self._entry(table)["schema"])
+        partitions = defaultdict(list)
+        for name in self._entry(table)["folders"]:
+            partitions[name.partition("/")[0]].append(_partition_of(name).partition("=")[2])
+
+        def select(write: str | None) -> str:
+            sources = (f"`{name}`" if write else "NULL" for name in fields.names)
+            values = (f"CAST({source} AS {each.dataType.simpleString()})" for source, each in zip(sources, fields))
+            columns = ", ".join(f"{value} AS `{name}`" for value, name in zip(values, fields.names))
+            if write is None:
+                return f"SELECT {columns} WHERE false"
+            files = self.folder.qualified(f"{_VERSIONS}/{table}/{write}").replace("`", "``")
+            day, live = self._entry(table)["partition_by"], ", ".join(map(repr, partitions[write]))
+            condition = f"coalesce(string(`{day}`), '{_NULL_PARTITION}') IN ({live})" if day else "true"
+            return f"SELECT {columns} FROM parquet.`{files}` WHERE {condition}"
+
+        return " UNION ALL ".join(map(select, partitions or [None]))
 
     def create_views(self, *tables: str) -> None:
         """Make the given tables, or all, readable by name in this session through ``spark.table`` and SQL."""
@@ -95,7 +123,7 @@ class Snapshot:
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string"))
-        return reader.option("basePath", self.folder.path(table)).parquet(*paths).select(*schema.names)
+        return reader.option("basePath", self.folder.path(f"{_VERSIONS}/{table}")).parquet(*paths).select(*schema.names)
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
@@ -126,8 +154,7 @@ class Transaction(Snapshot):
         """Replace the partitions that ``rows`` fall in, and clear those of ``dates`` that get no row."""
         stored = self._folders_to_extend(table, rows, layout)
         written = self._write(table, rows, layout)
-        replaced = {_partition_of(name) for name in written}
-        replaced.update(f"{layout.partition_by}={day or _NULL_PARTITION}" for day in dates)
+        replaced = {_partition_of(name) for name in written} | _partitions(layout.partition_by, dates)
         kept = [name for name in stored if _partition_of(name) not in replaced]
         self._record(table, rows, layout, kept + written)
 
@@ -148,7 +175,7 @@ class Transaction(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         write = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        target = f"{table}/{write}"
+        target = f"{_VERSIONS}/{table}/{write}"
         layout.arrange(rows).write.parquet(self.folder.path(target), partitionBy=layout.partition_by)
         if layout.partition_by is None:
             return [write]
@@ -186,19 +213,39 @@ class Store(Snapshot):
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(state))
         self.folder.rename(draft, _commit_file(state["commit"]))
+        changed = [table for table, entry in state["tables"].items() if entry != self._state["tables"].get(table)]
         self._state = state
+        if self.note(_DATABASE):
+            self._define_views(changed)
+
+    def publish(self, database: str) -> None:
+        """Name all tables as views in a database of Spark's catalog. Every later commit moves the views along.
+
+        Other sessions then read them by name, for as long as the catalog lasts. Calling it again restores them.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not a plain name")
+        with self.transaction() as change:
+            change.set_note(_DATABASE, database)
+        self._define_views(self.tables)
+
+    def _define_views(self, tables: list[str]) -> None:
+        database = self.note(_DATABASE)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for table in tables:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS {self.sql(table)}")
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced or unfinished writes. Ask while no job is writing to the location."""
         live = set(self._entry(table)["folders"])
         partly_live = {name.split("/")[0] for name in live if _partition_of(name)}
-        found = []
-        for write in self.folder.children(table):
+        versions, found = f"{_VERSIONS}/{table}", []
+        for write in self.folder.children(versions):
             if write in partly_live:
-                found += [f"{write}/{name}" for name in self.folder.children(f"{table}/{write}") if "=" in name]
+                found += [f"{write}/{name}" for name in self.folder.children(f"{versions}/{write}") if "=" in name]
             elif write.startswith(f"{_WRITE_ID}="):
                 found.append(write)
-        return [self.folder.path(f"{table}/{name}") for name in found if name not in live]
+        return [self.folder.path(f"{versions}/{name}") for name in found if name not in live]
 
 
 def output_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
@@ -217,3 +264,7 @@ def _commit_file(number: int) -> str:
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _partitions(column: str, dates: Collection[date | None]) -> set[str]:
+    return {f"{column}={day or _NULL_PARTITION}" for day in dates}

@@ -15,9 +15,10 @@ from tests.settings import changed_settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

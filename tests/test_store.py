@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyward import Store
 from tallyward.operators.relational import latest
-from tallyward.scratch import materialize, new_shared_folder, scratch_scope
+from tallyward.scratch import Relay, materialize, new_shared_folder, scratch_scope
 from tallyward.session import concurrently
 from tallyward.sources.exports import Exports
 from tallyward.sources.folders import TemporaryFolder
-from tallyward.sources.merges import RunningTable, upsert
+from tallyward.sources.merges import DatedTable, RunningTable, upsert
 from tallyward.sources.store import Layout
 from tests.builders import values
 from tests.stops import stopped_at_commit
@@ -79,6 +79,17 @@ def test_an_upsert_moves_rows_and_leaves_other_dates_unwritten(spark, out):
     assert store.dates("t") == [TUESDAY, WEDNESDAY]
     assert untouched in store.paths("t")
     assert len(store.superseded("t")) == 2 and untouched not in store.superseded("t")
+    assert values(spark.sql(store.sql("t")), "id", "version", "day") == stored
+
+
+def test_a_dated_table_folds_only_its_crowded_dates(spark, out):
+    table, store, folders = DatedTable("t", Layout("day"), appends_per_date=2), Store(spark, out), []
+    for day in (MONDAY, TUESDAY, TUESDAY, TUESDAY):
+        with store.transaction() as change:
+            table.add(change, spark.range(1).withColumn("day", F.lit(day)))
+        folders.append(store.paths("t"))
+    assert list(map(len, folders)) == [1, 2, 3, 2] and folders[0] == store.paths("t", [MONDAY])
+    assert values(store.read("t", [TUESDAY]), "day") == [TUESDAY] * 3
 
 
 def test_a_running_table_folds_its_appends(spark, out):
@@ -123,6 +134,18 @@ def test_a_scope_removes_its_own_scratch_files_and_no_others(spark):
     assert earlier.count() == materialize(earlier).count() == 3
 
 
+def test_a_relay_keeps_only_its_latest_pass(spark, setting, out):
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    setting("spark.checkpoint.dir", out)
+    with scratch_scope():
+        relay, rows = Relay(), spark.range(1)
+        for _ in range(3):
+            rows = relay.advance(lambda earlier: materialize(earlier).union(earlier), rows)
+            assert len(list(Path(out).iterdir())) == 1
+        assert rows.count() == 8
+    assert list(Path(out).iterdir()) == []
+
+
 def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))
