@@ -73,11 +73,16 @@ def flatten(rows: DataFrame, text: str, *keep: str) -> DataFrame:
 
     ``claims_resolution`` is added too: it holds for any resolution text, even one that is no readable time.
     """
+    return typed_fields(with_fields(rows, text).where("is_document"), *keep)
+
+
+def typed_fields(rows: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns, and those of ``flatten`` from the ``fields`` that ``with_fields`` added."""
     # Picking and typing the fields in one step would generate more code than the JVM compiles.
     picked = [_field(name).alias(name) for name in ALERT_COLUMNS]
     typed = [_READERS[kind](F.col(name)).alias(name) for name, kind in ALERT_COLUMNS.items()]
     typed.append(is_filled(json_values.as_text(F.col("resolution_date"))).alias("claims_resolution"))
-    return with_fields(rows, text).where("is_document").select(*keep, *picked).select(*keep, *typed)
+    return rows.select(*keep, *picked).select(*keep, *typed)
 
 
 def is_filled(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.money import or_zero
-from tallyward.operators.alert_documents import HTTP_NOT_FOUND, HTTP_OK, with_fields
+from tallyward.operators.alert_documents import HTTP_NOT_FOUND, HTTP_OK, typed_fields, with_fields
 from tallyward.operators.relational import first_rows, lookup, union_all
 from tallyward.operators.running import hot_groups, sum_before, with_running
 from tallyward.scratch import materialize
@@ -90,19 +90,24 @@ def detail_outcomes(responses: DataFrame, rules: FeedRules) -> DataFrame:
         .when(F.col("is_document"), OK)
         .otherwise(BAD_BODY)
     )
-    return with_fields(decided, "answer.body").select(
+    fared = F.struct(
         *request,
         outcome.alias("outcome"),
         F.coalesce("answer.attempt", "tried").alias("attempts"),
         F.when(outcome == OK, F.col("answer.body")).alias("payload"),
     )
+    typed = typed_fields(with_fields(decided, "answer.body").withColumn("fared", fared), "fared")
+    return typed.select("fared.*", F.struct(*typed.columns[1:]).alias("alert"))
 
 
-def feed(responses: DataFrame, pages: DataFrame, rules: FeedRules) -> DataFrame:
-    """One row per listed id, repeats included, with its outcome. An id never asked for has 0 attempts."""
+def feed(responses: DataFrame, pages: DataFrame, rules: FeedRules, document: str = "payload") -> DataFrame:
+    """One row per listed id, repeats included, with its outcome. An id never asked for has 0 attempts.
+
+    The last column is the ``document``: its text as ``payload``, or its flattened columns as the struct ``alert``.
+    """
     fetched = lookup(listed_ids(pages, rules), detail_outcomes(responses, rules), ["sweep_id", "alert_id"], "left")
     fetched = fetched.fillna({"outcome": FAILED, "attempts": 0})
-    return fetched.select("sweep_id", "position", "alert_id", "outcome", "attempts", "payload")
+    return fetched.select("sweep_id", "position", "alert_id", "outcome", "attempts", document)
 
 
 def sweep_report(responses: DataFrame, pages: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import logging
 import math
+import operator
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +20,24 @@ from pyspark.sql import functions as F
 from tallyward.defaults import REPORT_DATE
 from tallyward.model import RESPONSE_LOG
 from tallyward.operators import alert_feed, alert_queue
-from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts, flatten
+from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts
 from tallyward.operators.alert_feed import OK, PAGE_SIZE, FeedRules
 from tallyward.operators.running import hot_groups
-from tallyward.scratch import materialize
+from tallyward.scratch import materialize, scratch_scope
 from tallyward.session import concurrently
 from tallyward.sources.alert_service import AlertService
 from tallyward.sources.exports import Exports
-from tallyward.sources.extracts import has_extract
 from tallyward.sources.ledger import open_ledger
-from tallyward.sources.store import Store, no_rows, output_store
-from tallyward.sources.warehouse import layout_of, with_business_date
+from tallyward.sources.response_log import ResponseLog
+from tallyward.sources.store import output_store
 
 log = logging.getLogger(__name__)
 
 FEED = "alert_feed"
 SWEEPS = "alert_sweeps"
 
+REQUESTS_PER_COMMIT = 10_000
+
 _ALERT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ALERT_COLUMNS.items())
 
 
@@ -85,17 +89,17 @@ def alert_extract_csv(
     if sweep_id is not None:
         responses = responses.where(F.col("sweep_id") == sweep_id)
     pages = alert_feed.listing_pages(responses, rules)
-    fetched = materialize(alert_feed.feed(responses, pages, rules))
-    alerts = materialize(flatten(fetched.select("payload"), "payload"))
+    fetched = materialize(alert_feed.feed(responses, pages, rules, document="alert"))
+    alerts = fetched.where(F.col("outcome") == OK).select("alert.*")
 
     exports = Exports(spark, output_dir)
     files = {
         "alerts": alerts.select(*ALERT_COLUMNS),
-        "failures": fetched.where(F.col("outcome") != OK).drop("payload"),
+        "failures": fetched.where(F.col("outcome") != OK).drop("alert"),
         "sweeps": alert_feed.sweep_report(responses, pages, fetched),
     }
-    concurrently(spark, lambda content: exports.write_csv(export_name(content, run_date), files[content]), files)
-    _export_summary(exports, alerts, run_date)
+    writes = [partial(exports.write_csv, export_name(content, run_date), rows) for content, rows in files.items()]
+    concurrently(spark, operator.call, [partial(_export_summary, exports, alerts, run_date), *writes])
     return exports.read_csv(export_name("alerts", run_date), _ALERT_SCHEMA)
 
 
@@ -129,55 +133,59 @@ def alert_extract_live(
     limit: int | None = None,
     requests_per_second: float = 5.0,
     workers: int = 4,
+    timeout_seconds: float = 10.0,
+    backoff_seconds: float = 0.5,
+    headers: Mapping[str, str] | None = None,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> DataFrame:
-    """Run or resume one sweep of the live service, logging to ``data_dir``, and return its feed.
+    """Run or resume one sweep of the live service, adding to the log at ``data_dir``, and return its feed.
 
-    A log that so far exists only as an extract is taken over first, so that its history stays visible.
+    ``headers`` go with every request and are the place for an access token. From a shell, give them as JSON.
     """
-    store = Store(spark, data_dir)
-    if RESPONSE_LOG.name not in store and has_extract(spark, data_dir, RESPONSE_LOG.name):
-        append_responses(store, open_ledger(spark, data_dir).table(RESPONSE_LOG.name))
     sweeps = spark.range(sweep_id, sweep_id + 1, numPartitions=1).toDF("sweep_id")
-    service = AlertService(base_url, status, requests_per_second, workers)
-    return crawl(store, service, sweeps, FeedRules(page_size, limit))
+    service = AlertService(
+        base_url, status, requests_per_second, workers, timeout_seconds, backoff_seconds, dict(headers or {})
+    )
+    return crawl(ResponseLog(spark, data_dir), service, sweeps, FeedRules(page_size, limit), requests_per_commit)
 
 
 def crawl(
-    store: Store, service: AlertService, sweeps: DataFrame, rules: FeedRules, requests_per_commit: int = 10_000
+    responses: ResponseLog,
+    service: AlertService,
+    sweeps: DataFrame,
+    rules: FeedRules,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> DataFrame:
-    """Ask the service for whatever the stored log still lacks of the given sweeps, and return their feed.
+    """Ask the service for whatever the log still lacks of the given sweeps, and return their feed.
 
-    Answers are committed as they come, so a stop loses about ``requests_per_commit`` of them at most. A page
-    that keeps failing leaves its sweep void until a later crawl gets it. An id that keeps failing is given up.
+    Answers are committed as they come, so a stop loses about ``requests_per_commit`` of them at most. A commit
+    reads only its own requests and answers. A page that keeps failing leaves its sweep void until a later crawl
+    gets it. An id that keeps failing is given up.
     """
-    if RESPONSE_LOG.name not in store:
-        append_responses(store, no_rows(store.spark, RESPONSE_LOG.schema))
-    is_from_this_crawl = F.col("response_id") >= _next_response_id(store)
+    is_from_this_crawl = F.col("response_id") >= responses.next_id
+    # As a plain range, this lets the scans skip the files of other sweeps.
+    may_be_ours = F.col("sweep_id").between(*sweeps.agg(F.min("sweep_id"), F.max("sweep_id")).first())
 
     def logged() -> DataFrame:
-        return store.read(RESPONSE_LOG.name).join(sweeps, "sweep_id", "left_semi")
+        return responses.read().where(may_be_ours).join(sweeps, "sweep_id", "left_semi")
 
     def ask(requests: DataFrame) -> bool:
         requests = materialize(requests)
         commits = math.ceil(requests.count() / requests_per_commit)
+        shares = requests.withColumn("share", F.pmod(F.xxhash64(*requests.columns), max(commits, 1)))
+        if commits > 1:
+            shares = materialize(shares.repartition("share"), partition_by="share")
         for number in range(commits):
-            share = requests.where(F.pmod(F.xxhash64(*requests.columns), commits) == number)
-            append_responses(store, service.fetch(share, _next_response_id(store)))
+            responses.append(service.fetch(shares.where(F.col("share") == number).drop("share"), responses.next_id))
         return commits > 0
 
-    while True:
-        pages = alert_feed.listing_pages(logged(), rules)
-        missing = alert_feed.missing_pages(sweeps, pages, rules, look_ahead=requests_per_commit)
-        if not ask(missing.join(logged().where(is_from_this_crawl), ["sweep_id", "page_offset"], "left_anti")):
-            break
-    ask(alert_feed.missing_details(alert_feed.feed(logged(), pages, rules), rules))
+    is_listing = True
+    while is_listing:
+        with scratch_scope():
+            pages = alert_feed.listing_pages(logged(), rules)
+            missing = alert_feed.missing_pages(sweeps, pages, rules, look_ahead=requests_per_commit)
+            is_listing = ask(missing.join(logged().where(is_from_this_crawl), ["sweep_id", "page_offset"], "left_anti"))
+    pages = alert_feed.listing_pages(logged(), rules)
+    with scratch_scope():
+        ask(alert_feed.missing_details(alert_feed.feed(logged(), pages, rules), rules))
     return alert_feed.feed(logged(), pages, rules)
-
-
-def append_responses(store: Store, responses: DataFrame) -> None:
-    with store.transaction() as change:
-        change.append(RESPONSE_LOG.name, with_business_date(responses, RESPONSE_LOG), layout_of(RESPONSE_LOG))
-
-
-def _next_response_id(store: Store) -> int:
-    return (store.read(RESPONSE_LOG.name).agg(F.max("response_id")).first()[0] or 0) + 1

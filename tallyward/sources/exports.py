@@ -1,16 +1,17 @@
-"""CSV and JSON files for people and tools outside Spark, each a folder of part files under a fixed name."""
+"""CSV, JSON and Parquet files for people and other tools, each a folder of part files under a fixed name."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import ISO_INSTANT_FORMAT, JSON_OPTIONS
-from tallyward.scratch import materialize, new_shared_folder
+from tallyward.scratch import new_shared_folder
 from tallyward.session import configure
 from tallyward.sources.folders import Folder
+from tallyward.sources.store import FLAT, Layout
 
 # Quotes are doubled, spaces are kept, and null is an empty field. Any other line separator would make
 # Spark rewrite the line breaks inside quoted values.
@@ -28,7 +29,9 @@ _CSV_OPTIONS = {
 _JSON_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Neither gzip nor CSV with line breaks in its values can be split among tasks, so each file is kept modest.
-_ROWS_PER_FILE = 500_000
+_MODEST_FILES = {"maxRecordsPerFile": 500_000}
+
+_CSV_FIELD = r'((?:"[^"]*+")++|[^,\n]*+)[,\n]'
 
 
 class Exports:
@@ -43,43 +46,54 @@ class Exports:
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.format("csv").options(header=True, timestampFormat=ISO_INSTANT_FORMAT)
-        self._publish(name, writer.options(**_CSV_OPTIONS))
+        self._publish(name, writer.options(**_CSV_OPTIONS, **_MODEST_FILES))
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS)
         return reader.csv(self.folder.path(name), header=True, multiLine=True, mode="FAILFAST")
 
     def write_csv_row(self, name: str, cells: DataFrame) -> None:
-        """Write a header and one row from cells (position, column_name, text), whatever names they have."""
-        cells = materialize(cells)
+        """Write a header and one row from cells (position, column_name, text), whatever names they have.
+
+        Each line is built as one text, so the number of cells shapes neither the plan nor the driver's memory.
+        """
         ordered = cells.agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "text"))).alias("cells"))
-        lines = ordered.select(F.explode(F.array("cells.column_name", "cells.text")).alias("line"))
-        fields = lines.select(*(F.col("line")[n] for n in range(cells.count())))
-        self._publish(name, fields.write.format("csv").options(**_CSV_OPTIONS))
+        lines = (F.array_join(F.transform(f"cells.{line}", _csv_field), ",") for line in ("column_name", "text"))
+        self._publish(name, ordered.select(F.concat_ws("\n", *lines)).write.format("text"), suffix=".csv")
 
     def read_csv_row(self, name: str) -> DataFrame:
         """The (column_name, value) pairs of a file from ``write_csv_row`` whose values are all numbers."""
-        lines = self.spark.read.options(**_CSV_OPTIONS).csv(self.folder.path(name), multiLine=True)
-        is_header = F.col(lines.columns[0]).try_cast("double").isNull().alias("is_header")
-        return (
-            lines.select(is_header, F.posexplode(F.array(*lines.columns)).alias("position", "text"))
-            .groupBy("position")
-            .agg(
-                F.max(F.when(F.col("is_header"), F.col("text"))).alias("column_name"),
-                F.max(F.when(~F.col("is_header"), F.col("text"))).cast("double").alias("value"),
-            )
-            .drop("position")
-        )
+        file = self.spark.read.text(self.folder.path(name), wholetext=True)
+        fields = file.select(F.regexp_extract_all("value", F.lit(_CSV_FIELD), 1).alias("fields"))
+        width = (F.size("fields") / 2).cast("int")
+        names, texts = F.slice("fields", 1, width), F.slice("fields", width + 1, width)
+        cells = fields.select(F.inline(F.arrays_zip(names.alias("name"), texts.alias("text"))))
+        unquoted = F.replace(F.regexp_replace("name", r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return cells.select(unquoted.alias("column_name"), F.col("text").cast("double").alias("value"))
+
+    def write_parquet(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
+        writer = layout.arrange(rows).write.format("parquet")
+        self._publish(name, writer.partitionBy(layout.partition_by) if layout.partition_by else writer)
 
     def write_json(self, name: str, rows: DataFrame) -> None:
-        self._publish(name, rows.write.format("json").options(**JSON_OPTIONS, **_JSON_COMPRESSION))
+        self._publish(name, rows.write.format("json").options(**JSON_OPTIONS, **_JSON_COMPRESSION, **_MODEST_FILES))
 
     def read_json(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).json(self.folder.path(name), mode="FAILFAST")
 
-    def _publish(self, name: str, writer: DataFrameWriter) -> None:
+    def _publish(self, name: str, writer: DataFrameWriter, suffix: str | None = None) -> None:
+        """``suffix`` replaces the file ending that the writer chooses."""
         attempt = f"{name}-{uuid.uuid4().hex}"
-        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).save(self.folder.path(f"_unfinished/{attempt}"))
+        draft = f"_unfinished/{attempt}"
+        writer.save(self.folder.path(draft))
+        for file in self.folder.children(draft) if suffix else []:
+            if file.startswith("part-"):
+                self.folder.rename(f"{draft}/{file}", f"{draft}/{file.rpartition('.')[0]}{suffix}")
         if self.folder.exists(name):
             self.folder.rename(name, f"_superseded/{attempt}")
-        self.folder.rename(f"_unfinished/{attempt}", name)
+        self.folder.rename(draft, name)
+
+
+def _csv_field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)

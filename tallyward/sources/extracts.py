@@ -1,22 +1,32 @@
-"""The raw extracts: ``<data_dir>/<table>.parquet``, each a single file or a folder of files."""
+"""The raw extracts: ``<data_dir>/<table>.parquet``, each a single file or a folder of files.
+
+The response log goes on in the folder ``alert_response.crawled.parquet``, to which crawls add their files.
+Reports and streams alike read both places as one table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.model import TABLES, TableSpec
+from tallyward.model import RESPONSE_LOG, TABLES, TableSpec
 from tallyward.session import configure
 from tallyward.sources.folders import Folder
 
+CRAWLED_RESPONSES = f"{RESPONSE_LOG.name}.crawled.parquet"
+
 
-def has_extract(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return Folder(spark, data_dir).exists(f"{table}.parquet")
+def _places(table: str) -> list[str]:
+    return [f"{table}.parquet", *([CRAWLED_RESPONSES] if table == RESPONSE_LOG.name else [])]
 
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan an extract that has the declared types. No file is opened until the result is used."""
-    return spark.read.schema(TABLES[table].schema).parquet(f"{data_dir}/{table}.parquet")
+    paths = [f"{data_dir}/{table}.parquet"]
+    if table == RESPONSE_LOG.name:
+        folder = Folder(spark, data_dir)
+        paths = [folder.path(place) for place in _places(table) if folder.exists(place)] or paths
+    return spark.read.schema(TABLES[table].schema).parquet(*paths)
 
 
 def read_foreign_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,7 +41,7 @@ def stream_extract(spark: SparkSession, data_dir: str, table: str, files_per_bat
     # By default Spark would skip a file that is dated over a week before the newest one it has seen.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{','.join(_places(table))}}}")
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

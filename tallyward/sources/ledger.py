@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import ALL_TIME, Period
-from tallyward.model import ALERTS, APPROVED, BUSINESS_DATE, ISSUED, MODEL_TABLES, RESPONSE_LOG, TABLES, TableSpec
+from tallyward.model import ALERTS, APPROVED, BUSINESS_DATE, ISSUED, MODEL_TABLES, TABLES, TableSpec
 from tallyward.operators.relational import latest
 from tallyward.session import configure
 from tallyward.sources.extracts import read_extract
@@ -68,7 +68,7 @@ def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     On a warehouse, period filters prune partitions and ``current()`` costs nothing.
     """
     store = Store(spark, data_dir)
-    tables = [*(spec.name for spec in MODEL_TABLES), RESPONSE_LOG.name, ALERTS]
+    tables = [*(spec.name for spec in MODEL_TABLES), ALERTS]
     stored = frozenset(table for table in tables if holds_table(store, table))
 
     @cache

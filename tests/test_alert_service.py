@@ -6,6 +6,7 @@ import io
 import json
 import sys
 from dataclasses import dataclass
+from pathlib import Path
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -13,12 +14,14 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tallyward import Store
+from tallyward import open_ledger
 from tallyward.operators.alert_feed import FeedRules
 from tallyward.plans import alert_extraction, alerts
 from tallyward.sources import alert_service
 from tallyward.sources.alert_service import AlertService
-from tests.builders import detail, page, values
+from tallyward.sources.response_log import ResponseLog
+from tallyward.streaming.alerts import stream_alert_queue
+from tests.builders import arrow_table, deliver, detail, page, values
 from tests.stops import stopped_at_commit
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,17 +48,17 @@ class FakeService(AlertService):
 
 def crawl(spark, out, service, **options):
     sweeps = spark.range(1).toDF("sweep_id")
-    feed = alert_extraction.crawl(Store(spark, out), service, sweeps, FeedRules(page_size=4), **options)
+    feed = alert_extraction.crawl(ResponseLog(spark, out), service, sweeps, FeedRules(page_size=4), **options)
     return [row[1:] for row in values(feed, "position", "outcome", "attempts")]
 
 
 def logged(spark, out):
-    return Store(spark, out).read("alert_response")
+    return open_ledger(spark, out).table("alert_response")
 
 
 def test_a_stopped_crawl_resumes_without_asking_twice(spark, out):
     service = FakeService(URL)
-    with stopped_at_commit(5):
+    with stopped_at_commit(4):
         crawl(spark, out, service, requests_per_commit=5)
     assert 0 < logged(spark, out).where("alert_id IS NOT NULL").count() < 15
     assert crawl(spark, out, service) == OUTCOMES
@@ -79,6 +82,33 @@ def test_the_job_continues_a_log_that_came_as_an_extract(spark, extracts, monkey
     assert values(alerts.alerts_status(spark, data), "alert_id", "status") == [("A", "closed"), ("B", "open")]
 
 
+@dataclass(frozen=True)
+class GuardedService(FakeService):
+    def send(self, request, attempt):
+        is_set_up = (self.headers, self.timeout_seconds, self.backoff_seconds) == ({"X-Team": "audit"}, 3, 0)
+        return super().send(request, attempt) if is_set_up else (401, "")
+
+
+def test_reports_and_streams_see_both_crawled_and_delivered_responses(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(alert_extraction, "AlertService", GuardedService)
+    inbox, client = tmp_path / "inbox", {"headers": {"X-Team": "audit"}, "timeout_seconds": 3, "backoff_seconds": 0}
+    deliver(inbox, "alert_response", arrow_table("alert_response", [detail("early", status="closed")]))
+    stream_alert_queue(spark, str(inbox), out)
+    alert_extraction.alert_extract_live(spark, str(inbox), base_url=URL, sweep_id=2, limit=2, **client)
+    late = {**detail("late", status="closed"), "response_id": 99}
+    deliver(inbox, "alert_response", arrow_table("alert_response", [late]))
+    assert values(alerts.alerts_status(spark, str(inbox)), "alert_id") == ["A0", "A1", "early", "late"]
+    assert values(stream_alert_queue(spark, str(inbox), out), "status", "alerts") == [("closed", 2), ("open", 2)]
+
+
+def test_a_commit_reads_no_earlier_responses(spark, extracts):
+    data = extracts(alert_response=[detail("A")])
+    log = ResponseLog(spark, data)
+    Path(data, "alert_response.parquet").write_text("made unreadable by the test")
+    log.append(spark.createDataFrame(arrow_table("alert_response", [{"response_id": log.next_id + 5}])))
+    assert log.next_id == 8
+
+
 def test_all_workers_share_one_request_budget(spark):
     requests = spark.range(40).selectExpr("1L AS sweep_id", "string(id) AS alert_id", "1 AS attempts_left")
     answers = FakeService(URL, requests_per_second=20, workers=4).fetch(requests, 1)

@@ -47,10 +47,24 @@ def test_fields_take_only_their_own_kind_of_value(spark, extracts, field):
 def test_a_document_is_exactly_one_non_empty_object(spark, extracts):
     good = '{"status": "first", "status": "last"}'
     bad = [f"{good}{good}", f"{good},{good}", f"{good}]", f"[{good}]", "{'a': 1}", '{"a": NaN}', '"{}"', "[" * 5000]
+    bad += [f'{good},{{"end of document":0}}', f'{good},{{"end of document":0}}]']
     data = extracts(alert_response=[{"alert_id": "A", "body": body} for body in [f"\n {good} ", *bad]])
     assert values(alerts.normalize_alerts(spark, data), "response_id", "status") == [(1, "last")]
 
 
+def test_a_very_long_number_does_not_cost_the_document(spark, extracts):
+    data = extracts(alert_response=[detail("A", status="open", unknown=10**1200, monetary_exposure=10**1200)])
+    assert values(alerts.normalize_alerts(spark, data), "status", "monetary_exposure") == [("open", None)]
+
+
+def test_the_summary_file_takes_any_number_of_statuses(spark, extracts, out):
+    data = extracts(alert_response=[detail(f"A{n}", status=f's,"{n}"\n') for n in range(25_000)])
+    cells = dict(values(alert_extraction.alert_summary_csv(spark, data, out), "column_name", "value"))
+    [written] = exported(out, "summary")
+    assert cells == {name: float(text) for name, text in written.items()}
+    assert len(cells) == 25_008 and cells['status_s,"7"\n'] == 1
+
+
 def test_summary_skips_missing_exposures_and_trusts_any_resolution_text(spark, extracts):
     log = [detail(f"A{n}", monetary_exposure=exposure) for n, exposure in enumerate([1, 2, 3, 10])]
     data = extracts(alert_response=[*log, detail("B", resolution_date="soon", assigned_to={"name": "Ana"})])

@@ -21,6 +21,7 @@ from tests.builders import values
         ("category_tax_anomalies in --basis invoice_line", "basis", NetBasis.INVOICE_LINE),
         ("alerts_flow_daily in --opening-balance", "opening_balance", True),
         ("alert_sweep_report in --limit 150", "limit", 150),
+        ('alert_extract_live in --base-url u --sweep-id 1 --headers {"Accept":"*"}', "headers", {"Accept": "*"}),
         ("invoice_upsert in --output-dir out --updated 2025-10-01..", "updated", [Period(date(2025, 10, 1))]),
     ],
 )
@@ -48,3 +49,18 @@ def test_a_result_can_be_saved(spark, extracts, out):
 def test_a_failed_gate_is_a_failed_command(extracts, out, capsys):
     assert main(["quality_gate", extracts(payment=[{}]), "--output-dir", out, "--strict"]) == 1
     assert "payment.foreign_key" in capsys.readouterr().err
+
+
+def test_stored_tables_keep_their_names_in_the_catalog_as_they_change(spark, extracts, out, tmp_path):
+    def audit(price: int, day: str, *options: str) -> list[tuple]:
+        data = extracts(item_scd=[{"price": price}] if price else [])
+        assert main(["audit_item_daily", data, "--output-dir", out, "--snapshot-date", day, *options]) == 0
+        stored = spark.newSession().sql("SELECT day(snapshot_date) AS day, price FROM books.audit_item_daily")
+        return values(stored, "day", "price")
+
+    spark.sql(f"CREATE DATABASE books LOCATION '{tmp_path / 'books'}'")
+    assert audit(0, "2025-10-30", "--database", "books") == []
+    assert audit(1, "2025-10-30") == [(30, 1)]
+    assert audit(2, "2025-10-31") == [(30, 1), (31, 2)]
+    assert audit(3, "2025-10-30") == [(30, 3), (31, 2)]
+    assert [path.name for path in Path(out).iterdir() if not path.name.startswith("_")] == []
