@@ -15,7 +15,7 @@ ORPHAN_MONTHS = 12
 
 # What the incremental jobs take in: rows by time of arrival, invoices by updated_at, responses by fetched_at.
 # Batches are merged in the order given, which need not be the order of time.
-NEW_ARRIVALS = Period.parse("2025-11-01..")
+FIRST_INCREMENT = date(2025, 11, 1)
 INVOICE_BATCHES = (Period.parse("..2025-10-01"), Period.parse("2025-11-01.."), Period.parse("2025-10-01..2025-11-01"))
 FETCH_BATCHES = (Period.parse("..2025-10-01"), Period.parse("2025-10-01.."))
 
@@ -29,5 +29,8 @@ FIRST_CLASSIFIED_DAY = date(2024, 6, 1)
 AUDIT_FIRST_DAY = date(2025, 10, 1)
 AUDIT_LAST_DAY = date(2025, 10, 31)
 
+# The days of the stored audit table that are checked.
+CHECKED_AUDIT_DAYS = Period.parse("2025-11-01..2025-11-10")
+
 # Audit snapshots are taken at the end of the marketplace's local day. All other dates are UTC.
 AUDIT_TIME_ZONE = "America/Sao_Paulo"

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.defaults import NEW_ARRIVALS, REPORT_DATE
+from tallyward.defaults import FIRST_INCREMENT, REPORT_DATE
 from tallyward.functions.dates import Period
 from tallyward.functions.money import CENT
 from tallyward.model import TABLES
@@ -18,9 +18,10 @@ from tallyward.operators import reconciliation, sellers
 from tallyward.operators.quality import assert_clean, quality_report
 from tallyward.scratch import materialize
 from tallyward.session import concurrently
+from tallyward.sources.deliveries import delivered_files, read_files
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.merges import RunningTable
-from tallyward.sources.store import Store, Transaction, no_rows, output_store
+from tallyward.sources.store import Transaction, output_store
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ ARRIVAL_COLUMNS = {"order_header": "created_at", "payment": "paid_at", "invoice"
 
 ORDER_BALANCES = RunningTable("order_balances", reconciliation.combine_balances)
 BALANCE_CHANGES = "order_balance_changes"
+CONSUMED_FILES = "order_balance_files"
 NIGHTLY_PROGRESS = "nightly_run"
 
 
@@ -80,49 +82,53 @@ def order_recon_incremental(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    arrived: Period = NEW_ARRIVALS,
+    first_increment: date = FIRST_INCREMENT,
 ) -> DataFrame:
-    """Add the rows that arrived in a period to the stored balances, and list the orders whose gap moved.
+    """Add the newly delivered files to the stored balances, and list the orders whose gap moved.
 
-    The first run also stores the balances of everything that arrived earlier. Later runs must pass periods
-    that follow on from each other; repeating one returns its changes again and adds nothing.
+    An increment is every row of the files that no run has consumed yet, however late it is, and the list of files
+    is committed with the balances. The first run stores the rows from before ``first_increment`` and takes the
+    others as its increment. Without new files, nothing is added and the last changes are returned again. If a
+    consumed file was altered or removed, the balances are rebuilt, so they always equal a full rebuild.
     """
-    ledger, store = open_ledger(spark, data_dir), output_store(spark, output_dir, "order-balances")
-    if ORDER_BALANCES.name not in store and arrived.start:
-        with store.transaction() as change:
-            earlier = Period(end=arrived.start)
-            ORDER_BALANCES.add(change, reconciliation.balance_entries(_arrivals(ledger, earlier)))
-            change.set_note(ORDER_BALANCES.name, [str(earlier)])
-    applied = store.note(ORDER_BALANCES.name, [])
-    if applied and str(arrived) not in applied and not applied[-1].endswith(f"..{arrived.start}"):
-        raise ValueError(f"the period {arrived} does not follow on from {applied[-1]}")
-    return apply_increment(store, _arrivals(ledger, arrived), str(arrived))
-
-
-def _arrivals(ledger: Ledger, period: Period) -> Ledger:
-    return Ledger.of(
-        **{table: ledger.table(table).where(period.contains(column)) for table, column in ARRIVAL_COLUMNS.items()}
+    files, store = delivered_files(spark, data_dir, ARRIVAL_COLUMNS), output_store(spark, output_dir, "order-balances")
+    with store.transaction() as change:
+        if CONSUMED_FILES not in change:
+            old, new = _split_by_arrival(read_files(files, ARRIVAL_COLUMNS), first_increment)
+            ORDER_BALANCES.restart(change, reconciliation.balance_entries(old))
+            _add_increment(change, new)
+        elif not change.read(CONSUMED_FILES).exceptAll(files).isEmpty():
+            log.warning("files that were already consumed have changed, so the balances are rebuilt")
+            _rebuild_balances(change, read_files(files, ARRIVAL_COLUMNS))
+        elif not (fresh := files.exceptAll(change.read(CONSUMED_FILES))).isEmpty():
+            _add_increment(change, read_files(fresh, ARRIVAL_COLUMNS))
+        change.replace(CONSUMED_FILES, files)
+    return store.read(BALANCE_CHANGES)
+
+
+def _split_by_arrival(ledger: Ledger, day: date) -> tuple[Ledger, Ledger]:
+    """The rows that arrived before a day, and all others."""
+    is_old = {table: Period(end=day).contains(column).eqNullSafe(True) for table, column in ARRIVAL_COLUMNS.items()}
+    return (
+        Ledger.of(**{table: ledger.table(table).where(old) for table, old in is_old.items()}),
+        Ledger.of(**{table: ledger.table(table).where(~old) for table, old in is_old.items()}),
     )
 
 
-def apply_increment(store: Store, new_rows: Ledger, increment_id: str) -> DataFrame:
-    """Add new orders, payments and invoices to the stored balances, once per ``increment_id``.
+def _add_increment(change: Transaction, new_rows: Ledger) -> None:
+    """The old source rows are not read, and the old balances are not rewritten."""
+    increment = materialize(reconciliation.combine_balances(reconciliation.balance_entries(new_rows)))
+    before = ORDER_BALANCES.read(change, only=increment.select("order_id"))
+    change.replace(BALANCE_CHANGES, reconciliation.balance_changes(before, increment))
+    ORDER_BALANCES.add(change, increment)
 
-    The old source rows are not read, and the old balances are not rewritten.
-    """
-    applied = store.note(ORDER_BALANCES.name, [])
-    if increment_id not in applied:
-        increment = materialize(reconciliation.combine_balances(reconciliation.balance_entries(new_rows)))
-        with store.transaction() as change:
-            if ORDER_BALANCES.name in change:
-                before = ORDER_BALANCES.read(change, only=increment.select("order_id"))
-            else:
-                before = no_rows(store.spark, increment.schema)
-            changes = reconciliation.balance_changes(before, increment)
-            change.append(BALANCE_CHANGES, changes.withColumn("increment_id", F.lit(increment_id)))
-            ORDER_BALANCES.add(change, increment)
-            change.set_note(ORDER_BALANCES.name, [*applied, increment_id])
-    return store.read(BALANCE_CHANGES).where(F.col("increment_id") == increment_id).drop("increment_id")
+
+def _rebuild_balances(change: Transaction, all_rows: Ledger) -> None:
+    before = ORDER_BALANCES.read(change)
+    ORDER_BALANCES.restart(change, reconciliation.balance_entries(all_rows))
+    undone = before.withColumns({name: -F.col(name) for name in ("total_paid", "total_invoiced")})
+    difference = reconciliation.combine_balances(ORDER_BALANCES.read(change).unionByName(undone))
+    change.replace(BALANCE_CHANGES, reconciliation.balance_changes(before, difference))
 
 
 def nightly_compliance_run(

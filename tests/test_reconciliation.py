@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyward import Ledger, Period, Store, open_ledger
+from tallyward import Ledger, Store, open_ledger
 from tallyward.operators import reconciliation as operators
 from tallyward.operators.quality import QualityError
 from tallyward.plans import payments, reconciliation, reconciliation_sql, sellers
-from tests.builders import values
+from tests.builders import arrow_table, deliver, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at_commit
 
@@ -100,18 +101,39 @@ def test_a_stray_gets_the_nearest_invoice_within_the_bounds(spark, extracts):
     assert matches == [("Y1", 2, "V1"), ("Y2", 0, None)]
 
 
-def test_increments_add_up_to_a_full_rebuild_and_count_once(spark, messy_dir, out):
-    october, later = Period.parse("2025-10-01..2025-11-01"), Period.parse("2025-11-01..")
-    first = reconciliation.order_recon_incremental(spark, messy_dir, out, arrived=october).collect()
-    with pytest.raises(ValueError, match="does not follow on"):
-        reconciliation.order_recon_incremental(spark, messy_dir, out, arrived=Period.parse("2025-10-15.."))
-    changes = reconciliation.order_recon_incremental(spark, messy_dir, out, arrived=later)
-    assert_matches_sql(changes, messy_dir, reconciliation_sql.ORDER_RECON_INCREMENTAL)
-    assert_same_rows(reconciliation.order_recon_incremental(spark, messy_dir, out, arrived=october).collect(), first)
-    rebuilt = operators.combine_balances(operators.balance_entries(open_ledger(spark, messy_dir)))
+def assert_balances_equal_a_rebuild(spark, data: str, out: str) -> None:
+    rebuilt = operators.combine_balances(operators.balance_entries(open_ledger(spark, data)))
     assert_same_rows(reconciliation.ORDER_BALANCES.read(Store(spark, out)).collect(), rebuilt.collect())
 
 
+def test_a_stopped_or_repeated_increment_counts_once(spark, messy_dir, out):
+    with stopped_at_commit(1):
+        reconciliation.order_recon_incremental(spark, messy_dir, out)
+    for _ in range(2):
+        changes = reconciliation.order_recon_incremental(spark, messy_dir, out)
+        assert_matches_sql(changes, messy_dir, reconciliation_sql.ORDER_RECON_INCREMENTAL)
+    assert_balances_equal_a_rebuild(spark, messy_dir, out)
+
+
+def test_new_late_repeated_and_withdrawn_files_all_reach_the_balances(spark, tmp_path, out):
+    inbox = tmp_path / "in box"
+
+    def run(*payments: dict) -> list[tuple]:
+        deliver(inbox, "payment", arrow_table("payment", payments))
+        changes = reconciliation.order_recon_incremental(spark, str(inbox), out)
+        assert_balances_equal_a_rebuild(spark, str(inbox), out)
+        return values(changes, "old_diff", "new_diff", "change_type")
+
+    for table in ("order_header", "invoice"):
+        deliver(inbox, table, arrow_table(table, [{}]))
+    late = {"payment_id": "Y2", "paid_amount": 60, "paid_at": "2025-01-01"}
+    assert run({"paid_amount": 40, "paid_at": "2025-11-02"}) == [(-100, -60, "CHANGED")]
+    assert run(late) == [(-60, 0, "CLEARED")]
+    assert run(late) == [(0, 60, "OPENED")]
+    pq.write_table(arrow_table("payment", []), inbox / "payment.parquet" / "2.parquet")
+    assert run() == [(60, 0, "CLEARED")]
+
+
 def test_a_restarted_nightly_run_skips_its_finished_stages(spark, messy_dir, empty_dir, out):
     with stopped_at_commit(2):
         reconciliation.nightly_compliance_run(spark, messy_dir, out, run_id="monday")
