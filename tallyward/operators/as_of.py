@@ -12,12 +12,12 @@ few are resolved among themselves and laid on the time line as the fallback.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.relational import lookup, union_all
+from tallyward.operators.relational import having, lookup, union_all
 from tallyward.operators.running import hot_groups, max_before, min_after, with_running
 from tallyward.scratch import materialize
 
@@ -57,10 +57,26 @@ class TimeLine:
             winners.select(key, "_time", F.struct("_time", "version").alias("_fallback")),
         )
 
-    def narrowed_to(self, events: DataFrame) -> TimeLine:
-        """Only the keys of ``events``, so that a small batch does not shuffle the whole history."""
-        keys = materialize(events.select(self.key).distinct())
-        return TimeLine(self.key, *(marks.join(keys, self.key, "left_semi") for marks in (self.starts, self.fallbacks)))
+    def indexed(self) -> TimeLine:
+        """The same time line, stored in the order that lets ``narrowed_to`` skip most of it."""
+        order = ["_started.end", self.key]
+        return replace(self, starts=materialize(self.starts.repartitionByRange(*order).sortWithinPartitions(*order)))
+
+    def narrowed_to(self, events: DataFrame, at: str) -> TimeLine:
+        """Only the marks that can matter to a batch of ``events``, picked in a single scan.
+
+        Versions that ended before the batch's first instant, or start after its last, are in force for none of
+        them. Those bounds and the range of the keys reach the files, so the past is not read again and again.
+        """
+        key = self.key
+        first, last, least, greatest = events.agg(
+            F.min(F.unix_micros(at)), F.max(F.unix_micros(at)), F.min(key), F.max(key)
+        ).first()
+        marks = union_all([self.starts.where(F.col("_started.end") > first), self.fallbacks])
+        marks = marks.where((F.col("_time") <= last) & F.col(key).between(least, greatest))
+        marks = materialize(having(marks, events, key))
+        kinds = (marks.select(key, "_time", mark).dropna(subset=mark) for mark in ("_started", "_fallback"))
+        return TimeLine(key, *kinds)
 
     def with_version(self, events: DataFrame, at: str) -> DataFrame:
         """Add the struct ``version`` (valid_from and the attributes) to each event; null if none is in force.

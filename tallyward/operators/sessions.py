@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import MICROS_PER_SECOND, micros_between
-from tallyward.operators.relational import union_all
+from tallyward.operators.relational import having, union_all
 from tallyward.scratch import materialize
 
 ORDER_EVENT = ("customer_id", "created_at", "order_id", "seller_id")
+BURST_SCHEMA = "customer_id string, first_at timestamp, last_at timestamp, orders bigint, sellers bigint"
 
 _PLACE = ["customer_id", "slot"]
 
@@ -32,25 +33,13 @@ class BurstRule:
         return F.floor(F.unix_seconds(instant) / (self.gap_minutes * 60))
 
 
-def order_bursts(orders: DataFrame, rule: BurstRule) -> DataFrame:
-    """Every burst, with its first and last order time and its numbers of orders and sellers."""
-    return _bursts(orders, _sessions_to_check(orders.withColumn("is_new", F.lit(True)), rule), rule)
+def with_earlier_orders(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``new`` orders, marked ``is_new``, and the ``earlier`` ones of the same customers."""
+    return union_all([having(earlier, new, "customer_id"), new.withColumn("is_new", F.lit(True))])
 
 
-def revised_bursts(known: DataFrame, earlier: DataFrame, new: DataFrame, rule: BurstRule) -> DataFrame:
-    """The bursts once ``new`` orders have joined the ``earlier`` ones, whose bursts are ``known``.
-
-    Only the sessions that a new order falls in are counted again. They replace the known bursts inside them.
-    """
-    earlier = earlier.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-    orders = union_all([earlier, new.withColumn("is_new", F.lit(True))])
-    changed = _sessions_to_check(orders, rule)
-    unchanged = known.withColumn("slot", rule.slot_of("first_at")).join(changed, _PLACE, "left_anti")
-    return unchanged.drop("slot").unionByName(_bursts(orders, changed, rule))
-
-
-def _sessions_to_check(orders: DataFrame, rule: BurstRule) -> DataFrame:
-    """The slots, with their ``session``, of the few sessions that have a new order and enough rows."""
+def changed_sessions(orders: DataFrame, rule: BurstRule) -> DataFrame:
+    """The slots of the sessions with a new order: ``first`` and ``last`` time, ``session``, and its ``rows``."""
     in_sequence = Window.partitionBy("customer_id").orderBy("slot")
     of_session = Window.partitionBy("customer_id", "session")
     pause = micros_between(F.lag("last").over(in_sequence), "first")
@@ -65,11 +54,25 @@ def _sessions_to_check(orders: DataFrame, rule: BurstRule) -> DataFrame:
         .withColumn("opens_session", pause > rule.gap_minutes * 60 * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("opens_session").over(in_sequence))
         .withColumns({name: F.sum(name).over(of_session) for name in ("rows", "new_rows")})
-        .where((F.col("rows") >= rule.min_orders) & (F.col("new_rows") > 0))
-        .select(*_PLACE, "session")
+        .where(F.col("new_rows") > 0)
+        .select(*_PLACE, "first", "last", "session", "rows")
     )
 
 
+def dates_within_reach(rule: BurstRule) -> Column:
+    """For a slot of ``changed_sessions``, the dates on which an order could belong to the same session."""
+    gap = F.lit(rule.gap_minutes)
+    earliest, latest = F.timestamp_add("MINUTE", -gap, "first"), F.timestamp_add("MINUTE", gap, "last")
+    return F.sequence(F.to_date(earliest), F.to_date(latest))
+
+
+def revised_bursts(known: DataFrame, orders: DataFrame, changed: DataFrame, rule: BurstRule) -> DataFrame:
+    """The ``known`` bursts, with those inside the ``changed`` sessions replaced by a new count of their ``orders``."""
+    changed = changed.where(F.col("rows") >= rule.min_orders).select(*_PLACE, "session")
+    unchanged = known.withColumn("slot", rule.slot_of("first_at")).join(changed, _PLACE, "left_anti")
+    return unchanged.drop("slot").unionByName(_bursts(orders, changed, rule))
+
+
 def _bursts(orders: DataFrame, sessions: DataFrame, rule: BurstRule) -> DataFrame:
     return (
         orders.withColumn("slot", rule.slot_of("created_at"))

@@ -3,6 +3,9 @@
 Compliance cannot drop a row for being late, so there are no watermarks: whatever the order of arrival, the
 borders between batches and the restarts, a stream ends in the same tables as a batch run over all rows.
 
+A micro-batch costs what it brings. Spark's state store remembers under which dates each key is stored, so a batch
+appends its new keys and reads or rewrites only the dates that hold the keys it changes.
+
 Each job works through the files that have arrived, stops, and returns its stored result; running it again
 with the same ``output_dir`` continues with the new files. With ``poll_seconds`` it keeps running instead.
 """

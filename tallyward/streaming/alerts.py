@@ -12,13 +12,13 @@ from tallyward.operators.relational import union_all
 from tallyward.scratch import materialize, new_shared_folder
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.folders import Folder
-from tallyward.sources.merges import RunningTable
-from tallyward.sources.store import Transaction, output_store
-from tallyward.streaming.runner import FILES_PER_BATCH, run_into_store, run_streams
+from tallyward.sources.merges import DatedTable, dates_in
+from tallyward.sources.store import Layout, Transaction, output_store
+from tallyward.streaming.runner import FILES_PER_BATCH, revisions, run_into_store, run_streams
 
 ACCEPTED = "accepted_alerts"
 SET_ASIDE = "unusable_responses"
-ALERT_STATES = RunningTable("alert_states", alert_documents.newest_sightings)
+ALERT_STATES = DatedTable("alert_states", Layout("fetch_date", ("alert_id",)))
 QUEUE = "alert_queue"
 
 
@@ -65,21 +65,23 @@ def stream_alert_queue(
 ) -> DataFrame:
     """Keep the number of alerts per status and impact current while alerts change state.
 
-    A batch moves only its own alerts from their former group to their new one.
+    A batch moves only its own alerts from their former group to their new one. Each state is logged under the
+    date of its response, and a former state is looked up only under the dates on which that alert was seen.
     """
-    responses = stream_extract(spark, data_dir, RESPONSE_LOG.name, files_per_batch)
-    states = alert_documents.sightings(responses).select("alert_id", "response_id", *QUEUE_COLUMNS)
+    seen = alert_documents.sightings(stream_extract(spark, data_dir, RESPONSE_LOG.name, files_per_batch))
+    seen = seen.withColumn("fetch_date", F.to_date("fetched_at"))
+    states = revisions(seen, ["alert_id"], ["response_id", *QUEUE_COLUMNS, "fetch_date"], F.col("fetch_date"))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        arrived = materialize(alert_documents.newest_sightings(batch))
+        batch = materialize(batch)
+        after = batch.drop("former_dates")
+        logged = ALERT_STATES.read(change, dates_in(batch, F.explode("former_dates")), like=after)
+        before = alert_documents.newest_sightings(logged.join(after.select("alert_id"), "alert_id", "left_semi"))
+        entries = [queue_entries(before, -1), queue_entries(after, 1)]
         if QUEUE in change:
-            before = materialize(ALERT_STATES.read(change, only=arrived.select("alert_id")))
-            after = alert_documents.newest_sightings(before.unionByName(arrived))
-            entries = union_all([change.read(QUEUE), queue_entries(before, -1), queue_entries(after, 1)])
-        else:
-            entries = queue_entries(arrived, 1)
-        change.replace(QUEUE, queue_counts(entries, "magnitude"))
-        ALERT_STATES.add(change, arrived)
+            entries.append(change.read(QUEUE))
+        change.replace(QUEUE, queue_counts(union_all(entries), "magnitude"))
+        ALERT_STATES.add(change, after, alert_documents.newest_sightings)
 
     store = output_store(spark, output_dir, "alert-queue")
     run_into_store(states, store, QUEUE, apply, poll_seconds)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +11,23 @@ from pyspark.sql import functions as F
 from tallyward.defaults import REPORT_DATE
 from tallyward.functions.dates import midnight_after
 from tallyward.functions.money import ratio, total
-from tallyward.model import TABLES
+from tallyward.model import BUSINESS_DATE, TABLES
 from tallyward.operators.reconciliation import with_gap
-from tallyward.operators.relational import lookup, union_all
+from tallyward.operators.relational import latest, union_all
 from tallyward.operators.tax_rates import known
 from tallyward.scratch import materialize
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import Ledger
-from tallyward.sources.merges import RunningTable
-from tallyward.sources.store import Transaction, output_store
-from tallyward.sources.warehouse import merge_into_table
-from tallyward.streaming.runner import FILES_PER_BATCH, first_deliveries, run_into_store
+from tallyward.sources.merges import DatedTable, RunningTable, dates_in
+from tallyward.sources.store import Layout, Snapshot, Transaction, output_store
+from tallyward.sources.warehouse import layout_of, merge_into_table, with_business_date
+from tallyward.streaming.runner import FILES_PER_BATCH, first_deliveries, revisions, run_into_store
 
-UNINVOICED = "uninvoiced_payments"
+PAYMENTS = DatedTable("payment", layout_of(TABLES["payment"]))
+UNINVOICED = DatedTable("uninvoiced_payments", Layout("paid_date"))
 TAX_WINDOW_DAYS = 7
 
+_STREAMED_FOLDERS = "streamed_payment_folders"
 _CHARGE = ("payment_id", "order_id", "paid_amount", "paid_at")
 
 
@@ -32,10 +35,6 @@ def _balance_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(*(total(name).alias(name) for name in ("total_paid", "total_invoiced")))
 
 
-def _first_invoices(invoices: DataFrame) -> DataFrame:
-    return invoices.groupBy("order_id").agg(F.min("invoiced_at").alias("invoiced_at"))
-
-
 def _tax_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("first_day", "jurisdiction", "tax_type").agg(
         F.sum("tax_rows").alias("tax_rows"),
@@ -45,7 +44,6 @@ def _tax_sums(rows: DataFrame) -> DataFrame:
 
 
 LIVE_BALANCES = RunningTable("live_order_balances", _balance_sums)
-FIRST_INVOICES = RunningTable("first_invoices", _first_invoices)
 TAX_WINDOWS = RunningTable("tax_rate_windows", _tax_sums)
 
 
@@ -61,15 +59,36 @@ def stream_payment_upsert(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Merge arriving payments into the warehouse's payment table, which holds one row per payment."""
-    payments = stream_extract(spark, data_dir, "payment", files_per_batch)
+    """Merge arriving payments into the warehouse's payment table, which holds one row per payment.
+
+    New payments are appended, and a correction rewrites only the dates of its own payment. That rests on the
+    stream having seen every stored row. Once another job has written the table, batches search all of its keys.
+    """
+    spec = TABLES[PAYMENTS.name]
+    payments = stream_extract(spark, data_dir, spec.name, files_per_batch)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        merge_into_table(change, "payment", batch)
+        batch = materialize(with_business_date(batch, spec))
+        if change.note(_STREAMED_FOLDERS) != _folder_digest(change, spec.name):
+            merge_into_table(change, spec.name, batch)
+            return
+        rows, is_new = batch.select(*spec.columns, BUSINESS_DATE), F.size("former_dates") == 0
+        if dates := dates_in(batch, F.explode("former_dates")):
+            versions = change.read(spec.name, dates).unionByName(rows.where(~is_new))
+            PAYMENTS.rewrite(change, dates, latest(versions, spec.key, spec.precedence))
+        PAYMENTS.add(change, rows.where(is_new))
+        change.set_note(_STREAMED_FOLDERS, _folder_digest(change, spec.name))
 
     store = output_store(spark, output_dir, "payments")
-    run_into_store(payments, store, "payment", apply, poll_seconds)
-    return store.read("payment").select(*TABLES["payment"].columns)
+    changes = revisions(payments, spec.key, spec.precedence, F.to_date(spec.dated_by))
+    run_into_store(changes, store, spec.name, apply, poll_seconds)
+    return store.read(spec.name).select(*spec.columns)
+
+
+def _folder_digest(store: Snapshot, table: str) -> str | None:
+    """Changes with every write to the table. None while it has no rows."""
+    paths = [path.removeprefix(store.folder.location) for path in store.paths(table)] if table in store else []
+    return hashlib.sha256(" ".join(paths).encode()).hexdigest() if paths else None
 
 
 def stream_order_recon(
@@ -105,28 +124,34 @@ def stream_uninvoiced_payments(
 ) -> DataFrame:
     """Keep the approved payments that no issued invoice covers in time, and list those past their deadline.
 
-    A covered payment can never become uncovered. So only the uncovered ones are kept, with each order's
-    first invoice, and an invoice that arrives late but was created in time withdraws the flag.
+    A covered payment can never become uncovered, so only the uncovered ones are stored, by date. The state store
+    keeps each order's first invoice and the dates of its payments. An invoice that arrives late but was created in
+    time withdraws the flags under those dates.
     """
     ledger = _streamed_ledger(spark, data_dir, files_per_batch)
-    deadline = F.timestamp_add("HOUR", F.lit(within_hours), "paid_at")
-    charges = ledger.approved_payments(*_CHARGE).withColumn("deadline", deadline)
+    charges = ledger.approved_payments(*_CHARGE).withColumns(
+        {"deadline": F.timestamp_add("HOUR", F.lit(within_hours), "paid_at"), "paid_date": F.to_date("paid_at")}
+    )
     invoices = ledger.issued_invoices("order_id", "created_at").toDF("order_id", "invoiced_at")
+    order_states = (
+        union_all([charges, invoices])
+        .groupBy("order_id")
+        .agg(F.min("invoiced_at").alias("invoiced_at"), F.collect_set("paid_date").alias("paid_dates"))
+    )
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
-        FIRST_INVOICES.add(change, batch.where(F.col("invoiced_at").isNotNull()).select(*invoices.columns))
-        waiting = batch.where(F.col("deadline").isNotNull()).select(*charges.columns)
-        if UNINVOICED in change:
-            waiting = waiting.unionByName(change.read(UNINVOICED))
-        first_invoices = FIRST_INVOICES.read(change, only=waiting.select("order_id"))
+        orders = batch.where(F.col("paid_dates").isNotNull()).select("order_id", "invoiced_at")
+        arrived = batch.where(F.col("deadline").isNotNull()).select(*charges.columns)
+        dates = dates_in(batch, F.explode("paid_dates"))
+        waiting = UNINVOICED.read(change, dates, like=arrived).unionByName(arrived)
         is_uncovered = F.col("invoiced_at").isNull() | (F.col("invoiced_at") > F.col("deadline"))
-        uncovered = lookup(waiting, first_invoices, "order_id", "left").where(is_uncovered)
-        change.replace(UNINVOICED, uncovered.select(*charges.columns).distinct())
+        uncovered = waiting.join(orders, "order_id", "left").where(is_uncovered)
+        UNINVOICED.rewrite(change, dates, uncovered.select(*charges.columns).distinct())
 
     store = output_store(spark, output_dir, "uninvoiced-payments")
-    run_into_store(union_all([charges, invoices]), store, UNINVOICED, apply, poll_seconds)
-    return store.read(UNINVOICED).where(F.col("deadline") < midnight_after(as_of))
+    run_into_store(union_all([charges, order_states]), store, UNINVOICED.name, apply, poll_seconds)
+    return store.read(UNINVOICED.name).where(F.col("deadline") < midnight_after(as_of)).drop("paid_date")
 
 
 def stream_tax_rate_windows(

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyward.operators import sessions
 from tallyward.operators.item_history import SALE_COLUMNS, inactive_sales, status_time_line
-from tallyward.operators.sessions import ORDER_EVENT, BurstRule, order_bursts, revised_bursts
+from tallyward.operators.sessions import BURST_SCHEMA, ORDER_EVENT, BurstRule
 from tallyward.scratch import materialize
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import open_ledger
-from tallyward.sources.merges import RunningTable
-from tallyward.sources.store import Transaction, output_store
+from tallyward.sources.merges import DatedTable, RunningTable, dates_in
+from tallyward.sources.store import Layout, Snapshot, Transaction, no_rows, output_store
 from tallyward.streaming.runner import FILES_PER_BATCH, run_into_store
 
-INACTIVE_SALES = "inactive_item_sales"
-BURSTS = "order_bursts"
-ORDER_EVENTS = RunningTable("order_events", lambda events: events.distinct())
+INACTIVE_SALES = RunningTable("inactive_item_sales")
+BURSTS = DatedTable("order_bursts", Layout("first_date"))
+ORDER_EVENTS = DatedTable("order_events", Layout("order_date", ("customer_id",)))
 
 
 def stream_inactive_item_sales(
@@ -28,17 +32,19 @@ def stream_inactive_item_sales(
 ) -> DataFrame:
     """Record the arriving order lines whose item was not active when it was sold.
 
-    The item history is read once, when the stream starts.
+    The item history is read and indexed once, when the stream starts. A batch reads only the versions that
+    were in force during its own time span.
     """
     lines = stream_extract(spark, data_dir, "order_item", files_per_batch).select(*SALE_COLUMNS)
-    statuses = status_time_line(open_ledger(spark, data_dir).table("item_scd"))
+    statuses = status_time_line(open_ledger(spark, data_dir).table("item_scd")).indexed()
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(INACTIVE_SALES, inactive_sales(batch, statuses.narrowed_to(batch)))
+        batch = materialize(batch)
+        INACTIVE_SALES.add(change, inactive_sales(batch, statuses.narrowed_to(batch, "created_at")))
 
     store = output_store(spark, output_dir, "inactive-sales")
-    run_into_store(lines, store, INACTIVE_SALES, apply, poll_seconds)
-    return store.read(INACTIVE_SALES)
+    run_into_store(lines, store, INACTIVE_SALES.name, apply, poll_seconds)
+    return INACTIVE_SALES.read(store)
 
 
 def stream_order_bursts(
@@ -54,19 +60,39 @@ def stream_order_bursts(
     """Keep the list of customers' order bursts current.
 
     An order of any lateness may join two sessions, and session windows would have dropped their state by
-    then. So the orders are kept, and each batch redoes the sessions that it touches.
+    then. So the orders are kept by date, and each batch redoes the sessions that it touches from those
+    sessions' dates alone.
     """
     orders = stream_extract(spark, data_dir, "order_header", files_per_batch).select(*ORDER_EVENT)
     rule = BurstRule(gap_minutes, min_orders)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        if BURSTS in change:
-            bursts = revised_bursts(change.read(BURSTS), change.read(ORDER_EVENTS.name), materialize(batch), rule)
-        else:
-            bursts = order_bursts(batch, rule)
-        change.replace(BURSTS, bursts)
-        ORDER_EVENTS.add(change, batch)
+        new = materialize(batch.withColumn("order_date", F.to_date("created_at")))
+        nearby, changed = _sessions_around(new, change, rule)
+        spanned = F.explode(F.sequence(F.to_date("first"), F.to_date("last")))
+        dates = dates_in(changed.where(F.col("rows") >= min_orders), spanned)
+        known = BURSTS.read(change, dates, like=no_rows(spark, BURST_SCHEMA)).drop("first_date")
+        bursts = sessions.revised_bursts(known, nearby, changed, rule)
+        BURSTS.rewrite(change, dates, bursts.withColumn("first_date", F.to_date("first_at")))
+        ORDER_EVENTS.add(change, new)
 
     store = output_store(spark, output_dir, "order-bursts")
-    run_into_store(orders, store, BURSTS, apply, poll_seconds)
-    return store.read(BURSTS)
+    run_into_store(orders, store, BURSTS.name, apply, poll_seconds)
+    return store.read(BURSTS.name).drop("first_date")
+
+
+def _sessions_around(new: DataFrame, store: Snapshot, rule: BurstRule) -> tuple[DataFrame, DataFrame]:
+    """The orders around the ``new`` ones, and the sessions that those fall in.
+
+    The new orders' own dates are read first. While a session comes close to a stored date that was not read, more
+    are added, twice as many each time, so even one that lasts for months is soon found whole.
+    """
+    stored, dates, margin = set(store.dates(ORDER_EVENTS.name)), set(dates_in(new, "order_date")), 0
+    while True:
+        orders = sessions.with_earlier_orders(new, ORDER_EVENTS.read(store, dates, like=new))
+        changed = sessions.changed_sessions(orders, rule)
+        unread = stored.intersection(dates_in(changed, F.explode(sessions.dates_within_reach(rule)))) - dates
+        if not unread:
+            return orders, changed
+        dates.update(day + timedelta(days=shift) for day in unread for shift in range(-margin, margin + 1))
+        margin = 2 * margin + 1

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,6 +31,24 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return batches.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
+def revisions(stream: DataFrame, key: Sequence[str], precedence: Sequence[str], day: Column) -> DataFrame:
+    """The greatest row of each key by ``precedence``, in the batches that change it. Needs the update output mode.
+
+    ``former_dates`` holds the ``day`` of every row that the key has had, and is empty for a key that is new. That
+    is all the state: one row per key, and dates, which the calendar bounds.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    # Of equal rows the one from the earliest batch wins, so a redelivery changes nothing.
+    states = stream.withColumn("batch", now).groupBy(*key).agg(
+        F.max(F.struct(*precedence, (-F.col("batch")).alias("earliness"))).alias("winner"),
+        (F.min("batch") == F.max("batch")).alias("is_new"),
+        F.collect_set(F.struct(day.alias("day"))).alias("days"),
+    )
+    former_dates = F.when(F.col("is_new"), F.array()).otherwise(F.col("days.day"))
+    changed = states.where(F.col("winner.earliness") == -now)
+    return changed.select(*key, *(f"winner.{name}" for name in precedence), former_dates.alias("former_dates"))
+
+
 def run_streams(folder: Folder, writers: dict[str, DataStreamWriter], poll_seconds: int | None) -> None:
     """Run named streams side by side, with their checkpoints in ``folder``, until all end or one fails."""
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyward import Store
+from tallyward.operators.item_history import status_time_line
+from tallyward.plans import warehouse
 from tallyward.streaming import alerts, billing, orders, results_sql
-from tests.builders import arrow_table, deliver, detail, values
+from tests.builders import arrow_table, deliver, detail, instant, values
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped_at_commit
 
@@ -102,6 +106,76 @@ def test_an_alert_leaves_its_former_group_without_a_trace(spark, inbox, out):
     assert arrive((4, "B", "in_progress", 9)) == after_change
 
 
+LONG_AGO = "2025-01-10"
+OLD_PAYMENT = {"payment_id": "old", "order_id": "old", "paid_at": LONG_AGO}
+
+# Per stream: its table, a first batch with rows of long ago, and one further row that has nothing to do with those.
+UNRELATED_ARRIVALS = {
+    billing.stream_payment_upsert: ("payment", [OLD_PAYMENT, {}], {"paid_at": "2025-10-16"}),
+    billing.stream_uninvoiced_payments: ("payment", [OLD_PAYMENT, {}], {"payment_id": "Y2"}),
+    alerts.stream_alert_queue: (
+        "alert_response",
+        [{**detail("old", status="open"), "fetched_at": LONG_AGO}, detail("A", status="open")],
+        {**detail("A", status="closed"), "response_id": 9},
+    ),
+    orders.stream_order_bursts: (
+        "order_header",
+        [*({"order_id": name, "created_at": LONG_AGO} for name in "abc"), {}, {"order_id": "O2"}],
+        {"order_id": "O3"},
+    ),
+}
+
+
+@pytest.mark.parametrize("job", UNRELATED_ARRIVALS)
+def test_a_one_row_batch_neither_reads_nor_rewrites_unrelated_dates(spark, inbox, out, job):
+    def old_files() -> dict[Path, bytes]:
+        store = Store(spark, out)
+        folders = [Path(path) for name in store.tables for path in store.paths(name, [date.fromisoformat(LONG_AGO)])]
+        return {file: file.read_bytes() for folder in folders for file in folder.glob("*.parquet")}
+
+    table, first_batch, row = UNRELATED_ARRIVALS[job]
+    deliver(inbox, "invoice", arrow_table("invoice", []))
+    deliver(inbox, table, arrow_table(table, first_batch))
+    job(spark, str(inbox), out)
+    before = old_files()
+    for file in before:
+        file.write_text("made unreadable by the test")
+    deliver(inbox, table, arrow_table(table, [row]))
+    job(spark, str(inbox), out)
+    assert before and old_files().keys() == before.keys()
+    for file, content in before.items():
+        file.write_bytes(content)
+    assert assert_matches_sql(job(spark, str(inbox), out), inbox, STORED_STREAMS[job]) >= 2
+
+
+def test_a_batch_of_sales_reads_only_the_versions_of_its_own_time(spark):
+    months = [f"2025-{month:02d}-01" for month in range(1, 13)]
+    history = [{"valid_from": start, "valid_to": end} for start, end in zip(months, months[1:])]
+    statuses = status_time_line(spark.createDataFrame(arrow_table("item_scd", [*history, {"item_id": "other"}])))
+    sale = spark.createDataFrame(arrow_table("order_item", [{}]))
+    narrowed = statuses.indexed().narrowed_to(sale, "created_at")
+    assert values(narrowed.starts, "_started.version.valid_from") == [instant("2025-10-01")]
+
+
+def test_payments_merge_into_a_table_that_another_job_loaded(spark, extracts, inbox, out):
+    warehouse.warehouse_load(spark, extracts(payment=[{}, {"payment_id": "Y2"}]), out)
+    deliver(inbox, "payment", arrow_table("payment", [{"paid_at": "2025-10-20", "paid_amount": 1}]))
+    deliver(inbox, "payment", arrow_table("payment", [{"payment_id": "Y2", "paid_at": LONG_AGO, "paid_amount": 2}]))
+    merged = billing.stream_payment_upsert(spark, str(inbox), out, files_per_batch=1)
+    assert values(merged, "payment_id", "paid_amount") == [("Y1", 1), ("Y2", 100)]
+
+
+def test_only_rows_that_are_equal_in_every_column_count_once(spark, extracts):
+    data = extracts(payment=[{}, {}, {"currency": "USD"}], invoice=[{"total_invoiced": "199.98"}] * 2)
+    assert values(billing.stream_order_recon(spark, data), "total_paid", "diff") == [(200, Decimal("0.02"))]
+
+
+def test_a_tax_window_includes_its_start_and_not_its_end(spark, extracts):
+    data = extracts(tax_calculation=[{"created_at": "2025-10-08"}, {"created_at": "2025-10-15", "jurisdiction": "UNK"}])
+    windows = values(billing.stream_tax_rate_windows(spark, data), "window_start", "jurisdiction", "tax_rows")
+    assert windows == [(instant(f"2025-10-{day:02d}"), "UNK", 1) for day in range(2, 16)]
+
+
 @pytest.mark.parametrize("job", [alerts.stream_alert_queue, alerts.stream_alert_ingest])
 def test_a_stream_may_start_before_its_first_file(spark, inbox, out, job):
     (inbox / "alert_response.parquet").mkdir(parents=True)
