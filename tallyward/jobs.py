@@ -25,6 +25,7 @@ JOB_MODULES = (
     "plans.alerts",
     "plans.alert_extraction",
     "plans.dashboard",
+    "plans.catalog",
     "plans.predictions",
     "streaming.alerts",
     "streaming.billing",

@@ -6,7 +6,7 @@ The source systems enforce none of this. It is what the loads declare and the qu
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 TEXT = "string"
 INSTANT = "timestamp"
@@ -228,10 +228,13 @@ ITEM_AUDIT = TableSpec(
     cluster_by=("item_id", "seller_id", "category_id"),
 )
 
+# The audit table as earlier runs left it, which comes as an extract.
+STORED_AUDIT = replace(ITEM_AUDIT, name="audit_item_stored", columns={"item_id": TEXT, **ITEM_AUDIT.columns})
+
 # The stored table of flattened alerts, one row each. Where it exists, reports need not parse the response log.
 ALERTS = "alerts"
 
-TABLES = {spec.name: spec for spec in (*MODEL_TABLES, RESPONSE_LOG, ITEM_AUDIT)}
+TABLES = {spec.name: spec for spec in (*MODEL_TABLES, RESPONSE_LOG, ITEM_AUDIT, STORED_AUDIT)}
 
 # The warehouse keeps party_role as one register per role: (role_type, table, id column).
 REGISTERS = ((CUSTOMER, "customer", "customer_id"), (SELLER, "seller", "seller_id"))

@@ -17,6 +17,7 @@ from tallyward.operators.relational import union_all
 from tallyward.plans.quality import quality_gate
 from tallyward.scratch import materialize
 from tallyward.session import concurrently
+from tallyward.sources.exports import Exports
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import output_store
 from tallyward.sources.warehouse import registers
@@ -29,7 +30,7 @@ def create_report_views(spark: SparkSession, data_dir: str, *, as_of: date = REP
     recon = reconciliation.order_recon(ledger)
     views = {spec.name: ledger.table(spec.name) for spec in MODEL_TABLES}
     views.update(registers(views["party_role"]), alerts=alerts, order_recon=recon)
-    views.update(_datasets(ledger, recon, alerts, as_of))
+    views.update(dashboard_datasets(ledger, recon, alerts, as_of))
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
@@ -45,8 +46,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the eight dashboard datasets in one commit, and return a control total of each.
 
-    Afterwards they can be read by name, from the store or as views of this session. With ``require_clean``,
-    nothing is published unless the input passes the quality gate.
+    Afterwards each is also the plain Parquet folder ``<output_dir>/<name>``, for any reader, and a view of this
+    session. With ``require_clean``, nothing is published unless the input passes the quality gate.
     """
     ledger, store = open_ledger(spark, data_dir), output_store(spark, output_dir, "dashboard")
     if require_clean:
@@ -56,20 +57,22 @@ def dashboard_refresh(
         reconciliation.order_recon(ledger).select("order_date", "seller_id", "abs_diff", "is_discrepant"),
         current_alerts(ledger).select(*alert_queue.SLA_COLUMNS),
     ]
-    datasets = _datasets(ledger, *concurrently(spark, materialize, shared), as_of)
+    datasets = dashboard_datasets(ledger, *concurrently(spark, materialize, shared), as_of)
     with store.transaction() as change:
         concurrently(spark, lambda name: change.replace(name, datasets[name]), datasets)
         change.set_note("dashboard_as_of", str(as_of))
+    exports = Exports(spark, store.folder.location)
+    concurrently(spark, lambda name: exports.write_parquet(name, store.read(name)), datasets)
     store.create_views(*datasets)
     return union_all(
         store.read(name).agg(
             F.lit(name).alias("dataset"), F.count("*").alias("row_count"), or_zero(control).alias("control_total")
         )
-        for name, control in _control_totals().items()
+        for name, control in control_totals().items()
     )
 
 
-def _datasets(ledger: Ledger, recon: DataFrame, alerts: DataFrame, as_of: date) -> dict[str, DataFrame]:
+def dashboard_datasets(ledger: Ledger, recon: DataFrame, alerts: DataFrame, as_of: date) -> dict[str, DataFrame]:
     return {
         "orphan_report": orphans.orphan_report(ledger, Period.months_through(as_of, ORPHAN_MONTHS)),
         "tax_incidents_by_category": tax_rates.tax_incidents(ledger),
@@ -82,7 +85,7 @@ def _datasets(ledger: Ledger, recon: DataFrame, alerts: DataFrame, as_of: date)
     }
 
 
-def _control_totals() -> dict[str, Column]:
+def control_totals() -> dict[str, Column]:
     return {
         "orphan_report": F.count_distinct("order_id"),
         "tax_incidents_by_category": F.sum("incidents"),

@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.defaults import AUDIT_FIRST_DAY, AUDIT_LAST_DAY, AUDIT_TIME_ZONE
+from tallyward.defaults import AUDIT_FIRST_DAY, AUDIT_LAST_DAY, AUDIT_TIME_ZONE, CHECKED_AUDIT_DAYS
 from tallyward.functions.dates import ONE_DAY, Period, closing_instant
-from tallyward.model import BUSINESS_DATE, ITEM_AUDIT
+from tallyward.model import BUSINESS_DATE, ITEM_AUDIT, STORED_AUDIT
 from tallyward.operators import item_history
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import Layout, Store, Transaction, output_store
@@ -82,15 +82,18 @@ def audit_item_check(
     spark: SparkSession,
     data_dir: str,
     *,
-    audit_dir: str,
-    first_day: date = AUDIT_FIRST_DAY,
-    last_day: date = AUDIT_LAST_DAY,
+    audit_dir: str | None = None,
+    first_day: date = CHECKED_AUDIT_DAYS.start,
+    last_day: date = CHECKED_AUDIT_DAYS.last_day,
     time_zone: str = AUDIT_TIME_ZONE,
 ) -> DataFrame:
-    """Check each stored day of the audit table for altered rows, broken keys and the need of a backfill."""
-    audit = Store(spark, audit_dir).read(ITEM_AUDIT.name)
-    period = Period.through(first_day, last_day)
-    return item_history.audit_findings(audit, open_ledger(spark, data_dir), period, time_zone)
+    """Check each stored day of the audit table for altered rows, broken keys and the need of a backfill.
+
+    The table is the extract audit_item_stored, or the one that the audit jobs wrote to ``audit_dir``.
+    """
+    ledger = open_ledger(spark, data_dir)
+    audit = Store(spark, audit_dir).read(ITEM_AUDIT.name) if audit_dir else ledger.table(STORED_AUDIT.name)
+    return item_history.audit_findings(audit, ledger, Period.through(first_day, last_day), time_zone)
 
 
 def _history_through(ledger: Ledger, last_day: date, time_zone: str) -> DataFrame:

@@ -23,6 +23,37 @@ SELECT DATE '2025-10-31' AS snapshot_date, *, 'run-1' AS run_id,
 FROM ({ITEMS_AS_OF})
 """
 
+ROW_HASH = r"""sha256(json_object(
+    'item_id', item_id, 'seller_id', seller_id, 'category_id', category_id,
+    'price', regexp_replace(price::VARCHAR, '\.?0+$', ''), 'status', status, 'snapshot_date', snapshot_date
+)::VARCHAR)"""
+
+AUDIT_ITEM_CHECK = f"""
+WITH days AS (
+    SELECT day::DATE AS snapshot_date, (day + INTERVAL '26:59:59')::TIMESTAMPTZ AS closing
+    FROM generate_series(DATE '2025-11-01', DATE '2025-11-09', INTERVAL 1 DAY) AS series(day)
+), stored AS (
+    SELECT snapshot_date, item_id, row_hash FROM audit_item_stored
+), rebuilt AS (
+    SELECT snapshot_date, item_id, {ROW_HASH}
+    FROM days JOIN item_scd ON valid_from <= closing AND coalesce(valid_to > closing, true)
+), findings AS (
+    SELECT snapshot_date, 'row' AS kind FROM stored
+    UNION ALL SELECT snapshot_date, 'altered' FROM audit_item_stored WHERE row_hash <> {ROW_HASH}
+    UNION ALL SELECT snapshot_date, 'missing' FROM (FROM rebuilt EXCEPT ALL FROM stored)
+    UNION ALL SELECT snapshot_date, 'stale' FROM (FROM stored EXCEPT ALL FROM rebuilt)
+    UNION ALL SELECT snapshot_date, 'dangling' FROM audit_item_stored ANTI JOIN item USING (item_id)
+    UNION ALL SELECT snapshot_date, 'dangling' FROM audit_item_stored ANTI JOIN category USING (category_id)
+    UNION ALL SELECT snapshot_date, 'dangling' FROM audit_item_stored
+              WHERE seller_id NOT IN (SELECT role_id FROM party_role WHERE role_type = 'SELLER')
+    UNION ALL SELECT snapshot_date, 'repeated' FROM stored GROUP BY snapshot_date, item_id HAVING count(*) > 1
+)
+SELECT snapshot_date, count(*) FILTER (kind = 'row') AS row_count, count(*) FILTER (kind = 'altered') AS altered_rows,
+       count(*) FILTER (kind = 'missing') AS missing_rows, count(*) FILTER (kind = 'stale') AS stale_rows,
+       count(*) FILTER (kind = 'dangling') AS dangling_keys, count(*) FILTER (kind = 'repeated') AS repeated_items
+FROM days LEFT JOIN findings USING (snapshot_date) GROUP BY snapshot_date
+"""
+
 AUDIT_ITEM_BACKFILL = f"""
 WITH {_SNAPSHOTS}
 SELECT snapshot_date, count(item_id) AS row_count, count(DISTINCT item_id) AS item_count,

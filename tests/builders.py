@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tallyward.model import INSTANT, MODEL_TABLES, MONEY, RATE, RESPONSE_LOG, TABLES, TEXT
+from tallyward.model import INSTANT, MODEL_TABLES, MONEY, RATE, RESPONSE_LOG, STORED_AUDIT, TABLES, TEXT
 
 NOON = "2025-10-15 12:00"
 
@@ -98,7 +98,7 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def write_extracts(folder: Path, **tables: Iterable[Mapping]) -> str:
-    for spec in (*MODEL_TABLES, RESPONSE_LOG):
+    for spec in (*MODEL_TABLES, RESPONSE_LOG, STORED_AUDIT):
         pq.write_table(arrow_table(spec.name, tables.pop(spec.name, [])), folder / f"{spec.name}.parquet")
     assert not tables, f"no such tables: {list(tables)}"
     return str(folder)

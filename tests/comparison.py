@@ -12,8 +12,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyward.model import TABLES
-
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -21,11 +19,9 @@ def run_sql(data_dir: str | Path, statement: str) -> tuple[list[tuple[str, str]]
     """The columns, with Spark's names for their types, and the rows of a statement over some extracts."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            extract = Path(data_dir, f"{table}.parquet")
-            if extract.exists():
-                files = extract / "*.parquet" if extract.is_dir() else extract
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for extract in Path(data_dir).glob("*.parquet"):
+            files = extract / "*.parquet" if extract.is_dir() else extract
+            database.execute(f"""CREATE VIEW "{extract.stem}" AS SELECT * FROM '{files}'""")
         described = database.sql(f"DESCRIBE {statement}").fetchall()
         columns = [(name, _SPARK_TYPE_NAMES.get(kind, kind.lower())) for name, kind, *_ in described]
         return columns, database.sql(statement).fetchall()

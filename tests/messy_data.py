@@ -7,6 +7,7 @@ and broken documents are invented for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 from datetime import timedelta
@@ -126,7 +127,20 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
                 changed = dice.choice(list(spec.columns))
                 rows += [row, {**row, changed: dice.value(changed, spec.columns[changed])}]
         dice.shuffle(rows)
-    return {**tables, "alert_response": _response_log(dice)}
+    return {**tables, "alert_response": _response_log(dice), "audit_item_stored": _audit_rows(dice, tables["item_scd"])}
+
+
+def _audit_rows(dice: _Dice, history: list[dict]) -> list[dict]:
+    """Versions stored under random days, in force then or not. A fifth of the hashes are spoilt."""
+    rows = []
+    for version in dice.choices(history, k=200):
+        row = {name: version[name] for name in ("item_id", "seller_id", "category_id", "price", "status")}
+        row["snapshot_date"] = f"2025-11-0{dice.randint(1, 8)}"
+        hashed = {**row, "price": row["price"].rstrip("0").rstrip(".")}
+        digest = hashlib.sha256(json.dumps(hashed, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
+        stamps = {"run_id": "earlier", "inserted_at": dice.time()}
+        rows.append({**row, **stamps, "row_hash": digest.upper() if dice.random() < 0.2 else digest})
+    return rows
 
 
 def _response_log(dice: _Dice) -> list[dict]:

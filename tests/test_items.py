@@ -70,7 +70,8 @@ def test_the_check_finds_altered_rows_broken_keys_and_days_to_backfill(spark, ex
 
     history[2]["valid_to"] = "2025-10-31 12:00"
     data = extracts(item_scd=history, **registered)
-    found = items.audit_item_check(spark, data, audit_dir=out, first_day=date(2025, 10, 28))
+    days = {"first_day": date(2025, 10, 28), "last_day": date(2025, 10, 31)}
+    found = items.audit_item_check(spark, data, audit_dir=out, **days)
     tallies = ("row_count", "altered_rows", "missing_rows", "stale_rows", "dangling_keys", "repeated_items")
     assert values(found, "snapshot_date", *tallies) == [
         (date(2025, 10, 28), 0, 0, 2, 0, 0, 0),

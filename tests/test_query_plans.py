@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 import re
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,11 +27,8 @@ def steps(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize("job", REPORTS)
-def test_reports_stay_in_the_jvm_and_join_on_keys_without_forcing_a_broadcast(spark, setting, messy_dir, out, job):
+def test_reports_stay_in_the_jvm_and_join_on_keys_without_forcing_a_broadcast(spark, setting, messy_dir, job):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    if job is items.audit_item_check:
-        items.audit_item_daily(spark, messy_dir, out)
-        job = partial(job, audit_dir=out)
     assert not re.search("Python|Pandas|InArrow|CartesianProduct|Broadcast", plan_of(job(spark, messy_dir)))
 
 
@@ -48,6 +44,12 @@ def test_all_foreign_keys_take_one_scan_per_table_and_one_shuffle(spark, messy_d
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (11, 1)
 
 
+def test_the_kinds_of_orphans_share_their_scans_shuffles_and_joins(spark, setting, messy_dir):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(orphans.orphan_report(spark, messy_dir))
+    assert steps(plan, "Scan") <= 13 and steps(plan, "Exchange") <= 16 and steps(plan, "SortMergeJoin") <= 5
+
+
 def test_a_snapshot_needs_no_shuffle(spark, messy_dir):
     assert steps(plan_of(items.items_as_of(spark, messy_dir)), "Exchange") == 0
 

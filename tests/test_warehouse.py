@@ -14,7 +14,17 @@ from tallyward import Period, Store, open_ledger
 from tallyward.model import MODEL_TABLES, TABLES
 from tallyward.operators import reconciliation
 from tallyward.operators.quality import QualityError
-from tallyward.plans import alerts, alerts_sql, dashboard, items, quality, sellers_sql, warehouse, warehouse_sql
+from tallyward.plans import (
+    alerts,
+    alerts_sql,
+    catalog,
+    dashboard,
+    items,
+    quality,
+    sellers_sql,
+    warehouse,
+    warehouse_sql,
+)
 from tallyward.sources.extracts import conform
 from tests.builders import arrow_table, values
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
@@ -148,10 +158,35 @@ def test_a_stopped_refresh_leaves_the_previous_dashboard(spark, messy_dir, empty
     dashboard.dashboard_refresh(spark, messy_dir, out)
     with stopped_at_commit(1):
         dashboard.dashboard_refresh(spark, empty_dir, out)
-    for published in (spark.table("seller_risk_month"), Store(spark, out).read("seller_risk_month")):
+    name = "seller_risk_month"
+    for published in (spark.table(name), Store(spark, out).read(name), spark.read.parquet(f"{out}/{name}")):
         assert_matches_sql(published, messy_dir, sellers_sql.SELLER_RISK_MONTH)
 
 
+def test_any_reader_finds_only_the_latest_datasets_under_their_names(spark, extracts, out):
+    for orders in (["O1"], ["O2", "O3"]):
+        totals = dashboard.dashboard_refresh(spark, extracts(order_header=[{"order_id": name} for name in orders]), out)
+    counts = dict(values(totals, "dataset", "row_count"))
+    assert counts == {name: len(pq.read_table(f"{out}/{name}")) for name in counts} and len(counts) == 8
+    assert values(spark.newSession().read.parquet(f"{out}/orphan_report"), "order_id") == ["O2", "O3"]
+
+
+def test_a_later_session_gets_live_views_and_the_row_hash_from_the_location_alone(spark, extracts, out):
+    data = extracts(order_header=[{}], payment=[{}, {"paid_at": "2025-11-01"}], item_scd=[{"price": "10.50"}])
+    for _ in range(2):
+        catalog.warehouse_catalog_publish(spark, data, out)
+    assert len(pq.read_table(f"{out}/payment")) == 2 and not Path(out, "order_recon").exists()
+
+    session = spark.newSession()
+    assert len(catalog.attach(session, out)) == 22
+    assert values(session.sql("SELECT * FROM order_recon"), "total_paid") == [200]
+    catalog.add_rows(out, "payment", open_ledger(spark, data).table("payment"))
+    session.sql("REFRESH TABLE payment")
+    assert values(session.sql("SELECT * FROM order_recon"), "total_paid") == [400]
+    hashed = session.sql("SELECT audit_row_hash('I1', 'S1', 'K1', 10.5, 'ACTIVE', DATE '2025-10-31') AS row_hash")
+    assert values(hashed, "row_hash") == values(items.audit_item_daily(spark, data), "row_hash")
+
+
 def test_reports_can_be_queried_as_views(spark, extracts):
     dashboard.create_report_views(spark, extracts(order_header=[{}], payment=[{}]))
     joined = spark.sql("SELECT orphan_type, abs_diff FROM orphan_report JOIN order_recon USING (order_id)")
