@@ -9,8 +9,9 @@
    the others are verified on their sets, and only a spanning forest is returned.
 5. Where a cell took several tiles, the members outside its largest class are compared with all the others.
 
-No link is lost and no group's pairs are ever listed. A group of near copies costs time in proportion to its size,
-times the number of its members that come close to it without joining it. Shingles are compared by 64-bit hashes.
+No link is lost, and finding the classes never lists a group's pairs. A group of near copies costs time in proportion
+to its size, times the number of documents that come close to it without joining it. Shingles are compared by their
+64-bit hashes.
 
 A null text, or one without words, has no shingles and links with nothing. So does a row with a null ``doc_id``,
 whose class is null. Rows with the same id are versions of one document and share its class. Other columns play
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyward.llm.arrays import pieces
 from tallyward.llm.components import components
 from tallyward.llm.frames import candidates, flag_candidates, packed, unpacked, whole_text, without
-from tallyward.llm.parity_sketch import ShingleSets, Similarity, sketch, spanning_links
+from tallyward.llm.parity_sketch import ShingleSets, Similarity, sketch, verified_links
 from tallyward.operators.relational import counted, first_rows, lookup
 from tallyward.scratch import materialize
 
@@ -37,6 +38,7 @@ from tallyward.scratch import materialize
 TILE_SHINGLES = 1 << 20
 _SETS_PER_SIDE = 1024
 
+_LINK = pa.struct([("source", pa.int64()), ("target", pa.int64()), ("jaccard", pa.float64())])
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, band long, is_home boolean, spare long, keys array<long>"
 
 
@@ -64,19 +66,44 @@ def drop_near_duplicates(
     return unpacked(rows.where(~is_suspect).select("row").union(winners.select("row")))
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """The links themselves, each once, as ``source`` below ``target`` with their ``jaccard`` similarity.
+
+    Of equal sets, the least id has all the links and the others are paired with it alone. Near copies do have a link
+    for every two of them, so prefer ``similarity_classes`` where there may be huge groups of those.
+    """
+    texts, _, copies, cells = _candidates(docs, similarity, tile_shingles)
+    tiles = _paired(cells.withColumn("component_id", F.col("doc_id")), _part("parts"), F.col("parts"))
+    equal = copies.select("doc_id", "representative", F.lit(1.0))
+    links = _verified(tiles, texts, similarity, forest_only=False).union(equal).where("source <> target")
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return links.groupBy(*ends).agg(F.max("jaccard").alias("jaccard"))
+
+
 def _join(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
     """The set size of every row, and the class of every document that has a link."""
+    texts, sizes, copies, cells = _candidates(docs, similarity, tile_shingles)
+
+    def forests(tiles: DataFrame) -> DataFrame:
+        return materialize(_verified(tiles, texts, similarity, forest_only=True).drop("jaccard"))
+
+    classes = components(forests(_first_tiles(cells)).union(copies.select("doc_id", "representative")))
+    if not (divided := cells.where(F.col("parts") > 1)).isEmpty():
+        links = forests(_remaining_tiles(divided, classes))
+        classes = classes if links.isEmpty() else components(links.union(classes))
+    return sizes, materialize(classes)
+
+
+def _candidates(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> tuple[DataFrame, ...]:
+    """The texts, their sets' sizes, the equal sets, and the cells in which all other links lie."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketches = materialize(_sketches(texts, similarity).withColumn("entry", F.monotonically_increasing_id()))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = materialize(_copies(linkable))
     cells = _cells(_buckets(without(linkable, F.col("entry"), copies.select("entry"))), tile_shingles)
-    links = materialize(_verified(_first_tiles(cells), texts, similarity))
-    classes = components(links.union(copies.select("doc_id", "representative")))
-    if not (divided := cells.where(F.col("parts") > 1)).isEmpty():
-        links = materialize(_verified(_remaining_tiles(divided, classes), texts, similarity))
-        classes = classes if links.isEmpty() else components(links.union(classes))
-    return sketches.where("is_home").select("doc_id", "n_shingles"), materialize(classes)
+    return texts, sketches.where("is_home").select("doc_id", "n_shingles"), copies, cells
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,26 +179,30 @@ def _remaining_tiles(cells: DataFrame, classes: DataFrame) -> DataFrame:
         F.ceil(F.max("load")).alias("inner_parts"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer_parts"),
     )
-    outer, own, other = F.col("outer_parts"), F.col("own"), F.col("other")
-    is_inside = F.col("component_id") == F.col("largest")
-    tiles = (
-        members.join(materialize(layouts.where(outer > 0)), "cell")
-        .withColumn("own", F.when(is_inside, outer + _part("inner_parts")).otherwise(_part(outer)))
-        .withColumn("last", F.when(is_inside, outer).otherwise(outer + F.col("inner_parts")) - 1)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    outer, is_inside = F.col("outer_parts"), F.col("component_id") == F.col("largest")
+    return _paired(
+        members.join(materialize(layouts.where(outer > 0)), "cell"),
+        own=F.when(is_inside, outer + _part("inner_parts")).otherwise(_part(outer)),
+        partners=F.when(is_inside, outer).otherwise(outer + F.col("inner_parts")),
     )
-    sides = F.least(own, other).alias("left"), F.greatest(own, other).alias("right")
-    return tiles.select("cell", *sides, "doc_id", "component_id", (own <= other).alias("is_left"))
 
 
-def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A spanning forest of the links in each tile. Only the texts of candidates are shuffled."""
+def _paired(members: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Send each member to the tiles that pair its ``own`` part with each of its cell's first ``partners`` parts."""
+    tiles = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    sides = F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")
+    return tiles.select("cell", *sides, "doc_id", "component_id", (F.col("own") <= F.col("other")).alias("is_left"))
+
+
+def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity, *, forest_only: bool) -> DataFrame:
+    """The links in each tile, or a spanning forest of them. Only the texts of candidates are shuffled."""
 
     def link(tile: pa.Table) -> pa.Table:
         sets = ShingleSets.joined([ShingleSets.of(piece, similarity.shingle_words) for piece in pieces(tile["text"])])
-        pairs = spanning_links(sets, tile["component_id"].to_numpy(), tile["is_left"].to_numpy(), similarity)
-        source, target = tile["doc_id"].to_numpy()[np.array(list(pairs), np.int64).reshape(-1, 2).T]
-        return pa.table({"source": source, "target": target})
+        ids, classes, is_left = (tile[name].to_numpy() for name in ("doc_id", "component_id", "is_left"))
+        links = verified_links(sets, classes, is_left, similarity, forest_only=forest_only)
+        return pa.Table.from_struct_array(pa.array([(ids[a], ids[b], share) for a, b, share in links], _LINK))
 
     wanted = candidates(texts, F.col("doc_id"), tiles.select("doc_id")).distinct()
-    return tiles.join(wanted, "doc_id").groupBy("cell", "left", "right").applyInArrow(link, "source long, target long")
+    by_tile = tiles.join(wanted, "doc_id").groupBy("cell", "left", "right")
+    return by_tile.applyInArrow(link, "source long, target long, jaccard double")

@@ -129,13 +129,14 @@ def sketch(texts: Sequence[bytes], similarity: Similarity) -> dict[str, np.ndarr
     }
 
 
-def spanning_links(
-    sets: ShingleSets, classes: np.ndarray, is_left: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """Verified links that connect the sets exactly as all their links would, given the known ``classes``.
-
-    If some sets are not ``is_left``, only pairs across the two sides are tried. Sets that are connected already
-    are never compared, so a group of near copies takes one comparison per member.
+def verified_links(
+    sets: ShingleSets, classes: np.ndarray, is_left: np.ndarray, similarity: Similarity, *, forest_only: bool
+) -> Iterator[tuple[int, int, float]]:
+    """The linked pairs of sets from different ``classes``, with their Jaccard similarity.
+
+    If some sets are not ``is_left``, only pairs across the two sides are tried. With ``forest_only``, each link
+    joins two classes, whose sets are not compared again. The result then connects the sets exactly as all their
+    links would, and a group of near copies takes one comparison per member.
     """
     sizes, classes = sets.sizes, classes.copy()
     sketches = sets.bit_sketches(int(similarity.max_difference(int(sizes.mean()))) + 4)
@@ -146,11 +147,15 @@ def spanning_links(
         allowed = (sizes[others] + sizes[own]) * (100 - similarity.percent) // (100 + similarity.percent)
         distances = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
         for other in others[distances <= allowed]:
-            if classes[other] != classes[own] and _is_link(sets[own], sets[other], similarity.percent):
-                classes[classes == classes[other]] = classes[own]
-                yield own, other
-
-
-def _is_link(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
-    shared = len(np.intersect1d(first, second, assume_unique=True))
-    return shared > 0 and 100 * shared >= percent * (len(first) + len(second) - shared)
+            if classes[other] == classes[own]:
+                continue
+            shared = _overlap(sets[own], sets[other])
+            union = sizes[own] + sizes[other] - shared
+            if shared and 100 * shared >= similarity.percent * union:
+                yield own, other, shared / union
+                if forest_only:
+                    classes[classes == classes[other]] = classes[own]
+
+
+def _overlap(first: np.ndarray, second: np.ndarray) -> int:
+    return len(np.intersect1d(first, second, assume_unique=True))

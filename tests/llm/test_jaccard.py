@@ -54,6 +54,18 @@ def test_classes_equal_those_of_all_pairs(spark, similarity, tile_shingles):
     assert values(found, "doc_id", "n_shingles", "component_id") == brute_force(texts, similarity)
 
 
+def test_pairs_are_all_links_between_distinct_sets_and_one_per_copy(spark):
+    texts, firsts, expected = tangled_corpus(2), {}, []
+    for doc_id, text in enumerate(texts):
+        if (own := frozenset(shingles(text, 5))) and (first := firsts.setdefault(own, doc_id)) != doc_id:
+            expected.append((first, doc_id, 1.0))
+    for one, other in combinations(firsts, 2):
+        if 100 * len(one & other) >= 80 * len(one | other):
+            expected.append((firsts[one], firsts[other], len(one & other) / len(one | other)))
+    found = jaccard.similar_pairs(documents(spark, texts), tile_shingles=2000)
+    assert values(found, "source", "target", "jaccard") == sorted(expected)
+
+
 def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
     texts = [text or "" for text in tangled_corpus(1)[-90:]]
     sets = [shingles(text, 3) for text in texts]
@@ -63,12 +75,12 @@ def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
 
 
 def test_a_group_of_near_copies_takes_one_verification_per_member(monkeypatch):
-    dice, verified, is_link = random.Random(1), [], parity_sketch._is_link
-    monkeypatch.setattr(parity_sketch, "_is_link", lambda *pair: verified.append(pair) or is_link(*pair))
+    dice, verified, overlap = random.Random(1), [], parity_sketch._overlap
+    monkeypatch.setattr(parity_sketch, "_overlap", lambda *pair: verified.append(pair) or overlap(*pair))
     base = invented_words(dice, 300)
     sets = ShingleSets.of([" ".join(edited(dice, base, 1)).encode() for _ in range(500)], 5)
-    links = list(parity_sketch.spanning_links(sets, np.arange(500), np.ones(500, bool), Similarity()))
-    assert len(links) == len(verified) == 499
+    links = parity_sketch.verified_links(sets, np.arange(500), np.ones(500, bool), Similarity(), forest_only=True)
+    assert len(list(links)) == len(verified) == 499
 
 
 def test_one_document_of_each_class_stays_among_odd_rows(spark):
