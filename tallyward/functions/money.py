@@ -37,6 +37,16 @@ def to_cents(value: Column) -> Column:
     return F.round(value, 2).cast(TOTAL)
 
 
+def prorated(value: Column, part: Column, whole: Column) -> Column:
+    """``value * part / whole`` as whole cents, halves going away from zero. Needs ``part >= 0`` and ``whole > 0``.
+
+    It divides whole numbers, because a quotient of wide decimals would be rounded to six places first.
+    """
+    value, part, whole = ((each * 100).cast("decimal(38,0)") for each in (value, part, whole))
+    cents = F.call_function("div", 2 * F.abs(value) * part + whole, 2 * whole)
+    return F.when(value < 0, -cents).otherwise(cents) * F.lit(CENT)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null when the denominator is zero."""
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))

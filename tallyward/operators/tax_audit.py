@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import ALL_TIME, Period, month_number, month_of
-from tallyward.functions.money import CENT, amount, or_zero, to_cents, total
-from tallyward.operators.relational import counted, lookup
+from tallyward.functions.money import CENT, amount, or_zero, prorated, to_cents, total
+from tallyward.functions.text import ascii_upper
+from tallyward.model import REVERSALS, UNKNOWN
+from tallyward.operators.relational import counted, having, lookup
+from tallyward.operators.running import hot_groups, sum_before, with_running
 from tallyward.operators.tax_rates import INVOICE_KEY, LINE_KEY, known
 from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
@@ -134,3 +137,64 @@ def active_buyers(ledger: Ledger, months: int = 12) -> DataFrame:
     return sketches.withColumns(
         {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(trailing)) for name in counted_ids}
     )
+
+
+def reversal_adjustments(ledger: Ledger) -> DataFrame:
+    """The tax that each refund or chargeback takes back, per tax type and jurisdiction, as a negative amount.
+
+    An order gives back the share of its tax that it has given back of its invoiced total. The running amount is
+    rounded, not each step, so the adjustments of a fully reversed order cancel its tax to the cent.
+    """
+    ledger = ledger.current()
+    payments = ledger.table("payment").where(F.col("payment_status").isin(*REVERSALS) & (F.col("paid_amount") > 0))
+    reversals = materialize(payments.select("order_id", "paid_at", "payment_id", "paid_amount"))
+    invoices = ledger.issued_invoices("invoice_id", "order_id", "total_invoiced")
+    invoices = materialize(having(invoices, reversals, "order_id"))
+    totals = invoices.groupBy("order_id").agg(F.sum("total_invoiced").alias("total")).where(F.col("total") > 0)
+    taxes = (
+        ledger.table("tax_calculation", "invoice_id", "tax_type", "jurisdiction", "tax_amount")
+        .join(invoices, "invoice_id")
+        .groupBy("order_id", "tax_type", known("jurisdiction"))
+        .agg(F.sum("tax_amount").alias("tax"))
+    )
+    hot = hot_groups(reversals, "order_id")
+    running = with_running(reversals, ["order_id"], ["paid_at", "payment_id"], hot=hot, sum=sum_before("paid_amount"))
+
+    def tax_on(reversed_amount: Column) -> Column:
+        return prorated(F.col("tax"), F.least(reversed_amount, F.col("total")), F.col("total"))
+
+    adjustment = tax_on(or_zero("sum")) - tax_on(or_zero("sum") + F.col("paid_amount"))
+    return lookup(lookup(running, totals, "order_id"), taxes, "order_id").select(
+        "payment_id",
+        "tax_type",
+        "jurisdiction",
+        "order_id",
+        F.to_date("paid_at").alias("reversal_date"),
+        amount(adjustment).alias("tax_adjustment"),
+    )
+
+
+def jurisdiction_conflicts(ledger: Ledger) -> DataFrame:
+    """The tax rows of issued invoices that name no state, or not the one that most of their invoice's rows name."""
+    ledger, state = ledger.current(), F.col("state")
+    code = F.substring_index(ascii_upper(F.trim("jurisdiction")), "-", 2)
+    taxes = ledger.table("tax_calculation", *LINE_KEY, "tax_type", "jurisdiction", "tax_amount")
+    taxes = taxes.withColumn("state", F.when(~code.isin("", UNKNOWN), code))
+    votes = F.when(state.isNotNull(), F.col("copies"))
+    disputed = (
+        counted(taxes.select("invoice_id", "state"))
+        .groupBy("invoice_id")
+        .agg(
+            F.when(2 * F.max(votes) > F.sum(votes), F.max_by(state, votes)).alias("invoice_state"),
+            ((F.count("*") > 1) | (F.count(state) == 0)).alias("is_disputed"),
+        )
+        .where("is_disputed")
+        .join(ledger.issued_invoices("invoice_id", "order_id"), "invoice_id")
+    )
+    finding = (
+        F.when(state.isNull(), "NO_JURISDICTION")
+        .when(F.col("invoice_state").isNull(), "NO_MAJORITY")
+        .when(state != F.col("invoice_state"), "OTHER_STATE")
+    )
+    shown = (*LINE_KEY, "tax_type", "order_id", "jurisdiction", "state", "invoice_state", "tax_amount")
+    return lookup(taxes, disputed, "invoice_id").select(*shown, finding.alias("finding")).dropna(subset="finding")

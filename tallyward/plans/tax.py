@@ -15,6 +15,8 @@ from tallyward.sources.ledger import open_ledger
 from tallyward.sources.store import Layout, output_store
 
 STATEMENTS = "seller_tax_statement"
+ADJUSTMENTS = "f_tax_adjustment"
+
 _STATEMENT_LAYOUT = Layout("month", ("seller_party_id", "jurisdiction"))
 
 
@@ -126,3 +128,17 @@ def seller_tax_statement(
         months = [month for month in change.dates(STATEMENTS) if month in issued]
         change.replace_partitions(STATEMENTS, statements, _STATEMENT_LAYOUT, months)
     return store.read(STATEMENTS).where(issued.contains("month"))
+
+
+def tax_jurisdiction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxes that are booked to no jurisdiction, or to another state than the rest of their invoice."""
+    return tax_audit.jurisdiction_conflicts(open_ledger(spark, data_dir))
+
+
+def reversal_tax_adjustments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace and return the fact table of the tax that refunds and chargebacks take back."""
+    store = output_store(spark, output_dir, "tax-adjustments")
+    adjustments = tax_audit.reversal_adjustments(open_ledger(spark, data_dir))
+    with store.transaction() as change:
+        change.replace(ADJUSTMENTS, adjustments, Layout("reversal_date", ("order_id", "payment_id")))
+    return store.read(ADJUSTMENTS)

@@ -1,6 +1,6 @@
 """The results of the tax jobs in plain SQL."""
 
-from tallyward.plans.common_sql import CURRENT_CATEGORY, CURRENT_ITEM, CURRENT_ITEM_SCD, CURRENT_TAXES
+from tallyward.plans.common_sql import CURRENT_CATEGORY, CURRENT_ITEM, CURRENT_ITEM_SCD, CURRENT_PAYMENT, CURRENT_TAXES
 
 
 def _taxed(prefix: str) -> str:
@@ -221,3 +221,38 @@ FROM (SELECT DISTINCT jurisdiction, month FROM taxed) m
 JOIN taxed t ON t.jurisdiction = m.jurisdiction AND date_diff('month', t.month, m.month) BETWEEN 0 AND 11
 GROUP BY ALL
 """
+
+REVERSAL_TAX_ADJUSTMENTS = f"""
+WITH {CURRENT_TAXES}, {CURRENT_PAYMENT}, issued AS (
+    SELECT * FROM current_invoice WHERE invoice_status = 'ISSUED'
+), totals AS (
+    SELECT order_id, (100 * sum(total_invoiced))::HUGEINT AS total FROM issued GROUP BY ALL HAVING total > 0
+), taxes AS (
+    SELECT order_id, tax_type, coalesce(jurisdiction, 'UNK') AS jurisdiction, (100 * sum(tax_amount))::HUGEINT AS tax
+    FROM issued JOIN current_tax_calculation USING (invoice_id) GROUP BY ALL
+), reversals AS (
+    SELECT *, (100 * sum(paid_amount) OVER (PARTITION BY order_id ORDER BY paid_at, payment_id))::HUGEINT AS upto
+    FROM current_payment WHERE payment_status IN ('REFUNDED', 'CHARGEBACK') AND paid_amount > 0
+)
+SELECT payment_id, tax_type, jurisdiction, order_id, paid_at::DATE AS reversal_date, ((sign(tax) * (
+           (2 * abs(tax) * least(upto - (100 * paid_amount)::HUGEINT, total) + total) // (2 * total)
+           - (2 * abs(tax) * least(upto, total) + total) // (2 * total)
+       ))::BIGINT * 0.01)::DECIMAL(38, 2) AS tax_adjustment
+FROM reversals JOIN totals USING (order_id) JOIN taxes USING (order_id)
+"""
+
+TAX_JURISDICTION_CONFLICTS = f"""
+WITH {CURRENT_TAXES}, coded AS (
+    SELECT invoice_id, invoice_item_id, tax_type, order_id, jurisdiction, tax_amount, nullif(nullif(regexp_extract(
+        translate(trim(jurisdiction, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '[^-]*(-[^-]*)?'
+    ), ''), 'UNK') AS state
+    FROM current_tax_calculation JOIN current_invoice USING (invoice_id) WHERE invoice_status = 'ISSUED'
+), majorities AS (
+    SELECT invoice_id, state AS invoice_state FROM coded WHERE state IS NOT NULL GROUP BY invoice_id, state
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY invoice_id)
+)
+SELECT invoice_id, invoice_item_id, tax_type, order_id, jurisdiction, state, invoice_state, tax_amount,
+       CASE WHEN state IS NULL THEN 'NO_JURISDICTION' WHEN invoice_state IS NULL THEN 'NO_MAJORITY'
+            WHEN state <> invoice_state THEN 'OTHER_STATE' END AS finding
+FROM coded LEFT JOIN majorities USING (invoice_id) WHERE finding IS NOT NULL
+"""

@@ -99,3 +99,29 @@ def test_buyer_estimates_are_close_to_the_true_counts(spark, data_root, messy_di
         exact = {row[:2]: row[2:] for row in run_sql(data, tax_sql.EXACT_ACTIVE_BUYERS)[1]}
         estimated = {row[:2]: row[2:] for row in tax.active_buyers_approx(spark, data).collect()}
         assert estimated == {key: pytest.approx(counts, rel=0.03) for key, counts in exact.items()}
+
+
+def test_reversals_round_the_running_tax_and_never_take_back_more_than_all(spark, extracts, out):
+    refunds = [{"payment_id": f"Y{n}", "payment_status": "REFUNDED", "paid_amount": 30} for n in range(5)]
+    taxes = [{"tax_amount": "0.05"}, {"tax_type": "PIS", "tax_amount": "-0.05"}]
+    data = extracts(payment=[*refunds, *refunds, {"payment_id": "paid"}], invoice=[{}], tax_calculation=taxes)
+    tax.reversal_tax_adjustments(spark, data, out)
+    rows = values(tax.reversal_tax_adjustments(spark, data, out), "tax_type", "payment_id", "tax_adjustment")
+    assert [100 * adjustment for *_, adjustment in rows] == [-2, -1, -2, 0, 0, 2, 1, 2, 0, 0]
+
+
+def test_a_state_needs_more_than_half_of_the_rows_that_name_one(spark, extracts):
+    codes = {"V1": [" br-sp ", "BR-SP-M001", "BR-RJ", "unk", None], "tie": ["BR-SP", "BR-MG"], "clean": ["BR-SP"]}
+    taxes = [
+        {"invoice_id": name, "invoice_item_id": str(n), "jurisdiction": code}
+        for name in codes
+        for n, code in enumerate(codes[name])
+    ]
+    data = extracts(invoice=[{"invoice_id": name} for name in codes], tax_calculation=taxes + taxes[2:3] * 3)
+    assert values(tax.tax_jurisdiction_conflicts(spark, data), "jurisdiction", "invoice_state", "finding") == [
+        (None, "BR-SP", "NO_JURISDICTION"),
+        ("BR-MG", None, "NO_MAJORITY"),
+        ("BR-RJ", "BR-SP", "OTHER_STATE"),
+        ("BR-SP", None, "NO_MAJORITY"),
+        ("unk", "BR-SP", "NO_JURISDICTION"),
+    ]
