@@ -12,7 +12,7 @@ from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
 from tallyward.functions.dates import Period
-from tallyward.jobs import Job, all_jobs
+from tallyward.jobs import JOB_MODULES, Job, all_jobs
 from tallyward.operators.quality import QualityError
 from tallyward.session import build_session
 from tallyward.sources.store import Store
@@ -21,8 +21,8 @@ from tallyward.sources.store import Store
 _READERS = {date: date.fromisoformat, Period: Period.parse, Mapping[str, str]: json.loads}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, job_modules: Sequence[str] = JOB_MODULES) -> int:
+    options = vars(build_parser(job_modules).parse_args(arguments))
     job, save_to, show, database = (options.pop(name, None) for name in ("job", "save_result", "show", "database"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -40,10 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(job_modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(job_modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

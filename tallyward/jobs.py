@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from typing import get_type_hints
 
@@ -33,8 +33,8 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    modules = [import_module(f"{__package__}.{name}") for name in JOB_MODULES]
+def all_jobs(module_names: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
+    modules = [import_module(f"{__package__}.{name}") for name in module_names]
     return {
         name: member
         for module in modules

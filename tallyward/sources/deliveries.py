@@ -27,7 +27,7 @@ def delivered_files(spark: SparkSession, data_dir: str, tables: Collection[str])
 
 
 def read_files(files: DataFrame, tables: Collection[str]) -> Ledger:
-    """A ledger over some of the ``delivered_files``. Their names pass through the driver, as in any scan."""
+    """A ledger over some of the ``delivered_files``. Only their names are collected, as for any scan."""
     spark, listed = files.sparkSession, files.select("table_name", "path").collect()
 
     def read(table: str) -> DataFrame:

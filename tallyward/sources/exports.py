@@ -55,7 +55,7 @@ class Exports:
     def write_csv_row(self, name: str, cells: DataFrame) -> None:
         """Write a header and one row from cells (position, column_name, text), whatever names they have.
 
-        Each line is built as one text, so the number of cells shapes neither the plan nor the driver's memory.
+        Each line is built as one text, so the number of cells does not shape the plan.
         """
         ordered = cells.agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "text"))).alias("cells"))
         lines = (F.array_join(F.transform(f"cells.{line}", _csv_field), ",") for line in ("column_name", "text"))
