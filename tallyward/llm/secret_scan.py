@@ -5,11 +5,13 @@ beginning, marks every position at which any rule's match starts, at a cost per
 number of rules. Only from those few positions is a match followed to its end. Nothing is shuffled.
 
 A null text is empty and has no secrets. Texts of any length are scanned whole. Every row is scanned on its own,
-so repeated rows stay repeated and an empty table gives an empty result.
+so repeated rows stay repeated and an empty table gives an empty result. Other columns are kept unless the result
+has their name.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,16 +29,18 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 @dataclass(frozen=True)
 class SecretRule:
-    """Matches ``lead`` and then ``secret``, leftmost and longest first, without overlaps.
+    """Matches the patterns ``lead`` and ``secret`` and the text ``closing``, leftmost and longest, without overlaps.
 
-    A match whose secret part has fewer than ``min_length`` characters is dropped, and its text is not searched
-    again. Prefer that to a counted repeat, which multiplies the states of the combined automaton.
+    The span that is reported is the secret alone. A match whose secret has fewer than ``min_length`` characters is
+    dropped, and its text is not searched again. Prefer that to a counted repeat, which multiplies the states of the
+    combined automaton.
     """
 
     kind: str
     secret: str
     lead: str = ""
     min_length: int = 1
+    closing: str = ""
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -59,8 +63,8 @@ TOKEN_RULES = (
     SecretRule("stripe", r"[rs]k_(live|test)_[A-Za-z0-9]+", min_length=24),
     SecretRule("google", r"AIza[\w-]+", min_length=39),
     SecretRule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", min_length=32),
-    SecretRule("bearer", r"[\w.~+/-]+=*", r"(?i:bearer) +", 24),
-    SecretRule("url_password", r"[^\s/@:]+@", r"://[^\s/@:]+:", 4),
+    SecretRule("bearer", r"[\w.~+/-]+=*", lead=r"(?i:bearer) +", min_length=24),
+    SecretRule("url_password", r"[^\s/@:]+", lead=r"://[^\s/@:]+:", min_length=3, closing="@"),
 )
 
 DEFAULT_RULES = GENERIC_RULES + TOKEN_RULES
@@ -69,8 +73,7 @@ DEFAULT_RULES = GENERIC_RULES + TOKEN_RULES
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
     """Add or replace the column ``secrets``: an array of kind, start and end, by start and then rule.
 
-    Positions count code points, and the end is exclusive. A span covers the lead and the secret. Spans of
-    different rules may overlap.
+    Positions count code points, and the end is exclusive. Spans of different rules may overlap.
     """
     scanner = _Scanner(rules)
 
@@ -97,7 +100,7 @@ def redacted(text: Column | str, secrets: Column | str, mask: str = "[SECRET]")
 
 class _Scanner:
     def __init__(self, rules: Sequence[SecretRule]) -> None:
-        patterns = [f"(?:{rule.lead})(?:{rule.secret})" for rule in rules]
+        patterns = [f"(?:{rule.lead})(?:{rule.secret}){re.escape(rule.closing)}" for rule in rules]
         self._rules = rules
         self._finder = compile_start_finder(patterns)
         self._wholes = [compile_anchored(pattern) for pattern in patterns]
@@ -121,7 +124,7 @@ class _Scanner:
         return spans
 
     def _matches(self, data: bytes) -> Iterator[tuple[int, int, int]]:
-        """Start, rule number and end of each match, in bytes."""
+        """Start, rule number and end of each secret, in bytes."""
         states = self._finder.states(data[::-1])[::-1]
         hits = np.flatnonzero(self._finder.accepts.any(axis=1).take(states))
         hits = hits[np.frombuffer(data, np.uint8)[hits] & 0xC0 != 0x80]
@@ -130,7 +133,8 @@ class _Scanner:
             while at < len(starts):
                 start = int(starts[at])
                 end = self._wholes[number].longest_match(data, start)
-                lead = self._leads[number].longest_match(data[start:end], 0)
-                if len(data[start + lead : end].decode(errors="replace")) >= rule.min_length:
-                    yield start, number, end
+                last = end - len(rule.closing)
+                first = start + self._leads[number].longest_match(data[start:last], 0)
+                if len(data[first:last].decode(errors="replace")) >= rule.min_length:
+                    yield first, number, last
                 at = starts.searchsorted(end)

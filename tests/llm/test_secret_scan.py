@@ -11,7 +11,7 @@ import pytest
 from tallyward.llm import automaton, secret_scan
 from tests.llm.corpus import documents, with_clashing_columns
 
-# The generic rules as ordinary regular expressions, with the group that is measured and its least length.
+# The generic rules as ordinary regular expressions, with the group that is the secret and its least length.
 EXPRESSIONS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
@@ -33,7 +33,7 @@ def test_the_automaton_finds_what_the_expressions_find(spark):
     expected = [
         sorted(
             (
-                (kind, *match.span())
+                (kind, *match.span(group))
                 for kind, (pattern, group, least) in EXPRESSIONS.items()
                 for match in re.finditer(pattern, text or "")
                 if len(match[group]) >= least
@@ -54,17 +54,16 @@ def test_tokens_of_known_shapes(spark):
         "stripe": "sk_test_" + "X" * 24,
         "google": "AIza" + "X" * 35,
         "jwt": ".".join(["eyJ" + "X" * 9] * 3),
-        "bearer": "Bearer " + "X" * 24,
-        "url_password": "://ana:señal@",
     }
     found = scanned(spark, [f"¿{token} " for token in [*tokens.values(), "ghp_short", "the bearer of news"]])
     assert found == [*([(kind, 1, len(token) + 1)] for kind, token in tokens.items()), [], []]
 
 
-def test_overlapping_secrets_are_masked_once(spark):
-    docs = secret_scan.find_secrets(documents(spark, [f"é token={'a' * 16}! {'b' * 16}", "clean", None]))
-    masked = docs.orderBy("doc_id").select(secret_scan.redacted("text", "secrets", "#"))
-    assert [row[0] for row in masked.collect()] == ["é #! #", "clean", None]
+def test_only_the_secrets_are_masked_and_overlapping_ones_once(spark):
+    texts = [f"é token='{'a' * 16}X' {'b' * 16}", f"Bearer {'X' * 24} db://ana:señal@host.invalid", "clean", None]
+    docs = secret_scan.find_secrets(documents(spark, texts)).orderBy("doc_id")
+    masked = [row[0] for row in docs.select(secret_scan.redacted("text", "secrets", "#")).collect()]
+    assert masked == ["é token='#' #", "Bearer # db://ana:#@host.invalid", "clean", None]
 
 
 @pytest.mark.parametrize("pattern", ["(a|bc)*b", "a{2,4}[^a]?", "(ab*)?c", r"(?i)A(b+|c{3})\w", "a.*c", "((aa)*b)+c"])
