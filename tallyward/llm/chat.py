@@ -7,8 +7,8 @@ example is one value.
 
 Turns are taken by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns. A null text
 or role is the empty string, and rows with a null ``conv_id`` form one conversation. A turn that the machine
-refuses is flagged and still formatted, so nothing is lost. Other columns are ignored, and an empty table gives
-an empty result.
+refuses is flagged and still formatted, so nothing is lost. Texts of any length are kept whole. Other columns are
+ignored whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ blocks of about that size, one scan each, which bounds the memory of the index.
 
 Null and empty texts, whether documents or items, match nothing. Repeated items count once. Ids may be null or
 repeated, since each row is judged by its own text. With an empty benchmark every document is clean, and an empty
-table of documents gives an empty result.
+table of documents gives an empty result. Texts of any length are searched whole, and other columns play no part
+whatever their names.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ The n-grams of all labelled texts are counted in each task and summed by Spark.
 
 A null text, or one without a letter, is ``und`` with score 0, and so is every text if nothing was learned. Rows
 with a null language teach nothing, and repeated rows count repeatedly. A script that no language uses leaves all
-of them as candidates. Ties go to the language that sorts first. An empty table gives an empty result.
+of them as candidates. Ties go to the language that sorts first. Texts of any length are read whole. Other columns
+are kept unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

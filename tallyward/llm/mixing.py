@@ -12,7 +12,8 @@ falls is ordered. That gives one cut-off per source, against which every documen
 
 A null text has no words, and a document without words is never taken. A null source is a source of its own. A
 source with a null or zero weight gives nothing. Rows that are equal in id and text share their random number, so
-they are taken or left together. An empty table gives an empty result.
+they are taken or left together. A document of any length is taken whole or not at all. Other columns are kept unless
+a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

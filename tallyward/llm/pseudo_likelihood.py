@@ -9,8 +9,8 @@ Training reads every document. Each task trains its own copy of the network on i
 share of the tokens, and Spark averages the copies after each stage.
 
 A null text, or one without tokens, has 0 tokens, a log-likelihood of 0 and a null perplexity. Rows are scored by
-their text alone, so ids may be null or repeated. A token that the corpus lacks counts as seen once. Other columns
-play no part, and an empty table gives an empty result.
+their text alone, so ids may be null or repeated. A token that the corpus lacks counts as seen once. Texts of any
+length are scored whole. Other columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ The model is fitted on a bounded sample of the labelled rows. Scoring reads ever
 
 A null text is scored as the empty text, and null metadata is a value of its own. Labels with a null id or
 quality are skipped, and several labels of one document are averaged. Without any labels every score is 0.5.
-Repeated rows get equal scores, and an empty table gives an empty result.
+Repeated rows get equal scores, and length sets no limit. Other columns are kept unless a result has their name, and
+an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ are filed under their rarest token, so a URL meets only the rules that it has a
 
 A null URL, or one without ``://``, has an empty host and path and no tokens. Labels with a null verdict are
 skipped, and repeated labels count once. Without labels there are no rules and every unlisted URL gets the
-default verdict. Repeated pages stay repeated, and an empty table gives an empty result.
+default verdict. URLs of any length are read whole, and repeated pages stay repeated. Other columns are kept unless
+a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
