@@ -74,7 +74,7 @@ def listed_ids(pages: DataFrame, rules: FeedRules) -> DataFrame:
     return listed if rules.limit is None else listed.where(F.col("position") < rules.limit)
 
 
-def detail_outcomes(responses: DataFrame, rules: FeedRules) -> DataFrame:
+def detail_outcomes(responses: DataFrame, rules: FeedRules, *, flattened: bool) -> DataFrame:
     """Per sweep and requested id: the first 200 or 404 among its allowed attempts decides the outcome."""
     request = ["sweep_id", "alert_id"]
     details = responses.where(F.col("alert_id").isNotNull())
@@ -90,24 +90,25 @@ def detail_outcomes(responses: DataFrame, rules: FeedRules) -> DataFrame:
         .when(F.col("is_document"), OK)
         .otherwise(BAD_BODY)
     )
-    fared = F.struct(
-        *request,
-        outcome.alias("outcome"),
-        F.coalesce("answer.attempt", "tried").alias("attempts"),
-        F.when(outcome == OK, F.col("answer.body")).alias("payload"),
+    fared = with_fields(decided, "answer.body").withColumns(
+        {"outcome": outcome, "attempts": F.coalesce("answer.attempt", "tried")}
     )
-    typed = typed_fields(with_fields(decided, "answer.body").withColumn("fared", fared), "fared")
-    return typed.select("fared.*", F.struct(*typed.columns[1:]).alias("alert"))
+    columns = [*request, "outcome", "attempts"]
+    if not flattened:
+        return fared.select(*columns, F.when(F.col("outcome") == OK, F.col("answer.body")).alias("payload"))
+    typed = typed_fields(fared.withColumn("request", F.struct(*columns)), "request")
+    return typed.select("request.*", F.struct(*typed.columns[1:]).alias("alert"))
 
 
-def feed(responses: DataFrame, pages: DataFrame, rules: FeedRules, document: str = "payload") -> DataFrame:
+def feed(responses: DataFrame, pages: DataFrame, rules: FeedRules, *, flattened: bool = False) -> DataFrame:
     """One row per listed id, repeats included, with its outcome. An id never asked for has 0 attempts.
 
-    The last column is the ``document``: its text as ``payload``, or its flattened columns as the struct ``alert``.
+    The last column is the document: its text as ``payload``, or if ``flattened`` its columns as the struct ``alert``.
     """
-    fetched = lookup(listed_ids(pages, rules), detail_outcomes(responses, rules), ["sweep_id", "alert_id"], "left")
+    outcomes = detail_outcomes(responses, rules, flattened=flattened)
+    fetched = lookup(listed_ids(pages, rules), outcomes, ["sweep_id", "alert_id"], "left")
     fetched = fetched.fillna({"outcome": FAILED, "attempts": 0})
-    return fetched.select("sweep_id", "position", "alert_id", "outcome", "attempts", document)
+    return fetched.select("sweep_id", "position", "alert_id", "outcome", "attempts", outcomes.columns[-1])
 
 
 def sweep_report(responses: DataFrame, pages: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -179,10 +179,13 @@ def propagate(neighbours: DataFrame, seeds: DataFrame, iterations: int, damping:
         .join(nodes.select("node", "number").toDF("target", "number"), "target")
         .select("listener", "start", "number")
     )
-    scores = nodes.select("number", F.col("start").alias("score"))
+    relay, scores = Relay(), nodes.select("number", F.col("start").alias("score"))
     blended = (1 - damping) * F.max("start") + damping * F.avg("score")
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        scores = lookup(links, scores, "number").groupBy("listener").agg(blended).toDF("number", "score")
+
+    def spread(earlier: DataFrame) -> DataFrame:
+        return lookup(links, earlier, "number").groupBy("listener").agg(blended).toDF("number", "score")
+
+    for done in range(1, iterations + 1):
+        is_checkpoint = done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations
+        scores = relay.advance(spread, scores) if is_checkpoint else spread(scores)
     return nodes.join(scores, "number").select("node", "neighbours", (F.col("start") > 0).alias("is_seed"), "score")

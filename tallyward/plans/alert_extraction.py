@@ -89,7 +89,7 @@ def alert_extract_csv(
     if sweep_id is not None:
         responses = responses.where(F.col("sweep_id") == sweep_id)
     pages = alert_feed.listing_pages(responses, rules)
-    fetched = materialize(alert_feed.feed(responses, pages, rules, document="alert"))
+    fetched = materialize(alert_feed.feed(responses, pages, rules, flattened=True))
     alerts = fetched.where(F.col("outcome") == OK).select("alert.*")
 
     exports = Exports(spark, output_dir)
