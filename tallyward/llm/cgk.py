@@ -8,19 +8,22 @@ sequences that an edit has put out of step soon meet again, so few edits mean a
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyward.llm.arrays import Tokens, chain, ranges, scramble
+from tallyward.llm.arrays import Tokens, chain, ranges, run_starts, scramble
 
 # Items of about one length share a window size. The embedding's distortion grows with the number of edits, so an
 # item beyond the largest size is covered by several windows.
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60)
 
+_FILLER = scramble(np.zeros(1))[0]
 _SAMPLINGS_PER_WALK = 4
 _WALK_COUNTS = (1, 2, 4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
 _CALIBRATION_COPIES = 1000
@@ -102,15 +105,23 @@ class _WindowTable:
         self._keys, self._windows, self._screen = keys[order], (order % len(windows)).astype(np.int32), _Screen(keys)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Start, item and offset in the item for each window at ``starts`` that shares a key with an item's."""
-        for block in _blocks(starts):
-            keys = self._embedding.keys(sliding_window_view(words, self.size)[block]).ravel()
+        """Start, item and offset in the item for each window at ``starts`` that shares a key with an item's.
+
+        Windows with the same words are embedded once, which keeps repetitive texts cheap.
+        """
+        contents = reduce(chain, (words[starts + at] for at in range(self.size)))
+        order = np.argsort(contents)
+        starts, firsts = starts[order], np.append(np.flatnonzero(run_starts(contents[order])), len(starts))
+        for block in _blocks(np.arange(len(firsts) - 1)):
+            keys = self._embedding.keys(sliding_window_view(words, self.size)[starts[firsts[block]]]).ravel()
             likely = np.flatnonzero(self._screen.has(keys))
             first, last = (self._keys.searchsorted(keys[likely], side) for side in ("left", "right"))
             found = np.repeat(block[likely % len(block)], last - first)
             pairs = np.unique(found * len(self._entries) + self._windows[ranges(first, last - first)])
             found, windows = np.divmod(pairs, len(self._entries))
-            yield from zip(found.tolist(), *self._entries[windows, :2].T.tolist())
+            alike = firsts[found + 1] - firsts[found]
+            entries = self._entries[np.repeat(windows, alike), :2]
+            yield from zip(starts[ranges(firsts[found], alike)].tolist(), *entries.T.tolist())
 
 
 def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -179,15 +190,20 @@ class ItemIndex:
         An edit brings in at most two pairs of neighbouring words that no item has. A window with more of them
         cannot be an edited copy of anything, so it is not embedded. That saves time and loses nothing.
         """
+        # A copy that has lost words is shorter than its window, which may then reach beyond the first or last text.
+        margin = WINDOW_SIZES[-1]
+        words = np.pad(words, margin, constant_values=_FILLER)
         foreign_before = np.zeros(len(words), np.int32)
         np.cumsum(~self._word_pairs.has(chain(words[:-1], words[1:])), out=foreign_before[1:])
         stretches, borders = defaultdict(list), offsets.tolist()
-        for table in (table for table in self._tables if table.size <= len(words)):
+        for table in self._tables:
             foreign = foreign_before[table.size - 1 :] - foreign_before[: len(words) - table.size + 1]
             for start, item, offset in table.collisions(words, np.flatnonzero(foreign <= 2 * table.max_edits)):
-                text, length = int(offsets.searchsorted(start + table.size // 2, "right")) - 1, len(self._items[item])
-                first, last = start - offset - length, start - offset + 2 * length
-                stretches[text, item].append((max(first, borders[text]), min(last, borders[text + 1])))
+                begin, middle = start - margin - offset, start - margin + table.size // 2
+                if 0 <= middle < borders[-1]:
+                    text, length = bisect_right(borders, middle) - 1, len(self._items[item])
+                    stretch = max(begin - length, borders[text]), min(begin + 2 * length, borders[text + 1])
+                    stretches[text, item].append(stretch)
         return stretches
 
 

@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyward.llm import cgk, decontamination
+from tallyward.llm.arrays import UnicodeSplitter
 from tests.builders import values
 from tests.llm.corpus import DOCUMENTS, documents, edited, invented_words, prose, table, with_clashing_columns
 
@@ -59,6 +61,14 @@ def test_edited_copies_reach_the_target_recall_and_no_match_is_false(spark):
     assert len(found) >= cgk.Search().target_recall * len(true) > 250
 
 
+@pytest.mark.parametrize("kept", [slice(3, None), slice(-3)])
+def test_a_shortened_copy_is_found_with_nothing_around_it(kept):
+    splitter, item = UnicodeSplitter(keep_punctuation=False), invented_words(random.Random(1), 30)
+    index = cgk.ItemIndex(splitter.split([" ".join(item).encode()]), cgk.Search())
+    text = " ".join(item[kept])
+    assert list(index.matches(splitter.split([text.encode()]))) == [(0, 0, 3, 0, len(text))]
+
+
 def test_passages_are_located_whatever_their_case_spacing_and_depth(spark):
     lead = prose(random.Random(1), 250_000) + " 📚 "
     restyled = "WHICH river\nflows, through SÃO paulo and — into the “Paraná"
