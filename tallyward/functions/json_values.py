@@ -16,6 +16,13 @@ _STRICT_JSON = {
 }
 # Drawn anew in every run, so that no document can hold it.
 _END_MARK = secrets.token_hex(16)
+
+# The parser also refuses a document for a field name beyond this length, and no option lifts that. The pattern
+# steps from string to string and captures each whole, except that it leaves out the far end of such a name.
+_LONGEST_NAME = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_OVERLONG_NAME = rf'("{_CHARACTER}{{0,{_LONGEST_NAME // 2}}}+)(?:{_CHARACTER}++(?="\s*+:))?((?:[^"\\]++|\\.)*+"?)'
+
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _UP_TO_MINUTES = len("2025-01-31T08:00")
 _DIGITS = r"\A\d+\z"
@@ -26,9 +33,11 @@ def parse_object(text: Column | str) -> Column:
     """The fields of a JSON object as a map of variants; null for any other text.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    element of an array, and finding the end mark as the second, proves that nothing follows.
+    element of an array, and finding the end mark as the second, proves that nothing follows. In a very
+    long document, field names are read up to their first 25,000 characters. Values are always whole.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    shortened = F.when(F.octet_length(text) > _LONGEST_NAME, F.regexp_replace(text, _OVERLONG_NAME, "$1$2"))
+    wrapped = F.concat(F.lit("["), F.coalesce(shortened, text), F.lit(f',{{"{_END_MARK}":0}}]'))
     elements = F.from_json(wrapped, "array<variant>", _STRICT_JSON).try_cast("array<map<string,variant>>")
 
     def first_if_alone(parsed: Column) -> Column:

@@ -174,7 +174,11 @@ def summary_cells(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
 
 
 def summary_wide(alerts: DataFrame, *, hot: Column | None) -> DataFrame:
-    """``summary_cells`` as one row. Of names that differ only in case, the later ones end in #2, #3, ..."""
+    """``summary_cells`` as one row. Of names that differ only in case, the later ones end in #2, #3, ...
+
+    A DataFrame's columns are part of its plan, so this fails beyond ``spark.sql.pivotMaxValues`` of them. The
+    cells and the summary file have no such limit.
+    """
     cells = materialize(summary_cells(alerts, hot=hot))
     twin = F.row_number().over(Window.partitionBy(F.lower("column_name")).orderBy(F.desc("column_name")))
     name = F.concat_ws("#", "column_name", F.when(twin > 1, twin))

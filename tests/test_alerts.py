@@ -57,6 +57,13 @@ def test_a_very_long_number_does_not_cost_the_document(spark, extracts):
     assert values(alerts.normalize_alerts(spark, data), "status", "monetary_exposure") == [("open", None)]
 
 
+def test_a_very_long_field_name_does_not_cost_the_document_or_a_long_value(spark, extracts):
+    long = 'é\\"📚' * 60_000
+    broken = {"alert_id": "B", "body": f'{{"{"x" * 60_000}\\q": 1}}'}
+    data = extracts(alert_response=[detail("A", **{long: {long: 1}, "x" * 60_000: 2}, status=long), broken])
+    assert values(alerts.normalize_alerts(spark, data), "status") == [long]
+
+
 def test_the_summary_file_takes_any_number_of_statuses(spark, extracts, out):
     data = extracts(alert_response=[detail(f"A{n}", status=f's,"{n}"\n') for n in range(25_000)])
     cells = dict(values(alert_extraction.alert_summary_csv(spark, data, out), "column_name", "value"))
