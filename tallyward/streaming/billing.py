@@ -16,12 +16,13 @@ from tallyward.operators.reconciliation import with_gap
 from tallyward.operators.relational import latest, union_all
 from tallyward.operators.tax_rates import known
 from tallyward.scratch import materialize
+from tallyward.sources.exports import Exports
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import Ledger
 from tallyward.sources.merges import DatedTable, RunningTable, dates_in
-from tallyward.sources.store import Layout, Snapshot, Transaction, output_store
+from tallyward.sources.store import Layout, Snapshot, Store, Transaction, output_store
 from tallyward.sources.warehouse import layout_of, merge_into_table, with_business_date
-from tallyward.streaming.runner import FILES_PER_BATCH, first_deliveries, revisions, run_into_store
+from tallyward.streaming.runner import FILES_PER_BATCH, first_deliveries, has_begun, revisions, run_into_store
 
 PAYMENTS = DatedTable("payment", layout_of(TABLES["payment"]))
 UNINVOICED = DatedTable("uninvoiced_payments", Layout("paid_date"))
@@ -62,10 +63,11 @@ def stream_payment_upsert(
     """Merge arriving payments into the warehouse's payment table, which holds one row per payment.
 
     New payments are appended, and a correction rewrites only the dates of its own payment. That rests on the
-    stream having seen every stored row. Once another job has written the table, batches search all of its keys.
+    stream having seen every stored row, so a table that is already there passes through the first batch. If another
+    job writes the table after that, batches fall back to searching all of its keys.
     """
-    spec = TABLES[PAYMENTS.name]
-    payments = stream_extract(spark, data_dir, spec.name, files_per_batch)
+    spec, store = TABLES[PAYMENTS.name], output_store(spark, output_dir, "payments")
+    payments = stream_extract(spark, data_dir, spec.name, files_per_batch).union(_inherited_payments(store))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         batch = materialize(with_business_date(batch, spec))
@@ -76,15 +78,28 @@ def stream_payment_upsert(
         if dates := dates_in(batch, F.explode("former_dates")):
             versions = change.read(spec.name, dates).unionByName(rows.where(~is_new))
             PAYMENTS.rewrite(change, dates, latest(versions, spec.key, spec.precedence))
-        PAYMENTS.add(change, rows.where(is_new))
+        if has_begun(change, spec.name):
+            PAYMENTS.add(change, rows.where(is_new))
+        else:
+            change.replace(spec.name, rows, PAYMENTS.layout)
         change.set_note(_STREAMED_FOLDERS, _folder_digest(change, spec.name))
 
-    store = output_store(spark, output_dir, "payments")
     changes = revisions(payments, spec.key, spec.precedence, F.to_date(spec.dated_by))
     run_into_store(changes, store, spec.name, apply, poll_seconds)
     return store.read(spec.name).select(*spec.columns)
 
 
+def _inherited_payments(store: Store) -> DataFrame:
+    """The rows that the table had when the stream first started, as a stream of one batch."""
+    spec, folder = TABLES[PAYMENTS.name], "_inherited_payments"
+    if not store.folder.exists(folder) and (digest := _folder_digest(store, spec.name)):
+        with store.transaction() as change:
+            change.set_note(_STREAMED_FOLDERS, digest)
+        Exports(store.spark, store.folder.location).write_parquet(folder, store.read(spec.name))
+    store.folder.make(folder)
+    return store.spark.readStream.schema(spec.schema).parquet(store.folder.path(f"{folder}/part-*"))
+
+
 def _folder_digest(store: Snapshot, table: str) -> str | None:
     """Changes with every write to the table. None while it has no rows."""
     paths = [path.removeprefix(store.folder.location) for path in store.paths(table)] if table in store else []
@@ -133,17 +148,20 @@ def stream_uninvoiced_payments(
         {"deadline": F.timestamp_add("HOUR", F.lit(within_hours), "paid_at"), "paid_date": F.to_date("paid_at")}
     )
     invoices = ledger.issued_invoices("order_id", "created_at").toDF("order_id", "invoiced_at")
+    now = F.current_timestamp()
     order_states = (
-        union_all([charges, invoices])
+        union_all([charges, invoices.withColumn("invoice", F.struct("invoiced_at", now.alias("batch_time")))])
         .groupBy("order_id")
-        .agg(F.min("invoiced_at").alias("invoiced_at"), F.collect_set("paid_date").alias("paid_dates"))
+        .agg(F.min("invoice").alias("first"), F.collect_set("paid_date").alias("dates"))
+        .withColumn("reopened_dates", F.when(F.col("first.batch_time") == now, F.col("dates")).otherwise(F.array()))
+        .select("order_id", "first.invoiced_at", "reopened_dates")
     )
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
-        orders = batch.where(F.col("paid_dates").isNotNull()).select("order_id", "invoiced_at")
+        orders = batch.where(F.col("invoiced_at").isNotNull()).select("order_id", "invoiced_at")
         arrived = batch.where(F.col("deadline").isNotNull()).select(*charges.columns)
-        dates = dates_in(batch, F.explode("paid_dates"))
+        dates = dates_in(batch, F.explode(F.coalesce("reopened_dates", F.array("paid_date"))))
         waiting = UNINVOICED.read(change, dates, like=arrived).unionByName(arrived)
         is_uncovered = F.col("invoiced_at").isNull() | (F.col("invoiced_at") > F.col("deadline"))
         uncovered = waiting.join(orders, "order_id", "left").where(is_uncovered)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyward.scratch import scratch_scope
 from tallyward.sources.folders import Folder
-from tallyward.sources.store import Store, Transaction, no_rows
+from tallyward.sources.store import Snapshot, Store, Transaction, no_rows
 
 FILES_PER_BATCH = 1000
 
@@ -64,6 +64,15 @@ def run_streams(folder: Folder, writers: dict[str, DataStreamWriter], poll_secon
             query.stop()
 
 
+def has_begun(store: Snapshot, name: str) -> bool:
+    """Whether a batch of the named stream has been committed to the store."""
+    return store.note(_progress_key(name)) is not None
+
+
+def _progress_key(name: str) -> str:
+    return f"stream/{name}"
+
+
 def run_into_store(
     stream: DataFrame,
     store: Store,
@@ -76,7 +85,7 @@ def run_into_store(
     Spark replays the last batch if it stopped before noting it as done. The batch's number is committed with
     its writes, so a replay is recognised and skipped.
     """
-    progress_key = f"stream/{name}"
+    progress_key = _progress_key(name)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
@@ -94,7 +103,7 @@ def run_into_store(
     with _CALLBACK_SETUP:
         writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     run_streams(store.folder, {name: writer}, poll_seconds)
-    if store.note(progress_key) is None:
+    if not has_begun(store, name):
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
         with store.transaction() as change:
             apply(change, no_rows(store.spark, stream.schema))

@@ -157,12 +157,18 @@ def test_a_batch_of_sales_reads_only_the_versions_of_its_own_time(spark):
     assert values(narrowed.starts, "_started.version.valid_from") == [instant("2025-10-01")]
 
 
-def test_payments_merge_into_a_table_that_another_job_loaded(spark, extracts, inbox, out):
+def test_payments_merge_into_a_table_that_another_job_loads_before_or_after(spark, extracts, inbox, out):
+    def arrive(**payment: object) -> list[tuple]:
+        deliver(inbox, "payment", arrow_table("payment", [payment]))
+        return values(billing.stream_payment_upsert(spark, str(inbox), out), "payment_id", "paid_amount")
+
     warehouse.warehouse_load(spark, extracts(payment=[{}, {"payment_id": "Y2"}]), out)
-    deliver(inbox, "payment", arrow_table("payment", [{"paid_at": "2025-10-20", "paid_amount": 1}]))
-    deliver(inbox, "payment", arrow_table("payment", [{"payment_id": "Y2", "paid_at": LONG_AGO, "paid_amount": 2}]))
-    merged = billing.stream_payment_upsert(spark, str(inbox), out, files_per_batch=1)
-    assert values(merged, "payment_id", "paid_amount") == [("Y1", 1), ("Y2", 100)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(billing, "merge_into_table", None)
+        assert arrive(paid_at="2025-10-20", paid_amount=1) == [("Y1", 1), ("Y2", 100)]
+        assert arrive(payment_id="Y2", paid_at=LONG_AGO, paid_amount=2) == [("Y1", 1), ("Y2", 100)]
+    warehouse.warehouse_load(spark, extracts(payment=[{"payment_id": "Y3"}, {"payment_id": "Y4"}]), out)
+    assert arrive(payment_id="Y3", paid_at="2025-10-20", paid_amount=3) == [("Y3", 3), ("Y4", 100)]
 
 
 def test_only_rows_that_are_equal_in_every_column_count_once(spark, extracts):
