@@ -33,11 +33,15 @@ from tallyward.llm.frames import candidates, flag_candidates, packed, unpacked,
 from tallyward.llm.parity_sketch import ShingleSets, Similarity, sketch, verified_links
 from tallyward.operators.relational import counted, first_rows, lookup
 from tallyward.scratch import materialize
+from tallyward.session import shuffle_partitions
 
 # The shingles in one side of a tile. Every set counts as a share of that, so a side also has a bounded number of sets.
 TILE_SHINGLES = 1 << 20
 _SETS_PER_SIDE = 1024
 
+# A cell that would leave tasks idle is cut into smaller tiles, down to this share of a side.
+_LEAST_FILL = 1 / 16
+
 _LINK = pa.struct([("source", pa.int64()), ("target", pa.int64()), ("jaccard", pa.float64())])
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, band long, is_home boolean, spare long, keys array<long>"
 
@@ -154,7 +158,13 @@ def _cells(buckets: DataFrame, tile_shingles: int) -> DataFrame:
         merges = members.groupBy("cell").agg(first, F.count("*").alias("members")).where(F.col("members") > 1)
         members = lookup(members, merges, "cell").select(F.col("merged").alias("cell"), "doc_id", "load").distinct()
     members = materialize(members)
-    return materialize(lookup(members, members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("parts")), "cell"))
+    parts = _part_count(F.sum("load"), shuffle_partitions(members.sparkSession))
+    return materialize(members.join(materialize(members.groupBy("cell").agg(parts.alias("parts"))), "cell"))
+
+
+def _part_count(load: Column, tasks: float) -> Column:
+    """As many parts as a load needs, and more as long as there are ``tasks`` to give them to."""
+    return F.ceil(F.greatest(load, F.least(load / _LEAST_FILL, F.lit(tasks))))
 
 
 def _part(parts: Column | str, deal: int = 0) -> Column:
@@ -174,10 +184,11 @@ def _remaining_tiles(cells: DataFrame, classes: DataFrame) -> DataFrame:
     members = cells.join(classes, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     members = materialize(members)
     loads = members.groupBy("cell", "component_id").agg(F.sum("load").alias("load"))
+    tasks_per_side = shuffle_partitions(cells.sparkSession) ** 0.5
     layouts = loads.groupBy("cell").agg(
         F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
-        F.ceil(F.max("load")).alias("inner_parts"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer_parts"),
+        _part_count(F.max("load"), tasks_per_side).alias("inner_parts"),
+        _part_count(F.sum("load") - F.max("load"), tasks_per_side).alias("outer_parts"),
     )
     outer, is_inside = F.col("outer_parts"), F.col("component_id") == F.col("largest")
     return _paired(
