@@ -63,17 +63,17 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 def _with_digests(docs: DataFrame, row: Column, prefix_chars: int) -> DataFrame:
     """Per row: ``row``, whether its group ``survives`` the refinement, and the ``digest`` of its text if so."""
     texts = docs.select(row.alias("row"), normalized().alias("text"))
-    prefix = F.xxhash64(F.left("text", F.lit(prefix_chars)))
-    keys = texts.withColumns({"length": F.octet_length("text"), "prefix": prefix})
-    group = F.xxhash64("length", "prefix")
-    survivors = _surviving_groups(materialize(keys.select("length", "prefix")))
-    survivors = materialize(survivors.select(group.alias("group")))
-    flagged = flag_candidates(keys, group, survivors, "survives")
+    prefix = F.left("text", F.lit(prefix_chars))
+    keys = texts.withColumn("length", F.octet_length("text")).withColumn("group", F.xxhash64("length", prefix))
+    survivors = _surviving_groups(materialize(keys.select("length", "group")))
+    flagged = flag_candidates(keys, F.col("group"), survivors, "survives")
     return flagged.select("row", "survives", F.when(F.col("survives"), F.unhex(F.sha2("text", 256))).alias("digest"))
 
 
 def _surviving_groups(keys: DataFrame) -> DataFrame:
-    """The pairs of length and prefix hash that more than one row has."""
-    is_shared = F.col("copies") > 1
-    shared_lengths = counted(keys.select("length")).where(is_shared).select("length")
-    return counted(lookup(keys, shared_lengths, "length", "left_semi")).where(is_shared)
+    """Of the rows that share their ``length``, the hashes of length and prefix that they share too."""
+
+    def shared(rows: DataFrame, key: str) -> DataFrame:
+        return materialize(counted(rows.select(key)).where(F.col("copies") > 1).select(key))
+
+    return shared(keys.join(shared(keys, "length"), "length", "left_semi"), "group")
