@@ -45,7 +45,8 @@ def build_parser(job_modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentP
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs(job_modules).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of raw extracts, or a loaded warehouse")
         _add_parameters(command, job)
