@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pytest
 
+from tallyward.cli import build_parser, main
 from tallyward.llm import jobs, jobs_sql
 from tests.builders import values
 from tests.comparison import assert_same_rows, plan_of
@@ -104,3 +105,20 @@ def test_every_job_gives_a_row_per_odd_row_and_none_for_empty_tables(spark, odd_
 
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(check, JOBS))
+
+
+def test_every_job_copes_with_a_corpus_that_has_no_words_at_all(spark, write_corpus):
+    blank = write_corpus(
+        documents=[(1, None, "en"), (2, "", "en")],
+        labels=[(1, 0), (2, 0)],
+        benchmark=[(1, "an item of more than five words")],
+        pages=[(1, None), (2, "")],
+    )
+    with ThreadPoolExecutor(3) as pool:
+        assert set(pool.map(lambda job: len(job(spark, blank).collect()), JOBS)) == {2}
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, out):
+    assert all(job.__name__ in build_parser(["llm.jobs"]).format_help() for job in JOBS)
+    assert main(["secret_spans", sample, "--save-result", out], job_modules=["llm.jobs"]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sample}/documents.parquet").count()
