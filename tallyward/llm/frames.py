@@ -10,9 +10,17 @@ from tallyward.session import configure
 # A key filter has at most this many 64-bit words, whatever the data, which is what allows broadcasting it.
 _FILTER_WORDS = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
+    """The table ``<data_dir>/<name>.parquet``.
+
+    Unless the session has its own limit, this also keeps Arrow batches small. The operators work on a megabyte of
+    text at a time, and several copies of each batch lie outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
