@@ -12,8 +12,9 @@ a result has their name, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.frames import packed, unpacked, whole_text
-from tallyward.operators.relational import first_rows, lookup
+from tallyward.operators.relational import lookup, union_all
 from tallyward.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -85,9 +86,9 @@ def mine_rules(
     """Mine rules from all ``url`` and ``verdict`` rows: tokens, anchor, verdict, support and confidence.
 
     A rule needs a share ``min_support`` of the labels, and ``min_count`` of them, to agree with it. FP-growth
-    lists every subset of a frequent basket, so one long URL pattern would take it exponential time. Each label
-    therefore proposes combinations of its ``tokens_per_basket`` most telling frequent tokens. Support and
-    confidence are then counted on all tokens of all labels.
+    lists every subset of a frequent basket, so one long URL pattern would take it exponential time. It therefore
+    gets each label's ``tokens_per_basket`` most telling frequent tokens, and the labels that have more are also
+    searched a token at a time. That number divides the work between the two and has no effect on the rules.
     """
     distinct = labels.where(F.col("verdict").isNotNull()).select("url", "verdict").distinct()
     examples = materialize(
@@ -101,9 +102,12 @@ def mine_rules(
     needed = max(min_count, min_support * total)
     occurrences = examples.select("example", "verdict", F.explode("words").alias("token"))
     tokens = materialize(_frequent_tokens(occurrences, needed))
-    baskets = _baskets(occurrences, tokens, tokens_per_basket)
-    proposed = materialize(_anchored(_frequent_combinations(baskets, needed), tokens))
-    reliable = _measured(proposed, examples).where(F.col("confidence") >= min_confidence)
+    baskets = materialize(_baskets(occurrences, tokens))
+    patterns = materialize(examples.groupBy("words", F.col("verdict").alias("label")).count())
+    proposed = materialize(_anchored(_frequent_combinations(baskets, tokens_per_basket, needed), tokens))
+    grown = _grown_rules(baskets.where(F.size("words") > tokens_per_basket), tokens, patterns, needed)
+    measured = union_all([_measured(proposed, patterns), *grown])
+    reliable = measured.where(F.col("confidence") >= min_confidence).drop("opposed").distinct()
     return materialize(_without_redundant(materialize(reliable)))
 
 
@@ -115,15 +119,16 @@ def _frequent_tokens(occurrences: DataFrame, needed: float) -> DataFrame:
     return frequent.select("token", "verdict", "frequency", (F.col("count") / F.col("frequency")).alias("share"))
 
 
-def _baskets(occurrences: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    frequent = occurrences.join(tokens, ["token", "verdict"])
-    telling = first_rows(frequent, ["example"], [F.desc("share"), F.desc("frequency"), "token"], size, "position")
-    items = F.array_append(F.collect_list("token"), F.concat(F.lit(_LABEL), "verdict"))
-    return materialize(telling.groupBy("example", "verdict").agg(items.alias("items")).select("items"))
+def _baskets(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each example's ``label``, and as ``words`` its frequent tokens with the most telling first."""
+    ranked = F.sort_array(F.collect_list(F.struct("share", "frequency", "token")), asc=False)
+    baskets = occurrences.join(tokens, ["token", "verdict"]).groupBy("example", F.col("verdict").alias("label"))
+    return baskets.agg(ranked["token"].alias("words")).drop("example")
 
 
-def _frequent_combinations(baskets: DataFrame, needed: float) -> DataFrame:
-    """The ``tokens`` and ``verdict`` of each frequent item set that holds a label and something else."""
+def _frequent_combinations(baskets: DataFrame, size: int, needed: float) -> DataFrame:
+    """The ``tokens`` and ``verdict`` that go together often enough among the first ``size`` words of the baskets."""
+    baskets = baskets.select(F.array_append(F.slice("words", 1, size), F.concat(F.lit(_LABEL), "label")).alias("items"))
     if count := baskets.count():
         item_sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 1e-6) / count)).fit(baskets).freqItemsets
     else:
@@ -136,6 +141,32 @@ def _frequent_combinations(baskets: DataFrame, needed: float) -> DataFrame:
     return split.where(F.col("verdict").isNotNull() & (F.size("tokens") > 0))
 
 
+def _grown_rules(baskets: DataFrame, tokens: DataFrame, patterns: DataFrame, needed: float) -> Iterator[DataFrame]:
+    """By rising length, the frequent rules within ``baskets`` that may beat all their parts, measured on all labels.
+
+    A token can only raise a rule's confidence by shutting out a label that opposes it. Where one shuts out none,
+    the rule and all longer ones do as well without it. So tokens that always come together are never combined.
+    """
+    baskets = baskets.distinct()
+    singles = baskets.select(F.col("label").alias("verdict"), F.explode("words").alias("token")).distinct()
+    proposed = singles.select(F.array("token").alias("tokens"), "verdict", F.lit(math.inf).alias("to_beat"))
+    while not (proposed := materialize(proposed)).isEmpty():
+        measured = _measured(_anchored(proposed, tokens), patterns).join(proposed, ["tokens", "verdict"])
+        promising = (F.col("support") >= needed) & (F.col("opposed") < F.col("to_beat"))
+        rules = materialize(measured.where(promising).drop("to_beat"))
+        yield rules
+        proposed = _extended(rules.where(F.col("opposed") > 0), baskets)
+
+
+def _extended(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The combinations in ``baskets`` that are among ``rules`` without any one token, and the least opposition then."""
+    fitting = _matches(baskets, rules).where(F.col("label") == F.col("verdict"))
+    steps = fitting.select("tokens", "verdict", "opposed", F.explode(F.array_except("words", "tokens")).alias("added"))
+    longer = steps.distinct().groupBy(F.sort_array(F.array_append("tokens", F.col("added"))).alias("tokens"), "verdict")
+    parts = longer.agg(F.count("*").alias("parts"), F.min("opposed").alias("to_beat"))
+    return parts.where(F.col("parts") == F.size("tokens")).drop("parts")
+
+
 def _anchored(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add to each rule its rarest token, under which the inverted index files it."""
     parts = rules.withColumn("token", F.explode("tokens")).join(tokens, ["token", "verdict"])
@@ -148,11 +179,12 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.where(F.size(F.array_except("tokens", "words")) == 0)
 
 
-def _measured(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    patterns = examples.groupBy("words", F.col("verdict").alias("label")).count()
-    agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+def _measured(rules: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add how many of the labels that satisfy a rule ``support`` it or are ``opposed``, and the ``confidence``."""
+    agreeing, covered = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count"))), F.sum("count")
+    figures = {"support": agreeing, "opposed": covered - agreeing, "confidence": agreeing / covered}
     matches = _matches(patterns, rules).groupBy("tokens", "anchor", "verdict")
-    return matches.agg(agreeing.alias("support"), (agreeing / F.sum("count")).alias("confidence"))
+    return matches.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

@@ -28,30 +28,35 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, str]]:
     return urls
 
 
-@pytest.fixture(scope="module")
-def no_rules(spark):
-    return url_filter.mine_rules(table(spark, [("https://a.test/", None)], LABELS))
-
-
-def test_the_rules_are_those_of_brute_force_and_judge_unseen_urls(spark):
-    labels = labelled_urls(1, 400)
-    labels[:12] = [(url, "block" if verdict == "allow" else "allow") for url, verdict in labels[:12]]
+def brute_force_rules(labels: list[tuple[str, str]], min_count: int) -> list[tuple]:
     covered, agreeing = Counter(), Counter()
     for url, verdict in labels:
-        _, _, host, path, _ = url.split("/")
-        tokens = sorted([*(f"host:{word}" for word in host.split(".")), f"path:{path}"])
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        _, _, host, *path, _ = url.split("/")
+        tokens = sorted([*(f"host:{word}" for word in host.split(".")), *(f"path:{word}" for word in path)])
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
         covered.update(subsets)
         agreeing.update((subset, verdict) for subset in subsets)
-    reliable = {rule: n / covered[rule[0]] for rule, n in agreeing.items() if n >= 20 and n / covered[rule[0]] >= 0.9}
-    expected = [
+    frequent = {rule: n / covered[rule[0]] for rule, n in agreeing.items() if n >= min_count}
+    reliable = {rule: confidence for rule, confidence in frequent.items() if confidence >= 0.9}
+    return [
         (list(tokens), verdict, agreeing[tokens, verdict], confidence)
         for (tokens, verdict), confidence in reliable.items()
         if not any(
-            set(part) < set(tokens) and said == verdict and sure >= confidence
+            said == verdict and sure >= confidence and set(part) < set(tokens)
             for (part, said), sure in reliable.items()
         )
     ]
+
+
+@pytest.fixture(scope="module")
+def no_rules(spark):
+    return url_filter.mine_rules(table(spark, [("https://a.test/", None)], LABELS))
+
+
+def test_the_rules_are_those_of_brute_force_and_judge_unseen_urls(spark):
+    labels = labelled_urls(1, 400)
+    labels[:12] = [(url, "block" if verdict == "allow" else "allow") for url, verdict in labels[:12]]
+    expected = brute_force_rules(labels, min_count=20)
     rules = url_filter.mine_rules(with_clashing_columns(table(spark, labels * 2, LABELS)), min_support=0.05)
     assert_same_rows(rules.select("tokens", "verdict", "support", "confidence").collect(), expected)
     assert ["host:free", "path:prize"] in values(rules, "tokens")
@@ -68,6 +73,27 @@ def test_a_long_frequent_url_does_not_list_all_its_subsets(spark):
     assert values(url_filter.judge_urls(table(spark, labels, LABELS), rules), "url", "verdict") == sorted(labels)
 
 
+@pytest.mark.parametrize("tokens_per_basket", [2, 5, 10])
+def test_the_basket_size_does_not_change_the_rules(spark, tokens_per_basket):
+    dice, labels = random.Random(3), []
+    for number in range(300):
+        words = dice.sample(["win", "free", "now", "docs", "blog", "shop"], dice.randint(1, 6))
+        is_bad = {"win", "free", "now"} <= set(words) and dice.random() < 0.95
+        labels.append(("/".join(["https://a.test", *words, str(number)]), "block" if is_bad else "allow"))
+    rules = url_filter.mine_rules(table(spark, labels, LABELS), min_count=8, tokens_per_basket=tokens_per_basket)
+    assert_same_rows(rules.select("tokens", "verdict", "support", "confidence").collect(), brute_force_rules(labels, 8))
+    assert ["path:free", "path:now", "path:win"] in values(rules, "tokens")
+
+
+def test_a_long_pattern_with_both_verdicts_hides_no_rule(spark):
+    long = "https://a.test/" + "/".join(invented_words(random.Random(1), 60))
+    endings = {"free/prize": "block", "free": "allow", "prize": "allow"}
+    labels = [(f"{long}/{ending}/{n}", verdict) for ending, verdict in endings.items() for n in range(5)]
+    labels += [(f"https://a.test/{ending}/{n}", "allow") for ending in ("free", "prize") for n in range(5)]
+    rules = url_filter.mine_rules(table(spark, labels, LABELS))
+    assert values(rules, "tokens", "verdict", "support") == [(["path:free", "path:prize"], "block", 5)]
+
+
 def test_labels_without_a_frequent_token_give_no_rules(spark):
     assert url_filter.mine_rules(table(spark, [("https://a.test/", "block")], LABELS)).isEmpty()
 
