@@ -55,9 +55,12 @@ GENERIC_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
-# The publicly documented shapes of common tokens and keys.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY( BLOCK)?-----"
+
+# The publicly documented shapes of common tokens and keys. Of a private key that lacks its last line, only the first
+# line is reported.
 TOKEN_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----"),
+    SecretRule("private_key", rf"-----BEGIN {_KEY_LABEL}((-?[^-])*-----END {_KEY_LABEL})?"),
     SecretRule("github", r"(gh[opsur]|github_pat)_\w+", min_length=40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=24),
     SecretRule("stripe", r"[rs]k_(live|test)_[A-Za-z0-9]+", min_length=24),

@@ -66,6 +66,15 @@ def test_only_the_secrets_are_masked_and_overlapping_ones_once(spark):
     assert masked == ["é token='#' #", "Bearer # db://ana:#@host.invalid", "clean", None]
 
 
+def test_a_private_key_is_masked_with_its_body(spark):
+    begin, end = (f"-----{border} MADE UP PRIVATE KEY-----" for border in ("BEGIN", "END"))
+    key = "\n".join([begin, "Proc-Type: 4,ENCRYPTED", *["X" * 64] * 25, end])
+    texts = [f"é {key} between {key} after", f"{begin} is how {key} begins", f"{begin} alone", f"and {end}"]
+    docs = secret_scan.find_secrets(documents(spark, texts).coalesce(1)).orderBy("doc_id")
+    masked = [row[0] for row in docs.select(secret_scan.redacted("text", "secrets", "#")).collect()]
+    assert masked == ["é # between # after", "# is how # begins", "# alone", f"and {end}"]
+
+
 @pytest.mark.parametrize("pattern", ["(a|bc)*b", "a{2,4}[^a]?", "(ab*)?c", r"(?i)A(b+|c{3})\w", "a.*c", "((aa)*b)+c"])
 def test_every_start_of_a_match_is_marked(pattern):
     dice = random.Random(2)
