@@ -209,6 +209,35 @@ def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, inb
     assert values(running.result(), "payment_id") == ["Y1", "Y2"]
 
 
+def test_a_sale_is_judged_by_the_version_in_force_at_its_instant(spark, inbox, out):
+    versions = [
+        {"status": "ACTIVE", "valid_from": "2025-01-01", "valid_to": "2025-02-01"},
+        {"status": "PAUSED", "valid_from": "2025-02-01", "valid_to": "2025-06-01", "is_current": False},
+        {"status": "ACTIVE", "valid_from": "2025-03-01", "valid_to": "2025-04-01"},
+        {"status": "ACTIVE", "valid_from": "2025-07-01"},
+        {"status": "active", "valid_from": "2025-07-01"},
+    ]
+    sales = [
+        ("before any version", "2024-12-31"),
+        ("just before the pause", "2025-01-31 23:59:59.999999"),
+        *[("at the pause", "2025-02-01")] * 2,
+        ("in a later version", "2025-03-15"),
+        ("back in the pause", "2025-04-01"),
+        ("in a gap", "2025-06-01"),
+        ("in a tie", "2025-08-01"),
+    ]
+    lines = [{"order_id": name, "created_at": at} for name, at in sales] + [{"item_id": "unknown"}]
+    deliver(inbox, "item_scd", arrow_table("item_scd", versions))
+    deliver(inbox, "order_item", arrow_table("order_item", lines[3:]))
+    deliver(inbox, "order_item", arrow_table("order_item", lines[:3]))
+    found = orders.stream_inactive_item_sales(spark, str(inbox), out, files_per_batch=1)
+    assert values(found, "order_id", "item_status", "valid_from") == [
+        *[("at the pause", "PAUSED", instant("2025-02-01"))] * 2,
+        ("back in the pause", "PAUSED", instant("2025-02-01")),
+        ("in a tie", "active", instant("2025-07-01")),
+    ]
+
+
 def test_tables_from_another_checkpoint_are_refused(spark, messy_dir, out):
     with Store(spark, out).transaction() as change:
         change.set_note(f"stream/{billing.TAX_WINDOWS.name}", {"query_id": "a lost checkpoint", "batch_id": 5})
