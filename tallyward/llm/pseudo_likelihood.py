@@ -34,7 +34,6 @@ LEXICON_TOKENS = 1 << 19
 
 _SHARED_ID = 0
 _COUNTED_AT_ONCE = 1 << 22
-_SCORED_AT_ONCE = 4096
 _PARAMETER_SLICES = 64
 
 
@@ -163,11 +162,9 @@ class _Reader:
 
 def _score_texts(tokens: Tokens, ranks: np.ndarray, reader: _Reader, network: WindowNetwork) -> dict:
     """Per text: its tokens, its log-likelihood if every unlisted token were seen once, and those tokens."""
-    ids, scores = reader.ids[ranks], reader.log_shares[ranks]
+    ids = reader.ids[ranks]
     neighbours = network.architecture.neighbours(ids, tokens.offsets, slice(None))
-    for at in range(0, len(ids), _SCORED_AT_ONCE):
-        block = slice(at, at + _SCORED_AT_ONCE)
-        scores[block] += network.log_probabilities(neighbours[block], ids[block])
+    scores = network.log_probabilities(neighbours, ids) + reader.log_shares[ranks]
     unlisted = np.flatnonzero(ranks < 0)
     borders = unlisted.searchsorted(tokens.offsets).astype(np.int32)
     return {

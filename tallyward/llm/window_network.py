@@ -1,8 +1,9 @@
 """A small network that predicts a hidden token from its neighbours on both sides.
 
-The neighbours' embeddings are concatenated and pass through one tanh layer. The output is factored: one softmax
-chooses among groups of ids and a second within the group, so a prediction costs two small softmaxes instead of
-one over the vocabulary, and is still exactly normalised.
+The neighbours' embeddings are concatenated and pass through one tanh layer. The output is a tree of softmaxes: one
+chooses a frequency band, one a group in the band, and one an id in the group. A prediction therefore costs three
+small softmaxes instead of one over the vocabulary, and is still exactly normalised. An id's group is its integer
+square root, and so is a group's band. Ids go by falling frequency, so the commonest tokens have the fewest siblings.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyward.llm.arrays import ranges, run_starts
+from tallyward.llm.arrays import offsets_of, ranges, run_starts
+
+_SCORED_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,9 @@ class Architecture:
 
     @property
     def shapes(self) -> tuple[tuple[int, ...], ...]:
-        """Of the embeddings, the hidden layer, the group softmax and the member softmaxes, with biases last."""
-        inputs, outputs = 2 * self.radius * self.width, (self.branching, self.hidden + 1)
-        return (self.ids + 1, self.width), (self.hidden, inputs + 1), outputs, (self.branching, *outputs)
+        """Of the embeddings, the hidden layer, and the outputs for bands, groups and ids, with biases last."""
+        outputs = ((nodes, self.hidden + 1) for nodes in (math.isqrt(self.branching - 1) + 1, self.branching, self.ids))
+        return (self.ids + 1, self.width), (self.hidden, 2 * self.radius * self.width + 1), *outputs
 
     def neighbours(self, ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
         """The ids around each ``chosen`` token of consecutive texts, without the token itself."""
@@ -45,47 +48,105 @@ class Architecture:
         return np.column_stack([padded.take(places[chosen] + step) for step in steps])
 
 
+class _RootSoftmax:
+    """The choice among all the rows of ``weights``, for each column of ``hidden`` and its right one of ``nodes``."""
+
+    def __init__(self, weights: np.ndarray, hidden: np.ndarray, nodes: np.ndarray) -> None:
+        self._weights, self._hidden, self._right = weights, hidden, nodes * len(nodes) + np.arange(len(nodes))
+        logits = weights @ hidden
+        logits -= logits.max(axis=0)
+        self._odds = np.exp(logits)
+        self._totals = self._odds.sum(axis=0)
+        self.log_probabilities = logits.take(self._right) - np.log(self._totals)
+
+    def backward(self, by_weight: np.ndarray) -> np.ndarray:
+        """Write the loss's gradient by the weights to ``by_weight``, and return that by the hidden units."""
+        errors = self._odds / self._totals
+        errors.flat[self._right] -= 1
+        np.matmul(errors, self._hidden.T, out=by_weight)
+        return self._weights.T @ errors
+
+
+class _SiblingSoftmax:
+    """The same for a choice among siblings only. The ``nodes`` must be sorted; their odds lie in one flat array."""
+
+    def __init__(self, weights: np.ndarray, hidden: np.ndarray, nodes: np.ndarray) -> None:
+        self._weights, self._hidden, self.parents = weights, hidden, _parents(nodes)
+        eldest = self.parents**2
+        self._sizes = np.minimum(2 * self.parents + 1, len(weights) - eldest)
+        offsets = offsets_of(self._sizes)
+        self._right = offsets[:-1] + nodes - eldest
+        begins = np.flatnonzero(run_starts(eldest))
+        ends = np.append(begins[1:], len(nodes))
+        borders = begins, ends, eldest[begins], eldest[begins] + self._sizes[begins], offsets[begins], offsets[ends]
+        self._runs = np.column_stack(borders).tolist()
+
+        logits = np.empty(offsets[-1], hidden.dtype)
+        for own, siblings, values in self._families(logits):
+            np.matmul(hidden[:, own].T, weights[siblings].T, out=values)
+        logits -= np.maximum.reduceat(logits, offsets[:-1]).repeat(self._sizes)
+        self._odds = np.exp(logits)
+        self._totals = np.add.reduceat(self._odds, offsets[:-1])
+        self.log_probabilities = logits.take(self._right) - np.log(self._totals)
+
+    def backward(self, by_weight: np.ndarray) -> np.ndarray:
+        errors = self._odds / self._totals.repeat(self._sizes)
+        errors[self._right] -= 1
+        by_hidden = np.empty(self._hidden.shape[::-1], errors.dtype)
+        for own, siblings, values in self._families(errors):
+            np.matmul(values.T, self._hidden[:, own].T, out=by_weight[siblings])
+            np.matmul(values, self._weights[siblings], out=by_hidden[own])
+        return by_hidden.T
+
+    def _families(self, flat: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Per parent that occurs: its tokens, its children, and a view of ``flat`` by token and child."""
+        for begin, end, first, last, start, stop in self._runs:
+            yield slice(begin, end), slice(first, last), flat[start:stop].reshape(end - begin, -1)
+
+
+def _parents(nodes: np.ndarray) -> np.ndarray:
+    return np.sqrt(nodes, dtype=np.float64).astype(np.int64)
+
+
 class WindowNetwork:
     """The network over a flat vector of ``parameters``, which training changes in place."""
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray) -> None:
         self.architecture, self.parameters = architecture, parameters
-        self._embeddings, self._layer, self._groups, self._members = self._split(parameters)
+        self._embeddings, self._layer, *self._outputs = self._split(parameters)
 
     @classmethod
     def untrained(cls, architecture: Architecture, counts: np.ndarray, seed: int) -> WindowNetwork:
         """A network that predicts every id by its frequency in ``counts``, whatever its neighbours."""
         network = cls(architecture, np.zeros(sum(map(math.prod, architecture.shapes)), np.float32))
-        random, smoothed = np.random.default_rng(seed), counts.reshape(architecture.branching, -1) + 1e-3
+        random, counts = np.random.default_rng(seed), counts + 1e-3
         network._embeddings[:] = random.normal(0, 0.3, network._embeddings.shape)
         network._layer[:] = random.normal(0, network._layer.shape[1] ** -0.5, network._layer.shape)
-        network._groups[:, -1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-        network._members[:, :, -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        bands, *lower = network._outputs
+        for weights in reversed(lower):
+            parents = _parents(np.arange(len(weights)))
+            totals = np.bincount(parents, counts)
+            weights[:, -1], counts = np.log(counts / totals[parents]), totals
+        bands[:, -1] = np.log(counts / counts.sum())
         return network
 
     def log_probabilities(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        order = np.argsort(targets.astype(np.uint16), kind="stable")
-        *_, softmaxes = self._forward(neighbours.take(order, axis=0), targets[order])
-        result = np.empty(len(targets))
-        result[order] = sum(chosen - np.log(odds.sum(axis=0)) for chosen, odds in softmaxes)
+        """Of each target given its neighbours. Any number may be given: they are taken in blocks of similar ids."""
+        order, result = self._order(targets), np.empty(len(targets))
+        for at in range(0, len(targets), _SCORED_AT_ONCE):
+            block = order[at : at + _SCORED_AT_ONCE]
+            *_, softmaxes = self._forward(neighbours.take(block, axis=0), targets[block])
+            result[block] = sum(softmax.log_probabilities for softmax in softmaxes)
         return result
 
     def gradient(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' summed negative log-probabilities by the parameters."""
-        order = np.argsort(targets.astype(np.uint16), kind="stable")
-        neighbours, targets = neighbours[order], targets[order]
-        inputs, hidden, ((_, by_group), (_, by_member)) = self._forward(neighbours, targets)
-        for errors, right in zip((by_group, by_member), np.divmod(targets, self.architecture.branching)):
-            errors /= errors.sum(axis=0)
-            errors[right, np.arange(len(targets))] -= 1
-
+        order = self._order(targets)
+        neighbours = neighbours.take(order, axis=0)
+        inputs, hidden, softmaxes = self._forward(neighbours, targets[order])
         gradient = np.zeros_like(self.parameters)
-        embeddings, layer, groups, members = self._split(gradient)
-        groups[:] = by_group @ hidden.T
-        by_hidden = self._groups.T @ by_group
-        for group, own in self._runs(targets):
-            members[group] = by_member[:, own] @ hidden[:, own].T
-            by_hidden[:, own] += self._members[group].T @ by_member[:, own]
+        embeddings, layer, *outputs = self._split(gradient)
+        by_hidden = sum(softmax.backward(output) for softmax, output in zip(softmaxes, outputs))
         by_sum = by_hidden[:-1] * (1 - hidden[:-1] ** 2)
         layer[:, :-1], layer[:, -1] = by_sum @ inputs, by_sum.sum(axis=1)
         by_input = (by_sum.T @ self._layer[:, :-1]).ravel()
@@ -98,23 +159,19 @@ class WindowNetwork:
         parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def _runs(self, sorted_targets: np.ndarray) -> Iterator[tuple[int, slice]]:
-        groups = sorted_targets // self.architecture.branching
-        begins = np.flatnonzero(run_starts(groups)).tolist()
-        return zip(groups[begins].tolist(), map(slice, begins, [*begins[1:], None]))
+    def _order(self, ids: np.ndarray) -> np.ndarray:
+        # Integers of up to 16 bits are sorted by radix, in linear time.
+        return np.argsort(ids.astype(np.min_scalar_type(self.architecture.ids)), kind="stable")
 
-    def _forward(self, neighbours: np.ndarray, sorted_targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        """The inputs, the hidden units by token, and per softmax the target's logit and the odds of all choices."""
+    def _forward(self, neighbours: np.ndarray, sorted_targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The inputs in a row per token, the hidden units in a column per token, and the softmaxes from the top."""
         count = len(sorted_targets)
         inputs = self._embeddings.take(neighbours.ravel(), axis=0).reshape(count, -1)
-        hidden = np.ones((self.architecture.hidden + 1, count), self.parameters.dtype)
-        np.tanh(self._layer[:, :-1] @ inputs.T + self._layer[:, -1:], out=hidden[:-1])
-        by_group = self._groups @ hidden
-        by_member = np.empty_like(by_group)
-        for group, own in self._runs(sorted_targets):
-            np.matmul(self._members[group], hidden[:, own], out=by_member[:, own])
-        softmaxes = []
-        for logits, right in zip((by_group, by_member), np.divmod(sorted_targets, self.architecture.branching)):
-            logits -= logits.max(axis=0)
-            softmaxes.append((logits.take(right * count + np.arange(count)), np.exp(logits, out=logits)))
-        return inputs, hidden, softmaxes
+        hidden = np.empty((self.architecture.hidden + 1, count), self.parameters.dtype)
+        sums, hidden[-1] = np.matmul(self._layer[:, :-1], inputs.T, out=hidden[:-1]), 1
+        sums += self._layer[:, -1:]
+        np.tanh(sums, out=sums)
+        bands, groups, ids = self._outputs
+        of_id = _SiblingSoftmax(ids, hidden, sorted_targets)
+        of_group = _SiblingSoftmax(groups, hidden, of_id.parents)
+        return inputs, hidden, (_RootSoftmax(bands, hidden, of_group.parents), of_group, of_id)

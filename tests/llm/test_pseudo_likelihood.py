@@ -25,6 +25,16 @@ def test_the_probabilities_of_all_ids_add_up_to_one(network):
     assert np.exp(network.log_probabilities(np.tile([4, 9], (9, 1)), np.arange(9)[::-1])).sum() == pytest.approx(1)
 
 
+def test_the_full_vocabulary_is_normalised_across_blocks_and_in_any_order():
+    architecture, dice = Architecture(), np.random.default_rng(1)
+    network = WindowNetwork(architecture, dice.normal(size=sum(map(math.prod, architecture.shapes))))
+    ids, neighbours = dice.permutation(architecture.ids), np.tile([3, 0, 4095, 4096], (architecture.ids, 1))
+    together = network.log_probabilities(neighbours, ids)
+    assert np.exp(together).sum() == pytest.approx(1)
+    assert together[:50] == pytest.approx([network.log_probabilities(neighbours[:1], ids[[n]])[0] for n in range(50)])
+    assert network.log_probabilities(neighbours[:0], ids[:0]).size == 0
+
+
 def test_the_gradient_equals_finite_differences(network):
     neighbours, targets = np.array([[1, 2], [9, 1], [2, 2], [0, 5]]), np.array([7, 0, 8, 7])
 
