@@ -151,7 +151,9 @@ class WindowNetwork:
         layer[:, :-1], layer[:, -1] = by_sum @ inputs, by_sum.sum(axis=1)
         by_input = (by_sum.T @ self._layer[:, :-1]).ravel()
         width = self.architecture.width
-        np.add.at(embeddings.ravel(), (neighbours.reshape(-1, 1) * width + np.arange(width)).ravel(), by_input)
+        cells = (neighbours.reshape(-1, 1).astype(np.int64) * width + np.arange(width)).ravel()
+        # Unlike add.at, bincount is just as fast on parameters that reached the task in a pickle.
+        embeddings[:] = np.bincount(cells, by_input, embeddings.size).reshape(embeddings.shape)
         return gradient
 
     def _split(self, vector: np.ndarray) -> list[np.ndarray]:
