@@ -31,9 +31,9 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 class SecretRule:
     """Matches the patterns ``lead`` and ``secret`` and the text ``closing``, leftmost and longest, without overlaps.
 
-    The span that is reported is the secret alone. A match whose secret has fewer than ``min_length`` characters is
-    dropped, and its text is not searched again. Prefer that to a counted repeat, which multiplies the states of the
-    combined automaton.
+    The span that is reported is the secret alone, or with ``reports_lead`` the lead and the secret. A match whose
+    secret has fewer than ``min_length`` characters is dropped, and its text is not searched again. Prefer that to a
+    counted repeat, which multiplies the states of the combined automaton.
     """
 
     kind: str
@@ -41,6 +41,7 @@ class SecretRule:
     lead: str = ""
     min_length: int = 1
     closing: str = ""
+    reports_lead: bool = False
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -139,5 +140,5 @@ class _Scanner:
                 last = end - len(rule.closing)
                 first = start + self._leads[number].longest_match(data[start:last], 0)
                 if len(data[first:last].decode(errors="replace")) >= rule.min_length:
-                    yield first, number, last
+                    yield start if rule.reports_lead else first, number, last
                 at = starts.searchsorted(end)

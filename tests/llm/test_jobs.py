@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -91,6 +92,20 @@ def test_secret_counts_and_digests_agree_with_the_texts(ask):
     assert ask(jobs.secret_spans, checks) == [(True, True, True)]
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, write_corpus):
+    # These credentials are made up for the test.
+    cases = {
+        f"é📚 Token = '{'a' * 16}'": (1, 0, 1, "assign:3:28,hex:12:28"),
+        f"my_API_KEY:AKIA{'X' * 14}": (1, 1, 0, "assign:3:29,access:11:29"),
+        f"{'0' * 15}apikey={'X' * 12}": (1, 0, 1, "hex:0:16,assign:15:34"),
+        f"password={'X' * 11}": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    found = jobs.secret_spans(spark, write_corpus(documents=list(enumerate(cases))))
+    expected = [(n, *case, hashlib.sha256(case[-1].encode()).hexdigest()) for n, case in enumerate(cases.values())]
+    assert values(found, "doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256") == expected
+
+
 @pytest.mark.parametrize("job", [jobs.exact_duplicates, jobs.url_verdicts])
 def test_native_jobs_stay_in_the_jvm(spark, sample, job):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan_of(job(spark, sample)))
