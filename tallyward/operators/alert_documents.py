@@ -57,7 +57,10 @@ _READERS = {
 def with_fields(rows: DataFrame, text: str) -> DataFrame:
     """Add ``fields``, the JSON object in column ``text`` as a map, and whether it ``is_document``."""
     # As a generated column it is parsed once. A plain one would be inlined into every filter that uses it.
-    parsed = rows.withColumn("fields", F.explode(F.array(json_values.parse_object(text))))
+    # Spark's size estimate grows only with columns that a projection adds. Made by the generator alone, this wide
+    # column would shrink the estimate manyfold once it is dropped, and large results would be broadcast.
+    wrapped = rows.withColumn("fields", F.array(json_values.parse_object(text)))
+    parsed = wrapped.withColumn("fields", F.explode_outer("fields"))
     return parsed.withColumn("is_document", F.coalesce(F.size("fields") > 0, F.lit(False)))
 
 

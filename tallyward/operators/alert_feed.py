@@ -106,7 +106,8 @@ def feed(responses: DataFrame, pages: DataFrame, rules: FeedRules, *, flattened:
     The last column is the document: its text as ``payload``, or if ``flattened`` its columns as the struct ``alert``.
     """
     outcomes = detail_outcomes(responses, rules, flattened=flattened)
-    fetched = lookup(listed_ids(pages, rules), outcomes, ["sweep_id", "alert_id"], "left")
+    # Documents compress so well that even a log that is small on disk can be too large to broadcast.
+    fetched = lookup(listed_ids(pages, rules), outcomes.hint("merge"), ["sweep_id", "alert_id"], "left")
     fetched = fetched.fillna({"outcome": FAILED, "attempts": 0})
     return fetched.select("sweep_id", "position", "alert_id", "outcome", "attempts", outcomes.columns[-1])
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyward import open_ledger
 from tallyward.jobs import all_jobs
+from tallyward.operators.alert_documents import with_fields
 from tallyward.operators.relational import lookup
-from tallyward.plans import alerts, items, orphans, payments, quality, reconciliation, tax
+from tallyward.plans import alert_extraction, alerts, items, orphans, payments, quality, reconciliation, tax
 from tests.comparison import plan_of
 
 REPORTS = [
@@ -59,6 +61,17 @@ def test_a_body_is_parsed_once_and_only_the_needed_fields_are_read(spark, messy_
     assert plan.count("from_json") == 1 and "monetary_exposure" not in plan
 
 
+def test_parsing_does_not_make_a_large_log_look_small_enough_to_broadcast(spark, setting, messy_dir):
+    setting("spark.sql.autoBroadcastJoinThreshold", Path(messy_dir, "alert_response.parquet").stat().st_size // 4)
+    parsed = with_fields(open_ledger(spark, messy_dir).table("alert_response"), "body").drop("fields")
+    assert "Broadcast" not in plan_of(spark.range(9).toDF("response_id").join(parsed, "response_id", "left"))
+
+
+def test_the_outcomes_of_a_feed_are_never_broadcast(spark, messy_dir):
+    plan = plan_of(alert_extraction.alert_sweep_report(spark, messy_dir))
+    assert "SortMergeJoin LeftOuter" in plan and "BroadcastHashJoin LeftOuter" not in plan
+
+
 def test_deduplication_thins_out_before_the_shuffle_and_skips_needless_columns(spark, messy_dir):
     plan = plan_of(open_ledger(spark, messy_dir).current().table("item", "item_id", "category_id"))
     assert "row_number(), 1, Partial" in plan and "title" not in plan
