@@ -172,7 +172,7 @@ def crawl(
     def ask(requests: DataFrame) -> bool:
         requests = materialize(requests)
         commits = math.ceil(requests.count() / requests_per_commit)
-        shares = requests.withColumn("share", F.pmod(F.xxhash64(*requests.columns), max(commits, 1)))
+        shares = service.prepare(requests).withColumn("share", F.pmod(F.xxhash64(*requests.columns), max(commits, 1)))
         if commits > 1:
             shares = materialize(shares.repartition("share"), partition_by="share")
         for number in range(commits):

@@ -48,6 +48,13 @@ class AlertService:
     backoff_seconds: float = 0.5
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        """Override this to add the columns that ``send`` needs from another table.
+
+        A crawl calls it before it splits its requests into commits, so that table is not read again for each.
+        """
+        return requests
+
     def fetch(self, requests: DataFrame, first_response_id: int) -> DataFrame:
         """One response-log row per attempt. Every action on the result asks again, so write it once.
 

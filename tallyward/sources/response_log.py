@@ -30,7 +30,8 @@ class ResponseLog:
         draft = TemporaryFolder(self._spark, self._folder.path(f"_{name}"))
         try:
             responses.select(*RESPONSE_LOG.columns).repartition(1).write.parquet(draft.path("rows"))
-            self.next_id = max(self.next_id, _last_id(self._spark.read.parquet(draft.path("rows"))) + 1)
+            written = self._spark.read.schema(RESPONSE_LOG.schema).parquet(draft.path("rows"))
+            self.next_id = max(self.next_id, _last_id(written.coalesce(1)) + 1)
             for file in draft.children("rows"):
                 if file.endswith(".parquet"):
                     self._folder.rename(f"_{name}/rows/{file}", f"{CRAWLED_RESPONSES}/{file}")

@@ -7,6 +7,7 @@ import json
 import sys
 from dataclasses import dataclass
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -22,6 +23,7 @@ from tallyward.sources.alert_service import AlertService
 from tallyward.sources.response_log import ResponseLog
 from tallyward.streaming.alerts import stream_alert_queue
 from tests.builders import arrow_table, deliver, detail, page, values
+from tests.comparison import plan_of
 from tests.stops import stopped_at_commit
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,6 +103,26 @@ def test_reports_and_streams_see_both_crawled_and_delivered_responses(spark, tmp
     assert values(stream_alert_queue(spark, str(inbox), out), "status", "alerts") == [("closed", 2), ("open", 2)]
 
 
+@dataclass(frozen=True)
+class LabellingService(FakeService):
+    def send(self, request, attempt):
+        return super().send(request, attempt) if request.get("label") == "audit" else (400, "")
+
+
+def test_requests_are_prepared_once_for_all_commits_and_no_document_is_broadcast(spark, out):
+    service, prepared = LabellingService(URL), []
+
+    def prepare(requests):
+        prepared.append("alert_id" in requests.columns)
+        return requests.withColumn("label", F.lit("audit"))
+
+    client, sweeps = SimpleNamespace(prepare=prepare, fetch=service.fetch), spark.range(1).toDF("sweep_id")
+    feed = alert_extraction.crawl(ResponseLog(spark, out), client, sweeps, FeedRules(limit=11), requests_per_commit=4)
+    assert "BroadcastHashJoin LeftOuter" not in plan_of(feed)
+    assert [row[1:] for row in values(feed, "position", "outcome", "attempts")] == OUTCOMES
+    assert prepared.count(True) == 1
+
+
 def test_a_commit_reads_no_earlier_responses(spark, extracts):
     data = extracts(alert_response=[detail("A")])
     log = ResponseLog(spark, data)
