@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import Period
 from tallyward.functions.text import words
+from tallyward.operators.grouping import spread_by
 from tallyward.operators.relational import counted, first_rows, lookup
 from tallyward.scratch import materialize
 from tallyward.sources.ledger import Ledger
@@ -39,17 +40,28 @@ def classify_titles(ledger: Ledger, trained_before: date) -> DataFrame:
     spread = F.count("*").over(Window.partitionBy("word"))
     weights = counted(training.select(F.explode("words").alias("word"), F.col("category_id").alias("guess")), "titles")
     weights = weights.withColumn("weight", F.ceil(F.log1p("titles") / spread / _WEIGHT_UNIT))
-    scores = (
-        lookup(newer.select("item_id", F.explode("words").alias("word")), weights, "word")
-        .groupBy("item_id", "guess")
-        .agg(F.sum("weight").alias("score"))
-    )
-    best = first_rows(scores, ["item_id"], [F.desc("score"), "guess"], 1, "place")
+    best = first_rows(_scores(newer, weights), ["item_id"], [F.desc("score"), "guess"], 1, "place")
     most_common = counted(training.select("category_id"), "titles").orderBy(F.desc("titles"), "category_id").first()
     predicted = F.coalesce("guess", F.lit(most_common and most_common.category_id))
-    return newer.join(best, "item_id", "left").select(
+    return newer.join(best.hint("merge"), "item_id", "left").select(
         "item_id",
         "category_id",
         predicted.alias("predicted_category_id"),
         (predicted != F.col("category_id")).alias("is_suspect"),
     )
+
+
+def _scores(titles: DataFrame, weights: DataFrame) -> DataFrame:
+    """The summed weights of each title's words, per item and category.
+
+    A common word votes in every category, so there are hundreds of votes to a title. They travel as one array per
+    word, and are unpacked only in the task that scores the item. The number of tasks follows the number of votes.
+    """
+    votes = F.collect_list(F.struct("guess", "weight")).alias("votes")
+    model = materialize(weights.groupBy("word").agg(votes, F.count("*").alias("categories")))
+    used = titles.select("item_id", F.explode("words").alias("word"))
+    # Both sides are far larger than their files suggest, so neither may be broadcast.
+    ballots = lookup(used, model.hint("merge"), "word")
+    size = ballots.agg(F.sum("categories")).first()[0] or 0
+    unpacked = spread_by(ballots, ["item_id"], size).select("item_id", F.inline("votes"))
+    return unpacked.groupBy("item_id", "guess").agg(F.sum("weight").alias("score"))

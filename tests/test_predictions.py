@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -13,7 +14,7 @@ from tallyward.jobs import all_jobs
 from tallyward.plans import predictions
 from tallyward.plans.common_sql import ALERTS, CURRENT_ITEM, CURRENT_RECONCILED, CURRENT_TAXES
 from tests.builders import detail, values
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 MODELS = [job for job in all_jobs().values() if job.__module__ == predictions.__name__]
 
@@ -120,6 +121,17 @@ def test_whole_titles_are_read_in_any_case_and_unicode_form(spark, extracts):
     assert predicted == [("a", "food"), ("b", "food"), ("c", "books")]
 
 
+def test_votes_are_summed_in_as_many_tasks_as_they_need_and_never_shuffled_singly(spark, setting, extracts):
+    setting("spark.tallyward.rowsPerTask", 21)
+    newer = [{"item_id": f"N{n}", "title": f"kit word{n}", "category_id": f"K{n}"} for n in range(20)]
+    older = [{**item, "item_id": f"T{n}", "created_at": "2024-01-01"} for n, item in enumerate(newer)]
+    classified = predictions.item_category_classifier(spark, extracts(item=older + newer))
+    plan = plan_of(classified)
+    assert not re.search(r"hashpartitioning\(item_id#\d+, guess", plan)
+    assert int(re.search(r"hashpartitioning\(item_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 20
+    assert values(classified, "is_suspect") == [False] * 20
+
+
 def test_segments_are_tight_and_each_seller_is_in_the_nearest(spark, sample):
     sellers = predictions.seller_segments(spark, sample).toPandas()
     points = np.column_stack([np.log(sellers.orders), sellers.discrepant_rate, sellers.uninvoiced_rate])
