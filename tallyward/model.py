@@ -26,6 +26,11 @@ SELLER = "SELLER"
 # What reports show in place of a missing category or jurisdiction.
 UNKNOWN = "UNK"
 
+# Texts that name one document, buyer or item, or fingerprint one row.
+_IDENTIFIERS = frozenset(
+    "order_id payment_id invoice_id party_id role_id tax_id customer_id buyer_party_id item_id row_hash".split()
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -53,6 +58,11 @@ class TableSpec:
         """The columns that decide between two rows of one key: the version, then the rest in order."""
         return [name for name in dict.fromkeys([self.version, *self.columns]) if name not in self.key]
 
+    @property
+    def seldom_repeated(self) -> tuple[str, ...]:
+        """The columns in which few rows share a value: identifiers, instants and amounts."""
+        return tuple(name for name, kind in self.columns.items() if name in _IDENTIFIERS or kind in (INSTANT, MONEY))
+
     @property
     def partition_column(self) -> str | None:
         """The date column that the stored table is partitioned by; derived where there is only an instant."""

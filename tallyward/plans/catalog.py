@@ -22,7 +22,7 @@ from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts
 from tallyward.operators.reconciliation import order_recon
 from tallyward.operators.relational import union_all
 from tallyward.plans.dashboard import control_totals, dashboard_datasets
-from tallyward.session import concurrently, configure
+from tallyward.session import concurrently, configure, size_for_reports
 from tallyward.sources.exports import Exports
 from tallyward.sources.folders import Folder
 from tallyward.sources.ledger import Ledger, open_ledger
@@ -82,18 +82,21 @@ def publish(location: str, tables: dict[str, DataFrame], alerts: DataFrame, as_o
 
 def add_rows(location: str, table: str, rows: DataFrame) -> None:
     """Append to a published table. A session that attached earlier sees the rows after ``REFRESH TABLE``."""
-    layout = layout_of(TABLES[table])
-    arranged = layout.arrange(with_business_date(rows, TABLES[table]))
-    arranged.write.parquet(f"{location}/{table}", mode="append", partitionBy=layout.partition_by)
+    spec = TABLES[table]
+    layout_of(spec).writer(with_business_date(rows, spec)).save(f"{location}/{table}", mode="append")
 
 
 def attach(spark: SparkSession, location: str) -> dict[str, str]:
-    """Give a session the published tables and views and ``audit_row_hash``. Returns TABLE or VIEW by name."""
+    """Give a session the published tables and views and ``audit_row_hash``. Returns TABLE or VIEW by name.
+
+    The session's tasks are sized for the views, unless it has settings of its own for that.
+    """
     folder = Folder(configure(spark), location)
     if not (releases := _releases(folder)):
         raise LookupError(f"nothing has been published at {location}")
     definitions = json.loads(folder.read_text(f"{_DEFINITIONS}/{releases[-1]}"))
     schemas, as_of = definitions["tables"], date.fromisoformat(definitions["views"]["as_of"])
+    size_for_reports(spark, sum(concurrently(spark, folder.size, schemas)))
     scans = concurrently(spark, lambda name: spark.read.schema(schemas[name]).parquet(folder.path(name)), schemas)
     tables = dict(zip(schemas, scans))
     ledger = Ledger.of(**tables)

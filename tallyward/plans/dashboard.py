@@ -16,8 +16,9 @@ from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts
 from tallyward.operators.relational import union_all
 from tallyward.plans.quality import quality_gate
 from tallyward.scratch import materialize
-from tallyward.session import concurrently
+from tallyward.session import concurrently, sized_for_reports
 from tallyward.sources.exports import Exports
+from tallyward.sources.folders import Folder
 from tallyward.sources.ledger import Ledger, open_ledger
 from tallyward.sources.store import output_store
 from tallyward.sources.warehouse import registers
@@ -57,8 +58,8 @@ def dashboard_refresh(
         reconciliation.order_recon(ledger).select("order_date", "seller_id", "abs_diff", "is_discrepant"),
         current_alerts(ledger).select(*alert_queue.SLA_COLUMNS),
     ]
-    datasets = dashboard_datasets(ledger, *concurrently(spark, materialize, shared), as_of)
-    with store.transaction() as change:
+    with sized_for_reports(spark, Folder(spark, data_dir).size("")), store.transaction() as change:
+        datasets = dashboard_datasets(ledger, *concurrently(spark, materialize, shared), as_of)
         concurrently(spark, lambda name: change.replace(name, datasets[name]), datasets)
         change.set_note("dashboard_as_of", str(as_of))
     exports = Exports(spark, store.folder.location)

@@ -72,8 +72,7 @@ class Exports:
         return cells.select(unquoted.alias("column_name"), F.col("text").cast("double").alias("value"))
 
     def write_parquet(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
-        writer = layout.arrange(rows).write.format("parquet")
-        self._publish(name, writer.partitionBy(layout.partition_by) if layout.partition_by else writer)
+        self._publish(name, layout.writer(rows))
 
     def write_json(self, name: str, rows: DataFrame) -> None:
         self._publish(name, rows.write.format("json").options(**JSON_OPTIONS, **_JSON_COMPRESSION, **_MODEST_FILES))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,11 +42,13 @@ class Layout:
 
     Rows are shuffled by date, which gives a quiet day one file and spreads a busy day over many tasks.
     ``is_balanced`` saves that shuffle where every task already holds a file's worth of each of its dates.
+    Columns in ``seldom_repeated`` get no Parquet dictionary, which takes long to build and would save little.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     is_balanced: bool = False
+    seldom_repeated: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         if self.partition_by:
@@ -54,6 +56,11 @@ class Layout:
             return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
         return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {f"parquet.enable.dictionary#{name}": "false" for name in self.seldom_repeated}
+        writer = self.arrange(rows).write.format("parquet").options(**options)
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+
 
 FLAT = Layout()
 
@@ -176,7 +183,7 @@ class Transaction(Snapshot):
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         write = f"{_WRITE_ID}={uuid.uuid4().hex}"
         target = f"{_VERSIONS}/{table}/{write}"
-        layout.arrange(rows).write.parquet(self.folder.path(target), partitionBy=layout.partition_by)
+        layout.writer(rows).save(self.folder.path(target))
         if layout.partition_by is None:
             return [write]
         return [f"{write}/{name}" for name in self.folder.children(target) if "=" in name]

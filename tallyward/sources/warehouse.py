@@ -12,7 +12,7 @@ from tallyward.sources.store import Layout, Snapshot, Transaction
 
 
 def layout_of(spec: TableSpec) -> Layout:
-    return Layout(spec.partition_column, spec.cluster_by)
+    return Layout(spec.partition_column, spec.cluster_by, seldom_repeated=spec.seldom_repeated)
 
 
 def with_business_date(rows: DataFrame, spec: TableSpec) -> DataFrame:
