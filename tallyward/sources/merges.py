@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from tallyward.scratch import materialize
-from tallyward.sources.store import Layout, Snapshot, Transaction
+from tallyward.sources.store import Layout, Snapshot, Transaction, no_rows
 
 # Reduces rows to one per key, keeping their columns. Combining in steps must equal combining at once.
 Combine = Callable[[DataFrame], DataFrame]
@@ -54,8 +54,12 @@ class DatedTable:
     appends_per_date: int = 16
 
     def read(self, change: Snapshot, dates: Collection[date | None], like: DataFrame) -> DataFrame:
-        """The rows of some dates. Before the table exists, there are none, with the columns of ``like``."""
-        return change.read(self.name, dates) if self.name in change else like.limit(0)
+        """The rows of some dates. Before the table exists, there are none, with the columns of ``like``.
+
+        Either way they belong to the store's session, and so does what is built on them. A stateful stream's own
+        session has no adaptive execution, so it would skip the shuffle by date and write a file per task and date.
+        """
+        return change.read(self.name, dates) if self.name in change else no_rows(change.spark, like.schema)
 
     def rewrite(self, change: Transaction, dates: Collection[date | None], rows: DataFrame) -> None:
         change.replace_partitions(self.name, rows, self.layout, dates)

@@ -81,6 +81,25 @@ def test_a_late_invoice_withdraws_a_flag_only_if_it_was_created_in_time(spark, i
     assert values(billing.stream_uninvoiced_payments(spark, str(inbox), out), "order_id") == ["too late"]
 
 
+def test_the_first_batch_of_flags_gives_a_quiet_date_one_file(spark, setting, inbox, out):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    payments = [{"order_id": f"O{n}", "paid_at": f"2025-10-1{n % 3}"} for n in range(60)]
+    deliver(inbox, "payment", arrow_table("payment", payments))
+    deliver(inbox, "invoice", arrow_table("invoice", [{}]))
+    assert billing.stream_uninvoiced_payments(spark, str(inbox), out).count() == 59
+    folders = Store(spark, out).paths(billing.UNINVOICED.name)
+    assert [len(list(Path(folder).glob("*.parquet"))) for folder in folders] == [1, 1, 1]
+
+
+def test_a_repeated_payment_is_flagged_once_and_a_null_covers_nothing(spark, inbox, out):
+    payments = [{}, {}, {"payment_id": None}, {"order_id": None}, {"order_id": ""}, {"order_id": "O2", "paid_at": None}]
+    invoices = [{"order_id": None}, {"created_at": None}, {"invoice_status": None}, {"order_id": ""}]
+    deliver(inbox, "payment", arrow_table("payment", payments))
+    deliver(inbox, "invoice", arrow_table("invoice", invoices))
+    flags = billing.stream_uninvoiced_payments(spark, str(inbox), out)
+    assert values(flags, "payment_id", "order_id") == [(None, "O1"), ("Y1", None), ("Y1", "O1")]
+
+
 def test_a_late_order_joins_two_bursts(spark, inbox, out):
     def arrive(*times: str) -> list[int]:
         rows = [{"order_id": time, "created_at": f"2025-10-15 {time}"} for time in times]
