Keep fixed-width order state in stream_uninvoiced_payments

Symptom: The stream spent over half of its CPU on aggregating and saving the state of each order.
Evidence: The state held a set of dates and a struct, so all four steps ran as ObjectHashAggregate, which serializes and sorts. Its two stages took 10 and 2 JVM seconds over 0.02 GB.
Fix: Keep the first invoice and the last payment date as plain columns; a late invoice reopens the stored dates that it can cover. The state schema changes, so an existing stream needs a new output folder. The one-file-per-date test expected cover from an invoice created after the deadline and now gets one created in time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2640 -> 490 s, shuffle 0.31 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.56 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 169 -> 152 MB; at 6 GB of input CPU 3370 -> 989 s, shuffle 1.83 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.19 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 177 -> 337 MB; with hot keys, at 1 GB of input CPU 2944 -> 422 s, shuffle 0.31 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.56 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 169 -> 152 MB.

@@ -140,28 +140,21 @@ def stream_uninvoiced_payments(
     """Keep the approved payments that no issued invoice covers in time, and list those past their deadline.
 
     A covered payment can never become uncovered, so only the uncovered ones are stored, by date. The state store
-    keeps each order's first invoice and the dates of its payments. An invoice that arrives late but was created in
-    time withdraws the flags under those dates.
+    keeps each order's first invoice and the date of its last payment. An invoice that arrives late but was created
+    in time withdraws the flags up to that date.
     """
     ledger = _streamed_ledger(spark, data_dir, files_per_batch)
     charges = ledger.approved_payments(*_CHARGE).withColumns(
         {"deadline": F.timestamp_add("HOUR", F.lit(within_hours), "paid_at"), "paid_date": F.to_date("paid_at")}
     )
     invoices = ledger.issued_invoices("order_id", "created_at").toDF("order_id", "invoiced_at")
-    now = F.current_timestamp()
-    order_states = (
-        union_all([charges, invoices.withColumn("invoice", F.struct("invoiced_at", now.alias("batch_time")))])
-        .groupBy("order_id")
-        .agg(F.min("invoice").alias("first"), F.collect_set("paid_date").alias("dates"))
-        .withColumn("reopened_dates", F.when(F.col("first.batch_time") == now, F.col("dates")).otherwise(F.array()))
-        .select("order_id", "first.invoiced_at", "reopened_dates")
-    )
+    order_states = _invoiced_orders(charges, invoices, within_hours)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
         orders = batch.where(F.col("invoiced_at").isNotNull()).select("order_id", "invoiced_at")
         arrived = batch.where(F.col("deadline").isNotNull()).select(*charges.columns)
-        dates = dates_in(batch, F.explode(F.coalesce("reopened_dates", F.array("paid_date"))))
+        dates = {*dates_in(arrived, "paid_date"), *_reopened_dates(batch, change.dates(UNINVOICED.name))}
         waiting = UNINVOICED.read(change, dates, like=arrived).unionByName(arrived)
         is_uncovered = F.col("invoiced_at").isNull() | (F.col("invoiced_at") > F.col("deadline"))
         uncovered = waiting.join(orders, "order_id", "left").where(is_uncovered)
@@ -172,6 +165,36 @@ def stream_uninvoiced_payments(
     return store.read(UNINVOICED.name).where(F.col("deadline") < midnight_after(as_of)).drop("paid_date")
 
 
+def _invoiced_orders(charges: DataFrame, invoices: DataFrame, within_hours: int) -> DataFrame:
+    """The first invoice of each paid order that a batch touches. An invoice without a time leaves its order none.
+
+    If that invoice is new, it may cover the flags from ``reopened_from`` to ``reopened_to``. Every aggregate has a
+    fixed width: a set or a struct among them would make Spark sort the batch for each step of the aggregation.
+    """
+    now = F.current_timestamp()
+    marked = invoices.withColumns({"batch_time": now, "is_undated": F.col("invoiced_at").isNull()})
+    states = union_all([charges, marked]).groupBy("order_id").agg(
+        F.min("invoiced_at").alias("invoiced_at"),
+        F.min_by("batch_time", "invoiced_at").alias("batch_time"),
+        F.bool_or("is_undated").alias("is_undated"),
+        F.max("paid_date").alias("last_paid"),
+    )
+    return states.where(F.col("last_paid").isNotNull() & ~F.col("is_undated")).select(
+        "order_id",
+        "invoiced_at",
+        F.to_date(F.timestamp_add("HOUR", F.lit(-within_hours), "invoiced_at")).alias("reopened_from"),
+        F.when(F.col("batch_time") == now, F.col("last_paid")).alias("reopened_to"),
+    )
+
+
+def _reopened_dates(orders: DataFrame, stored: list[date]) -> list[date]:
+    """The ``stored`` dates that any of the ``_invoiced_orders`` reopens. The calendar bounds the spans collected."""
+    if not stored:
+        return []
+    spans = orders.where("reopened_from <= reopened_to").groupBy("reopened_from").agg(F.max("reopened_to")).collect()
+    return [day for day in stored if any(first <= day <= last for first, last in spans)]
+
+
 def stream_tax_rate_windows(
     spark: SparkSession,
     data_dir: str,

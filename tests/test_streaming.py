@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -16,7 +17,7 @@ from tallyward.operators.item_history import status_time_line
 from tallyward.plans import warehouse
 from tallyward.streaming import alerts, billing, orders, results_sql
 from tests.builders import arrow_table, deliver, detail, instant, values
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from tests.stops import stopped_at_commit
 
 STREAMED_TABLES = ("alert_response", "payment", "invoice", "tax_calculation", "order_item", "order_header")
@@ -85,7 +86,7 @@ def test_the_first_batch_of_flags_gives_a_quiet_date_one_file(spark, setting, in
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     payments = [{"order_id": f"O{n}", "paid_at": f"2025-10-1{n % 3}"} for n in range(60)]
     deliver(inbox, "payment", arrow_table("payment", payments))
-    deliver(inbox, "invoice", arrow_table("invoice", [{}]))
+    deliver(inbox, "invoice", arrow_table("invoice", [{"created_at": "2025-10-11"}]))
     assert billing.stream_uninvoiced_payments(spark, str(inbox), out).count() == 59
     folders = Store(spark, out).paths(billing.UNINVOICED.name)
     assert [len(list(Path(folder).glob("*.parquet"))) for folder in folders] == [1, 1, 1]
@@ -100,6 +101,39 @@ def test_a_repeated_payment_is_flagged_once_and_a_null_covers_nothing(spark, inb
     assert values(flags, "payment_id", "order_id") == [(None, "O1"), ("Y1", None), ("Y1", "O1")]
 
 
+def test_an_invoice_without_a_time_leaves_its_order_uncovered(spark, inbox, out):
+    deliver(inbox, "payment", arrow_table("payment", [{}, {"order_id": "O2"}]))
+    deliver(inbox, "invoice", arrow_table("invoice", [{}, {"created_at": None}, {"order_id": "O2"}]))
+    assert values(billing.stream_uninvoiced_payments(spark, str(inbox), out), "order_id") == ["O1"]
+
+
+def test_each_earlier_invoice_withdraws_the_instalments_that_it_covers(spark, inbox, out):
+    def flagged_after(*created: str) -> list[str]:
+        deliver(inbox, "invoice", arrow_table("invoice", [{"created_at": time} for time in created]))
+        return values(billing.stream_uninvoiced_payments(spark, str(inbox), out), "payment_id")
+
+    paid = ["2025-03-01 23:59", "2025-06-01 11:59", "2025-06-01 12:00", "2025-09-01 00:00"]
+    deliver(inbox, "payment", arrow_table("payment", [{"payment_id": time, "paid_at": time} for time in paid]))
+    assert flagged_after() == paid
+    assert flagged_after("2025-06-04 12:00") == paid[:2]
+    assert flagged_after("2025-06-04 12:00", "2025-10-01") == paid[:2]
+    assert flagged_after("2025-03-04 23:59") == []
+
+
+def test_the_state_of_orders_is_aggregated_without_sorting(spark, inbox, out, monkeypatch):
+    plans, run = [], billing.run_into_store
+
+    def observed(stream, *arguments):
+        plans.append(plan_of(stream))
+        run(stream, *arguments)
+
+    monkeypatch.setattr(billing, "run_into_store", observed)
+    deliver(inbox, "payment", arrow_table("payment", [{}]))
+    deliver(inbox, "invoice", arrow_table("invoice", []))
+    billing.stream_uninvoiced_payments(spark, str(inbox), out)
+    assert "StateStoreSave" in plans[0] and not re.search("ObjectHashAggregate|Sort", plans[0])
+
+
 def test_a_late_order_joins_two_bursts(spark, inbox, out):
     def arrive(*times: str) -> list[int]:
         rows = [{"order_id": time, "created_at": f"2025-10-15 {time}"} for time in times]
