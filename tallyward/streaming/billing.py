Read the result of stream_uninvoiced_payments in fewer tasks

Symptom: Reading back 26,678 flags cost more CPU than joining all payments to their invoices.
Evidence: Each date has one small file, and Spark started a task for every four of them: 133 tasks and 3 JVM seconds.
Fix: Coalesce the result to the session's number of shuffle partitions, which needs no shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2640 -> 490 s, shuffle 0.31 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.56 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 169 -> 152 MB; at 6 GB of input CPU 3370 -> 989 s, shuffle 1.83 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.19 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 177 -> 337 MB; with hot keys, at 1 GB of input CPU 2944 -> 422 s, shuffle 0.31 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.56 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 169 -> 152 MB.

@@ -16,6 +16,7 @@ from tallyward.operators.reconciliation import with_gap
 from tallyward.operators.relational import latest, union_all
 from tallyward.operators.tax_rates import known
 from tallyward.scratch import materialize
+from tallyward.session import shuffle_partitions
 from tallyward.sources.exports import Exports
 from tallyward.sources.extracts import stream_extract
 from tallyward.sources.ledger import Ledger
@@ -162,7 +163,9 @@ def stream_uninvoiced_payments(
 
     store = output_store(spark, output_dir, "uninvoiced-payments")
     run_into_store(union_all([charges, order_states]), store, UNINVOICED.name, apply, poll_seconds)
-    return store.read(UNINVOICED.name).where(F.col("deadline") < midnight_after(as_of)).drop("paid_date")
+    overdue = store.read(UNINVOICED.name).where(F.col("deadline") < midnight_after(as_of)).drop("paid_date")
+    # Each date has a small file of flags, and Spark would start a task for every few of them.
+    return overdue.coalesce(shuffle_partitions(spark))
 
 
 def _invoiced_orders(charges: DataFrame, invoices: DataFrame, within_hours: int) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from tallyward import Store
 from tallyward.operators.item_history import status_time_line
 from tallyward.plans import warehouse
+from tallyward.session import shuffle_partitions
 from tallyward.streaming import alerts, billing, orders, results_sql
 from tests.builders import arrow_table, deliver, detail, instant, values
 from tests.comparison import assert_matches_sql, plan_of
@@ -134,6 +135,14 @@ def test_the_state_of_orders_is_aggregated_without_sorting(spark, inbox, out, mo
     assert "StateStoreSave" in plans[0] and not re.search("ObjectHashAggregate|Sort", plans[0])
 
 
+def test_the_flags_of_many_dates_are_read_in_few_tasks(spark, setting, inbox, out):
+    setting("spark.sql.files.maxPartitionBytes", "4m")
+    deliver(inbox, "payment", arrow_table("payment", [{"paid_at": f"2025-10-{day}"} for day in range(10, 30)]))
+    deliver(inbox, "invoice", arrow_table("invoice", []))
+    flags = billing.stream_uninvoiced_payments(spark, str(inbox), out)
+    assert flags.count() == 20 and flags.rdd.getNumPartitions() <= shuffle_partitions(spark)
+
+
 def test_a_late_order_joins_two_bursts(spark, inbox, out):
     def arrive(*times: str) -> list[int]:
         rows = [{"order_id": time, "created_at": f"2025-10-15 {time}"} for time in times]
