@@ -12,10 +12,12 @@ from tallyward.functions.dates import Period
 from tallyward.functions.money import TOTAL, total
 from tallyward.model import BUSINESS_DATE, MODEL_TABLES, TABLES, TableSpec
 from tallyward.operators import star_schema
+from tallyward.operators.dated_versions import latest_by_date
 from tallyward.operators.quality import split_rejects
 from tallyward.operators.reconciliation import order_recon
 from tallyward.operators.relational import latest, union_all
 from tallyward.operators.star_schema import DATE_DIMENSION, FACT_SOURCES, RECON_FACT
+from tallyward.scratch import scratch_scope
 from tallyward.session import concurrently
 from tallyward.sources.extracts import read_foreign_extract
 from tallyward.sources.ledger import Ledger, open_ledger
@@ -32,13 +34,18 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     one commit, so a stopped load leaves the previous warehouse as it was.
     """
     store = output_store(spark, output_dir, "warehouse")
-    with store.transaction() as change:
+    with scratch_scope(), store.transaction() as change:
 
         def load(spec: TableSpec) -> tuple[int, DataFrame]:
             extract = read_foreign_extract(spark, data_dir, spec.name)
             valid, rejects = split_rejects(extract, spec)
-            write_table(change, spec.name, latest(valid, spec.key, spec.precedence))
-            return extract.count(), rejects
+            size = extract.count()
+            if spec.dated_by:
+                current = latest_by_date(with_business_date(valid, spec), spec, size)
+                write_table(change, spec.name, current, is_balanced=True)
+            else:
+                write_table(change, spec.name, latest(valid, spec.key, spec.precedence))
+            return size, rejects
 
         rows_read, rejects = zip(*concurrently(spark, load, MODEL_TABLES))
         change.replace(QUARANTINE, union_all(rejects))

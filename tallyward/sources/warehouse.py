@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,12 @@ def registers(roles: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_table(change: Transaction, table: str, rows: DataFrame) -> None:
-    """Create or replace a model table. ``rows`` must hold each key once."""
+def write_table(change: Transaction, table: str, rows: DataFrame, *, is_balanced: bool = False) -> None:
+    """Create or replace a model table. ``rows`` must hold each key once. See ``Layout`` for ``is_balanced``."""
     spec = TABLES[table]
     parts = registers(rows) if table == "party_role" else {table: with_business_date(rows, spec)}
     for name, part in parts.items():
-        change.replace(name, part, layout_of(spec))
+        change.replace(name, part, replace(layout_of(spec), is_balanced=is_balanced))
 
 
 def merge_into_table(change: Transaction, table: str, batch: DataFrame) -> None:
