@@ -11,6 +11,7 @@ import json
 import uuid
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tallyward.operators.alert_documents import ALERT_COLUMNS, current_alerts
 from tallyward.operators.reconciliation import order_recon
 from tallyward.operators.relational import union_all
 from tallyward.plans.dashboard import control_totals, dashboard_datasets
+from tallyward.scratch import materialize
 from tallyward.session import concurrently, configure, size_for_reports
 from tallyward.sources.exports import Exports
 from tallyward.sources.folders import Folder
@@ -133,4 +135,12 @@ def _overview(session: SparkSession, location: str) -> DataFrame:
             (or_zero(controls[name]) if name in controls else F.lit(None)).cast("bigint").alias("control_total"),
         )
 
-    return union_all(totals(name, kind) for name, kind in attach(session, location).items())
+    names = attach(session, location)
+    # Without this, Spark neither merges the small partitions of a persisted join nor splits its hot ones.
+    session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    # Two more views are built on this one. Spark gives all three the same rows, kept on disk until they are counted.
+    recon = session.table("order_recon").persist(StorageLevel.DISK_ONLY)
+    try:
+        return materialize(union_all(totals(name, kind) for name, kind in names.items()))
+    finally:
+        recon.unpersist()

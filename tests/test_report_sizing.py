@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tallyward.plans import catalog, dashboard
+from tallyward.plans import catalog, catalog_sql, dashboard
 from tallyward.sources.folders import Folder
-from tests.comparison import plan_of
+from tests.builders import values
+from tests.comparison import assert_matches_sql, plan_of
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
@@ -31,6 +33,25 @@ def test_published_views_join_small_partitions_by_hash_and_sort_large_ones(spark
     assert "SortMergeJoin" in executed_plan({TASK_SIZE: "1", HASH_JOIN_LIMIT: "1"})
 
 
+def test_the_overview_reconciles_once_for_three_views_and_keeps_nothing(spark, extracts, out, monkeypatch):
+    plans, materialize = [], catalog.materialize
+
+    def observed(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(catalog, "materialize", observed)
+    orders = [{}, {}, {"order_id": None}, {"order_id": "O2", "seller_id": None, "created_at": None}]
+    data = extracts(order_header=orders, payment=[{}, {"order_id": None}, {"order_id": "O2", "paid_at": None}])
+    overview = catalog.warehouse_catalog_publish(spark, data, out)
+    assert len(re.findall(r"^\(\d+\) (?:InMemoryTableScan|Scan In-memory)", plans[0], re.MULTILINE)) == 3
+    assert ("order_recon", 4, 3) in values(overview, "object_name", "row_count", "control_total")
+    assert_matches_sql(overview, data, catalog_sql.WAREHOUSE_CATALOG_PUBLISH)
+    later = spark.newSession()
+    catalog.attach(later, out)
+    assert not later.catalog.isCached("order_recon")
+
+
 def test_only_columns_with_recurring_values_are_stored_with_a_dictionary(spark, extracts, out):
     payments = spark.read.parquet(f"{extracts(payment=[{}] * 50)}/payment.parquet")
     catalog.add_rows(out, "payment", payments)
